@@ -20,6 +20,8 @@ from reelwise.plans import (
     similarity,
 )
 from reelwise.session import build_session
+from reelwise.sources.external import append_by_jdbc, publish_in_catalog
+from reelwise.sources.tables import Table
 
 _MODULES = (ingest, keywords, similarity, profiles, recall, live, ranking, downloads, nightly)
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -37,11 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"reelwise {options.job}", dict(options.conf))
     job = JOBS[options.job]
     settings = {setting.name: getattr(options, setting.name) for setting in _settings(job)}
-    result = job(spark, options.data, options.out, **settings)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=60)
+    _deliver(job(spark, options.data, options.out, **settings), options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -50,7 +48,12 @@ def build_parser() -> argparse.ArgumentParser:
         "--data", required=True, help="folder of the input tables, or catalog:<database>"
     )
     common.add_argument("--out", required=True, help="folder of the stored tables and stores")
-    common.add_argument("--result", help="new folder to write the returned rows to as Parquet")
+    destination = common.add_mutually_exclusive_group()
+    destination.add_argument("--to-parquet", metavar="PATH", help="write the result to a new folder")
+    destination.add_argument("--to-catalog", metavar="NAME", help="publish it under this name")
+    destination.add_argument(
+        "--to-jdbc", nargs=2, metavar=("URL", "TABLE"), help="append it to a relational table"
+    )
     common.add_argument(
         "--conf",
         action="append",
@@ -79,6 +82,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.to_parquet:
+        result.write.parquet(options.to_parquet)
+    elif options.to_catalog:
+        table = Table(result.sparkSession, f"{options.out}/catalog/{options.to_catalog}")
+        publish_in_catalog(result, table, options.to_catalog)
+    elif options.to_jdbc:
+        append_by_jdbc(result, *options.to_jdbc)
+    else:
+        result.show(truncate=60)
+
+
 def _settings(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

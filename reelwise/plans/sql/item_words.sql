@@ -1,7 +1,11 @@
 -- The longest reading at every position, then a walk from each word's end to the next.
 WITH RECURSIVE entries AS (SELECT DISTINCT lower(trim(entry, ' ')) AS entry, kind FROM lexicon),
+-- DuckDB's lower() lacks Unicode's rule for a sigma that ends a word.
 texts AS (
-    SELECT item_id, string_split(lower(concat_ws(' ', description, title, item_name)), '') AS chars
+    SELECT item_id, string_split(lower(regexp_replace(
+        concat_ws(' ', description, title, item_name),
+        '([\p{Lu}\p{Ll}])Σ($|[^\p{Lu}\p{Ll}])', '\1ς\2', 'g'
+    )), '') AS chars
     FROM item_info
 ),
 positions AS MATERIALIZED (

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.sources.cells import CellStore
+from reelwise.sources.external import read_text_lines
 from reelwise.sources.filesystem import SharedPath
-from reelwise.sources.inputs import read_input
+from reelwise.sources.inputs import CATALOG_PREFIX, read_input
 from reelwise.sources.scratch import scratch_path
 from reelwise.sources.tables import Output, Table
 
@@ -48,7 +49,10 @@ class Workspace:
             self.read(name)
 
     def feed(self, name: str) -> DataFrame:
-        """The delivered text lines of one kind of file."""
+        """One kind of delivered lines: the files in ``feeds/<name>``, or else ``text_lines``."""
+        raw_files = SharedPath(self.spark, f"{self.data_dir}/feeds/{name}")
+        if not self.data_dir.startswith(CATALOG_PREFIX) and raw_files.exists():
+            return read_text_lines(self.spark, str(raw_files))
         return self.read("text_lines").where(F.col("feed") == name).drop("feed")
 
     def output(self, name: str) -> Output:

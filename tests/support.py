@@ -1,14 +1,32 @@
-"""Comparing job results with their SQL statements."""
+"""Helpers for building input tables and comparing results."""
 
+import json
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.operators.recall import listed_items
+from reelwise.plans.sql import statement
 from reelwise.sources.inputs import INPUT_SCHEMAS, input_path
+from reelwise.sources.workspace import Workspace
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "smallint": pa.int16(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<float>": pa.list_(pa.float32()),
+}
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -38,6 +56,62 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(row, wanted), f"{row}, expected {wanted}"
 
 
+def write_input(
+    data_dir: str | Path, name: str, rows: list[tuple], part: str | None = None
+) -> None:
+    """Write an input table as one file, or add the file ``part`` to its folder."""
+    fields = [field.split() for field in INPUT_SCHEMAS[name].split(", ")]
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
+    path = Path(input_path(str(data_dir), name))
+    if part:
+        path = path / f"{part}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def stated(data_dir: str, name: str) -> pa.Table:
+    """The rows of a SQL statement over the input tables."""
+    with duck(data_dir) as connection:
+        return connection.sql(statement(name)).to_arrow_table()
+
+
+def exported_lines(ws: Workspace, name: str) -> list[str]:
+    [folder] = ws.output(name).paths()
+    texts = [path.read_bytes().decode() for path in Path(folder).glob("part-*")]
+    return sorted(line for text in texts for line in text.split("\n")[:-1])
+
+
+def reported(ws: Workspace, name: str) -> dict:
+    [folder] = ws.output(f"reports/{name}").paths()
+    return json.loads(Path(folder, "report.json").read_text())
+
+
+def added_items(ws: Workspace, family: str) -> list[tuple]:
+    """The entries that jobs added to one family of the recall store, repeats included."""
+    added = ws.cells("recall_cells").read().exceptAll(ws.read("recall_cells"))
+    return tuples(listed_items(added, [family]).select("sn", "item_id"))
+
+
+def pairwise_auc(cases: Iterable[tuple[float, int, int]]) -> float:
+    """The area under the ROC curve of (score, positives, negatives), by trying every pair."""
+    scores, positives, negatives = np.array(list(cases), dtype=float).T
+    wins = (np.sign(scores[:, None] - scores[None, :]) + 1) / 2
+    return positives @ wins @ negatives / positives.sum() / negatives.sum()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
