@@ -35,6 +35,14 @@ def scatter(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def splittable(grouped: DataFrame) -> DataFrame:
+    """Prepare rows that were just grouped by a key for a join, on that key, with skewed rows.
+
+    Spark would reuse their partitions for the join, and then could not split the busy one.
+    """
+    return grouped.hint("rebalance")
+
+
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows with their ``place``. Only those reach the numbering task."""
     place = F.row_number().over(Window.orderBy(*order))

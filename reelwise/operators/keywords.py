@@ -1,6 +1,6 @@
 """Vocabulary, TF-IDF and the choice of keywords, from rows of ``item_id`` and ``words``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.parsing import evaluated_once
@@ -24,16 +24,16 @@ def term_counts(words: DataFrame) -> DataFrame:
             ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i + 1)
         )
     )
-    run_start = F.coalesce(F.get("run_ends", F.col("run") - 1), F.lit(0))
+
+    def counted(end: Column, run: Column) -> Column:
+        start = F.coalesce(F.get("run_ends", run - 1), F.lit(0))
+        count = (end - start).cast("bigint")
+        return F.struct(F.get(ordered, start).alias("word"), count.alias("term_count"))
+
     return (
         words.select("item_id", evaluated_once(F.sort_array("words")).alias("ordered"))
         .withColumn("run_ends", evaluated_once(run_ends))
-        .select("*", F.posexplode("run_ends").alias("run", "run_end"))
-        .select(
-            "item_id",
-            F.get(ordered, run_start).alias("word"),
-            (F.col("run_end") - run_start).cast("bigint").alias("term_count"),
-        )
+        .select("item_id", F.inline(F.transform("run_ends", counted)))
     )
 
 

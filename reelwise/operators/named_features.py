@@ -4,12 +4,17 @@ A model is a table of ``feature`` and ``weight``, so there may be any number of
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import repeatable_sum, sigmoid
-from reelwise.operators.groups import dense_index
+from reelwise.operators.groups import dense_index, splittable
 from reelwise.operators.logistic import fit_logistic, weights_by_key
 from reelwise.sources.scratch import materialize
 
@@ -22,7 +27,7 @@ STEP_SIZE = 0.1
 SHRINKAGE = 0.01
 INITIAL_INTERCEPT = 1.0
 
-# Up to so many numbered weights, 16 bytes each, are broadcast. More are shuffled.
+# Up to so many weights, 8 bytes each, are broadcast as an array. More stay a table and are joined.
 MAX_BROADCAST_WEIGHTS = 4_000_000
 _ITERATIONS_PER_PLAN = 5
 
@@ -47,49 +52,26 @@ def fit_by_gradient_descent(
     samples = samples.withColumn("features", F.array_append("features", INTERCEPT))
     names = index_names(samples)
     name_count, sample_count = names.agg(F.count("*"), F.max("sample_count")).first()
-    terms = materialize(
-        samples.select(key, "label", F.explode("features").alias("feature"))
-        .join(names, "feature")
-        .select(key, "label", "feature_number")
-    )
     initial = F.when(F.col("feature") == INTERCEPT, INITIAL_INTERCEPT).otherwise(0.0)
     weights = names.select("feature_number", initial.alias("weight"))
-    is_small = name_count <= max_broadcast
-    if is_small:
-        terms = terms.repartition(key)
-
-    error = sigmoid(F.sum("weight").over(Window.partitionBy(key))) - F.col("label")
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_PLAN == 0:
-            weights = materialize(weights)
-        step = step_size / math.sqrt(done + 1)
-        gradient = F.sum("error") / F.lit(sample_count)
-        weights = (
-            terms.join(F.broadcast(weights) if is_small else weights, "feature_number")
-            .select("feature_number", "weight", error.alias("error"))
-            .groupBy("feature_number")
-            .agg((F.max("weight") * (1 - SHRINKAGE * step) - step * gradient).alias("weight"))
-        )
+    if name_count:
+        steps = [step_size / math.sqrt(iteration + 1) for iteration in range(iterations)]
+        descend = _descend_by_broadcast if name_count <= max_broadcast else _descend_by_joins
+        weights = descend(materialize(_numbered(samples, names, key)), sample_count, weights, steps)
     return names.join(weights, "feature_number").select("feature", "weight")
 
 
-def fit_to_convergence(samples: DataFrame, key: str, regularization: float) -> DataFrame:
+def fit_to_convergence(samples: DataFrame, key: str, ridge: float) -> DataFrame:
     """The weights of a ridge-penalised fit by L-BFGS."""
     names = index_names(samples)
     size = names.count()
-    examples = (
-        samples.select(key, "label", F.explode("features").alias("feature"))
-        .join(names, "feature")
-        .groupBy(key, "label")
-        .agg(F.sort_array(F.collect_list("feature_number")).alias("indices"))
-        .select(
-            "indices",
-            F.array_repeat(F.lit(1.0), F.size("indices")).alias("feature_values"),
-            F.col("label").alias("positives"),
-            (1 - F.col("label")).alias("negatives"),
-        )
+    examples = _numbered(samples, names, key).select(
+        "indices",
+        F.array_repeat(F.lit(1.0), F.size("indices")).alias("feature_values"),
+        F.col("label").alias("positives"),
+        (1 - F.col("label")).alias("negatives"),
     )
-    weights = weights_by_key(fit_logistic(examples, size, regularization), size, examples)
+    weights = weights_by_key(fit_logistic(examples, size, ridge), size, examples)
     keyed_names = names.select("feature", (F.col("feature_number") + 1).alias("weight_key"))
     return weights.join(keyed_names, "weight_key", "left").select(
         F.coalesce("feature", F.lit(INTERCEPT)).alias("feature"), "weight"
@@ -123,3 +105,69 @@ def weights_from_lines(lines: DataFrame) -> DataFrame:
         F.replace(name, F.lit(_LINE_FEED), F.lit("\n")).alias("feature"),
         F.substring_index("value", "\t", -1).cast("double").alias("weight"),
     )
+
+
+def _numbered(samples: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    return (
+        samples.select(F.col(key).alias("sample"), "label", F.explode("features").alias("feature"))
+        .join(names, "feature")
+        .groupBy("sample", "label")
+        .agg(F.sort_array(F.collect_list("feature_number")).alias("indices"))
+    )
+
+
+def _stepped[T](weight: T, gradient: T, step: float) -> T:
+    return weight * (1 - SHRINKAGE * step) - gradient * step
+
+
+def _descend_by_broadcast(
+    samples: DataFrame, sample_count: int, start: DataFrame, steps: list[float]
+) -> DataFrame:
+    spark = samples.sparkSession
+    weights = start.toArrow().sort_by("feature_number")["weight"].to_numpy()
+    for step in steps:
+        shared = spark.sparkContext.broadcast(weights)
+        errors = (
+            samples.select("label", "indices")
+            .mapInArrow(partial(_sum_errors, weights=shared), "feature_number bigint, error double")
+            .groupBy("feature_number")
+            .agg(F.sum("error").alias("error"))
+            .toArrow()
+        )
+        shared.unpersist()
+        gradient = np.zeros(len(weights))
+        gradient[errors["feature_number"].to_numpy()] = errors["error"].to_numpy() / sample_count
+        weights = _stepped(weights, gradient, step)
+    fitted = pa.table({"feature_number": np.arange(len(weights)), "weight": weights})
+    return spark.createDataFrame(fitted)
+
+
+def _sum_errors(batches: Iterator[pa.RecordBatch], weights: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per feature, the summed error of this partition's samples that have it."""
+    total = np.zeros(len(weights.value))
+    for batch in batches:
+        features = batch["indices"].flatten().to_numpy()
+        sample = np.repeat(np.arange(len(batch)), batch["indices"].value_lengths().to_numpy())
+        margins = np.bincount(sample, weights.value[features], len(batch))
+        errors = np.exp(-np.logaddexp(0, -margins)) - batch["label"].to_numpy()
+        np.add.at(total, features, errors[sample])
+    touched = np.flatnonzero(total)
+    yield pa.record_batch({"feature_number": touched, "error": total[touched]})
+
+
+def _descend_by_joins(
+    samples: DataFrame, sample_count: int, weights: DataFrame, steps: list[float]
+) -> DataFrame:
+    terms = samples.select("sample", "label", F.explode("indices").alias("feature_number"))
+    error = sigmoid(F.sum("weight").over(Window.partitionBy("sample"))) - F.col("label")
+    for done, step in enumerate(steps):
+        if done and done % _ITERATIONS_PER_PLAN == 0:
+            weights = materialize(weights)
+        weights = (
+            terms.join(weights, "feature_number")
+            .select("feature_number", "weight", error.alias("error"))
+            .groupBy("feature_number")
+            .agg(_stepped(F.max("weight"), F.sum("error") / sample_count, step).alias("weight"))
+        )
+        weights = splittable(weights)
+    return weights

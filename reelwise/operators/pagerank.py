@@ -13,29 +13,39 @@ ITERATIONS = 10
 DAMPING = 0.85
 BASE_RANK = 0.15
 
+# The ranks of up to so many items, 16 bytes each, are broadcast. More are shuffled.
+MAX_BROADCAST_RANKS = 2_000_000
 # Iterations within one plan share one shuffle of the edges; the lineage is cut after so many.
 _ITERATIONS_PER_PLAN = 5
 
 
-def page_rank(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def page_rank(
+    edges: DataFrame, iterations: int = ITERATIONS, max_broadcast: int = MAX_BROADCAST_RANKS
+) -> DataFrame:
     """Unnormalised PageRank over rows of ``source`` and ``target``; repeated rows all count.
 
     Only an item that received something in the last iteration has a rank, and an item without
     outgoing edges passes nothing on.
     """
     weighted = materialize(edges.groupBy("source", "target").agg(F.count("*").alias("weight")))
-    degrees = materialize(weighted.groupBy("source").agg(F.sum("weight").alias("degree")))
-    share = F.col("weight") / F.col("degree")
-    shares = materialize(
-        weighted.join(degrees, "source").select("source", "target", share.alias("share"))
-    )
+    ends = weighted.select("source", "weight").union(weighted.select("target", F.lit(0)))
+    degrees = materialize(ends.groupBy("source").agg(F.sum("weight").alias("degree")))
+    is_small = degrees.count() <= max_broadcast
+
+    def with_source(links: DataFrame, per_item: DataFrame) -> DataFrame:
+        return links.join(per_item.hint("broadcast" if is_small else "shuffle_hash"), "source")
+
+    share = (F.col("weight") / F.col("degree")).alias("share")
+    shares = with_source(weighted, degrees).select("source", "target", share)
+    # Beside broadcast ranks, edges grouped by target let an iteration run without any shuffle.
+    shares = shares.repartition("target") if is_small else materialize(shares)
 
-    ranks = degrees.select("source", F.lit(1.0).alias("page_rank"))
+    ranks = degrees.where(F.col("degree") > 0).select("source", F.lit(1.0).alias("page_rank"))
     next_rank = BASE_RANK + DAMPING * F.sum(F.col("page_rank") * F.col("share"))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             ranks = materialize(ranks)
-        received = shares.join(ranks, "source").groupBy("target").agg(next_rank)
+        received = with_source(shares, ranks).groupBy("target").agg(next_rank)
         ranks = received.toDF("source", "page_rank")
     return ranks.toDF("item_id", "page_rank")
 

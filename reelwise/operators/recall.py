@@ -87,6 +87,19 @@ def missing_from_history(cells: DataFrame) -> DataFrame:
     )
 
 
+def hit_rates(pool: DataFrame, watches: DataFrame) -> DataFrame:
+    """Per strategy: its pooled candidates, and how many the user watched after the recall."""
+    last_watches = watches.groupBy("sn", "item_id").agg(F.max("sent_at").alias("watched_at"))
+    is_hit = F.col("watched_at") > F.col("last_recalled_at")
+    return (
+        pool.join(last_watches, ["sn", "item_id"], "left")
+        .select(F.explode("strategies").alias("strategy"), is_hit.alias("is_hit"))
+        .groupBy("strategy")
+        .agg(F.count("*").alias("candidates"), F.count_if("is_hit").alias("hits"))
+        .withColumn("hit_rate", F.col("hits") / F.col("candidates"))
+    )
+
+
 def history_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per user: distinct history items before and after, and entries added, repeats included."""
     entries = (

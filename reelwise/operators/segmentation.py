@@ -10,6 +10,8 @@ import math
 import os
 from itertools import batched, groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from reelwise.functions.parsing import matches
 from reelwise.operators.groups import spread
 from reelwise.sources.scratch import materialize
 
-# A lexicon with up to so many characters is compiled into the query. A larger one is joined.
-MAX_COMPILED_CHARACTERS = 1_000_000
+# A lexicon with up to so many entries is compiled into the query. A larger one is joined.
+MAX_COMPILED_ENTRIES = 300_000
 
 _HAN = r"[\x{4e00}-\x{9fff}]"
 _RUN = r"[[\p{L}\p{Nd}]&&[^\x{4e00}-\x{9fff}]]+"
@@ -26,16 +28,17 @@ _BRANCHES = 16
 
 
 def segment_items(
-    items: DataFrame, lexicon: DataFrame, max_compiled: int = MAX_COMPILED_CHARACTERS
+    items: DataFrame, lexicon: DataFrame, max_compiled: int = MAX_COMPILED_ENTRIES
 ) -> DataFrame:
     """Each item's ``words`` in text order, lower-cased and without stop words."""
     text = F.lower(F.concat_ws(" ", "description", "title", "item_name"))
     fields = items.select("item_id", "description", "title", "item_name")
     texts = spread(fields, "item_id").select("item_id", text.alias("text"))
     entries = _entries(lexicon)
-    characters = lexicon.agg(F.sum(F.length("entry"))).first()[0] or 0
-    segment = _segment_by_pattern if characters <= max_compiled else _segment_by_join
-    return segment(texts, entries)
+    fetched = entries.limit(max_compiled + 1).toArrow()
+    if len(fetched) > max_compiled:
+        return _segment_by_join(texts, entries)
+    return _segment_by_pattern(texts, fetched)
 
 
 def dictionary_terms(lexicon: DataFrame) -> DataFrame:
@@ -59,16 +62,19 @@ def _entries(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _segment_by_pattern(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    lists = entries.agg(
-        F.collect_set(F.when(~F.col("is_run"), F.col("entry"))).alias("patterned"),
-        F.collect_set(F.when(F.col("stop"), F.col("entry"))).alias("stop_words"),
-    ).first()
-    readings = [_longest_match(sorted(lists.patterned))] if lists.patterned else []
+def _segment_by_pattern(texts: DataFrame, entries: pa.Table) -> DataFrame:
+    def distinct(chosen: pa.ChunkedArray) -> list[str]:
+        return sorted(set(entries["entry"].filter(chosen).to_pylist()))
+
+    patterned, stop_words = distinct(pc.invert(entries["is_run"])), distinct(entries["stop"])
+    readings = [_longest_match(patterned)] if patterned else []
     words = F.regexp_extract_all("text", F.lit("|".join([*readings, _RUN, _HAN])), 0)
-    stop_words = sorted(lists.stop_words)
-    kept = F.filter(words, lambda word: ~word.isin(stop_words))
-    return texts.select("item_id", kept.alias("words"))
+    cut = texts.select("item_id", words.alias("words"))
+    if not stop_words:
+        return cut
+    # As SQL text the list reaches the JVM in one call; in hexadecimal, no word needs escaping.
+    listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in stop_words)
+    return cut.withColumn("words", F.expr(f"filter(words, word -> word NOT IN ({listed}))"))
 
 
 def _longest_match(entries: list[str]) -> str:

@@ -92,7 +92,7 @@ def app_download_model(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     holdout_days: int = 7,
-    regularization: float = 0.01,
+    ridge: float = 50.0,
 ) -> DataFrame:
     """Fit the download model on earlier views, and score and report on the last days' views."""
     ws = Workspace(spark, data_dir, out_dir)
@@ -108,7 +108,7 @@ def app_download_model(
     )
     cut = instant(as_of - timedelta(days=holdout_days))
     held_out = parse_time_or_epoch(F.col("event_local_time")) >= cut
-    fitted = named_features.fit_to_convergence(views.where(~held_out), "view_id", regularization)
+    fitted = named_features.fit_to_convergence(views.where(~held_out), "view_id", ridge)
     weights = _export_weights(ws, "app_download_weights", fitted)
     scores = materialize(named_features.score_samples(views.where(held_out), weights))
     cases = evaluation.one_case_each(scores)

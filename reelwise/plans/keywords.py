@@ -135,8 +135,8 @@ def store_textrank_keywords(ws: Workspace, top: int = keywords.TEXTRANK_KEYWORDS
 
 
 def store_merged_keywords(ws: Workspace, require_both: bool = True) -> DataFrame:
-    by_textrank = ws.stored("keyword_textrank", store_textrank_keywords)
-    merged = keywords.merge_keywords(stored_tfidf_keywords(ws), by_textrank, require_both)
+    by_textrank, by_tfidf = ws.side_by_side(stored_textrank_keywords, stored_tfidf_keywords)
+    merged = keywords.merge_keywords(by_tfidf, by_textrank, require_both)
     return ws.table("item_keywords").replace(merged)
 
 
@@ -153,5 +153,9 @@ def stored_tfidf_keywords(ws: Workspace) -> DataFrame:
     return ws.stored("keyword_tfidf", store_tfidf_keywords)
 
 
+def stored_textrank_keywords(ws: Workspace) -> DataFrame:
+    return ws.stored("keyword_textrank", store_textrank_keywords)
+
+
 def stored_merged_keywords(ws: Workspace) -> DataFrame:
     return ws.stored("item_keywords", store_merged_keywords)

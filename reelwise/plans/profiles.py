@@ -114,15 +114,10 @@ def user_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def publish_profiles(ws: Workspace, as_of: datetime) -> DataFrame:
-    actions, items = ws.read("user_action"), ws.items()
-    # Written out, the addresses get a shuffle of their own, which lets Spark split a busy user.
-    addresses = materialize(profiles.choose_addresses(ws.read("user_info")))
-    scores = plays.best_scores(actions, items, as_of)
-    built = ws.table("user_profile").replace(
-        profiles.build_profiles(scores, stored_merged_keywords(ws), addresses)
-    )
+    keywords, addresses, _ = ws.side_by_side(stored_merged_keywords, _addresses, _report_unmatched)
+    scores = plays.best_scores(ws.read("user_action"), ws.items(), as_of)
+    built = ws.table("user_profile").replace(profiles.build_profiles(scores, keywords, addresses))
     ws.cells("profile_cells").put(profiles.profile_cells(built))
-    ws.report("user_profile", plays.count_unmatched(actions, items))
     return built
 
 
@@ -134,3 +129,11 @@ def stored_entries(ws: Workspace) -> DataFrame:
 @once_per_run
 def stored_addresses(ws: Workspace) -> DataFrame:
     return materialize(profiles.read_addresses(ws.cells("profile_cells").read()))
+
+
+def _addresses(ws: Workspace) -> DataFrame:
+    return materialize(profiles.choose_addresses(ws.read("user_info")))
+
+
+def _report_unmatched(ws: Workspace) -> None:
+    ws.report("user_profile", plays.count_unmatched(ws.read("user_action"), ws.items()))

@@ -9,10 +9,12 @@ from reelwise.functions.times import DEFAULT_AS_OF
 from reelwise.operators import factorization, recall
 from reelwise.operators.links import linked_pairs, read_links
 from reelwise.operators.plays import partly_watched
+from reelwise.operators.sampling import falls_in_share
 from reelwise.plans.profiles import stored_entries
 from reelwise.plans.similarity import store_exact_pairs
 from reelwise.sources.scratch import materialize
 from reelwise.sources.workspace import Workspace
+from reelwise.streaming.messages import parse_messages, qualify
 
 __all__ = [
     "watched_pairs",
@@ -20,9 +22,11 @@ __all__ = [
     "content_recall",
     "text_to_recall",
     "als_factors",
+    "als_holdout_error",
     "als_recall",
     "recall_history",
     "recall_pool",
+    "recall_hit_rate",
     "recall_retention",
     "recall_history_repair",
 ]
@@ -82,6 +86,25 @@ def als_factors(
     return side("user", users, "sn").union(side("item", items, "item_id"))
 
 
+def als_holdout_error(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    holdout_share: float = 0.2,
+    rank: int = factorization.RANK,
+    iterations: int = factorization.ITERATIONS,
+    regularization: float = factorization.REGULARIZATION,
+    seed: int = 0,
+) -> DataFrame:
+    """Test the factorisation's settings on a share of the profile scores that it has not seen."""
+    ratings = stored_entries(Workspace(spark, data_dir, out_dir))
+    is_held_out = falls_in_share(holdout_share, seed, "sn", "item_id")
+    known = ratings.where(~is_held_out)
+    factors = factorization.fit_factors(known, rank, iterations, regularization, seed)
+    return factorization.holdout_error(known, ratings.where(is_held_out), factors)
+
+
 def als_recall(
     spark: SparkSession,
     data_dir: str,
@@ -89,9 +112,15 @@ def als_recall(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     top: int = factorization.TOP_ITEMS,
+    rank: int = factorization.RANK,
+    iterations: int = factorization.ITERATIONS,
+    regularization: float = factorization.REGULARIZATION,
 ) -> DataFrame:
     """Offer each profiled user their best predicted items, less earlier offers."""
-    return publish_als_offers(Workspace(spark, data_dir, out_dir), as_of, top)
+    ws = Workspace(spark, data_dir, out_dir)
+    return publish_als_offers(
+        ws, as_of, top, rank=rank, iterations=iterations, regularization=regularization
+    )
 
 
 def recall_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,6 +141,19 @@ def recall_pool(
     return recall.pool_candidates(cells, as_of, days)
 
 
+def recall_hit_rate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Compare the strategies by how many of their candidates users went on to watch live."""
+    ws = Workspace(spark, data_dir, out_dir)
+    watches = qualify(parse_messages(ws.read("watch_messages")).accepted, ws.items())
+    return recall.hit_rates(recall.pool_candidates(ws.cells("recall_cells").read(), as_of), watches)
+
+
 def recall_retention(
     spark: SparkSession,
     data_dir: str,
@@ -151,9 +193,9 @@ def publish_text_offers(ws: Workspace, as_of: datetime, write_id: str | None = N
 
 
 def publish_als_offers(
-    ws: Workspace, as_of: datetime, top: int = factorization.TOP_ITEMS
+    ws: Workspace, as_of: datetime, top: int = factorization.TOP_ITEMS, **settings: float
 ) -> DataFrame:
-    best = factorization.best_items(factorization.fit_factors(stored_entries(ws)), top)
+    best = factorization.best_items(factorization.fit_factors(stored_entries(ws), **settings), top)
     return _offer(ws, "als_recall", "als", best, as_of)
 
 

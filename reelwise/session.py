@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Spark settings that suit these jobs."""
 
 from collections.abc import Mapping
 
@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -21,3 +22,14 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Get a session with the recommended settings, overridden by ``settings``."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+
+
+def always_split_skewed_joins(spark: SparkSession) -> None:
+    """Let Spark split a busy join key even where that costs a shuffle, unless told otherwise.
+
+    Plays are joined by item and then grouped by user and item. Left alone, Spark saves the second
+    shuffle and gives all plays of the most popular item to one task.
+    """
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")

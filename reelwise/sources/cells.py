@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.times import instant
+from reelwise.operators.groups import splittable
 from reelwise.sources.tables import Table
 
 
@@ -36,7 +37,7 @@ def unpivot_to_cells(rows: DataFrame, key: str, family: str, columns: Sequence[s
 
 def look_up(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """All cells of the rows named in the single column of ``keys``, in one join."""
-    return cells.join(keys.toDF("row_key").distinct(), "row_key", "left_semi")
+    return cells.join(splittable(keys.toDF("row_key").distinct()), "row_key", "left_semi")
 
 
 class CellStore(Table):
@@ -55,5 +56,5 @@ class CellStore(Table):
         Each write is dated a microsecond further from ``at`` than the one before, so that two
         jobs that run as of the same moment leave two versions.
         """
-        written_at = F.timestamp_micros(F.unix_micros(instant(at)) + len(self._finished()))
+        written_at = F.timestamp_micros(F.unix_micros(instant(at)) + self.version())
         self.append(cells.withColumn("written_at", written_at), write_id)

@@ -31,7 +31,13 @@ class SharedPath:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        if len(paths) == 0:
+            return []
+        # One call gives "{<folder>/a,<folder>/b}", where each name would take three of its own.
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        separator = f",{paths[0].getParent().toString()}/"
+        return sorted(f",{listed[1:-1]}".split(separator)[1:])
 
     def read_text(self) -> str:
         file_system, path = self._resolve()
@@ -53,6 +59,10 @@ class SharedPath:
         if not file_system.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
+    def remove_file(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, False)
+
     def temporary_child(self, prefix: str) -> "SharedPath":
         """Make a new folder inside this one, to be removed when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -62,5 +72,8 @@ class SharedPath:
         return child
 
     def _resolve(self):
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)

@@ -4,24 +4,27 @@ Overwriting a Parquet folder in place destroys the old rows before the new ones
 appending to it repeats rows when a job is retried. So each write goes to a folder of its own, and
 a small marker file, created last, says that it is finished and which earlier folders it replaces::
 
-    <table>/write=00000007_add_<write id>_<attempt>/part-*.parquet
-    <table>/_finished/00000007_add_<write id>_<attempt>.json
+    <table>/write=00000007_add0_<write id>_<attempt>/part-*.parquet
+    <table>/_finished/00000007_add0_<write id>_<attempt>.json
 
-Nothing is ever deleted, so a running reader keeps its files. :meth:`Table.obsolete_paths` names
-what an operator may clear away. Several jobs may append at once, but only one may rewrite.
+No data file is ever deleted, so a running reader keeps its files. Several jobs may append to a
+table at once, but only one should rewrite it.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelwise.sources.filesystem import SharedPath
 
-_ADD, _FOLD, _FULL = "add", "fold", "full"
+# A write holds the whole table or added rows; the number after "add" counts their foldings.
+_FULL, _ADD = "full", "add"
 
 
 class Output:
@@ -30,36 +33,37 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = SharedPath(spark, path)
+        self._own_markers: dict[str, dict] = {}
 
     def exists(self) -> bool:
         return bool(self._finished())
 
-    def has_write(self, write_id: str) -> bool:
-        return self._find(write_id) is not None
+    def version(self) -> int:
+        """A number that grows with every write."""
+        return max((int(name.split("_")[0]) for name in self._finished()), default=0)
 
     def publish(self, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a new path, then make that path the only current one."""
-        return self._path(self._commit(_FULL, None, write, {"replaces": self._finished()}))
+        return self._path(self._commit(_FULL, None, write, {"replaces": []}))
 
     def paths(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
         return [self._path(name) for name in self._current(self._finished())]
 
     def obsolete_paths(self) -> list[str]:
-        """Finished folders that later writes have replaced."""
-        finished = self._finished()
-        current = set(self._current(finished))
-        return [self._path(name) for name in finished if name not in current]
+        """Replaced and unfinished folders, to be cleared once older than any running job."""
+        folders = [str(self.folder / name) for name in self.folder.names() if name != "_finished"]
+        return sorted(set(folders) - set(self.paths()))
 
     def _commit(
         self, kind: str, write_id: str | None, write: Callable[[str], object], marker: dict
     ) -> str:
         if write_id is not None and not re.fullmatch(r"[A-Za-z0-9.-]+", write_id):
             raise ValueError(f"an id holds only letters, digits, '.' and '-': {write_id!r}")
-        number = max((int(name.split("_")[0]) for name in self._finished()), default=0) + 1
-        name = f"{number:08d}_{kind}_{write_id or ''}_{uuid.uuid4().hex[:8]}"
+        name = f"{self.version() + 1:08d}_{kind}_{write_id or ''}_{uuid.uuid4().hex[:8]}"
         write(self._path(name))
         self._marker_file(name).create_text(json.dumps(marker))
+        self._own_markers[name] = marker
         return name
 
     def _finished(self) -> list[str]:
@@ -67,17 +71,14 @@ class Output:
         return [name.removesuffix(".json") for name in names if name.endswith(".json")]
 
     def _current(self, finished: list[str]) -> list[str]:
-        replaced: set[str] = set()
+        replaced = set([name for name in finished if _kind(name) == _FULL][:-1])
         for name in reversed(finished):
-            if name not in replaced and _kind(name) != _ADD:
+            if name not in replaced and _kind(name) != f"{_ADD}0":
                 replaced.update(self._marker(name)["replaces"])
         return [name for name in finished if name not in replaced]
 
-    def _find(self, write_id: str) -> str | None:
-        return next((name for name in self._finished() if name.split("_")[2] == write_id), None)
-
     def _marker(self, name: str) -> dict:
-        return json.loads(self._marker_file(name).read_text())
+        return self._own_markers.get(name) or json.loads(self._marker_file(name).read_text())
 
     def _marker_file(self, name: str) -> SharedPath:
         return self.folder / "_finished" / f"{name}.json"
@@ -110,7 +111,7 @@ class Table(Output):
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Add rows, and return the stored copy of those rows."""
-        return self._write(_ADD, rows, write_id, replaces=[])
+        return self._write(f"{_ADD}0", rows, write_id, replaces=[])
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Overwrite the table, creating it if absent, and return its new content."""
@@ -122,9 +123,14 @@ class Table(Output):
         return self._write(_FULL, change(self._content(self._current(finished))), None, finished)
 
     def insert_new(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return the whole table."""
+        """Add the rows whose key is not stored yet, and return the whole table.
+
+        Where keys grow over time, Parquet's statistics spare reading the older stored ones.
+        """
         if self._has_content():
-            rows = rows.join(self.read().select(key), key, "left_anti")
+            [lowest] = rows.agg(F.min(key)).first()
+            stored_keys = self.read().select(key).where(F.col(key) >= F.lit(lowest))
+            rows = rows.join(stored_keys, key, "left_anti").select(*rows.columns)
         self.append(rows)
         return self.read()
 
@@ -139,15 +145,24 @@ class Table(Output):
     def fold_appends(
         self, at_least: int, merge: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Gather small appends into one write, once there are ``at_least`` of them."""
-        finished = self._finished()
-        current = self._current(finished)
-        appends = [name for name in current if _kind(name) == _ADD]
-        if len(appends) >= at_least:
-            rows = self._load(appends)
-            untouched = set(current) - set(appends)
-            replaces = [name for name in finished if name not in untouched]
-            self._write(_FOLD, merge(rows) if merge else rows.hint("rebalance"), None, replaces)
+        """Gather ``at_least`` small appends into one write, and as many of those in turn."""
+        for level in count():
+            finished = self._finished()
+            current = self._current(finished)
+            small = [name for name in current if _kind(name) == f"{_ADD}{level}"]
+            if len(small) < max(at_least, 2):
+                return
+            earlier = sorted(set(finished) - set(current))
+            rows = merge(self._load(small)) if merge else self._load(small).hint("rebalance")
+            self._write(f"{_ADD}{level + 1}", rows, None, replaces=earlier + small)
+            if level == 0:
+                self._forget(earlier)
+
+    def _forget(self, names: list[str]) -> None:
+        """Drop this object's own markers of long replaced writes, so that listing stays quick."""
+        for name in self._own_markers.keys() & set(names):
+            self._marker_file(name).remove_file()
+            del self._own_markers[name]
 
     def _has_content(self) -> bool:
         return self._initial is not None or self.exists()
@@ -167,14 +182,14 @@ class Table(Output):
     def _write(
         self, kind: str, rows: DataFrame, write_id: str | None, replaces: list[str]
     ) -> DataFrame:
-        name = self._find(write_id) if write_id else None
-        if name is None:
-            if self._partition_by:
-                rows = rows.hint("rebalance", *self._partition_by)
-            marker = {"schema": rows.schema.jsonValue(), "replaces": replaces}
-            writer = rows.write.partitionBy(*self._partition_by)
-            name = self._commit(kind, write_id, writer.parquet, marker)
-        return self._load([name])
+        for name in self._finished() if write_id else []:
+            if name.split("_")[2] == write_id:
+                return self._load([name])
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        marker = {"schema": rows.schema.jsonValue(), "replaces": replaces}
+        writer = rows.write.partitionBy(*self._partition_by)
+        return self._load([self._commit(kind, write_id, writer.parquet, marker)])
 
 
 def _kind(name: str) -> str:

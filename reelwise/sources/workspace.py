@@ -3,12 +3,16 @@
 import json
 import logging
 import os
+import threading
 from collections.abc import Callable, Sequence
-from functools import cached_property, wraps
+from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.session import always_split_skewed_joins
 from reelwise.sources.cells import CellStore
 from reelwise.sources.external import read_text_lines
 from reelwise.sources.filesystem import SharedPath
@@ -27,21 +31,31 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+        always_split_skewed_joins(spark)
         self.spark = spark
         self.data_dir = os.fspath(data_dir)
-        self._out_dir = out_dir
-        self._inputs: dict[str, DataFrame] = {}
-        self.intermediates: dict[Callable, object] = {}
-
-    @cached_property
-    def out_dir(self) -> str:
-        return os.fspath(self._out_dir or scratch_path(self.spark))
+        self.out_dir = os.fspath(out_dir or scratch_path(spark))
+        self._results: dict[object, object] = {}
+        self._locks: dict[object, threading.Lock] = {}
+
+    def once[T](self, key: object, compute: Callable[[], T]) -> T:
+        """Compute a value when the first step of this job asks for it, and share it after that."""
+        with self._lock(key):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]
+
+    def side_by_side(self, *steps: Callable[["Workspace"], object]) -> list:
+        """Run independent steps at once, so that one fills the cores that another leaves idle."""
+        with ThreadPoolExecutor(len(steps)) as pool:
+            running = [
+                pool.submit(inheritable_thread_target(self.spark)(step), self) for step in steps
+            ]
+        return [step.result() for step in running]
 
     def read(self, name: str) -> DataFrame:
         """An input table as it was delivered."""
-        if name not in self._inputs:
-            self._inputs[name] = read_input(self.spark, self.data_dir, name)
-        return self._inputs[name]
+        return self.once(name, lambda: read_input(self.spark, self.data_dir, name))
 
     def check_inputs(self, *names: str) -> None:
         """Fail now, before anything is written, if a table is missing or has the wrong columns."""
@@ -75,7 +89,8 @@ class Workspace:
     def stored(self, name: str, store: Callable[["Workspace"], DataFrame]) -> DataFrame:
         """A table that an earlier job stored. If none did, ``store`` writes it now."""
         table = self.table(name)
-        return table.read() if table.exists() else store(self)
+        with self._lock(str(table.folder)):
+            return table.read() if table.exists() else store(self)
 
     def quarantine(self, name: str) -> Table:
         """The table for rejected input, kept with the reason for rejecting it."""
@@ -96,14 +111,15 @@ class Workspace:
         )
         return summary
 
+    def _lock(self, key: object) -> threading.Lock:
+        return self._locks.setdefault(key, threading.Lock())
+
 
 def once_per_run[T](compute: Callable[[Workspace], T]) -> Callable[[Workspace], T]:
     """Let the steps of one job share an intermediate result."""
 
     @wraps(compute)
     def shared(ws: Workspace) -> T:
-        if compute not in ws.intermediates:
-            ws.intermediates[compute] = compute(ws)
-        return ws.intermediates[compute]
+        return ws.once(compute, lambda: compute(ws))
 
     return shared

@@ -9,7 +9,8 @@ import pytest
 from reelwise.operators.factorization import Factors, best_items, fit_factors
 from reelwise.operators.word_vectors import train_word_vectors
 from reelwise.plans import recall, similarity
-from tests.support import stated, tuples
+from tests.odd_tables import OLD
+from tests.support import stated, tuples, write_input
 
 
 def test_word_vectors_reflect_context_and_replace_the_delivered_ones(spark, prepared, small):
@@ -58,6 +59,20 @@ def test_factors_reproduce_the_ratings(request, spark, tables):
     assert np.sqrt(np.mean(np.square(errors))) < np.std([r[2] for r in ratings]) / 2
 
 
+@pytest.mark.parametrize("has_structure", [True, False])
+def test_held_out_error_tells_tastes_from_noise(spark, tmp_path, has_structure):
+    rng = np.random.default_rng(8)
+    scores = rng.random((40, 2)) @ rng.random((2, 30)) if has_structure else rng.random((40, 30))
+    cells = [
+        (f"u{user}", "label", f"itemID:{item}", f"keyWord:|score:{5 * score}", OLD)
+        for (user, item), score in np.ndenumerate(scores)
+    ]
+    write_input(tmp_path, "profile_cells", cells)
+    [result] = recall.als_holdout_error(spark, tmp_path).collect()
+    assert result.ratings == pytest.approx(0.2 * scores.size, rel=0.2)
+    assert (result.rmse < result.mean_rmse) == has_structure
+
+
 def test_an_absurd_score_leaves_the_factors_finite(spark):
     ratings = [("a", 1, 1e300), ("a", 2, 1.0), ("b", 1, -1e300), ("b", 2, 0.0)]
     fitted = fit_factors(spark.createDataFrame(ratings, "sn string, item_id bigint, score double"))

@@ -110,8 +110,9 @@ def test_item_vectors_survive_the_json_export(spark, prepared, odd):
     assert exported_lines(ws, "item_vector_json") == sorted(f"{r[0]}\t{r[3]}" for r in rows)
 
 
+@pytest.mark.parametrize("max_broadcast", [100, 0], ids=["broadcast", "shuffled"])
 @pytest.mark.parametrize("iterations", [0, 1, 2, 12])
-def test_page_rank_with_repeated_edges_sources_and_sinks(spark, iterations):
+def test_page_rank_with_repeated_edges_sources_and_sinks(spark, iterations, max_broadcast):
     edges = [(1, 2), (1, 2), (1, 3), (2, 1), (3, 3), (3, 4), (5, 6), (6, 7), (7, 1)]
     degree = Counter(source for source, _ in edges)
     ranks = dict.fromkeys(degree, 1.0)
@@ -122,4 +123,4 @@ def test_page_rank_with_repeated_edges_sources_and_sinks(spark, iterations):
                 received[target] += ranks[source] / degree[source]
         ranks = {node: 0.15 + 0.85 * total for node, total in received.items()}
     frame = spark.createDataFrame(edges, "source bigint, target bigint")
-    assert dict(tuples(page_rank(frame, iterations))) == pytest.approx(ranks)
+    assert dict(tuples(page_rank(frame, iterations, max_broadcast))) == pytest.approx(ranks)

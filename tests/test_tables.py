@@ -24,7 +24,7 @@ def failing_halfway(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "numbers"))
+    return Table(spark, str(tmp_path / "odd, spaced 名" / "numbers"))
 
 
 def test_replace_keeps_earlier_readers_working(spark, table):
@@ -65,15 +65,49 @@ def test_a_rewrite_keeps_rows_appended_while_it_ran(spark, table):
     assert ids(table.read()) == [2, 3, 9]
 
 
+def test_of_two_overlapping_rewrites_one_counts(spark, table):
+    table.append(spark.range(4))
+
+    def overtaken(rows):
+        table.replace(spark.range(8, 10))
+        return rows.where("id >= 2")
+
+    table.rewrite(overtaken)
+    assert ids(table.read()) == [2, 3]
+
+
+def test_steps_that_run_side_by_side_build_a_missing_table_once(spark, odd, tmp_path):
+    ws = Workspace(spark, odd, tmp_path)
+
+    def step(ws):
+        return ids(ws.stored("numbers", lambda ws: ws.table("numbers").replace(spark.range(3))))
+
+    assert ws.side_by_side(step, step, step) == [[0, 1, 2]] * 3
+    assert not ws.table("numbers").obsolete_paths()
+
+
 def test_initial_rows_last_until_the_first_full_rewrite(spark, tmp_path):
     table = Table(spark, str(tmp_path), initial=spark.range(2))
     table.append(spark.range(2, 3))
-    table.fold_appends(at_least=1)
-    assert ids(table.read()) == [0, 1, 2]
-    table.rewrite(lambda rows: rows.where("id > 0"))
     table.append(spark.range(3, 4))
-    table.fold_appends(at_least=1)
-    assert ids(table.read()) == [1, 2, 3]
+    table.fold_appends(at_least=2)
+    assert ids(table.read()) == [0, 1, 2, 3]
+    table.rewrite(lambda rows: rows.where("id > 0"))
+    table.append(spark.range(4, 5))
+    table.append(spark.range(5, 6))
+    table.fold_appends(at_least=2)
+    assert ids(table.read()) == [1, 2, 3, 4, 5]
+
+
+def test_endless_appending_keeps_few_folders_and_markers(spark, table):
+    Table(spark, str(table.folder)).append(spark.range(1))
+    [from_earlier_run] = (table.folder / "_finished").names()
+    for batch in range(1, 32):
+        table.append(spark.range(batch, batch + 1, numPartitions=1))
+        table.fold_appends(at_least=3)
+        assert len(table.paths()) <= 6 and len((table.folder / "_finished").names()) <= 14
+    assert ids(Table(spark, str(table.folder)).read()) == list(range(32))
+    assert from_earlier_run in (table.folder / "_finished").names()
 
 
 def test_upsert_and_insert_new(spark, table):
