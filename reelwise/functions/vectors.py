@@ -8,6 +8,10 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def vector_length(values: Column) -> Column:
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
+
+
 def repeatable_sum(value: Column) -> Column:
     """Sum a small group in sorted order, so that equal groups agree to the last bit."""
     return array_sum(F.sort_array(F.collect_list(value)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.parsing import first_problem, is_finite
 from reelwise.operators.feeds import Parsed, sort_out
-from reelwise.operators.groups import sorted_lists
+from reelwise.operators.groups import fan_out, sorted_lists, spread
 from reelwise.sources.scratch import materialize
 
 DOWNLOADED, NOT_DOWNLOADED = "1", "-1"
@@ -54,7 +54,7 @@ def count_cross_features(views: DataFrame, downloads: DataFrame) -> DataFrame:
             F.count_if(F.col("label") == DOWNLOADED).alias("download_count"),
         )
     )
-    by_owned_app = viewed.join(_owned_apps(downloads), "device_id").withColumn(
+    by_owned_app = fan_out(viewed, _owned_apps(downloads), "device_id", "owned_app").withColumn(
         "feature", _cross(OWNED_APP_CROSS, F.col("owned_app"), "app_id")
     )
     by_device = viewed.join(materialize(_devices(downloads)), "device_id").withColumn(
@@ -76,9 +76,8 @@ def with_feature_names(views: DataFrame, downloads: DataFrame) -> DataFrame:
     safe_names = F.transform(
         F.array_compact(names), lambda name: F.regexp_replace(name, f"[{RESERVED_CHARACTERS}]", "_")
     )
-    return views.join(devices, "device_id", "left").select(
-        *views.columns, F.sort_array(F.array_distinct(safe_names)).alias("features")
-    )
+    features = F.sort_array(F.array_distinct(safe_names)).alias("features")
+    return spread(views).join(devices, "device_id", "left").select(*views.columns, features)
 
 
 def sample_line() -> Column:

@@ -1,7 +1,8 @@
-"""Ordering, numbering and listing that hold up when one key owns a large share of the rows.
+"""Ordering, listing and joining that hold up when one key owns a large share of the rows.
 
-Spark already combines aggregates before the shuffle and splits skewed joins. What it cannot split
-is a window or a collected list, so those go through this module.
+Spark already combines aggregates before the shuffle and splits joins whose input is skewed. It
+cannot split a window or a collected list, and it cannot foresee a join that multiplies its rows,
+so those go through this module.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from reelwise.sources.scratch import materialize
 HEAVY_ROWS = 50_000
 # The heaviest so many keys are treated that way. Any other then holds under 0.01% of the rows.
 HEAVY_KEYS = 10_000
+# A row meets about so many partners in one place at most.
+MAX_FAN_OUT = 512
 
 # monotonically_increasing_id counts the rows of a partition in its lowest bits.
 _ROW_BITS = 33
@@ -23,10 +26,10 @@ _ROW_BITS = 33
 type Order = Sequence[Column | str]
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Use all cores for costly per-row work. A scan of many files is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *key)
 
 
 def scatter(rows: DataFrame, *keys: str) -> DataFrame:
@@ -36,13 +39,35 @@ def scatter(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def splittable(grouped: DataFrame) -> DataFrame:
-    """Prepare rows that were just grouped by a key for a join, on that key, with skewed rows.
+    """Prepare rows just grouped or joined by a key for a join, on that key, with skewed rows.
 
     Spark would reuse their partitions for the join, and then could not split the busy one.
     """
     return grouped.hint("rebalance")
 
 
+def fan_out(
+    rows: DataFrame, partners: DataFrame, key: str, partner: str, width: int = MAX_FAN_OUT
+) -> DataFrame:
+    """An inner join on ``key`` whose work stays even when a key has very many partners.
+
+    Such a key's partners are cut into blocks by the column ``partner``, and its rows are repeated
+    once per block. What a task puts out is then in proportion to what it takes in.
+    """
+    sizes = partners.groupBy(key).count().where(F.col("count") > width)
+    if sizes.isEmpty():
+        return rows.join(partners, key)
+    wide = materialize(sizes.select(key, F.ceil(F.col("count") / width).alias("blocks")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    repeated = rows.join(wide, key).select(*rows.columns, every_block.alias("block"))
+    own_block = F.pmod(F.xxhash64(partner), "blocks")
+    blocks = partners.join(wide, key).select(*partners.columns, own_block.alias("block"))
+    # Rows that differ only in their key stay together, so an aggregate can combine their partners.
+    in_blocks = scatter(repeated, *repeated.drop(key).columns).join(blocks, [key, "block"])
+    narrow = splittable(partners.join(wide, key, "left_anti"))
+    return rows.join(narrow, key).unionByName(in_blocks.drop("block"))
+
+
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first ``count`` rows with their ``place``. Only those reach the numbering task."""
     place = F.row_number().over(Window.orderBy(*order))

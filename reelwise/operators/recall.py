@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.parsing import parse_id
 from reelwise.functions.times import instant
-from reelwise.operators.groups import HEAVY_ROWS, sorted_lists, sorted_pieces
+from reelwise.operators.groups import HEAVY_ROWS, fan_out, sorted_lists, sorted_pieces
 from reelwise.sources.cells import cell
 
 # A stored list is the cell <strategy or history> / item = <id>|<id>|...
@@ -24,7 +24,7 @@ RETENTION_DAYS = 30
 def follow_links(watched: DataFrame, links: DataFrame) -> DataFrame:
     """The items linked to what each user watched, with how many links and the shortest one."""
     return (
-        watched.join(links, "item_id")
+        fan_out(watched, links, "item_id", "similar_id")
         .groupBy("sn", F.col("similar_id").alias("item_id"))
         .agg(F.count("*").alias("source_count"), F.min("distance").alias("best_distance"))
     )
@@ -32,8 +32,8 @@ def follow_links(watched: DataFrame, links: DataFrame) -> DataFrame:
 
 def linked_items(watched: DataFrame, links: DataFrame) -> DataFrame:
     """The pairs of :func:`follow_links` without the evidence."""
-    reached = watched.join(links, "item_id").select("sn", F.col("similar_id").alias("item_id"))
-    return reached.distinct()
+    reached = fan_out(watched, links, "item_id", "similar_id")
+    return reached.select("sn", F.col("similar_id").alias("item_id")).distinct()
 
 
 def read_history(cells: DataFrame) -> DataFrame:

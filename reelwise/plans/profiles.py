@@ -117,7 +117,7 @@ def publish_profiles(ws: Workspace, as_of: datetime) -> DataFrame:
     keywords, addresses, _ = ws.side_by_side(stored_merged_keywords, _addresses, _report_unmatched)
     scores = plays.best_scores(ws.read("user_action"), ws.items(), as_of)
     built = ws.table("user_profile").replace(profiles.build_profiles(scores, keywords, addresses))
-    ws.cells("profile_cells").put(profiles.profile_cells(built))
+    ws.cells("profile_cells", may_be_new=True).put(profiles.profile_cells(built))
     return built
 
 

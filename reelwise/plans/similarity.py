@@ -152,7 +152,7 @@ def watch_transition_pagerank(
 
 def store_word_model(ws: Workspace, **settings: int) -> DataFrame:
     vectors = word_vectors.train_word_vectors(catalog_words(ws), **settings)
-    return ws.table("word_model").replace(vectors)
+    return ws.table("word_model").replace(word_vectors.rescale(vectors))
 
 
 def current_word_model(ws: Workspace) -> DataFrame:
@@ -181,7 +181,7 @@ def store_exact_pairs(ws: Workspace, radius: float = RADIUS) -> DataFrame:
 
 
 def publish_links(ws: Workspace, pairs: DataFrame) -> DataFrame:
-    ws.cells("similar_cells").put(link_cells(pairs))
+    ws.cells("similar_cells", may_be_new=True).put(link_cells(pairs))
     return pairs
 
 

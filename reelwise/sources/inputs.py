@@ -1,7 +1,9 @@
 """The input tables and the columns that the jobs expect of them."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwise.sources.filesystem import SharedPath
 
 CATALOG_PREFIX = "catalog:"
 
@@ -34,6 +36,8 @@ INPUT_SCHEMAS = {
     "word_model": "word string, embedding array<float>",
 }
 
+_INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
+
 
 class SchemaMismatch(ValueError):
     """An input table lacks a column or holds it in another type."""
@@ -43,20 +47,38 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    if data_dir.startswith(CATALOG_PREFIX):
+        return spark.catalog.tableExists(_catalog_name(data_dir, name))
+    return SharedPath(spark, input_path(data_dir, name)).exists()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read and check ``<data_dir>/<name>.parquet``, or a table of ``catalog:<database>``."""
     if data_dir.startswith(CATALOG_PREFIX):
-        table = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
-    else:
-        table = spark.read.parquet(input_path(data_dir, name))
+        return conform(spark.table(_catalog_name(data_dir, name)), name)
+    return conform(spark.read.parquet(input_path(data_dir, name)), name)
+
 
-    expected = StructType.fromDDL(INPUT_SCHEMAS[name])
+def conform(table: DataFrame, name: str) -> DataFrame:
+    """The expected columns. Integers may come in any width, and times without a zone are UTC."""
     found = dict(table.dtypes)
-    problems = [
-        f"{field.name} is {found.get(field.name, 'missing')}, expected {wanted}"
-        for field in expected
-        if found.get(field.name) != (wanted := field.dataType.simpleString())
-    ]
+    columns: list[Column | str] = []
+    problems = []
+    for column, wanted in map(str.split, INPUT_SCHEMAS[name].split(", ")):
+        actual = found.get(column, "missing")
+        if actual == wanted:
+            columns.append(column)
+        elif {actual, wanted} <= _INTEGER_TYPES:
+            columns.append(F.col(column).cast(wanted))
+        elif (actual, wanted) == ("timestamp_ntz", "timestamp"):
+            columns.append(F.concat(column, F.lit("Z")).cast(wanted).alias(column))
+        else:
+            problems.append(f"{column} is {actual}, expected {wanted}")
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
-    return table.select(*expected.names)
+    return table.select(*columns)
+
+
+def _catalog_name(data_dir: str, name: str) -> str:
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"

@@ -16,7 +16,7 @@ from reelwise.session import always_split_skewed_joins
 from reelwise.sources.cells import CellStore
 from reelwise.sources.external import read_text_lines
 from reelwise.sources.filesystem import SharedPath
-from reelwise.sources.inputs import CATALOG_PREFIX, read_input
+from reelwise.sources.inputs import CATALOG_PREFIX, CELL_SCHEMA, has_input, read_input
 from reelwise.sources.scratch import scratch_path
 from reelwise.sources.tables import Output, Table
 
@@ -75,9 +75,16 @@ class Workspace:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.out_dir}/{name}", partition_by=partition_by)
 
-    def cells(self, name: str) -> CellStore:
-        """The cell store that starts as the input table of the same name."""
-        return CellStore(self.spark, f"{self.out_dir}/{name}", initial=self.read(name))
+    def cells(self, name: str, may_be_new: bool = False) -> CellStore:
+        """The cell store that starts as the input table of the same name.
+
+        A job that only writes passes ``may_be_new``, and then runs without that table too.
+        """
+        if may_be_new and not has_input(self.spark, self.data_dir, name):
+            initial = self.spark.createDataFrame([], CELL_SCHEMA)
+        else:
+            initial = self.read(name)
+        return CellStore(self.spark, f"{self.out_dir}/{name}", initial)
 
     def catalog(self) -> Table:
         """The item catalogue, which starts as the input table ``item_info``."""

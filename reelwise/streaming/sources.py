@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.sources.filesystem import SharedPath
-from reelwise.sources.inputs import CATALOG_PREFIX, input_path
+from reelwise.sources.inputs import CATALOG_PREFIX, INPUT_SCHEMAS, conform, input_path
 from reelwise.sources.workspace import Workspace
 
 # A backlog is worked off in at least so many batches, so that a stop does not undo all of it.
@@ -21,14 +21,15 @@ def file_stream(ws: Workspace, name: str) -> DataFrame:
     A folder is followed as files arrive in it. A single file or a catalog table cannot grow that
     way, so it is replayed from a copy in several files, made on the first run.
     """
-    table = ws.read(name)
     path = input_path(ws.data_dir, name)
     if ws.data_dir.startswith(CATALOG_PREFIX) or SharedPath(ws.spark, path).is_file():
         path = _replay_folder(ws, name)
-    files = len(ws.spark.read.schema(table.schema).parquet(path).inputFiles())
+    files = len(ws.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path).inputFiles())
+    schema = ws.spark.read.parquet(path).schema if files else INPUT_SCHEMAS[name]
     per_batch = min(max(files // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = ws.spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
+    reader = ws.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+    # By default Spark ignores a file that is dated a week before the newest one.
+    return conform(reader.option("maxFileAge", "36500d").parquet(path), name)
 
 
 def message_stream(ws: Workspace, kafka: str | None = None) -> DataFrame:

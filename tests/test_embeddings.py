@@ -33,6 +33,11 @@ def test_word_vectors_reflect_context_and_replace_the_delivered_ones(spark, prep
     assert np.mean(adjacent) >= np.average(cosines, weights=chances) + 0.02
     assert similarity.current_word_model(ws).count() == len(words)
 
+    pairs_before = ws.table("similar_items_exact").read().count()
+    similarity.item_vectors(spark, small, ws.out_dir)
+    pairs_after = similarity.similar_items_exact(spark, small, ws.out_dir).count()
+    assert pairs_before / 3 < pairs_after < pairs_before * 3
+
 
 def test_words_beyond_the_trained_ones_get_the_mean_of_their_context(spark):
     texts = [["a", "b"] * 10, *[["a", "rare", "b", "b"]] * 3, *[["alone"]] * 3, ["once"], []]

@@ -60,3 +60,11 @@ def test_lists_are_whole_and_pieces_bounded(rows, limit):
     assert tuples(groups.sorted_lists(rows, "key", "value", limit)) == expected
     pieces = tuples(groups.sorted_pieces(rows, "key", "value", limit))
     assert max(len(members) for _, _, members in pieces) == min(limit, 300)
+
+
+@pytest.mark.parametrize("limit", LIMITS)
+def test_fan_out_is_an_inner_join(spark, rows, limit):
+    visits = [(key, visitor) for key in ["busy", "quiet", "absent", None] for visitor in (1, 1, 2)]
+    visitors = spark.createDataFrame(visits, "key string, visitor int")
+    joined = groups.fan_out(visitors, rows, "key", "value", limit)
+    assert tuples(joined) == tuples(visitors.join(rows, "key"))

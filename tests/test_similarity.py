@@ -49,7 +49,7 @@ def by_pair(pairs):
 
 @pytest.mark.parametrize(
     "radius, small_bucket, tile_side",
-    [(2.0, 10_000, 10_000), (2.0, 3, 7), (3.5, 20, 16)],
+    [(2.0, 10_000, 10_000), (2.0, 1, 7), (3.5, 4, 16)],
     ids=["undivided", "divided and tiled", "wide"],
 )
 def test_exact_search_misses_nothing(spark, points, radius, small_bucket, tile_side):

@@ -1,7 +1,9 @@
 """What the batch jobs leave in the similar, profile and recall stores."""
 
+import shutil
 from collections import Counter
 
+from reelwise.operators.profiles import read_entries
 from reelwise.operators.recall import list_cells
 from reelwise.plans import profiles, recall, similarity
 from reelwise.sources.workspace import Workspace
@@ -27,6 +29,14 @@ def test_the_profile_store_holds_the_merged_entries_after_any_number_of_runs(spa
     assert places["u3"] == ("", "市")
 
 
+def test_jobs_that_only_write_a_store_need_no_dump_of_it(spark, prepared, odd, tmp_path):
+    data_dir = shutil.copytree(odd, tmp_path / "data", ignore=shutil.ignore_patterns("*_cells.*"))
+    ws = Workspace(spark, data_dir, prepared(odd).out_dir)
+    built = profiles.user_profile(spark, data_dir, ws.out_dir)
+    entries = read_entries(ws.cells("profile_cells", may_be_new=True).read())
+    assert_same_rows(entries, built.select(*entries.columns))
+
+
 def test_the_profile_job_reports_the_plays_it_could_not_score(spark, prepared, odd):
     ws = prepared(odd)
     profiles.user_profile(spark, odd, ws.out_dir)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.sources.cells import look_up, newest_version
-from reelwise.sources.inputs import SchemaMismatch, read_input
+from reelwise.sources.inputs import INPUT_SCHEMAS, SchemaMismatch, conform, read_input
 from reelwise.sources.scratch import checkpoint_folder, materialize
 from reelwise.sources.tables import Table
 from reelwise.sources.workspace import Workspace
@@ -150,6 +150,15 @@ def test_wrong_columns_are_named(spark, tmp_path):
         read_input(spark, str(tmp_path), "user_info")
 
 
+def test_narrow_integers_and_zoneless_times_are_accepted(spark):
+    delivered = spark.sql(
+        "SELECT 'p' AS payload, 1 AS msg_offset, 2Y AS shard, TIMESTAMP_NTZ '2024-01-20' AS sent_at"
+    )
+    expected = spark.createDataFrame([(1, 2, NEW, "p")], INPUT_SCHEMAS["watch_messages"])
+    conformed = conform(delivered, "watch_messages")
+    assert (conformed.dtypes, tuples(conformed)) == (expected.dtypes, tuples(expected))
+
+
 def test_intermediate_tables_go_to_the_configured_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
