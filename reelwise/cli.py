@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     common.add_argument("--out", required=True, help="folder of the stored tables and stores")
     destination = common.add_mutually_exclusive_group()
-    destination.add_argument("--to-parquet", metavar="PATH", help="write the result to a new folder")
+    destination.add_argument("--to-parquet", metavar="PATH", help="write the result to this path")
     destination.add_argument("--to-catalog", metavar="NAME", help="publish it under this name")
     destination.add_argument(
         "--to-jdbc", nargs=2, metavar=("URL", "TABLE"), help="append it to a relational table"

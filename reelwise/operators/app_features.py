@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.parsing import first_problem, is_finite
 from reelwise.operators.feeds import Parsed, sort_out
-from reelwise.operators.groups import fan_out, sorted_lists, spread
+from reelwise.operators.groups import FanOut, sorted_lists, spread
 from reelwise.sources.scratch import materialize
 
 DOWNLOADED, NOT_DOWNLOADED = "1", "-1"
@@ -54,7 +54,8 @@ def count_cross_features(views: DataFrame, downloads: DataFrame) -> DataFrame:
             F.count_if(F.col("label") == DOWNLOADED).alias("download_count"),
         )
     )
-    by_owned_app = fan_out(viewed, _owned_apps(downloads), "device_id", "owned_app").withColumn(
+    owned_apps = FanOut(materialize(_owned_apps(downloads)), "device_id", "owned_app")
+    by_owned_app = owned_apps.join(viewed).withColumn(
         "feature", _cross(OWNED_APP_CROSS, F.col("owned_app"), "app_id")
     )
     by_device = viewed.join(materialize(_devices(downloads)), "device_id").withColumn(

@@ -46,26 +46,31 @@ def splittable(grouped: DataFrame) -> DataFrame:
     return grouped.hint("rebalance")
 
 
-def fan_out(
-    rows: DataFrame, partners: DataFrame, key: str, partner: str, width: int = MAX_FAN_OUT
-) -> DataFrame:
-    """An inner join on ``key`` whose work stays even when a key has very many partners.
+class FanOut:
+    """An inner join with ``partners`` whose work stays even when a key has very many of them.
 
-    Such a key's partners are cut into blocks by the column ``partner``, and its rows are repeated
-    once per block. What a task puts out is then in proportion to what it takes in.
+    Such a key's partners are cut into blocks by the column ``partner``, and the rows that meet
+    them are repeated once per block. What a task puts out is then in proportion to its input.
     """
-    sizes = partners.groupBy(key).count().where(F.col("count") > width)
-    if sizes.isEmpty():
-        return rows.join(partners, key)
-    wide = materialize(sizes.select(key, F.ceil(F.col("count") / width).alias("blocks")))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    repeated = rows.join(wide, key).select(*rows.columns, every_block.alias("block"))
-    own_block = F.pmod(F.xxhash64(partner), "blocks")
-    blocks = partners.join(wide, key).select(*partners.columns, own_block.alias("block"))
-    # Rows that differ only in their key stay together, so an aggregate can combine their partners.
-    in_blocks = scatter(repeated, *repeated.drop(key).columns).join(blocks, [key, "block"])
-    narrow = splittable(partners.join(wide, key, "left_anti"))
-    return rows.join(narrow, key).unionByName(in_blocks.drop("block"))
+
+    def __init__(self, partners: DataFrame, key: str, partner: str, width: int = MAX_FAN_OUT):
+        self._partners, self._key, self._partner = partners, key, partner
+        blocks = F.ceil(F.count("*") / width).alias("blocks")
+        wide = partners.groupBy(key).agg(blocks).where(F.col("blocks") > 1)
+        self._wide = None if wide.isEmpty() else materialize(wide)
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        partners, key, wide = self._partners, self._key, self._wide
+        if wide is None:
+            return rows.join(partners, key)
+        own_block = F.pmod(F.xxhash64(self._partner), "blocks")
+        blocks = partners.join(wide, key).select(*partners.columns, own_block.alias("block"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        repeated = rows.join(wide, key).select(*rows.columns, every_block.alias("block"))
+        # Rows that differ only in their key stay together, so that an aggregate can combine early.
+        in_blocks = scatter(repeated, *repeated.drop(key).columns).join(blocks, [key, "block"])
+        narrow = splittable(partners.join(wide, key, "left_anti"))
+        return rows.join(narrow, key).unionByName(in_blocks.drop("block"))
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:

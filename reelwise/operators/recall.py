@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.parsing import parse_id
 from reelwise.functions.times import instant
-from reelwise.operators.groups import HEAVY_ROWS, fan_out, sorted_lists, sorted_pieces
+from reelwise.operators.groups import HEAVY_ROWS, FanOut, sorted_lists, sorted_pieces
 from reelwise.sources.cells import cell
 
 # A stored list is the cell <strategy or history> / item = <id>|<id>|...
@@ -21,19 +21,23 @@ LIST_SEPARATOR = "|"
 RETENTION_DAYS = 30
 
 
-def follow_links(watched: DataFrame, links: DataFrame) -> DataFrame:
+def prepare_links(links: DataFrame) -> FanOut:
+    """Make rows of ``item_id`` and ``similar_id`` ready to be followed, any number of times."""
+    return FanOut(links, "item_id", "similar_id")
+
+
+def follow_links(watched: DataFrame, links: FanOut) -> DataFrame:
     """The items linked to what each user watched, with how many links and the shortest one."""
     return (
-        fan_out(watched, links, "item_id", "similar_id")
+        links.join(watched)
         .groupBy("sn", F.col("similar_id").alias("item_id"))
         .agg(F.count("*").alias("source_count"), F.min("distance").alias("best_distance"))
     )
 
 
-def linked_items(watched: DataFrame, links: DataFrame) -> DataFrame:
+def linked_items(watched: DataFrame, links: FanOut) -> DataFrame:
     """The pairs of :func:`follow_links` without the evidence."""
-    reached = fan_out(watched, links, "item_id", "similar_id")
-    return reached.select("sn", F.col("similar_id").alias("item_id")).distinct()
+    return links.join(watched).select("sn", F.col("similar_id").alias("item_id")).distinct()
 
 
 def read_history(cells: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.times import DEFAULT_AS_OF, hour_start
 from reelwise.operators.groups import top_rows
-from reelwise.operators.links import linked_pairs
 from reelwise.operators.plays import best_scores, count_unmatched, merge_best_scores
 from reelwise.operators.recall import history_growth, linked_items
 from reelwise.plans.recall import publish_content_offers
@@ -195,8 +194,8 @@ def online_recall_live_stores(
     marks an online offer that the similar store, as it was at the start, could not have given.
     """
     ws = Workspace(spark, data_dir, out_dir)
-    old_links = linked_pairs(ws.cells("similar_cells").read())
     recall = OnlineRecall(ws)
+    old_links = recall.links()
 
     def batch_jobs() -> DataFrame:
         publish_links(ws, store_exact_pairs(ws))

@@ -40,7 +40,8 @@ def watched_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def content_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show each user's similar-item candidates with their evidence, before the history applies."""
     ws = Workspace(spark, data_dir, out_dir)
-    return recall.follow_links(_watched(ws), read_links(ws.cells("similar_cells").read()))
+    links = materialize(read_links(ws.cells("similar_cells").read()).drop("written_at"))
+    return recall.follow_links(_watched(ws), recall.prepare_links(links))
 
 
 def content_recall(
@@ -182,12 +183,12 @@ def recall_history_repair(
 
 
 def publish_content_offers(ws: Workspace, as_of: datetime) -> DataFrame:
-    links = linked_pairs(ws.cells("similar_cells").read())
+    links = recall.prepare_links(materialize(linked_pairs(ws.cells("similar_cells").read())))
     return _offer(ws, "content_recall", "content", recall.linked_items(_watched(ws), links), as_of)
 
 
 def publish_text_offers(ws: Workspace, as_of: datetime, write_id: str | None = None) -> DataFrame:
-    links = ws.stored("similar_items_exact", store_exact_pairs)
+    links = recall.prepare_links(ws.stored("similar_items_exact", store_exact_pairs))
     candidates = recall.follow_links(_watched(ws), links)
     return _offer(ws, "text_to_recall", "content", candidates, as_of, write_id)
 

@@ -77,7 +77,7 @@ def similar_items(
     radius: float = RADIUS,
     seed: int = 0,
 ) -> DataFrame:
-    """Find nearly all close item pairs by random projections and write them to the similar store."""
+    """Find nearly all close item pairs by random projections, for the similar store."""
     ws = Workspace(spark, data_dir, out_dir)
     pairs = _approximate_pairs(store_item_vectors(ws), radius, seed)
     return publish_links(ws, ws.table("similar_items").replace(pairs))

@@ -1,6 +1,6 @@
 -- Every row of "probes" against every listed item; dot products spare the hopeless pairs.
 WITH a AS (SELECT item_id, sum(weight * weight) AS mass FROM probes GROUP BY item_id),
-b AS (SELECT item_id AS similar_id, sum(weight * weight) AS mass FROM item_vectors GROUP BY item_id),
+b AS (SELECT item_id AS similar_id, sum(weight * weight) AS mass FROM item_vectors GROUP BY ALL),
 dots AS (
     SELECT p.item_id, v.item_id AS similar_id, sum(p.weight * v.weight) AS dot
     FROM probes p JOIN item_vectors v USING (word_index)
@@ -20,7 +20,9 @@ signed AS (
     FROM hopeful h JOIN item_vectors v ON v.item_id = similar_id
 ),
 gaps AS (
-    SELECT item_id, similar_id, sum(weight) AS gap FROM signed GROUP BY item_id, similar_id, word_index
+    SELECT item_id, similar_id, sum(weight) AS gap
+    FROM signed
+    GROUP BY item_id, similar_id, word_index
 )
 SELECT item_id, similar_id, sqrt(sum(gap * gap)) AS distance
 FROM gaps

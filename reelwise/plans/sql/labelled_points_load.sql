@@ -16,7 +16,11 @@ points AS (
     FROM tokens
 )
 SELECT
-    line_no, label, coalesce(max(indices[-1]) OVER () + 1, 0) AS vector_size, indices, feature_values
+    line_no,
+    label,
+    coalesce(max(indices[-1]) OVER () + 1, 0) AS vector_size,
+    indices,
+    feature_values
 FROM points
 WHERE isfinite(label)
     AND len([x FOR x IN feature_values IF isfinite(x)]) = len(indices)

@@ -1,7 +1,9 @@
-"""Spark settings that suit these jobs."""
+"""The Spark session: settings that suit these jobs, and sharing it between threads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings. Master, memory and spark.checkpoint.dir belong to the
@@ -33,3 +35,13 @@ def always_split_skewed_joins(spark: SparkSession) -> None:
     setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, "true")
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one fills the cores another leaves idle.
+
+    All of them have ended when this returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -5,14 +5,12 @@ import logging
 import os
 import threading
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import wraps
+from functools import partial, wraps
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.session import always_split_skewed_joins
+from reelwise.session import always_split_skewed_joins, concurrently
 from reelwise.sources.cells import CellStore
 from reelwise.sources.external import read_text_lines
 from reelwise.sources.filesystem import SharedPath
@@ -46,12 +44,8 @@ class Workspace:
             return self._results[key]
 
     def side_by_side(self, *steps: Callable[["Workspace"], object]) -> list:
-        """Run independent steps at once, so that one fills the cores that another leaves idle."""
-        with ThreadPoolExecutor(len(steps)) as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(step), self) for step in steps
-            ]
-        return [step.result() for step in running]
+        """Run independent steps on this workspace at once, and give their results in order."""
+        return concurrently(self.spark, *(partial(step, self) for step in steps))
 
     def read(self, name: str) -> DataFrame:
         """An input table as it was delivered."""

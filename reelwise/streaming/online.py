@@ -5,9 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators import recall
+from reelwise.operators.groups import FanOut
 from reelwise.operators.links import linked_pairs
-from reelwise.operators.recall import HISTORY_FAMILY, linked_items, list_cells, not_offered_before
+from reelwise.session import concurrently
 from reelwise.sources.cells import look_up
+from reelwise.sources.scratch import materialize
 from reelwise.sources.workspace import Workspace
 from reelwise.streaming.messages import add_up_hot, count_hot, parse_messages, qualify
 from reelwise.streaming.sinks import BATCHES_PER_FOLD, RunningTable
@@ -18,40 +21,42 @@ STRATEGY = "online"
 class OnlineRecall:
     """Offer the similar items of qualifying plays, never twice, and count hot items.
 
-    The catalogue and both stores are read anew for every batch. That is how a batch sees the
+    Every batch looks at the catalogue and both stores as they are then. That is how it sees the
     offers of the batches before it, and also whatever batch jobs have written in the meantime.
     """
 
     name = "online_recall"
 
     def __init__(self, ws: Workspace):
-        self._catalog = ws.catalog()
+        self._ws = ws
         self._similar_store = ws.cells("similar_cells")
         self._recall_store = ws.cells("recall_cells")
         self._rejected = RunningTable(ws.quarantine(self.name))
-        self._plays = RunningTable(ws.table("online_plays"))
+        self._plays = RunningTable(ws.table("online_plays"), add_up_hot)
         self._hot_items = RunningTable(ws.table("online_hot_items"), add_up_hot)
         self._offers = RunningTable(ws.table("online_offers"))
 
     def __call__(self, messages: DataFrame, write_id: str) -> None:
         events, rejected = parse_messages(messages)
-        self._rejected.add(rejected, write_id)
-        qualified = qualify(events, self._catalog.read())
+        qualified = qualify(events, self._ws.items())
         plays = self._plays.add(count_hot(qualified, "sn", "item_id"), write_id)
-        played_items = self._hot_items.add(add_up_hot(plays.drop("sn")), write_id)
+        concurrently(
+            self._ws.spark,
+            lambda: self._offer(plays.drop("hot_count"), write_id),
+            lambda: self._hot_items.add(add_up_hot(plays.drop("sn")), write_id),
+            lambda: self._rejected.add(rejected, write_id),
+        )
 
-        links = linked_pairs(self._similar_store.read(), from_items=played_items)
-        own_cells = look_up(self._recall_store.read(), plays.select("sn"))
-        offers = not_offered_before(linked_items(plays, links), own_cells)
-        offers = self._offers.add(offers.withColumn("strategy", F.lit(STRATEGY)), write_id)
+    def links(self) -> FanOut:
+        """The links of the similar store, parsed again only after it has been written to."""
 
-        # One write holds the recall lists and their history, so the two cannot disagree.
-        cells = list_cells(offers, [STRATEGY, HISTORY_FAMILY])
-        self._recall_store.fold_appends(BATCHES_PER_FOLD)
-        self._recall_store.add_versions(cells, datetime.now(UTC), write_id)
+        def parse() -> FanOut:
+            return recall.prepare_links(materialize(linked_pairs(self._similar_store.read())))
+
+        return self._ws.once(("links", self._similar_store.version()), parse)
 
     def plays(self) -> DataFrame:
-        """Who qualified with which item, and how often within one batch."""
+        """How often each user has qualified with each item."""
         return self._plays.read("sn string, item_id bigint, hot_count bigint")
 
     def offers(self) -> DataFrame:
@@ -60,3 +65,13 @@ class OnlineRecall:
 
     def hot_items(self) -> DataFrame:
         return self._hot_items.read("item_id bigint, hot_count bigint")
+
+    def _offer(self, plays: DataFrame, write_id: str) -> None:
+        own_cells = look_up(self._recall_store.read(), plays.select("sn"))
+        offers = recall.not_offered_before(recall.linked_items(plays, self.links()), own_cells)
+        offers = self._offers.add(offers.withColumn("strategy", F.lit(STRATEGY)), write_id)
+
+        # One write holds the recall lists and their history, so the two cannot disagree.
+        cells = recall.list_cells(offers, [STRATEGY, recall.HISTORY_FAMILY])
+        self._recall_store.fold_appends(BATCHES_PER_FOLD)
+        self._recall_store.add_versions(cells, datetime.now(UTC), write_id)

@@ -63,6 +63,7 @@ TIMES = [
     "2024-02-01 23:00:00",
     "2024-02-03 12:00:00",
     "1969-12-31 23:59:59",
+    "1582-10-10 00:00:00",
     "2023-11-31 10:00:00",
     "2023-12-01 24:00:00",
     "2023-12-01 23:59:60",

@@ -33,10 +33,15 @@ def test_word_vectors_reflect_context_and_replace_the_delivered_ones(spark, prep
     assert np.mean(adjacent) >= np.average(cosines, weights=chances) + 0.02
     assert similarity.current_word_model(ws).count() == len(words)
 
-    pairs_before = ws.table("similar_items_exact").read().count()
-    similarity.item_vectors(spark, small, ws.out_dir)
-    pairs_after = similarity.similar_items_exact(spark, small, ws.out_dir).count()
-    assert pairs_before / 3 < pairs_after < pairs_before * 3
+    def similar_pairs():
+        similarity.item_vectors(spark, small, ws.out_dir)
+        return similarity.similar_items_exact(spark, small, ws.out_dir).count()
+
+    # The trained vectors make about as many items similar as delivered ones for the same words.
+    by_trained = similar_pairs()
+    ws.table("word_model").rewrite(lambda own: ws.read("word_model").join(own, "word", "left_semi"))
+    by_delivered = similar_pairs()
+    assert by_delivered / 3 < by_trained < by_delivered * 3
 
 
 def test_words_beyond_the_trained_ones_get_the_mean_of_their_context(spark):

@@ -66,5 +66,5 @@ def test_lists_are_whole_and_pieces_bounded(rows, limit):
 def test_fan_out_is_an_inner_join(spark, rows, limit):
     visits = [(key, visitor) for key in ["busy", "quiet", "absent", None] for visitor in (1, 1, 2)]
     visitors = spark.createDataFrame(visits, "key string, visitor int")
-    joined = groups.fan_out(visitors, rows, "key", "value", limit)
+    joined = groups.FanOut(rows, "key", "value", limit).join(visitors)
     assert tuples(joined) == tuples(visitors.join(rows, "key"))

@@ -9,7 +9,7 @@ from reelwise.operators.buckets import projection_buckets, projection_shape, sha
 from reelwise.operators.pagerank import page_rank
 from reelwise.operators.similarity import close_pairs
 from reelwise.plans import similarity
-from tests.support import exported_lines, stated, tuples
+from tests.support import exported_lines, tuples
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,8 @@ def points():
 
 
 def as_vectors(spark, points, ids):
-    rows = [(i, np.flatnonzero(points[i]).tolist(), points[i][points[i] != 0].tolist()) for i in ids]
+    indices = {i: np.flatnonzero(points[i]).tolist() for i in ids}
+    rows = [(i, indices[i], points[i, indices[i]].tolist()) for i in ids]
     schema = "item_id bigint, indices array<int>, feature_values array<double>"
     return spark.createDataFrame(rows, schema)
 

@@ -18,7 +18,7 @@ def ids(rows):
 
 
 def failing_halfway(spark):
-    broken = F.when(F.col("id") == 3, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("id"))
+    broken = F.when(F.col("id") == 3, F.raise_error("made-up failure")).otherwise(F.col("id"))
     return spark.range(4, numPartitions=4).select(broken.alias("id"))
 
 
