@@ -1,4 +1,4 @@
-"""Expressions on sparse vectors, held as ascending ``indices`` and matching ``feature_values``."""
+"""Expressions on vectors. A sparse one is ascending ``indices`` and their ``feature_values``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,15 @@ def vector_length(values: Column) -> Column:
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
 
 
+def hashed_vector(key: str, size: int, seed: int) -> Column:
+    """Random floats between -0.5 and 0.5 that are the same for a key on every attempt."""
+
+    def component(position: Column) -> Column:
+        return (F.hash(key, position, F.lit(seed)) / 2**32).cast("float")
+
+    return F.transform(F.sequence(F.lit(1), F.lit(size)), component)
+
+
 def repeatable_sum(value: Column) -> Column:
     """Sum a small group in sorted order, so that equal groups agree to the last bit."""
     return array_sum(F.sort_array(F.collect_list(value)))

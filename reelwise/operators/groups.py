@@ -23,7 +23,7 @@ MAX_FAN_OUT = 512
 # monotonically_increasing_id counts the rows of a partition in its lowest bits.
 _ROW_BITS = 33
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

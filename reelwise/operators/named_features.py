@@ -6,11 +6,12 @@ A model is a table of ``feature`` and ``weight``, so there may be any number of
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import repeatable_sum, sigmoid
@@ -31,6 +32,8 @@ INITIAL_INTERCEPT = 1.0
 MAX_BROADCAST_WEIGHTS = 4_000_000
 _ITERATIONS_PER_PLAN = 5
 
+_Weights = TypeVar("_Weights", Column, np.ndarray)
+
 
 def index_names(samples: DataFrame) -> DataFrame:
     """A dense ``feature_number`` for every name, and the number of samples that list it."""
@@ -116,7 +119,7 @@ def _numbered(samples: DataFrame, names: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _stepped[T](weight: T, gradient: T, step: float) -> T:
+def _stepped(weight: _Weights, gradient: _Weights, step: float) -> _Weights:
     return weight * (1 - SHRINKAGE * step) - gradient * step
 
 

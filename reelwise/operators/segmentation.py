@@ -8,7 +8,7 @@ one ordered alternation, ``entries | run | character``, does the whole job insid
 
 import math
 import os
-from itertools import batched, groupby
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -95,9 +95,11 @@ def _choice(branches: list[tuple[str, str]]) -> str:
     """Join branches, guarded by character ranges so that few of thousands are tried."""
     if len(branches) <= _BRANCHES:
         return "|".join(pattern for _, pattern in branches)
+    size = math.ceil(len(branches) / _BRANCHES)
+    groups = [branches[start : start + size] for start in range(0, len(branches), size)]
     return "|".join(
-        f"(?=[{_escape(group[0][0])}-{_escape(group[-1][0])}])(?:{_choice(list(group))})"
-        for group in batched(branches, math.ceil(len(branches) / _BRANCHES))
+        f"(?=[{_escape(group[0][0])}-{_escape(group[-1][0])}])(?:{_choice(group)})"
+        for group in groups
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.times import DEFAULT_AS_OF
 from reelwise.operators import factorization, recall
+from reelwise.operators.best_items import TOP_ITEMS, best_items
 from reelwise.operators.links import linked_pairs, read_links
 from reelwise.operators.plays import partly_watched
 from reelwise.operators.sampling import falls_in_share
@@ -112,7 +113,7 @@ def als_recall(
     out_dir: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
-    top: int = factorization.TOP_ITEMS,
+    top: int = TOP_ITEMS,
     rank: int = factorization.RANK,
     iterations: int = factorization.ITERATIONS,
     regularization: float = factorization.REGULARIZATION,
@@ -194,9 +195,9 @@ def publish_text_offers(ws: Workspace, as_of: datetime, write_id: str | None = N
 
 
 def publish_als_offers(
-    ws: Workspace, as_of: datetime, top: int = factorization.TOP_ITEMS, **settings: float
+    ws: Workspace, as_of: datetime, top: int = TOP_ITEMS, **settings: float
 ) -> DataFrame:
-    best = factorization.best_items(factorization.fit_factors(stored_entries(ws), **settings), top)
+    best = best_items(factorization.fit_factors(stored_entries(ws), **settings), top)
     return _offer(ws, "als_recall", "als", best, as_of)
 
 

@@ -6,6 +6,7 @@ import os
 import threading
 from collections.abc import Callable, Sequence
 from functools import partial, wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from reelwise.sources.tables import Output, Table
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 
 class Workspace:
     """The read-only input tables in ``data_dir`` and everything stored in ``out_dir``.
@@ -36,7 +39,7 @@ class Workspace:
         self._results: dict[object, object] = {}
         self._locks: dict[object, threading.Lock] = {}
 
-    def once[T](self, key: object, compute: Callable[[], T]) -> T:
+    def once(self, key: object, compute: Callable[[], T]) -> T:
         """Compute a value when the first step of this job asks for it, and share it after that."""
         with self._lock(key):
             if key not in self._results:
@@ -116,7 +119,7 @@ class Workspace:
         return self._locks.setdefault(key, threading.Lock())
 
 
-def once_per_run[T](compute: Callable[[Workspace], T]) -> Callable[[Workspace], T]:
+def once_per_run(compute: Callable[[Workspace], T]) -> Callable[[Workspace], T]:
     """Let the steps of one job share an intermediate result."""
 
     @wraps(compute)

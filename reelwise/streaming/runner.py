@@ -7,6 +7,7 @@ that they have finished before.
 
 import threading
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from reelwise.sources.workspace import Workspace
 
 LIVE_INTERVAL = "3 seconds"
 
-type Handler = Callable[[DataFrame, str], object]
+Handler = Callable[[DataFrame, str], object]
+T = TypeVar("T")
 
 
 def start_stream(
@@ -65,7 +67,7 @@ def run_until_interrupted(ws: Workspace, name: str, rows: DataFrame, handle: Han
             raise
 
 
-def run_with_interlude[T](
+def run_with_interlude(
     ws: Workspace, name: str, rows: DataFrame, handle: Handler, interlude: Callable[[], T]
 ) -> T:
     """Handle what has arrived, and run other work between the first two batches.

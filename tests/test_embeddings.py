@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from reelwise.operators.factorization import Factors, best_items, fit_factors
+from reelwise.operators.best_items import best_items
+from reelwise.operators.factorization import Factors, fit_factors
 from reelwise.operators.word_vectors import train_word_vectors
 from reelwise.plans import recall, similarity
 from tests.odd_tables import OLD
@@ -83,6 +84,24 @@ def test_held_out_error_tells_tastes_from_noise(spark, tmp_path, has_structure):
     assert (result.rmse < result.mean_rmse) == has_structure
 
 
+@pytest.mark.parametrize("ratings_per_block", [1_000, 20], ids=["mllib", "joins"])
+def test_both_fits_solve_the_same_equations(spark, ratings_per_block):
+    rng = np.random.default_rng(9)
+    rated = {f"u{user}": rng.permutation(40)[: 40 if user == 0 else 4] for user in range(20)}
+    scores = {sn: rng.random(len(ids)) * 5 for sn, ids in rated.items()}
+    rows = [(sn, int(i), float(s)) for sn in rated for i, s in zip(rated[sn], scores[sn])]
+    ratings = spark.createDataFrame(rows, "sn string, item_id bigint, score double")
+    users, items = map(tuples, fit_factors(ratings, ratings_per_block=ratings_per_block))
+
+    item_factors = np.array([factors for _, _, factors in items])
+    assert len(users) == len(rated) and sum(count for _, count, _ in items) == len(rows)
+    for sn, count, factors in users:
+        known = item_factors[rated[sn]]
+        best = np.linalg.solve(known.T @ known + 0.01 * count * np.eye(10), known.T @ scores[sn])
+        assert factors == pytest.approx(best, abs=1e-4)
+        assert known @ factors == pytest.approx(scores[sn], abs=0.3)
+
+
 def test_an_absurd_score_leaves_the_factors_finite(spark):
     ratings = [("a", 1, 1e300), ("a", 2, 1.0), ("b", 1, -1e300), ("b", 2, 0.0)]
     fitted = fit_factors(spark.createDataFrame(ratings, "sn string, item_id bigint, score double"))
