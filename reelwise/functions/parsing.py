@@ -43,6 +43,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def all_evaluated_once(**values: Column) -> Column:
+    """Select several named values as :func:`evaluated_once` selects one."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
 def first_problem(**problems: Column) -> Column:
     """The name of the first condition that holds, or null if none does."""
     return F.coalesce(*(F.when(found, F.lit(name)) for name, found in problems.items()))

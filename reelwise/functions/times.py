@@ -23,7 +23,9 @@ def instant(moment: datetime) -> Column:
 
 def parse_time(text: Column) -> Column:
     """The time, if the text is a real one written exactly as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(matches(text, TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # A time without a zone counts its seconds as if in UTC, and is the quickest kind to parse.
+    seconds = F.unix_timestamp(text.try_cast("timestamp_ntz"))
+    return F.when(matches(text, TIME_PATTERN), F.timestamp_seconds(seconds))
 
 
 def parse_time_or_epoch(text: Column) -> Column:

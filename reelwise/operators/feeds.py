@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.parsing import (
+    all_evaluated_once,
     evaluated_once,
     first_problem,
     matches,
@@ -89,25 +90,22 @@ def latest_deliveries(delivered: DataFrame) -> DataFrame:
 def parse_play_log(lines: DataFrame) -> Parsed:
     """Typed plays with the UTC day on which they happened."""
     field = {name: F.get("fields", i) for i, name in enumerate(PLAY_LOG_FIELDS)}
-    item_id = parse_id(field["item_id"])
-    duration = parse_integer(field["duration"])
-    acted_at = parse_time(field["time"])
+    typed = {
+        "sn": field["sn"],
+        "item_id": parse_id(field["item_id"]),
+        "duration": parse_integer(field["duration"]),
+        "acted_at": parse_time(field["time"]),
+        "action_day": F.substring_index(field["time"], " ", 1).try_cast("date"),
+    }
     problem = first_problem(
         too_few_fields=F.size("fields") < len(PLAY_LOG_FIELDS),
-        empty_sn=field["sn"] == "",
-        bad_item_id=item_id.isNull(),
-        bad_duration=duration.isNull(),
-        bad_time=acted_at.isNull(),
+        empty_sn=F.col("sn") == "",
+        bad_item_id=F.col("item_id").isNull(),
+        bad_duration=F.col("duration").isNull(),
+        bad_time=F.col("acted_at").isNull(),
     )
-    typed = [
-        "line_no",
-        field["sn"].alias("sn"),
-        item_id.alias("item_id"),
-        duration.alias("duration"),
-        acted_at.alias("acted_at"),
-        F.substring_index(field["time"], " ", 1).try_cast("date").alias("action_day"),
-    ]
-    return sort_out(_cut(lines, ","), problem, typed, lines.columns)
+    rows = _cut(lines, ",").select("*", all_evaluated_once(**typed))
+    return sort_out(rows, problem, ["line_no", *typed], lines.columns)
 
 
 def disguise_play_log(lines: DataFrame, items: DataFrame, seed: int) -> DataFrame:

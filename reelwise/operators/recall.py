@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.parsing import parse_id
+from reelwise.functions.parsing import evaluated_once, parse_id
 from reelwise.functions.times import instant
 from reelwise.operators.groups import HEAVY_ROWS, FanOut, sorted_lists, sorted_pieces
 from reelwise.sources.cells import cell
@@ -131,7 +131,7 @@ def listed_items(cells: DataFrame, families: Sequence[str]) -> DataFrame:
         .withColumn("piece", F.explode(pieces))
         .select(
             F.col("row_key").alias("sn"),
-            parse_id(F.col("piece")).alias("item_id"),
+            evaluated_once(parse_id(F.col("piece"))).alias("item_id"),
             F.col("col_family").alias("family"),
             "written_at",
         )

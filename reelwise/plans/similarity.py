@@ -79,7 +79,8 @@ def similar_items(
 ) -> DataFrame:
     """Find nearly all close item pairs by random projections, for the similar store."""
     ws = Workspace(spark, data_dir, out_dir)
-    pairs = _approximate_pairs(store_item_vectors(ws), radius, seed)
+    vectors = pack_vectors(store_item_vectors(ws))
+    pairs = close_pairs(vectors, radius, bucket=partial(projection_buckets, seed=seed))
     return publish_links(ws, ws.table("similar_items").replace(pairs))
 
 
@@ -99,10 +100,8 @@ def similar_items_coverage(
     seed: int = 0,
 ) -> DataFrame:
     """Measure, by distance band, how many true pairs the approximate search finds."""
-    ws = Workspace(spark, data_dir, out_dir)
-    weights = stored_item_vectors(ws)
-    true_pairs = close_pairs(pack_vectors(weights), radius)
-    return coverage(true_pairs, _approximate_pairs(weights, radius, seed), radius)
+    vectors = pack_vectors(stored_item_vectors(Workspace(spark, data_dir, out_dir)))
+    return coverage(vectors, partial(projection_buckets, seed=seed), radius)
 
 
 def new_item_similars(
@@ -110,13 +109,8 @@ def new_item_similars(
 ) -> DataFrame:
     """Link newly delivered items to listed ones, without refitting vocabulary or word vectors."""
     ws = Workspace(spark, data_dir, out_dir)
-    vocabulary = stored_vocabulary(ws)
-    words = materialize(segment_items(new_items(ws), ws.read("lexicon")))
-    by_tfidf = materialize(tfidf_keywords(words, vocabulary))
-    merged = merge_keywords(by_tfidf, textrank_keywords(words, vocabulary))
-    weights = weigh_keywords(merged, by_tfidf, vocabulary, current_word_model(ws))
-    listed = pack_vectors(stored_item_vectors(ws))
-    return close_pairs(pack_vectors(weights), radius, against=listed)
+    new, listed = ws.side_by_side(_new_item_vectors, stored_item_vectors)
+    return close_pairs(pack_vectors(new), radius, against=pack_vectors(listed))
 
 
 def similar_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,5 +179,9 @@ def publish_links(ws: Workspace, pairs: DataFrame) -> DataFrame:
     return pairs
 
 
-def _approximate_pairs(weights: DataFrame, radius: float, seed: int) -> DataFrame:
-    return close_pairs(pack_vectors(weights), radius, bucket=partial(projection_buckets, seed=seed))
+def _new_item_vectors(ws: Workspace) -> DataFrame:
+    words = materialize(segment_items(new_items(ws), ws.read("lexicon")))
+    vocabulary = stored_vocabulary(ws)
+    by_tfidf = materialize(tfidf_keywords(words, vocabulary))
+    merged = merge_keywords(by_tfidf, textrank_keywords(words, vocabulary))
+    return weigh_keywords(merged, by_tfidf, vocabulary, current_word_model(ws))

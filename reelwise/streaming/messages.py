@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.parsing import evaluated_once, first_problem, parse_id, parse_integer
+from reelwise.functions.parsing import (
+    all_evaluated_once,
+    evaluated_once,
+    first_problem,
+    parse_id,
+    parse_integer,
+)
 from reelwise.operators.feeds import Parsed, sort_out
 from reelwise.operators.plays import FULL_SCORE, watched_share, with_item_length
 
@@ -15,19 +21,21 @@ _POSITION = ["shard", "msg_offset", "sent_at"]
 
 def parse_messages(messages: DataFrame) -> Parsed:
     """Typed events from payloads of ``sn,item_id,duration``. Further fields are ignored."""
-    sn = F.get("fields", 0)
-    item_id = parse_id(F.get("fields", 1))
-    duration = parse_integer(F.get("fields", 2))
+    typed = all_evaluated_once(
+        sn=F.get("fields", 0),
+        item_id=parse_id(F.get("fields", 1)),
+        duration=parse_integer(F.get("fields", 2)),
+    )
     problem = first_problem(
         no_payload=F.col("payload").isNull(),
         too_few_fields=F.size("fields") < 3,
-        empty_sn=sn == "",
-        bad_item_id=item_id.isNull(),
-        bad_duration=duration.isNull(),
+        empty_sn=F.col("sn") == "",
+        bad_item_id=F.col("item_id").isNull(),
+        bad_duration=F.col("duration").isNull(),
     )
-    typed = [*_POSITION, sn.alias("sn"), item_id.alias("item_id"), duration.alias("duration")]
-    cut = messages.withColumn("fields", evaluated_once(F.split("payload", ",")))
-    return sort_out(cut, problem, typed, [*_POSITION, "payload"])
+    rows = messages.withColumn("fields", evaluated_once(F.split("payload", ","))).select("*", typed)
+    event = [*_POSITION, "sn", "item_id", "duration"]
+    return sort_out(rows, problem, event, [*_POSITION, "payload"])
 
 
 def qualify(events: DataFrame, items: DataFrame) -> DataFrame:

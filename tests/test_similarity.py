@@ -7,7 +7,7 @@ import pytest
 
 from reelwise.operators.buckets import projection_buckets, projection_shape, shared_word_buckets
 from reelwise.operators.pagerank import page_rank
-from reelwise.operators.similarity import close_pairs
+from reelwise.operators.similarity import close_pairs, coverage
 from reelwise.plans import similarity
 from tests.support import exported_lines, tuples
 
@@ -76,6 +76,10 @@ def test_projections_find_nearly_all_pairs_and_no_others(spark, points):
     assert all(found[b, a] == distance for (a, b), distance in found.items())
     assert len(found) >= 0.97 * len(expected)
 
+    true, seen = (Counter(int(d * 2) for d in pairs.values()) for pairs in (expected, found))
+    bands = tuples(coverage(vectors, projection_buckets).drop("found_share"))
+    assert bands == [(band, true[band], seen[band]) for band in range(4)]
+
 
 def test_larger_catalogues_get_more_projections_and_tables():
     small, large = projection_shape(10**4), projection_shape(10**9)
