@@ -15,6 +15,7 @@ from reelwise.operators.plays import best_scores, count_unmatched, merge_best_sc
 from reelwise.operators.recall import history_growth, linked_items
 from reelwise.plans.recall import publish_content_offers
 from reelwise.plans.similarity import publish_links, store_exact_pairs
+from reelwise.session import concurrently
 from reelwise.sources.workspace import Workspace
 from reelwise.streaming.messages import add_up_hot, count_hot, parse_messages, qualify
 from reelwise.streaming.online import OnlineRecall
@@ -52,8 +53,11 @@ def watch_event_ingest(
 
     def ingest(batch: DataFrame, write_id: str) -> None:
         accepted, rejected = parse_messages(batch)
-        events.add(accepted, write_id)
-        quarantine.add(rejected, write_id)
+        concurrently(
+            spark,
+            lambda: events.add(accepted, write_id),
+            lambda: quarantine.add(rejected, write_id),
+        )
 
     run_stream(ws, "watch_events", messages, ingest, live)
     return events.read(parse_messages(messages).accepted.schema)
@@ -75,11 +79,14 @@ def qualified_watches(
 
     def pick(batch: DataFrame, write_id: str) -> None:
         items = ws.items()
-        watches.add(qualify(batch, items), write_id)
-        counts = unmatched.add(count_unmatched(batch, items), write_id)
-        ws.report("qualified_watches", unmatched.read(counts.schema))
+        concurrently(
+            spark,
+            lambda: watches.add(qualify(batch, items), write_id),
+            lambda: unmatched.add(count_unmatched(batch, items), write_id),
+        )
 
     run_stream(ws, "qualified_watches", events, pick, live)
+    ws.report("qualified_watches", unmatched.read(count_unmatched(events, ws.items()).schema))
     return watches.read(qualify(events, ws.items()).schema)
 
 
@@ -123,9 +130,9 @@ def hot_items_top(
 ) -> DataFrame:
     """List the hottest items, from the stored counters or, without any, from all messages."""
     ws = Workspace(spark, data_dir, out_dir)
-    counters = ws.table("hot_items")
-    if counters.exists():
-        counts = add_up_hot(counters.read())
+    counters = [name for name in ("hot_items", "online_hot_items") if ws.table(name).exists()]
+    if counters:
+        counts = add_up_hot(ws.table(counters[0]).read())
     else:
         counts = count_hot(_qualified(ws, ws.read("watch_messages")), "item_id")
     return top_rows(counts, [F.desc("hot_count"), "item_id"], top)
@@ -226,4 +233,4 @@ def _qualified(ws: Workspace, messages: DataFrame) -> DataFrame:
 
 
 def _column_totals(counts: DataFrame) -> DataFrame:
-    return counts.agg(*(F.sum(name).alias(name) for name in counts.columns))
+    return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))

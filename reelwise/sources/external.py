@@ -10,7 +10,7 @@ from reelwise.sources.tables import Table
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line_text`` of text files, numbered from 0 by file name and position.
 
-    Lines keep their numbers as long as later deliveries have later names.
+    Lines keep their numbers as long as earlier files stay and later ones have later names.
     """
     lines = spark.read.text(path).select(
         "_metadata.file_path",

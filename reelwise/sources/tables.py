@@ -143,13 +143,21 @@ class Table(Output):
         )
 
     def fold_appends(
-        self, at_least: int, merge: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        at_least: int,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        id_prefix: str = "",
     ) -> None:
-        """Gather ``at_least`` small appends into one write, and as many of those in turn."""
+        """Gather ``at_least`` small appends into one write, and as many of those in turn.
+
+        ``id_prefix`` selects appends by their write id, to leave other jobs' large ones alone.
+        """
         for level in count():
             finished = self._finished()
             current = self._current(finished)
             small = [name for name in current if _kind(name) == f"{_ADD}{level}"]
+            if level == 0:
+                small = [name for name in small if _write_id(name).startswith(id_prefix)]
             if len(small) < max(at_least, 2):
                 return
             earlier = sorted(set(finished) - set(current))
@@ -183,7 +191,7 @@ class Table(Output):
         self, kind: str, rows: DataFrame, write_id: str | None, replaces: list[str]
     ) -> DataFrame:
         for name in self._finished() if write_id else []:
-            if name.split("_")[2] == write_id:
+            if _write_id(name) == write_id:
                 return self._load([name])
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
@@ -194,3 +202,7 @@ class Table(Output):
 
 def _kind(name: str) -> str:
     return name.split("_")[1]
+
+
+def _write_id(name: str) -> str:
+    return name.split("_")[2]

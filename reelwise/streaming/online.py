@@ -13,6 +13,7 @@ from reelwise.sources.cells import look_up
 from reelwise.sources.scratch import materialize
 from reelwise.sources.workspace import Workspace
 from reelwise.streaming.messages import add_up_hot, count_hot, parse_messages, qualify
+from reelwise.streaming.runner import BATCH_ID_PREFIX
 from reelwise.streaming.sinks import BATCHES_PER_FOLD, RunningTable
 
 STRATEGY = "online"
@@ -73,5 +74,5 @@ class OnlineRecall:
 
         # One write holds the recall lists and their history, so the two cannot disagree.
         cells = recall.list_cells(offers, [STRATEGY, recall.HISTORY_FAMILY])
-        self._recall_store.fold_appends(BATCHES_PER_FOLD)
+        self._recall_store.fold_appends(BATCHES_PER_FOLD, id_prefix=BATCH_ID_PREFIX)
         self._recall_store.add_versions(cells, datetime.now(UTC), write_id)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelwise.sources.workspace import Workspace
 
 LIVE_INTERVAL = "3 seconds"
+BATCH_ID_PREFIX = "batch-"
 
 Handler = Callable[[DataFrame, str], object]
 T = TypeVar("T")
@@ -28,7 +29,8 @@ def start_stream(
     context = ws.spark.sparkContext
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}.{batch_id}")
+        stream_id = context.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{BATCH_ID_PREFIX}{batch_id}-of-{stream_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -31,10 +31,9 @@ class RunningTable:
         return self._table.append(rows, write_id)
 
     def read(self, schema: StructType | str) -> DataFrame:
-        """The current rows; before the first batch, no rows in the given schema."""
-        if not self._table.exists():
-            return self._table.spark.createDataFrame([], schema)
-        rows = self._table.read()
+        """The current rows. Before the first batch, the table is empty and has this schema."""
+        table = self._table
+        rows = table.read() if table.exists() else table.spark.createDataFrame([], schema)
         return self._merge(rows) if self._merge else rows
 
 

@@ -53,6 +53,8 @@ def test_the_drill_delivers_a_batch_twice_under_one_id(spark, odd, tmp_path):
     run_stream(ws, "notes", message_stream(ws), note)
     assert len(deliveries) == 4 and deliveries[0] == deliveries[1]
     assert sum(dict(deliveries).values()) == len(MESSAGES)
+    run_stream(ws, "other-notes", message_stream(ws), note)
+    assert len(dict(deliveries)) == 6
 
 
 def test_online_recall_recovers_from_a_stop_within_a_batch(spark, odd, tmp_path, monkeypatch):

@@ -47,11 +47,12 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, write)
 def test_a_write_id_takes_effect_once_even_after_folding(spark, table):
     for batch in range(3):
         table.append(spark.range(batch, batch + 1), f"batch.{batch}")
-    table.fold_appends(at_least=4)
-    assert len(table.paths()) == 3
-    table.fold_appends(at_least=3)
+    table.append(spark.range(9, 10), "nightly")
+    table.fold_appends(at_least=4, id_prefix="batch")
+    assert len(table.paths()) == 4
+    table.fold_appends(at_least=3, id_prefix="batch")
     assert ids(table.append(spark.range(50, 60), "batch.2")) == [2]
-    assert (len(table.paths()), ids(table.read())) == (1, [0, 1, 2])
+    assert (len(table.paths()), ids(table.read())) == (2, [0, 1, 2, 9])
 
 
 def test_a_rewrite_keeps_rows_appended_while_it_ran(spark, table):
