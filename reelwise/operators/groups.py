@@ -19,6 +19,8 @@ HEAVY_ROWS = 50_000
 HEAVY_KEYS = 10_000
 # A row meets about so many partners in one place at most.
 MAX_FAN_OUT = 512
+# Long, similar lists compress too well to go by their file size, so their rows are counted.
+MAX_BROADCAST_PARTNERS = 2_000_000
 
 # monotonically_increasing_id counts the rows of a partition in its lowest bits.
 _ROW_BITS = 33
@@ -53,24 +55,37 @@ class FanOut:
     them are repeated once per block. What a task puts out is then in proportion to its input.
     """
 
-    def __init__(self, partners: DataFrame, key: str, partner: str, width: int = MAX_FAN_OUT):
-        self._partners, self._key, self._partner = partners, key, partner
+    def __init__(
+        self,
+        partners: DataFrame,
+        key: str,
+        partner: str,
+        width: int = MAX_FAN_OUT,
+        max_broadcast: int = MAX_BROADCAST_PARTNERS,
+    ):
+        self._key, self._narrow, self._wide_keys = key, partners, None
         blocks = F.ceil(F.count("*") / width).alias("blocks")
-        wide = partners.groupBy(key).agg(blocks).where(F.col("blocks") > 1)
-        self._wide = None if wide.isEmpty() else materialize(wide)
+        wide_keys = partners.groupBy(key).agg(blocks).where(F.col("blocks") > 1)
+        [block_count] = wide_keys.agg(F.sum("blocks")).first()
+        if block_count:
+            self._wide_keys = materialize(wide_keys)
+            self._narrow = splittable(partners.join(self._wide_keys, key, "left_anti"))
+            block = F.pmod(F.xxhash64(partner), "blocks").alias("block")
+            self._wide = partners.join(self._wide_keys, key).select(*partners.columns, block)
+            self._wide_is_small = block_count * width <= max_broadcast
 
     def join(self, rows: DataFrame) -> DataFrame:
-        partners, key, wide = self._partners, self._key, self._wide
-        if wide is None:
-            return rows.join(partners, key)
-        own_block = F.pmod(F.xxhash64(self._partner), "blocks")
-        blocks = partners.join(wide, key).select(*partners.columns, own_block.alias("block"))
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        repeated = rows.join(wide, key).select(*rows.columns, every_block.alias("block"))
-        # Rows that differ only in their key stay together, so that an aggregate can combine early.
-        in_blocks = scatter(repeated, *repeated.drop(key).columns).join(blocks, [key, "block"])
-        narrow = splittable(partners.join(wide, key, "left_anti"))
-        return rows.join(narrow, key).unionByName(in_blocks.drop("block"))
+        key = self._key
+        joined = rows.join(self._narrow, key)
+        if self._wide_keys is None:
+            return joined
+        block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        repeated = rows.join(self._wide_keys, key).select(*rows.columns, block)
+        if self._wide_is_small:
+            repeated, wide = scatter(repeated, *repeated.columns), F.broadcast(self._wide)
+        else:
+            wide = self._wide.hint("merge")
+        return joined.unionByName(repeated.join(wide, [key, "block"]).drop("block"))
 
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from reelwise.functions.times import DEFAULT_AS_OF
 from reelwise.operators import factorization, recall
 from reelwise.operators.best_items import TOP_ITEMS, best_items
+from reelwise.operators.item_vectors import pack_vectors
 from reelwise.operators.links import linked_pairs, read_links
 from reelwise.operators.plays import partly_watched
 from reelwise.operators.sampling import falls_in_share
+from reelwise.operators.similarity import follow_close_pairs
 from reelwise.plans.profiles import stored_entries
-from reelwise.plans.similarity import store_exact_pairs
+from reelwise.plans.similarity import stored_item_vectors
 from reelwise.sources.scratch import materialize
 from reelwise.sources.workspace import Workspace
 from reelwise.streaming.messages import parse_messages, qualify
@@ -189,8 +191,11 @@ def publish_content_offers(ws: Workspace, as_of: datetime) -> DataFrame:
 
 
 def publish_text_offers(ws: Workspace, as_of: datetime, write_id: str | None = None) -> DataFrame:
-    links = recall.prepare_links(ws.stored("similar_items_exact", store_exact_pairs))
-    candidates = recall.follow_links(_watched(ws), links)
+    pairs = ws.table("similar_items_exact")
+    if pairs.exists():
+        candidates = recall.follow_links(_watched(ws), recall.prepare_links(pairs.read()))
+    else:
+        candidates = follow_close_pairs(_watched(ws), pack_vectors(stored_item_vectors(ws)))
     return _offer(ws, "text_to_recall", "content", candidates, as_of, write_id)
 
 

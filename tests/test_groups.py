@@ -62,9 +62,9 @@ def test_lists_are_whole_and_pieces_bounded(rows, limit):
     assert max(len(members) for _, _, members in pieces) == min(limit, 300)
 
 
-@pytest.mark.parametrize("limit", LIMITS)
-def test_fan_out_is_an_inner_join(spark, rows, limit):
+@pytest.mark.parametrize("width, max_broadcast", [(40, 0), (40, 1_000), (1_000, 1_000)])
+def test_fan_out_is_an_inner_join(spark, rows, width, max_broadcast):
     visits = [(key, visitor) for key in ["busy", "quiet", "absent", None] for visitor in (1, 1, 2)]
     visitors = spark.createDataFrame(visits, "key string, visitor int")
-    joined = groups.FanOut(rows, "key", "value", limit).join(visitors)
+    joined = groups.FanOut(rows, "key", "value", width, max_broadcast).join(visitors)
     assert tuples(joined) == tuples(visitors.join(rows, "key"))

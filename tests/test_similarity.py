@@ -1,5 +1,5 @@
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import partial
 
 import numpy as np
@@ -7,7 +7,7 @@ import pytest
 
 from reelwise.operators.buckets import projection_buckets, projection_shape, shared_word_buckets
 from reelwise.operators.pagerank import page_rank
-from reelwise.operators.similarity import close_pairs, coverage
+from reelwise.operators.similarity import close_pairs, coverage, follow_close_pairs
 from reelwise.plans import similarity
 from tests.support import exported_lines, tuples
 
@@ -68,6 +68,29 @@ def test_search_from_one_set_into_another(spark, points):
     assert by_pair(close_pairs(probes, against=listed, tile_side=9)) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("tile_side", [1_000, 16], ids=["by item", "by vector"])
+def test_following_close_pairs_counts_every_source_but_the_item_itself(spark, points, tile_side):
+    copies = np.flatnonzero((points == points[0]).all(axis=1)).tolist()
+    watched = {
+        "one copy": copies[:1],
+        "two copies": copies[-2:],
+        "some": [*range(1, len(points), 7), 10**12],
+        "all": range(len(points)),
+    }
+    distances = defaultdict(list)
+    for (source, target), distance in by_brute_force(points).items():
+        for sn in watched:
+            if source in watched[sn]:
+                distances[sn, target].append(distance)
+
+    rows = [(sn, item_id) for sn, item_ids in watched.items() for item_id in item_ids]
+    frame = spark.createDataFrame(rows, "sn string, item_id bigint")
+    vectors = as_vectors(spark, points, range(len(points)))
+    assert tuples(follow_close_pairs(frame, vectors, tile_side=tile_side)) == [
+        (*pair, len(found), pytest.approx(min(found))) for pair, found in sorted(distances.items())
+    ]
+
+
 def test_projections_find_nearly_all_pairs_and_no_others(spark, points):
     vectors = as_vectors(spark, points, range(len(points)))
     found = by_pair(close_pairs(vectors, bucket=projection_buckets, tile_side=32))
