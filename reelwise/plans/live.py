@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.times import DEFAULT_AS_OF, hour_start
 from reelwise.operators.groups import top_rows
-from reelwise.operators.plays import best_scores, count_unmatched, merge_best_scores
+from reelwise.operators.plays import best_scores, count_unmatched
 from reelwise.operators.recall import history_growth, linked_items
 from reelwise.plans.recall import publish_content_offers
 from reelwise.plans.similarity import publish_links, store_exact_pairs
 from reelwise.session import concurrently
 from reelwise.sources.workspace import Workspace
-from reelwise.streaming.messages import add_up_hot, count_hot, parse_messages, qualify
+from reelwise.streaming.messages import count_hot, parse_messages, qualify
 from reelwise.streaming.online import OnlineRecall
 from reelwise.streaming.runner import run_stream, run_until_interrupted, run_with_interlude
 from reelwise.streaming.sinks import RunningTable, keep_current
@@ -47,9 +47,8 @@ def watch_event_ingest(
 ) -> DataFrame:
     """Parse live play messages into the table `watch_events`, and quarantine malformed ones."""
     ws = Workspace(spark, data_dir, out_dir)
-    messages = message_stream(ws, kafka)
-    events = RunningTable(ws.table("watch_events"))
-    quarantine = RunningTable(ws.quarantine("watch_events"))
+    events = RunningTable(ws, "watch_events")
+    quarantine = RunningTable(ws, "quarantine/watch_events")
 
     def ingest(batch: DataFrame, write_id: str) -> None:
         accepted, rejected = parse_messages(batch)
@@ -59,8 +58,8 @@ def watch_event_ingest(
             lambda: quarantine.add(rejected, write_id),
         )
 
-    run_stream(ws, "watch_events", messages, ingest, live)
-    return events.read(parse_messages(messages).accepted.schema)
+    run_stream(ws, "watch_events", message_stream(ws, kafka), ingest, live)
+    return events.read()
 
 
 def qualified_watches(
@@ -74,8 +73,8 @@ def qualified_watches(
     """Store the live plays that covered over half of their item; count those that match none."""
     ws = Workspace(spark, data_dir, out_dir)
     events = parse_messages(message_stream(ws, kafka)).accepted
-    watches = RunningTable(ws.table("qualified_watches"))
-    unmatched = RunningTable(ws.table("unmatched_watches"), _column_totals)
+    watches = RunningTable(ws, "qualified_watches")
+    unmatched = RunningTable(ws, "unmatched_watches")
 
     def pick(batch: DataFrame, write_id: str) -> None:
         items = ws.items()
@@ -86,8 +85,8 @@ def qualified_watches(
         )
 
     run_stream(ws, "qualified_watches", events, pick, live)
-    ws.report("qualified_watches", unmatched.read(count_unmatched(events, ws.items()).schema))
-    return watches.read(qualify(events, ws.items()).schema)
+    ws.report("qualified_watches", unmatched.read())
+    return watches.read()
 
 
 def hot_item_counter(
@@ -104,7 +103,7 @@ def hot_item_counter(
     def counts(messages: DataFrame) -> DataFrame:
         return count_hot(_qualified(ws, messages), "item_id")
 
-    return keep_current(ws, "hot_items", message_stream(ws, kafka), counts, add_up_hot, live)
+    return keep_current(ws, "hot_items", message_stream(ws, kafka), counts, live)
 
 
 def hot_items_hourly(
@@ -122,7 +121,7 @@ def hot_items_hourly(
         plays = _qualified(ws, messages).withColumn("hour_start", hour_start(F.col("sent_at")))
         return count_hot(plays, "hour_start", "item_id")
 
-    return keep_current(ws, "hot_items_hourly", message_stream(ws, kafka), counts, add_up_hot, live)
+    return keep_current(ws, "hot_items_hourly", message_stream(ws, kafka), counts, live)
 
 
 def hot_items_top(
@@ -130,9 +129,9 @@ def hot_items_top(
 ) -> DataFrame:
     """List the hottest items, from the stored counters or, without any, from all messages."""
     ws = Workspace(spark, data_dir, out_dir)
-    counters = [name for name in ("hot_items", "online_hot_items") if ws.table(name).exists()]
-    if counters:
-        counts = add_up_hot(ws.table(counters[0]).read())
+    tables = (RunningTable(ws, name) for name in ("hot_items", "online_hot_items"))
+    if counters := next((table for table in tables if table.exists()), None):
+        counts = counters.read()
     else:
         counts = count_hot(_qualified(ws, ws.read("watch_messages")), "item_id")
     return top_rows(counts, [F.desc("hot_count"), "item_id"], top)
@@ -153,7 +152,7 @@ def user_item_scores_stream(
         return best_scores(actions, ws.items(), as_of)
 
     actions = file_stream(ws, "user_action")
-    return keep_current(ws, "user_item_scores", actions, scores, merge_best_scores, live)
+    return keep_current(ws, "user_item_scores", actions, scores, live)
 
 
 def online_recall(
@@ -168,7 +167,7 @@ def online_recall(
     ws = Workspace(spark, data_dir, out_dir)
     recall = OnlineRecall(ws)
     run_stream(ws, recall.name, message_stream(ws, kafka), recall, live)
-    return recall.offers()
+    return recall.offers.read()
 
 
 def online_history_restart(
@@ -210,8 +209,8 @@ def online_recall_live_stores(
 
     content = run_with_interlude(ws, recall.name, message_stream(ws), recall, batch_jobs)
     fresh = "needed_fresh_link"
-    reachable = linked_items(recall.plays(), old_links).withColumn(fresh, F.lit(False))
-    online = recall.offers().join(reachable, ["sn", "item_id"], "left").fillna({fresh: True})
+    reachable = linked_items(recall.plays.read(), old_links).withColumn(fresh, F.lit(False))
+    online = recall.offers.read().join(reachable, ["sn", "item_id"], "left").fillna({fresh: True})
     return online.union(content.select("*", F.lit("content"), F.lit(None).cast("boolean")))
 
 
@@ -230,7 +229,3 @@ def recall_strategy_chain(
 
 def _qualified(ws: Workspace, messages: DataFrame) -> DataFrame:
     return qualify(parse_messages(messages).accepted, ws.items())
-
-
-def _column_totals(counts: DataFrame) -> DataFrame:
-    return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))

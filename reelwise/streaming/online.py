@@ -32,20 +32,20 @@ class OnlineRecall:
         self._ws = ws
         self._similar_store = ws.cells("similar_cells")
         self._recall_store = ws.cells("recall_cells")
-        self._rejected = RunningTable(ws.quarantine(self.name))
-        self._plays = RunningTable(ws.table("online_plays"), add_up_hot)
-        self._hot_items = RunningTable(ws.table("online_hot_items"), add_up_hot)
-        self._offers = RunningTable(ws.table("online_offers"))
+        self.plays = RunningTable(ws, "online_plays")
+        self.hot_items = RunningTable(ws, "online_hot_items")
+        self.offers = RunningTable(ws, "online_offers")
+        self.rejected = RunningTable(ws, "quarantine/online_recall")
 
     def __call__(self, messages: DataFrame, write_id: str) -> None:
         events, rejected = parse_messages(messages)
         qualified = qualify(events, self._ws.items())
-        plays = self._plays.add(count_hot(qualified, "sn", "item_id"), write_id)
+        plays = self.plays.add(count_hot(qualified, "sn", "item_id"), write_id)
         concurrently(
             self._ws.spark,
             lambda: self._offer(plays.drop("hot_count"), write_id),
-            lambda: self._hot_items.add(add_up_hot(plays.drop("sn")), write_id),
-            lambda: self._rejected.add(rejected, write_id),
+            lambda: self.hot_items.add(add_up_hot(plays.drop("sn")), write_id),
+            lambda: self.rejected.add(rejected, write_id),
         )
 
     def links(self) -> FanOut:
@@ -56,21 +56,10 @@ class OnlineRecall:
 
         return self._ws.once(("links", self._similar_store.version()), parse)
 
-    def plays(self) -> DataFrame:
-        """How often each user has qualified with each item."""
-        return self._plays.read("sn string, item_id bigint, hot_count bigint")
-
-    def offers(self) -> DataFrame:
-        """Everything that the stream has offered so far."""
-        return self._offers.read("sn string, item_id bigint, strategy string")
-
-    def hot_items(self) -> DataFrame:
-        return self._hot_items.read("item_id bigint, hot_count bigint")
-
     def _offer(self, plays: DataFrame, write_id: str) -> None:
         own_cells = look_up(self._recall_store.read(), plays.select("sn"))
         offers = recall.not_offered_before(recall.linked_items(plays, self.links()), own_cells)
-        offers = self._offers.add(offers.withColumn("strategy", F.lit(STRATEGY)), write_id)
+        offers = self.offers.add(offers.withColumn("strategy", F.lit(STRATEGY)), write_id)
 
         # One write holds the recall lists and their history, so the two cannot disagree.
         cells = recall.list_cells(offers, [STRATEGY, recall.HISTORY_FAMILY])

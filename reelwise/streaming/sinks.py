@@ -1,39 +1,73 @@
-"""Tables that a stream keeps current."""
+"""The tables that streams keep current."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from reelwise.sources.tables import Table
+from reelwise.operators.plays import merge_best_scores
 from reelwise.sources.workspace import Workspace
+from reelwise.streaming.messages import add_up_hot
 from reelwise.streaming.runner import run_stream
 
 # The small files of so many batches are gathered into one write.
 BATCHES_PER_FOLD = 100
 
 
+def _add_up_columns(counts: DataFrame) -> DataFrame:
+    return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
+
+
+_MESSAGE = "shard bigint, msg_offset bigint, sent_at timestamp"
+_REJECTED = f"{_MESSAGE}, payload string, reason string"
+_PAIR = "sn string, item_id bigint"
+
+# Each table's columns, and for a table of totals how the totals of two batches are merged.
+RUNNING_TABLES = {
+    "watch_events": (f"{_MESSAGE}, {_PAIR}, duration bigint", None),
+    "quarantine/watch_events": (_REJECTED, None),
+    "qualified_watches": (f"{_MESSAGE}, {_PAIR}, score double", None),
+    "unmatched_watches": ("unlisted_item bigint, bad_length bigint", _add_up_columns),
+    "hot_items": ("item_id bigint, hot_count bigint", add_up_hot),
+    "hot_items_hourly": ("hour_start timestamp, item_id bigint, hot_count bigint", add_up_hot),
+    "user_item_scores": (
+        f"{_PAIR}, score double, last_time timestamp, plays bigint",
+        merge_best_scores,
+    ),
+    "online_plays": (f"{_PAIR}, hot_count bigint", add_up_hot),
+    "online_hot_items": ("item_id bigint, hot_count bigint", add_up_hot),
+    "online_offers": (f"{_PAIR}, strategy string", None),
+    "quarantine/online_recall": (_REJECTED, None),
+}
+
+
 class RunningTable:
     """A table that each batch adds to, at a cost that follows the batch and not the table.
 
-    For running totals, a batch adds its own totals and ``merge`` combines those of several
-    batches, on reading and whenever batches are folded. The table is then the only state: there
-    is no watermark, so no row is ever too late, and no state store that grows without end.
+    A table of totals is upserted by adding the batch's totals for the keys it changed. They are
+    merged with the earlier ones on reading, and for good whenever batches are folded. The table is
+    then the only state: there is no watermark, so no row is ever too late.
     """
 
-    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame] | None = None):
-        self._table = table
-        self._merge = merge
+    def __init__(self, ws: Workspace, name: str):
+        self._table = ws.table(name)
+        self._schema, self._merge = RUNNING_TABLES[name]
+
+    def exists(self) -> bool:
+        return self._table.exists()
 
     def add(self, rows: DataFrame, write_id: str) -> DataFrame:
         """Add a batch once, however often it is delivered, and return its stored rows."""
-        self._table.fold_appends(BATCHES_PER_FOLD, self._merge)
+        self.fold(BATCHES_PER_FOLD)
         return self._table.append(rows, write_id)
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The current rows. Before the first batch, the table is empty and has this schema."""
+    def fold(self, at_least: int = 2) -> None:
+        self._table.fold_appends(at_least, self._merge)
+
+    def read(self) -> DataFrame:
+        """The current rows, with one row per key in a table of totals."""
         table = self._table
-        rows = table.read() if table.exists() else table.spark.createDataFrame([], schema)
+        rows = table.read() if table.exists() else table.spark.createDataFrame([], self._schema)
         return self._merge(rows) if self._merge else rows
 
 
@@ -42,10 +76,10 @@ def keep_current(
     name: str,
     rows: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
     live: bool = False,
 ) -> DataFrame:
     """Merge the summary of each batch into the table ``name``, and return its rows at the end."""
-    totals = RunningTable(ws.table(name), merge)
+    totals = RunningTable(ws, name)
     run_stream(ws, name, rows, lambda batch, write_id: totals.add(summarize(batch), write_id), live)
-    return totals.read(summarize(rows).schema)
+    totals.fold()
+    return totals.read()

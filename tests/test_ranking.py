@@ -149,6 +149,19 @@ def test_a_single_label_gives_finite_weights(spark, positives, negatives):
     assert probability(weights, [0], [1.0]) == pytest.approx(positives / 5, abs=0.01)
 
 
+def test_a_fit_does_not_depend_on_the_order_of_its_rows(spark):
+    rng = random.Random(10)
+    rows = [
+        (sorted(rng.sample(range(300), 5)), [rng.random() for _ in range(5)], i % 3, i % 2)
+        for i in range(400)
+    ]
+    forward, backward = (
+        fit_logistic(spark.createDataFrame(ordered, EXAMPLE_SCHEMA), 300, max_iterations=30)
+        for ordered in (rows, rows[::-1])
+    )
+    assert forward.coefficients == backward.coefficients
+
+
 def test_a_model_too_wide_to_broadcast_shares_weights(spark):
     rows = [([0, 4], [1.0, 2.0], 3, 1), ([1, 6], [1.0, -1.0], 1, 3), ([3, 9], [0.5, 1.0], 2, 2)]
     examples = spark.createDataFrame(rows, EXAMPLE_SCHEMA)

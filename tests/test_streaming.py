@@ -42,6 +42,20 @@ def test_a_second_run_takes_up_only_the_new_files(spark, odd, tmp_path, monkeypa
     assert_same_rows(job(spark, data_dir, tmp_path / "out"), stated(odd, job.__name__))
 
 
+def test_the_stored_counters_are_current_after_every_batch(spark, odd, tmp_path):
+    ws = Workspace(spark, odd, tmp_path)
+    totals = []
+
+    def count_per_shard(batch):
+        totals.append(sum(count for _, count in tuples(sinks.RunningTable(ws, "hot_items").read())))
+        return batch.groupBy("shard").count().toDF("item_id", "hot_count")
+
+    final = sinks.keep_current(ws, "hot_items", message_stream(ws), count_per_shard)
+    assert 0 == totals[0] < totals[1] < totals[2] < len(MESSAGES)
+    expected = sorted(Counter(shard for _, shard, _, _ in MESSAGES).items())
+    assert tuples(final) == tuples(ws.table("hot_items").read()) == expected
+
+
 def test_the_drill_delivers_a_batch_twice_under_one_id(spark, odd, tmp_path):
     ws = Workspace(spark, odd, tmp_path)
     deliveries = []
@@ -70,7 +84,7 @@ def test_online_recall_recovers_from_a_stop_within_a_batch(spark, odd, tmp_path,
     assert_same_rows(offers, stated(odd, "online_recall"))
     pairs = tuples(offers.drop("strategy"))
     assert added_items(ws, "online") == added_items(ws, "history") == pairs
-    assert_same_rows(OnlineRecall(ws).hot_items(), stated(odd, "hot_item_counter"))
+    assert_same_rows(OnlineRecall(ws).hot_items.read(), stated(odd, "hot_item_counter"))
     valid = len(stated(odd, "watch_event_ingest"))
     assert ws.quarantine("online_recall").read().count() == len(MESSAGES) - valid
 
@@ -94,7 +108,7 @@ def test_a_live_stream_sees_store_writes_without_a_restart(spark, odd, tmp_path)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(recall.offers()) == [("u7", 5, "online"), ("u7", 70, "online")]
+    assert tuples(recall.offers.read()) == [("u7", 5, "online"), ("u7", 70, "online")]
 
 
 def test_batch_jobs_and_the_stream_share_links_and_history(spark, prepared, small):
