@@ -165,12 +165,8 @@ def sorted_pieces(rows: DataFrame, key: str, value: str, heavy_rows: int = HEAVY
     An ordinary key has only ``piece`` 0. A heavy key's list is cut every ``heavy_rows`` values.
     """
     ordinary, heavy = split_heavy(rows.select(key, value), key, heavy_rows)
-    assigned = ordinary.withColumn("piece", F.lit(0))
-    if heavy is not None:
-        piece = F.floor((F.col("place") - 1) / heavy_rows).cast("int")
-        placed = _place_heavy(heavy, key, [value])
-        assigned = assigned.unionByName(placed.select(key, value, piece.alias("piece")))
-    return assigned.groupBy(key, "piece").agg(F.sort_array(F.collect_list(value)).alias("members"))
+    pieces = _collect_sorted(ordinary, value, key).select(key, F.lit(0).alias("piece"), "members")
+    return pieces if heavy is None else pieces.union(_heavy_pieces(heavy, key, value, heavy_rows))
 
 
 def sorted_lists(rows: DataFrame, key: str, value: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
@@ -179,12 +175,23 @@ def sorted_lists(rows: DataFrame, key: str, value: str, heavy_rows: int = HEAVY_
     This is only for results that are defined as one row per key. A heavy key's list is sorted in
     pieces by many tasks, and the last task just puts the pieces end to end.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("piece", "members")))
-    return (
-        sorted_pieces(rows, key, value, heavy_rows)
-        .groupBy(key)
-        .agg(F.flatten(pieces["members"]).alias("members"))
-    )
+    ordinary, heavy = split_heavy(rows.select(key, value), key, heavy_rows)
+    lists = _collect_sorted(ordinary, value, key)
+    if heavy is None:
+        return lists
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "members")))["members"]
+    pieces = _heavy_pieces(heavy, key, value, heavy_rows)
+    return lists.union(pieces.groupBy(key).agg(F.flatten(in_order)))
+
+
+def _collect_sorted(rows: DataFrame, value: str, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(F.sort_array(F.collect_list(value)).alias("members"))
+
+
+def _heavy_pieces(rows: DataFrame, key: str, value: str, piece_rows: int) -> DataFrame:
+    piece = F.floor((F.col("place") - 1) / piece_rows).cast("int")
+    placed = _place_heavy(rows, key, [value]).withColumn("piece", piece)
+    return _collect_sorted(placed, value, key, "piece")
 
 
 def _place_heavy(rows: DataFrame, key: str, order: Order) -> DataFrame:

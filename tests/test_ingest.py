@@ -10,7 +10,7 @@ from reelwise.plans import downloads, ingest
 from reelwise.sources.external import read_text_lines
 from reelwise.sources.workspace import Workspace
 from tests.odd_tables import FEEDS, ODD_TABLES
-from tests.support import exported_lines, settings, tuples
+from tests.support import exported_lines, settings, tuples, write_input
 
 
 @pytest.mark.parametrize(
@@ -96,6 +96,13 @@ def test_the_split_is_even_within_groups(spark, medium):
         assert abs(share - 0.7) <= 2 / math.sqrt(len(group))
 
 
+def test_an_item_keeps_its_side_of_the_split_when_the_catalogue_changes(spark, odd, tmp_path):
+    write_input(tmp_path, "item_info", ODD_TABLES["item_info"][::-2])
+    whole = tuples(ingest.item_split(spark, odd))
+    assert len(whole) == len(ODD_TABLES["item_info"])
+    assert set(tuples(ingest.item_split(spark, tmp_path))) < set(whole)
+
+
 def write_lines(path: Path, lines: list[str]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")

@@ -109,16 +109,17 @@ def test_larger_catalogues_get_more_projections_and_tables():
     assert small[0] < large[0] and small[1] < large[1]
 
 
-def test_similar_items_reach_the_store_and_the_coverage_report(spark, prepared, small):
-    ws = prepared(small)
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_similar_items_reach_the_store_and_the_coverage_report(request, spark, prepared, tables):
+    ws = prepared(request.getfixturevalue(tables))
     exact = by_pair(ws.table("similar_items_exact").read())
-    found = by_pair(similarity.similar_items(spark, small, ws.out_dir))
+    found = by_pair(similarity.similar_items(spark, ws.data_dir, ws.out_dir))
     assert found.items() <= exact.items() and len(found) >= 0.9 * len(exact)
-    links = by_pair(similarity.similar_links(spark, small, ws.out_dir).drop("written_at"))
+    links = by_pair(similarity.similar_links(spark, ws.data_dir, ws.out_dir).drop("written_at"))
     assert found.items() <= links.items()
 
     true, seen = (Counter(int(d * 2) for d in pairs.values()) for pairs in (exact, found))
-    assert tuples(similarity.similar_items_coverage(spark, small, ws.out_dir)) == [
+    assert tuples(similarity.similar_items_coverage(spark, ws.data_dir, ws.out_dir)) == [
         (band, true[band], seen[band], seen[band] / true[band] if true[band] else None)
         for band in range(4)
     ]

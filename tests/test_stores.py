@@ -3,6 +3,8 @@
 import shutil
 from collections import Counter
 
+import pytest
+
 from reelwise.operators.profiles import read_entries
 from reelwise.operators.recall import list_cells
 from reelwise.plans import profiles, recall, similarity
@@ -73,20 +75,24 @@ def test_content_recall_offers_each_item_once(spark, odd, tmp_path):
     assert added_items(ws, "content") == added_items(ws, "history") == expected
 
 
-def test_als_recall_fills_every_place_that_the_history_leaves(spark, small, tmp_path):
-    ws = Workspace(spark, small, tmp_path)
-    rows = tuples(recall.als_recall(spark, small, tmp_path))
-    history = {row[:2] for row in tuples(stated(small, "recall_history"))}
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_als_recall_fills_every_place_that_the_history_leaves(request, spark, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    ws = Workspace(spark, data_dir, tmp_path)
+    rows = tuples(recall.als_recall(spark, data_dir, tmp_path))
+    history = {row[:2] for row in tuples(stated(data_dir, "recall_history"))}
     pairs = [row[:2] for row in rows]
     assert added_items(ws, "als") == added_items(ws, "history") == pairs
     assert history.isdisjoint(pairs)
-    for sn in set(stated(small, "profile_entries")["sn"].to_pylist()):
-        offers = sorted(row[2:] for row in rows if row[0] == sn)
-        places, predictions = zip(*offers)
-        assert len(set(places)) == len(places) and set(places) <= set(range(1, 11))
-        assert len(places) >= 10 - sum(user == sn for user, _ in history)
+
+    users, items, _, _ = zip(*tuples(stated(data_dir, "profile_entries")))
+    last_place = min(len(set(items)), 10)
+    for sn in set(users):
+        places, predictions = zip(*sorted(row[2:] for row in rows if row[0] == sn))
+        assert len(set(places)) == len(places) and set(places) <= set(range(1, last_place + 1))
+        assert len(places) >= last_place - sum(user == sn for user, _ in history)
         assert list(predictions) == sorted(predictions, reverse=True)
-    again = tuples(recall.als_recall(spark, small, tmp_path))
+    again = tuples(recall.als_recall(spark, data_dir, tmp_path))
     assert set(pairs).isdisjoint(row[:2] for row in again)
 
 
