@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.parsing import evaluated_once
 from reelwise.functions.times import parse_time
-from reelwise.operators.groups import successive_values
+from reelwise.operators.groups import splittable, successive_values
 from reelwise.operators.plays import UNKNOWN_USER
 from reelwise.sources.scratch import materialize
 
@@ -15,7 +15,7 @@ BASE_RANK = 0.15
 
 # The ranks of up to so many items, 16 bytes each, are broadcast. More are shuffled.
 MAX_BROADCAST_RANKS = 2_000_000
-# Iterations within one plan share one shuffle of the edges; the lineage is cut after so many.
+# The lineage is cut after so many iterations. Those in between share any shuffle of the edges.
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -32,20 +32,20 @@ def page_rank(
     degrees = materialize(ends.groupBy("source").agg(F.sum("weight").alias("degree")))
     is_small = degrees.count() <= max_broadcast
 
-    def with_source(links: DataFrame, per_item: DataFrame) -> DataFrame:
-        return links.join(per_item.hint("broadcast" if is_small else "shuffle_hash"), "source")
+    def at_source(links: DataFrame, per_item: DataFrame) -> DataFrame:
+        """Either kind of hash join leaves the edges unsorted and a busy source divisible."""
+        side = F.broadcast(per_item) if is_small else splittable(per_item).hint("shuffle_hash")
+        return links.join(side, "source")
 
     share = (F.col("weight") / F.col("degree")).alias("share")
-    shares = with_source(weighted, degrees).select("source", "target", share)
-    # Beside broadcast ranks, edges grouped by target let an iteration run without any shuffle.
-    shares = shares.repartition("target") if is_small else materialize(shares)
+    shares = materialize(at_source(weighted, degrees).select("source", "target", share))
 
     ranks = degrees.where(F.col("degree") > 0).select("source", F.lit(1.0).alias("page_rank"))
     next_rank = BASE_RANK + DAMPING * F.sum(F.col("page_rank") * F.col("share"))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_PLAN == 0:
             ranks = materialize(ranks)
-        received = with_source(shares, ranks).groupBy("target").agg(next_rank)
+        received = at_source(shares, ranks).groupBy("target").agg(next_rank)
         ranks = received.toDF("source", "page_rank")
     return ranks.toDF("item_id", "page_rank")
 
