@@ -22,6 +22,15 @@ class SharedPath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def qualified(self) -> "SharedPath":
+        """This path with its scheme and authority, as programs other than Hadoop need it."""
+        file_system, path = self._resolve()
+        return SharedPath(self._spark, file_system.makeQualified(path).toString())
+
+    def make_folder(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def is_file(self) -> bool:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).isFile()
