@@ -91,6 +91,7 @@ class TextEncoder:
         data = texts.values
         blank = is_blank(data)
         visible = ~np.logical_or.reduce([blank, *(data == lead for lead in _WIDE_BLANK_LEADS)])
+        visible[texts.bounds[:-1][texts.lengths > 0]] = False
         letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
         last_blank = blank[:-1] & visible[1:]
         cut = np.zeros(len(data) + 1, bool)
