@@ -40,7 +40,8 @@ def content_defined_chunks(text: Column, mean_words: int = MEAN_CHUNK_WORDS) ->
         return _once(F.filter(F.sequence(F.lit(1), F.size(words)), is_end), cut_at)
 
     def bounded(chunk: Column) -> Column:
-        pieces = F.regexp_extract_all(chunk, F.lit(f"(?s).{{1,{MAX_CHUNK_CHARS}}}"), 0)
+        # Unless the repetition is possessive, Java recurses at every emoji and overflows its stack.
+        pieces = F.regexp_extract_all(chunk, F.lit(f"(?s).{{1,{MAX_CHUNK_CHARS}}}+"), 0)
         return F.when(F.octet_length(chunk) > MAX_CHUNK_CHARS, pieces).otherwise(F.array(chunk))
 
     return F.flatten(F.transform(_once(F.split(text, " "), chunks), bounded))
