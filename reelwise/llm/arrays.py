@@ -78,6 +78,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def as_bytes(column: pa.Array) -> list[bytes]:
+    """A binary column as Python objects. ``to_pylist`` takes many times as long."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     """A column whose only row lists these values."""
     return pa.ListArray.from_arrays([0, len(values)], values)

@@ -2,9 +2,9 @@
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelwise.llm.arrays import Ragged, bounds_of
+from reelwise.llm.arrays import Ragged, as_bytes, bounds_of
 from reelwise.llm.text import is_blank, small_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -21,10 +21,15 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A task remembers the ids of so many pieces of up to so many bytes.
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_BYTES = 64
-_PIECES_PER_CALL = 512
 
 # The bytes with which white space outside ASCII begins in UTF-8.
 _WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# Byte-level vocabularies spell these bytes, in order, as the characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -70,20 +75,16 @@ class TextEncoder:
         settings = json.loads(definition)
         self._by_pieces = _is_plain_byte_level(settings)
         self._remembered: dict[bytes, bytes] = {}
-        if self._by_pieces:
-            added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-            tokens = {number: token for token, number in settings["model"]["vocab"].items()} | added
-            self._added_tokens = list(added.values())
-            self._token_bytes = np.zeros(max(tokens) + 1, np.int64)
-            self._token_bytes[list(tokens)] = list(map(len, tokens.values()))
+        self._added_tokens = [token["content"].encode() for token in settings["added_tokens"]]
+        self._merge_word = self._tokenizer.model.tokenize
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_pieces:
-            return self._ids(texts.to_pylist(), is_pretokenized=False)
+            return _as_rows(list(map(self._encode_text, texts.to_pylist())))
         raw = Ragged.from_binary(texts)
         cuts = self._safe_cuts(raw)
         pieces = Ragged(raw.values, cuts).to_binary().dictionary_encode()
-        ids = self._look_up(pieces.dictionary.to_pylist()).take(pieces.indices.to_numpy())
+        ids = _as_rows(self._look_up(as_bytes(pieces.dictionary))).take(pieces.indices.to_numpy())
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, raw.bounds)])
 
     def _safe_cuts(self, texts: Ragged) -> np.ndarray:
@@ -93,6 +94,8 @@ class TextEncoder:
         visible = ~np.logical_or.reduce([blank, *(data == lead for lead in _WIDE_BLANK_LEADS)])
         visible[texts.bounds[:-1][texts.lengths > 0]] = False
         letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+        # All characters from À to ÿ are letters too, except × and ÷.
+        letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
         last_blank = blank[:-1] & visible[1:]
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = last_blank
@@ -106,30 +109,27 @@ class TextEncoder:
         cut[texts.bounds] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, pieces: list[bytes]) -> Ragged:
-        known = list(map(self._remembered.get, pieces))
-        new = [piece for piece, ids in zip(pieces, known) if ids is None]
-        learned = dict(zip(new, self._encode_pieces(new)))
-        if len(self._remembered) < _REMEMBERED_PIECES:
-            self._remembered |= {p: ids for p, ids in learned.items() if len(p) <= _REMEMBERED_BYTES}
-        found = [ids or learned[piece] for piece, ids in zip(pieces, known)]
-        return Ragged.from_binary(pa.array(found, pa.large_binary()), "<u4")
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Encode many pieces per call, and tell their ids apart by the bytes that they spell."""
-        words = [piece.decode() for piece in pieces]
-        calls = [words[at : at + _PIECES_PER_CALL] for at in range(0, len(words), _PIECES_PER_CALL)]
-        ids = self._ids(calls, is_pretokenized=True).values
-        spelled = bounds_of(self._token_bytes[ids])
-        bounds = np.searchsorted(spelled, bounds_of(list(map(len, pieces))))
-        return Ragged(ids, bounds).to_binary().to_pylist()
-
-    def _ids(self, inputs: list, is_pretokenized: bool) -> Ragged:
-        encoded = self._tokenizer.encode_batch_fast(
-            inputs, is_pretokenized=is_pretokenized, add_special_tokens=False
-        )
-        ids = [encoding.ids for encoding in encoded]
-        return Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of(list(map(len, ids))))
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        return [self._remembered.get(piece) or self._encode_piece(piece) for piece in pieces]
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        # A single word needs no splitting, which takes longer than the merging itself.
+        if text.removeprefix(" ").isalpha():
+            tokens = self._merge_word(piece.decode("latin-1").translate(_BYTE_SPELLINGS))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            ids = self._encode_text(text)
+        if len(piece) <= _REMEMBERED_BYTES and len(self._remembered) < _REMEMBERED_PIECES:
+            self._remembered[piece] = ids
+        return ids
+
+    def _encode_text(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _as_rows(packed_ids: list[bytes]) -> Ragged:
+    return Ragged.from_binary(pa.array(packed_ids, pa.large_binary()), np.uint32)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
@@ -145,4 +145,6 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, affixes))
         and not any(token[trim] for token in settings["added_tokens"] for trim in trims)
+        and not any(token["content"].strip().isalpha() for token in settings["added_tokens"])
+        and not any(token["content"].isspace() for token in settings["added_tokens"])
     )
