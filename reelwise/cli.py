@@ -20,8 +20,9 @@ from reelwise.plans import (
     similarity,
 )
 from reelwise.session import build_session
-from reelwise.sources.external import append_by_jdbc, publish_in_catalog
+from reelwise.sources.external import append_by_jdbc
 from reelwise.sources.tables import Table
+from reelwise.sources.workspace import DATABASE_SETTING
 
 _MODULES = (ingest, keywords, similarity, profiles, recall, live, ranking, downloads, nightly)
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -37,6 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("reelwise").setLevel(logging.INFO)
 
     spark = build_session(f"reelwise {options.job}", dict(options.conf))
+    if options.database:
+        spark.conf.set(DATABASE_SETTING, options.database)
     job = JOBS[options.job]
     settings = {setting.name: getattr(options, setting.name) for setting in _settings(job)}
     _deliver(job(spark, options.data, options.out, **settings), options)
@@ -48,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--data", required=True, help="folder of the input tables, or catalog:<database>"
     )
     common.add_argument("--out", required=True, help="folder of the stored tables and stores")
+    common.add_argument("--database", help="catalog database in which the stored stages appear")
     destination = common.add_mutually_exclusive_group()
     destination.add_argument("--to-parquet", metavar="PATH", help="write the result to this path")
     destination.add_argument("--to-catalog", metavar="NAME", help="publish it under this name")
@@ -86,8 +90,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.to_parquet:
         result.write.parquet(options.to_parquet)
     elif options.to_catalog:
-        table = Table(result.sparkSession, f"{options.out}/catalog/{options.to_catalog}")
-        publish_in_catalog(result, table, options.to_catalog)
+        path = f"{options.out}/catalog/{options.to_catalog}"
+        Table(result.sparkSession, path, catalog_name=options.to_catalog).replace(result)
     elif options.to_jdbc:
         append_by_jdbc(result, *options.to_jdbc)
     else:

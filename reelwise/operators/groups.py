@@ -8,7 +8,7 @@ so those go through this module.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reelwise.sources.scratch import materialize
@@ -21,6 +21,8 @@ HEAVY_KEYS = 10_000
 MAX_FAN_OUT = 512
 # Long, similar lists compress too well to go by their file size, so their rows are counted.
 MAX_BROADCAST_PARTNERS = 2_000_000
+# Up to so many keys are spelled out in a filter, by which a scan can skip the others.
+FEW_KEYS = 1_000
 
 # monotonically_increasing_id counts the rows of a partition in its lowest bits.
 _ROW_BITS = 33
@@ -48,6 +50,12 @@ def splittable(grouped: DataFrame) -> DataFrame:
     return grouped.hint("rebalance")
 
 
+def few_keys(keys: DataFrame) -> list[Row] | None:
+    """The distinct rows if they are few enough to name in a filter, or else None."""
+    found = keys.distinct().limit(FEW_KEYS + 1).collect()
+    return found if len(found) <= FEW_KEYS else None
+
+
 class FanOut:
     """An inner join with ``partners`` whose work stays even when a key has very many of them.
 

@@ -8,8 +8,6 @@ from reelwise.operators.groups import top_per_key, top_rows
 from reelwise.operators.textrank import rank_words
 
 VOCABULARY_SIZE = 10_000
-# The vocabulary is broadcast wherever it is used, which this ceiling makes safe.
-MAX_VOCABULARY_SIZE = 100_000
 TFIDF_KEYWORDS = 20
 TEXTRANK_KEYWORDS = 10
 # Weights are compared at this precision, so that rounding noise never decides a tie.
@@ -54,8 +52,8 @@ def term_usage(words: DataFrame, terms: DataFrame) -> DataFrame:
 
 def fit_vocabulary(words: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The most frequent words, indexed in that order, with their inverse document frequency."""
-    if not 0 < size <= MAX_VOCABULARY_SIZE:
-        raise ValueError(f"a vocabulary holds 1 to {MAX_VOCABULARY_SIZE} words, not {size}")
+    if size < 1:
+        raise ValueError(f"a vocabulary holds at least one word, not {size}")
     items = words.agg(F.count("*")).scalar()
     return top_rows(word_statistics(words), [F.desc("occurrences"), "word"], size).select(
         "word",
@@ -71,7 +69,7 @@ def term_weights(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     tfidf = F.col("term_count") * F.col("idf")
     return (
         term_counts(words)
-        .join(F.broadcast(vocabulary), "word")
+        .join(vocabulary, "word")
         .select("item_id", "word", "word_index", "term_count", tfidf.alias("tfidf"))
     )
 
@@ -93,7 +91,7 @@ def textrank_keywords(
     weight = F.col("score") * F.coalesce("idf", F.lit(1.0))
     weighted = (
         rank_words(words.where(F.size(F.array_distinct("words")) > top))
-        .join(F.broadcast(vocabulary), "word", "left")
+        .join(vocabulary, "word", "left")
         .select("item_id", "word", weight.alias("weight"))
     )
     order = [F.round("weight", RANKING_DECIMALS).desc(), "word"]

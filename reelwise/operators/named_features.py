@@ -11,12 +11,12 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import repeatable_sum, sigmoid
-from reelwise.operators.groups import dense_index, splittable
-from reelwise.operators.logistic import fit_logistic, weights_by_key
+from reelwise.operators.groups import dense_index
+from reelwise.operators.logistic import fit_logistic, store_examples
 from reelwise.sources.scratch import materialize
 
 # No feature name holds a colon, so neither of these can be mistaken for a name or part of one.
@@ -30,9 +30,8 @@ INITIAL_INTERCEPT = 1.0
 
 # Up to so many weights, 8 bytes each, are broadcast as an array. More stay a table and are joined.
 MAX_BROADCAST_WEIGHTS = 4_000_000
-_ITERATIONS_PER_PLAN = 5
 
-_Weights = TypeVar("_Weights", Column, np.ndarray)
+_Weights = TypeVar("_Weights", Column, np.ndarray, float)
 
 
 def index_names(samples: DataFrame) -> DataFrame:
@@ -50,18 +49,18 @@ def fit_by_gradient_descent(
 ) -> DataFrame:
     """Full-batch descent whose step falls with the square root of the iteration.
 
-    The intercept is a feature that every sample has. ``key`` tells the samples apart.
+    The intercept shrinks and steps like any weight. ``key`` tells the samples apart.
     """
-    samples = samples.withColumn("features", F.array_append("features", INTERCEPT))
     names = index_names(samples)
-    name_count, sample_count = names.agg(F.count("*"), F.max("sample_count")).first()
-    initial = F.when(F.col("feature") == INTERCEPT, INITIAL_INTERCEPT).otherwise(0.0)
-    weights = names.select("feature_number", initial.alias("weight"))
-    if name_count:
-        steps = [step_size / math.sqrt(iteration + 1) for iteration in range(iterations)]
-        descend = _descend_by_broadcast if name_count <= max_broadcast else _descend_by_joins
-        weights = descend(materialize(_numbered(samples, names, key)), sample_count, weights, steps)
-    return names.join(weights, "feature_number").select("feature", "weight")
+    numbered = materialize(_numbered(samples, names, key))
+    name_count, sample_count = names.count(), numbered.count()
+    if not sample_count:
+        return names.select("feature", F.lit(0.0).alias("weight"))
+    steps = [step_size / math.sqrt(iteration + 1) for iteration in range(iterations)]
+    descend = _descend_by_broadcast if name_count <= max_broadcast else _descend_by_joins
+    weights, intercept = descend(numbered, sample_count, name_count, steps)
+    named = names.join(weights, "feature_number").select("feature", "weight")
+    return named.union(samples.sparkSession.range(1).select(F.lit(INTERCEPT), F.lit(intercept)))
 
 
 def fit_to_convergence(samples: DataFrame, key: str, ridge: float) -> DataFrame:
@@ -74,7 +73,7 @@ def fit_to_convergence(samples: DataFrame, key: str, ridge: float) -> DataFrame:
         F.col("label").alias("positives"),
         (1 - F.col("label")).alias("negatives"),
     )
-    weights = weights_by_key(fit_logistic(examples, size, ridge), size, examples)
+    weights = fit_logistic(store_examples(examples, size), size, ridge)
     keyed_names = names.select("feature", (F.col("feature_number") + 1).alias("weight_key"))
     return weights.join(keyed_names, "weight_key", "left").select(
         F.coalesce("feature", F.lit(INTERCEPT)).alias("feature"), "weight"
@@ -87,12 +86,13 @@ def score_samples(samples: DataFrame, weights: DataFrame) -> DataFrame:
     A name without a weight adds nothing.
     """
     others = samples.drop("features").columns
-    feature = F.explode(F.array_append("features", INTERCEPT))
+    of_intercept = weights.where(F.col("feature") == INTERCEPT)
+    [intercept] = of_intercept.agg(F.zeroifnull(F.sum("weight"))).first()
     return (
-        samples.select(*others, feature.alias("feature"))
+        samples.select(*others, F.explode_outer("features").alias("feature"))
         .join(weights, "feature", "left")
         .groupBy(*others)
-        .agg(sigmoid(repeatable_sum(F.col("weight"))).alias("probability"))
+        .agg(sigmoid(intercept + repeatable_sum(F.col("weight"))).alias("probability"))
     )
 
 
@@ -111,9 +111,10 @@ def weights_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def _numbered(samples: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    feature = F.explode_outer("features").alias("feature")
     return (
-        samples.select(F.col(key).alias("sample"), "label", F.explode("features").alias("feature"))
-        .join(names, "feature")
+        samples.select(F.col(key).alias("sample"), "label", feature)
+        .join(names, "feature", "left")
         .groupBy("sample", "label")
         .agg(F.sort_array(F.collect_list("feature_number")).alias("indices"))
     )
@@ -124,14 +125,15 @@ def _stepped(weight: _Weights, gradient: _Weights, step: float) -> _Weights:
 
 
 def _descend_by_broadcast(
-    samples: DataFrame, sample_count: int, start: DataFrame, steps: list[float]
-) -> DataFrame:
+    samples: DataFrame, sample_count: int, name_count: int, steps: list[float]
+) -> tuple[DataFrame, float]:
     spark = samples.sparkSession
-    weights = start.toArrow().sort_by("feature_number")["weight"].to_numpy()
+    weights = np.append(np.zeros(name_count), INITIAL_INTERCEPT)
+    with_intercept = F.array_append("indices", F.lit(name_count).cast("bigint")).alias("indices")
     for step in steps:
         shared = spark.sparkContext.broadcast(weights)
         errors = (
-            samples.select("label", "indices")
+            samples.select("label", with_intercept)
             .mapInArrow(partial(_sum_errors, weights=shared), "feature_number bigint, error double")
             .groupBy("feature_number")
             .agg(F.sum("error").alias("error"))
@@ -141,8 +143,8 @@ def _descend_by_broadcast(
         gradient = np.zeros(len(weights))
         gradient[errors["feature_number"].to_numpy()] = errors["error"].to_numpy() / sample_count
         weights = _stepped(weights, gradient, step)
-    fitted = pa.table({"feature_number": np.arange(len(weights)), "weight": weights})
-    return spark.createDataFrame(fitted)
+    fitted = pa.table({"feature_number": np.arange(name_count), "weight": weights[:-1]})
+    return spark.createDataFrame(fitted), float(weights[-1])
 
 
 def _sum_errors(batches: Iterator[pa.RecordBatch], weights: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -159,18 +161,19 @@ def _sum_errors(batches: Iterator[pa.RecordBatch], weights: Broadcast) -> Iterat
 
 
 def _descend_by_joins(
-    samples: DataFrame, sample_count: int, weights: DataFrame, steps: list[float]
-) -> DataFrame:
-    terms = samples.select("sample", "label", F.explode("indices").alias("feature_number"))
-    error = sigmoid(F.sum("weight").over(Window.partitionBy("sample"))) - F.col("label")
-    for done, step in enumerate(steps):
-        if done and done % _ITERATIONS_PER_PLAN == 0:
-            weights = materialize(weights)
-        weights = (
-            terms.join(weights, "feature_number")
-            .select("feature_number", "weight", error.alias("error"))
-            .groupBy("feature_number")
-            .agg(_stepped(F.max("weight"), F.sum("error") / sample_count, step).alias("weight"))
-        )
-        weights = splittable(weights)
-    return weights
+    samples: DataFrame, sample_count: int, name_count: int, steps: list[float]
+) -> tuple[DataFrame, float]:
+    terms = samples.select("sample", "label", F.explode_outer("indices").alias("feature_number"))
+    numbers = samples.sparkSession.range(name_count).toDF("feature_number")
+    weights, intercept = numbers.withColumn("weight", F.lit(0.0)), INITIAL_INTERCEPT
+    for step in steps:
+        error = sigmoid(intercept + F.zeroifnull(F.sum("weight"))) - F.col("label")
+        weighted = terms.join(weights, "feature_number", "left")
+        errors = materialize(weighted.groupBy("sample", "label").agg(error.alias("error")))
+        sums = terms.join(errors, "sample").groupBy("feature_number")
+        gradients = sums.agg((F.sum("error") / sample_count).alias("gradient"))
+        stepped = _stepped(F.col("weight"), F.col("gradient"), step).alias("weight")
+        weights = weights.join(gradients, "feature_number").select("feature_number", stepped)
+        weights = materialize(weights)
+        intercept = _stepped(intercept, errors.agg(F.avg("error")).first()[0], step)
+    return weights, intercept

@@ -59,6 +59,12 @@ def profile_cells(profiles: DataFrame) -> DataFrame:
     return entries.union(address_cells(profiles.select("sn", *ADDRESS_PARTS).distinct()))
 
 
+def entry_address() -> list[Column]:
+    """Cells whose item ids differ only in leading zeros are versions of one entry."""
+    qualifier = F.regexp_replace("qualifier", f"^{ITEM_PREFIX}0+", ITEM_PREFIX).alias("qualifier")
+    return [F.col("row_key"), F.col("col_family"), qualifier]
+
+
 def read_entries(cells: DataFrame) -> DataFrame:
     """Keywords and score per user and item. A damaged newest version hides the older ones."""
     value = F.col("newest.cell_value")

@@ -144,14 +144,14 @@ def list_cells(
 ) -> DataFrame:
     """Each user's offers as one list cell per family.
 
-    A list too long for one cell goes on under the qualifiers ``item:1``, ``item:2`` and so on.
+    A list too long for one value has several ``piece``s, which become versions of that cell.
     """
-    qualifier = F.concat_ws(":", F.lit(LIST_QUALIFIER), F.nullifzero("piece").cast("string"))
+    parts = cell(F.col("sn"), F.col("family"), F.lit(LIST_QUALIFIER), F.col("text"))
     return (
         sorted_pieces(offers, "sn", "item_id", max_items)
         .select("sn", "piece", _list_text().alias("text"))
         .withColumn("family", F.explode(F.lit(list(families))))
-        .select(cell(F.col("sn"), F.col("family"), qualifier, F.col("text")))
+        .select(*parts, "piece")
     )
 
 

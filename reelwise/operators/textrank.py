@@ -11,9 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.parsing import evaluated_once
+
 WINDOW = 5
 DAMPING = 0.85
 BASE_SCORE = 0.15
@@ -26,13 +28,23 @@ _WORDS_PER_SLICE = 8_192
 
 def word_links(words: DataFrame, window: int = WINDOW) -> DataFrame:
     """Each item's pairs of different words that share a sliding window, once per pair."""
-    links = words.select("item_id", "words").mapInArrow(
-        partial(_link_batches, window=window), "item_id bigint, first string, second string"
-    )
-    return links.select(
-        "item_id",
-        F.least("first", "second").alias("word_a"),
-        F.greatest("first", "second").alias("word_b"),
+
+    def link(one: Column, other: Column) -> Column:
+        pair = F.struct(F.least(one, other).alias("word_a"), F.greatest(one, other).alias("word_b"))
+        return F.when(one != other, pair)
+
+    def links_over(gap: Column) -> Column:
+        return F.zip_with("words", F.slice("words", gap + 1, F.size("words")), link)
+
+    def unless_repeated(pair: Column, position: Column) -> Column:
+        return ~pair.eqNullSafe(F.get("links", position - 1))
+
+    # Sorting brings repeats together; array_distinct would compare every two structs.
+    links = F.sort_array(F.flatten(F.transform(F.lit(list(range(1, window))), links_over)))
+    return (
+        words.select("item_id", evaluated_once(links).alias("links"))
+        .select("item_id", F.inline_outer(F.filter("links", unless_repeated)))
+        .dropna(subset="word_a")
     )
 
 
@@ -65,17 +77,6 @@ class _Graphs(NamedTuple):
     second: np.ndarray
 
 
-def _link_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for graphs in _build_graphs(batches, window):
-        yield pa.record_batch(
-            {
-                "item_id": graphs.item_id.take(graphs.first),
-                "first": graphs.word.take(graphs.first),
-                "second": graphs.word.take(graphs.second),
-            }
-        )
-
-
 def _score_batches(
     batches: Iterator[pa.RecordBatch], window: int, max_iterations: int, self_weighted: bool
 ) -> Iterator[pa.RecordBatch]:

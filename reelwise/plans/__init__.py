@@ -2,7 +2,7 @@
 
 A job is a function of ``(spark, data_dir, out_dir=None, *, settings...)`` that does its writes and
 returns its result as a DataFrame. Each module names its jobs in ``__all__``, and each of those is
-also a command of ``python -m reelwise``. The ``store_*`` and ``publish_*`` functions beside them
-are the steps that jobs share; a step reads the tables of earlier steps, and builds those that
-``out_dir`` does not hold yet.
+also a command of ``python -m reelwise``. The stages and ``publish_*`` functions beside them are
+the steps that jobs share; a step reads the tables of earlier stages, and first builds those that
+``out_dir`` lacks or that are out of date.
 """

@@ -6,6 +6,7 @@ from reelwise.operators import keywords, textrank
 from reelwise.operators.segmentation import dictionary_terms, segment_items
 from reelwise.plans.ingest import new_items
 from reelwise.sources.scratch import materialize
+from reelwise.sources.stages import stage
 from reelwise.sources.workspace import Workspace, once_per_run
 
 __all__ = [
@@ -44,13 +45,13 @@ def keyword_idf(
     vocabulary_size: int = keywords.VOCABULARY_SIZE,
 ) -> DataFrame:
     """Fit and store the vocabulary, with each word's index and inverse document frequency."""
-    return store_vocabulary(Workspace(spark, data_dir, out_dir), vocabulary_size)
+    return vocabulary_stage.store(Workspace(spark, data_dir, out_dir), size=vocabulary_size)
 
 
 def item_term_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the full sparse matrix of term counts and TF-IDF weights."""
     ws = Workspace(spark, data_dir, out_dir)
-    return keywords.term_weights(catalog_words(ws), stored_vocabulary(ws))
+    return keywords.term_weights(catalog_words(ws), vocabulary_stage.read(ws))
 
 
 def keyword_tfidf(
@@ -63,15 +64,15 @@ def keyword_tfidf(
 ) -> DataFrame:
     """Fit the vocabulary anew, and store it and each item's strongest TF-IDF keywords."""
     ws = Workspace(spark, data_dir, out_dir)
-    store_vocabulary(ws, vocabulary_size)
-    return store_tfidf_keywords(ws, top)
+    vocabulary_stage.store(ws, size=vocabulary_size)
+    return tfidf_stage.store(ws, top=top)
 
 
 def new_item_keywords(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give newly delivered items TF-IDF keywords from the stored vocabulary."""
     ws = Workspace(spark, data_dir, out_dir)
     words = segment_items(new_items(ws), ws.read("lexicon"))
-    return keywords.tfidf_keywords(words, stored_vocabulary(ws))
+    return keywords.tfidf_keywords(words, vocabulary_stage.read(ws))
 
 
 def word_cooccurrence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,19 +101,20 @@ def keyword_textrank(
     top: int = keywords.TEXTRANK_KEYWORDS,
 ) -> DataFrame:
     """Store each item's strongest keywords by TextRank times the stored IDF."""
-    return store_textrank_keywords(Workspace(spark, data_dir, out_dir), top)
+    return textrank_stage.store(Workspace(spark, data_dir, out_dir), top=top)
 
 
 def item_keywords(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, require_both: bool = True
 ) -> DataFrame:
     """Merge the two stored keyword tables into one set of keywords per item."""
-    return store_merged_keywords(Workspace(spark, data_dir, out_dir), require_both)
+    ws = Workspace(spark, data_dir, out_dir)
+    return merged_keywords_stage.store(ws, require_both=require_both)
 
 
 def item_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each item's merged keywords together with its catalogue attributes."""
-    return store_item_profiles(Workspace(spark, data_dir, out_dir))
+    return item_profile_stage.store(Workspace(spark, data_dir, out_dir))
 
 
 @once_per_run
@@ -120,42 +122,26 @@ def catalog_words(ws: Workspace) -> DataFrame:
     return materialize(segment_items(ws.items(), ws.read("lexicon")))
 
 
-def store_vocabulary(ws: Workspace, size: int = keywords.VOCABULARY_SIZE) -> DataFrame:
-    return ws.table("keyword_idf").replace(keywords.fit_vocabulary(catalog_words(ws), size))
-
-
-def store_tfidf_keywords(ws: Workspace, top: int = keywords.TFIDF_KEYWORDS) -> DataFrame:
-    best = keywords.tfidf_keywords(catalog_words(ws), stored_vocabulary(ws), top)
-    return ws.table("keyword_tfidf").replace(best)
-
-
-def store_textrank_keywords(ws: Workspace, top: int = keywords.TEXTRANK_KEYWORDS) -> DataFrame:
-    best = keywords.textrank_keywords(catalog_words(ws), stored_vocabulary(ws), top)
-    return ws.table("keyword_textrank").replace(best)
-
-
-def store_merged_keywords(ws: Workspace, require_both: bool = True) -> DataFrame:
-    by_textrank, by_tfidf = ws.side_by_side(stored_textrank_keywords, stored_tfidf_keywords)
-    merged = keywords.merge_keywords(by_tfidf, by_textrank, require_both)
-    return ws.table("item_keywords").replace(merged)
-
-
-def store_item_profiles(ws: Workspace) -> DataFrame:
-    profiles = keywords.describe_items(stored_merged_keywords(ws), ws.items())
-    return ws.table("item_profile").replace(profiles)
+@stage("keyword_idf", "item_info", "lexicon")
+def vocabulary_stage(ws: Workspace, size: int = keywords.VOCABULARY_SIZE) -> DataFrame:
+    return keywords.fit_vocabulary(catalog_words(ws), size)
 
 
-def stored_vocabulary(ws: Workspace) -> DataFrame:
-    return ws.stored("keyword_idf", store_vocabulary)
+@stage("keyword_tfidf", vocabulary_stage)
+def tfidf_stage(ws: Workspace, top: int = keywords.TFIDF_KEYWORDS) -> DataFrame:
+    return keywords.tfidf_keywords(catalog_words(ws), vocabulary_stage.read(ws), top)
 
 
-def stored_tfidf_keywords(ws: Workspace) -> DataFrame:
-    return ws.stored("keyword_tfidf", store_tfidf_keywords)
+@stage("keyword_textrank", vocabulary_stage)
+def textrank_stage(ws: Workspace, top: int = keywords.TEXTRANK_KEYWORDS) -> DataFrame:
+    return keywords.textrank_keywords(catalog_words(ws), vocabulary_stage.read(ws), top)
 
 
-def stored_textrank_keywords(ws: Workspace) -> DataFrame:
-    return ws.stored("keyword_textrank", store_textrank_keywords)
+@stage("item_keywords", textrank_stage, tfidf_stage)
+def merged_keywords_stage(ws: Workspace, require_both: bool = True) -> DataFrame:
+    return keywords.merge_keywords(tfidf_stage.read(ws), textrank_stage.read(ws), require_both)
 
 
-def stored_merged_keywords(ws: Workspace) -> DataFrame:
-    return ws.stored("item_keywords", store_merged_keywords)
+@stage("item_profile", merged_keywords_stage)
+def item_profile_stage(ws: Workspace) -> DataFrame:
+    return keywords.describe_items(merged_keywords_stage.read(ws), ws.items())

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.times import DEFAULT_AS_OF, hour_start
 from reelwise.operators.groups import top_rows
+from reelwise.operators.links import linked_pairs
 from reelwise.operators.plays import best_scores, count_unmatched
-from reelwise.operators.recall import history_growth, linked_items
+from reelwise.operators.recall import history_growth, linked_items, prepare_links
 from reelwise.plans.recall import publish_content_offers
-from reelwise.plans.similarity import publish_links, store_exact_pairs
+from reelwise.plans.similarity import exact_pairs_stage, publish_links
 from reelwise.session import concurrently
+from reelwise.sources.scratch import materialize
 from reelwise.sources.workspace import Workspace
 from reelwise.streaming.messages import count_hot, parse_messages, qualify
 from reelwise.streaming.online import OnlineRecall
-from reelwise.streaming.runner import run_stream, run_until_interrupted, run_with_interlude
+from reelwise.streaming.runner import LIVE_INTERVAL, run_stream, run_until_interrupted, start_stream
 from reelwise.streaming.sinks import RunningTable, keep_current
 from reelwise.streaming.sources import file_stream, message_stream
 
@@ -58,7 +60,7 @@ def watch_event_ingest(
             lambda: quarantine.add(rejected, write_id),
         )
 
-    run_stream(ws, "watch_events", message_stream(ws, kafka), ingest, live)
+    run_stream(ws, "watch_events", message_stream(ws, kafka, live), ingest, live)
     return events.read()
 
 
@@ -72,7 +74,7 @@ def qualified_watches(
 ) -> DataFrame:
     """Store the live plays that covered over half of their item; count those that match none."""
     ws = Workspace(spark, data_dir, out_dir)
-    events = parse_messages(message_stream(ws, kafka)).accepted
+    events = parse_messages(message_stream(ws, kafka, live)).accepted
     watches = RunningTable(ws, "qualified_watches")
     unmatched = RunningTable(ws, "unmatched_watches")
 
@@ -103,7 +105,7 @@ def hot_item_counter(
     def counts(messages: DataFrame) -> DataFrame:
         return count_hot(_qualified(ws, messages), "item_id")
 
-    return keep_current(ws, "hot_items", message_stream(ws, kafka), counts, live)
+    return keep_current(ws, "hot_items", message_stream(ws, kafka, live), counts, live)
 
 
 def hot_items_hourly(
@@ -121,17 +123,20 @@ def hot_items_hourly(
         plays = _qualified(ws, messages).withColumn("hour_start", hour_start(F.col("sent_at")))
         return count_hot(plays, "hour_start", "item_id")
 
-    return keep_current(ws, "hot_items_hourly", message_stream(ws, kafka), counts, live)
+    return keep_current(ws, "hot_items_hourly", message_stream(ws, kafka, live), counts, live)
 
 
 def hot_items_top(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top: int = 100
 ) -> DataFrame:
-    """List the hottest items, from the stored counters or, without any, from all messages."""
+    """List the hottest items, from the stored counters or, without any, from all messages.
+
+    Two streams keep such counters. The one that has counted more plays is the more current.
+    """
     ws = Workspace(spark, data_dir, out_dir)
     tables = (RunningTable(ws, name) for name in ("hot_items", "online_hot_items"))
-    if counters := next((table for table in tables if table.exists()), None):
-        counts = counters.read()
+    if counters := [table.read() for table in tables if table.exists()]:
+        counts = max(counters, key=lambda rows: rows.agg(F.sum("hot_count")).first()[0] or 0)
     else:
         counts = count_hot(_qualified(ws, ws.read("watch_messages")), "item_id")
     return top_rows(counts, [F.desc("hot_count"), "item_id"], top)
@@ -151,7 +156,7 @@ def user_item_scores_stream(
     def scores(actions: DataFrame) -> DataFrame:
         return best_scores(actions, ws.items(), as_of)
 
-    actions = file_stream(ws, "user_action")
+    actions = file_stream(ws, "user_action", live)
     return keep_current(ws, "user_item_scores", actions, scores, live)
 
 
@@ -166,7 +171,7 @@ def online_recall(
     """As plays stream in, offer the similar items of what was watched, and count hot items."""
     ws = Workspace(spark, data_dir, out_dir)
     recall = OnlineRecall(ws)
-    run_stream(ws, recall.name, message_stream(ws, kafka), recall, live)
+    run_stream(ws, recall.name, message_stream(ws, kafka, live), recall, live)
     return recall.offers.read()
 
 
@@ -192,22 +197,27 @@ def online_recall_live_stores(
     out_dir: str | None = None,
     *,
     as_of: datetime = DEFAULT_AS_OF,
+    live: bool = False,
+    kafka: str | None = None,
 ) -> DataFrame:
-    """Refresh the similar store and run content recall while online recall stays up.
+    """Refresh the similar store and run content recall while online recall keeps running.
 
-    The batch jobs write after the stream's first batch, and its later batches use their links and
-    respect their offers. The result holds the offers of both strategies. `needed_fresh_link`
-    marks an online offer that the similar store, as it was at the start, could not have given.
+    Neither waits for the other. Each batch uses the links stored by then, and a pair goes to the
+    strategy that reaches it first. The result holds the offers of both. `needed_fresh_link` marks
+    an online offer that the similar store, as it was at the start, could not have given.
     """
     ws = Workspace(spark, data_dir, out_dir)
     recall = OnlineRecall(ws)
-    old_links = recall.links()
-
-    def batch_jobs() -> DataFrame:
-        publish_links(ws, store_exact_pairs(ws))
-        return publish_content_offers(ws, as_of)
-
-    content = run_with_interlude(ws, recall.name, message_stream(ws), recall, batch_jobs)
+    old_links = prepare_links(materialize(linked_pairs(ws.cells("similar_cells").read())))
+    stream = start_stream(
+        ws, recall.name, message_stream(ws, kafka, live), recall, LIVE_INTERVAL if live else None
+    )
+    try:
+        publish_links(ws, exact_pairs_stage.store(ws))
+        content = publish_content_offers(ws, as_of)
+        stream.awaitTermination()
+    finally:
+        stream.stop()
     fresh = "needed_fresh_link"
     reachable = linked_items(recall.plays.read(), old_links).withColumn(fresh, F.lit(False))
     online = recall.offers.read().join(reachable, ["sn", "item_id"], "left").fillna({fresh: True})

@@ -8,7 +8,7 @@ from reelwise.functions.times import DEFAULT_AS_OF
 from reelwise.operators import plays, profiles
 from reelwise.operators.groups import dense_index
 from reelwise.operators.merging import merge_by_key
-from reelwise.plans.keywords import stored_merged_keywords
+from reelwise.plans.keywords import merged_keywords_stage
 from reelwise.sources.scratch import materialize
 from reelwise.sources.workspace import Workspace, once_per_run
 
@@ -114,10 +114,12 @@ def user_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def publish_profiles(ws: Workspace, as_of: datetime) -> DataFrame:
-    keywords, addresses, _ = ws.side_by_side(stored_merged_keywords, _addresses, _report_unmatched)
+    steps = merged_keywords_stage.read, _addresses, _report_unmatched
+    keywords, addresses, _ = ws.side_by_side(*steps)
     scores = plays.best_scores(ws.read("user_action"), ws.items(), as_of)
     built = ws.table("user_profile").replace(profiles.build_profiles(scores, keywords, addresses))
-    ws.cells("profile_cells", may_be_new=True).put(profiles.profile_cells(built))
+    store = ws.cells("profile_cells", may_be_new=True)
+    store.put(profiles.profile_cells(built), profiles.entry_address())
     return built
 
 

@@ -14,7 +14,7 @@ from reelwise.operators.plays import partly_watched
 from reelwise.operators.sampling import falls_in_share
 from reelwise.operators.similarity import follow_close_pairs
 from reelwise.plans.profiles import stored_entries
-from reelwise.plans.similarity import stored_item_vectors
+from reelwise.plans.similarity import item_vector_stage
 from reelwise.sources.scratch import materialize
 from reelwise.sources.workspace import Workspace
 from reelwise.streaming.messages import parse_messages, qualify
@@ -66,7 +66,9 @@ def text_to_recall(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Make content offers from item pairs computed from the text, not from the similar store."""
-    return publish_text_offers(Workspace(spark, data_dir, out_dir), as_of)
+    ws = Workspace(spark, data_dir, out_dir)
+    candidates = follow_close_pairs(_watched(ws), pack_vectors(item_vector_stage.read(ws)))
+    return _offer(ws, "text_to_recall", "content", candidates, as_of)
 
 
 def als_factors(
@@ -180,8 +182,12 @@ def recall_history_repair(
 ) -> DataFrame:
     """Add to the history the recalled items that an interrupted writer left out of it."""
     store = Workspace(spark, data_dir, out_dir).cells("recall_cells")
-    missing = materialize(recall.missing_from_history(store.read()))
-    store.add_versions(recall.list_cells(missing, [recall.HISTORY_FAMILY]), as_of)
+    seen = store.current()
+    missing = materialize(recall.missing_from_history(store.read(seen)))
+    with store.lease():
+        if meanwhile := store.added_since(seen):
+            missing = materialize(recall.not_offered_before(missing, meanwhile))
+        store.add_versions(recall.list_cells(missing, [recall.HISTORY_FAMILY]), as_of)
     return missing
 
 
@@ -190,12 +196,11 @@ def publish_content_offers(ws: Workspace, as_of: datetime) -> DataFrame:
     return _offer(ws, "content_recall", "content", recall.linked_items(_watched(ws), links), as_of)
 
 
-def publish_text_offers(ws: Workspace, as_of: datetime, write_id: str | None = None) -> DataFrame:
-    pairs = ws.table("similar_items_exact")
-    if pairs.exists():
-        candidates = recall.follow_links(_watched(ws), recall.prepare_links(pairs.read()))
-    else:
-        candidates = follow_close_pairs(_watched(ws), pack_vectors(stored_item_vectors(ws)))
+def publish_text_offers(
+    ws: Workspace, pairs: DataFrame, as_of: datetime, write_id: str | None = None
+) -> DataFrame:
+    """Make content offers from close pairs that the caller has just computed."""
+    candidates = recall.follow_links(_watched(ws), recall.prepare_links(pairs))
     return _offer(ws, "text_to_recall", "content", candidates, as_of, write_id)
 
 
@@ -217,12 +222,19 @@ def _offer(
     """Store and publish the candidates that are not in the history.
 
     The lists and their history go into the recall store in one write. After a stop either both
-    are there, and the next run finds nothing new, or neither is.
+    are there, and the next run finds nothing new, or neither is. Other jobs may go on offering
+    while the candidates are computed: only the last check against their writes holds the lease.
     """
-    store = ws.cells("recall_cells")
-    offers = ws.table(table).replace(recall.not_offered_before(candidates, store.read()), write_id)
-    cells = recall.list_cells(offers, [strategy, recall.HISTORY_FAMILY])
-    store.add_versions(cells, as_of, write_id)
+    store, stored_offers = ws.cells("recall_cells"), ws.table(table)
+    if store.written(write_id):
+        return stored_offers.read()
+    seen = store.current()
+    offers = stored_offers.replace(recall.not_offered_before(candidates, store.read(seen)))
+    with store.lease():
+        if meanwhile := store.added_since(seen):
+            offers = stored_offers.replace(recall.not_offered_before(offers, meanwhile))
+        cells = recall.list_cells(offers, [strategy, recall.HISTORY_FAMILY])
+        store.add_versions(cells, as_of, write_id)
     return offers
 
 

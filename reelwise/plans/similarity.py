@@ -9,7 +9,7 @@ from reelwise.operators import word_vectors
 from reelwise.operators.buckets import projection_buckets
 from reelwise.operators.item_vectors import pack_vectors, vectors_as_json, weigh_keywords
 from reelwise.operators.keywords import merge_keywords, textrank_keywords, tfidf_keywords
-from reelwise.operators.links import link_cells, linked_pairs, read_links
+from reelwise.operators.links import link_address, link_cells, linked_pairs, read_links
 from reelwise.operators.merging import merge_by_key
 from reelwise.operators.pagerank import ITERATIONS, page_rank, play_transitions
 from reelwise.operators.segmentation import segment_items
@@ -17,11 +17,12 @@ from reelwise.operators.similarity import RADIUS, close_pairs, coverage
 from reelwise.plans.ingest import new_items
 from reelwise.plans.keywords import (
     catalog_words,
-    stored_merged_keywords,
-    stored_tfidf_keywords,
-    stored_vocabulary,
+    merged_keywords_stage,
+    tfidf_stage,
+    vocabulary_stage,
 )
 from reelwise.sources.scratch import materialize
+from reelwise.sources.stages import stage
 from reelwise.sources.workspace import Workspace
 
 __all__ = [
@@ -47,24 +48,25 @@ def word_vector_training(
     dimensions: int = word_vectors.DIMENSIONS,
     window: int = word_vectors.WINDOW,
     min_count: int = word_vectors.MIN_COUNT,
+    epochs: int = word_vectors.EPOCHS,
+    blocks: int = word_vectors.BLOCKS,
     seed: int = 0,
 ) -> DataFrame:
     """Learn word vectors from the catalogue and store them as the `word_model` for later jobs."""
     ws = Workspace(spark, data_dir, out_dir)
-    return store_word_model(
-        ws, dimensions=dimensions, window=window, min_count=min_count, seed=seed
-    )
+    shape = {"dimensions": dimensions, "window": window, "min_count": min_count}
+    return store_word_model(ws, **shape, epochs=epochs, blocks=blocks, seed=seed)
 
 
 def item_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each item's sparse vector, from its keywords, their TF-IDF and the word vectors."""
-    return store_item_vectors(Workspace(spark, data_dir, out_dir))
+    return item_vector_stage.store(Workspace(spark, data_dir, out_dir))
 
 
 def item_vector_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export item vectors as text lines of id, tab and JSON."""
     ws = Workspace(spark, data_dir, out_dir)
-    vectors = vectors_as_json(stored_item_vectors(ws), stored_vocabulary(ws).count())
+    vectors = vectors_as_json(item_vector_stage.read(ws), vocabulary_stage.read(ws).count())
     ws.export_text("item_vector_json", vectors.select(F.concat_ws("\t", "item_id", "vector_json")))
     return vectors
 
@@ -79,7 +81,7 @@ def similar_items(
 ) -> DataFrame:
     """Find nearly all close item pairs by random projections, for the similar store."""
     ws = Workspace(spark, data_dir, out_dir)
-    vectors = pack_vectors(store_item_vectors(ws))
+    vectors = pack_vectors(item_vector_stage.read(ws))
     pairs = close_pairs(vectors, radius, bucket=partial(projection_buckets, seed=seed))
     return publish_links(ws, ws.table("similar_items").replace(pairs))
 
@@ -88,7 +90,7 @@ def similar_items_exact(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, radius: float = RADIUS
 ) -> DataFrame:
     """Find and store every pair of items whose vectors are closer than the radius."""
-    return store_exact_pairs(Workspace(spark, data_dir, out_dir), radius)
+    return exact_pairs_stage.store(Workspace(spark, data_dir, out_dir), radius=radius)
 
 
 def similar_items_coverage(
@@ -100,7 +102,7 @@ def similar_items_coverage(
     seed: int = 0,
 ) -> DataFrame:
     """Measure, by distance band, how many true pairs the approximate search finds."""
-    vectors = pack_vectors(stored_item_vectors(Workspace(spark, data_dir, out_dir)))
+    vectors = pack_vectors(item_vector_stage.read(Workspace(spark, data_dir, out_dir)))
     return coverage(vectors, partial(projection_buckets, seed=seed), radius)
 
 
@@ -124,7 +126,7 @@ def similar_store_upsert(
     """Write freshly computed pairs to the similar store, and show its links with their origin."""
     ws = Workspace(spark, data_dir, out_dir)
     before = read_links(ws.cells("similar_cells").read())
-    fresh = publish_links(ws, store_exact_pairs(ws, radius))
+    fresh = publish_links(ws, exact_pairs_stage.store(ws, radius=radius))
     return merge_by_key(before, fresh, ["item_id", "similar_id"])
 
 
@@ -146,7 +148,7 @@ def watch_transition_pagerank(
 
 def store_word_model(ws: Workspace, **settings: int) -> DataFrame:
     vectors = word_vectors.train_word_vectors(catalog_words(ws), **settings)
-    return ws.table("word_model").replace(word_vectors.rescale(vectors))
+    return ws.table("word_model").replace(vectors)
 
 
 def current_word_model(ws: Workspace) -> DataFrame:
@@ -155,33 +157,25 @@ def current_word_model(ws: Workspace) -> DataFrame:
     return trained.read() if trained.exists() else ws.read("word_model")
 
 
-def store_item_vectors(ws: Workspace) -> DataFrame:
-    weights = weigh_keywords(
-        stored_merged_keywords(ws),
-        stored_tfidf_keywords(ws),
-        stored_vocabulary(ws),
-        current_word_model(ws),
-    )
-    return ws.table("item_vectors").replace(weights)
+@stage("item_vectors", merged_keywords_stage, "word_model")
+def item_vector_stage(ws: Workspace) -> DataFrame:
+    tables = (earlier.read(ws) for earlier in (merged_keywords_stage, tfidf_stage, vocabulary_stage))
+    return weigh_keywords(*tables, current_word_model(ws))
 
 
-def stored_item_vectors(ws: Workspace) -> DataFrame:
-    return ws.stored("item_vectors", store_item_vectors)
-
-
-def store_exact_pairs(ws: Workspace, radius: float = RADIUS) -> DataFrame:
-    pairs = close_pairs(pack_vectors(stored_item_vectors(ws)), radius)
-    return ws.table("similar_items_exact").replace(pairs)
+@stage("similar_items_exact", item_vector_stage)
+def exact_pairs_stage(ws: Workspace, radius: float = RADIUS) -> DataFrame:
+    return close_pairs(pack_vectors(item_vector_stage.read(ws)), radius)
 
 
 def publish_links(ws: Workspace, pairs: DataFrame) -> DataFrame:
-    ws.cells("similar_cells", may_be_new=True).put(link_cells(pairs))
+    ws.cells("similar_cells", may_be_new=True).put(link_cells(pairs), link_address())
     return pairs
 
 
 def _new_item_vectors(ws: Workspace) -> DataFrame:
     words = materialize(segment_items(new_items(ws), ws.read("lexicon")))
-    vocabulary = stored_vocabulary(ws)
+    vocabulary = vocabulary_stage.read(ws)
     by_tfidf = materialize(tfidf_keywords(words, vocabulary))
     merged = merge_keywords(by_tfidf, textrank_keywords(words, vocabulary))
     return weigh_keywords(merged, by_tfidf, vocabulary, current_word_model(ws))

@@ -1,14 +1,19 @@
 """Wide-row stores, held as one row per version of a cell."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.times import instant
-from reelwise.operators.groups import splittable
-from reelwise.sources.tables import Table
+from reelwise.sources.keyed import KeyedTable
+from reelwise.sources.lease import lease
+
+ADDRESS = ("row_key", "col_family", "qualifier")
+# After so many puts a store is rewritten with only the newest version of each cell.
+PUTS_PER_COMPACTION = 7
 
 
 def cell(row_key: Column, family: Column, qualifier: Column, value: Column) -> list[Column]:
@@ -35,26 +40,52 @@ def unpivot_to_cells(rows: DataFrame, key: str, family: str, columns: Sequence[s
     )
 
 
-def look_up(cells: DataFrame, keys: DataFrame) -> DataFrame:
-    """All cells of the rows named in the single column of ``keys``, in one join."""
-    return cells.join(splittable(keys.toDF("row_key").distinct()), "row_key", "left_semi")
+class CellStore(KeyedTable):
+    """A table of cells. A write adds only what is new, so the store grows with the changes."""
+
+    sort_order = ("col_family", "row_key")
 
+    def lease(self) -> AbstractContextManager[None]:
+        """Keep other writers who ask for it out, between a read and a write that relies on it."""
+        return lease(self.folder / "_lease")
 
-class CellStore(Table):
-    """A table of cells. A write only ever adds versions, so its cost follows the change."""
+    def take_in_dump(self) -> None:
+        """Copy the dump that the store started as into buckets, unless that has happened."""
+        if not self.current().base:
+            self.rewrite(lambda cells: cells)
 
-    def put(self, cells: DataFrame) -> None:
-        """Make these values the newest versions, even if a stored one is dated in the future."""
-        after_stored = F.max("written_at") + F.expr("INTERVAL 1 MILLISECOND")
-        written_at = F.greatest(after_stored, F.current_timestamp())
-        [micros] = self.read().agg(F.unix_micros(written_at)).first()
-        self.append(cells.withColumn("written_at", F.timestamp_micros(F.lit(micros))))
+    def put(self, cells: DataFrame, address: Sequence[Column | str] = ADDRESS) -> None:
+        """Make these values the newest versions, even if a stored one is dated in the future.
 
-    def add_versions(self, cells: DataFrame, at: datetime, write_id: str | None = None) -> None:
-        """Add versions that count beside the stored ones.
+        A cell that holds its value already is not written. ``address`` is what makes two cells
+        the same to their readers. This is for stores of which only the newest versions count.
+        """
+        place, content = F.struct(*address).alias("place"), ["cell_value", *ADDRESS]
+        newest = F.max(F.struct("written_at", F.struct(*content).alias("content"))).alias("newest")
+        stored = self.read().groupBy(place).agg(newest)
+        compared = cells.select("*", place).join(stored, "place", "left")
+        changed = compared.where(~F.col("newest.content").eqNullSafe(F.struct(*content)))
+        after_stored = F.col("newest.written_at") + F.expr("INTERVAL 1 MILLISECOND")
+        written_at = F.greatest(after_stored, F.current_timestamp()).alias("written_at")
+        self.append(changed.select(*cells.columns, written_at))
+        if len(self.current().added) >= PUTS_PER_COMPACTION:
+            self.rewrite(_newest_only)
+
+    def add_versions(
+        self, cells: DataFrame, at: datetime, write_id: str | None = None
+    ) -> DataFrame:
+        """Add versions that count beside the stored ones, and return them.
 
         Each write is dated a microsecond further from ``at`` than the one before, so that two
-        jobs that run as of the same moment leave two versions.
+        jobs that run as of the same moment leave two versions. The numbered ``piece``s of a value
+        too long for one version follow each other by a second.
         """
-        written_at = F.timestamp_micros(F.unix_micros(instant(at)) + self.version())
-        self.append(cells.withColumn("written_at", written_at), write_id)
+        piece = F.col("piece").cast("bigint") if "piece" in cells.columns else F.lit(0)
+        micros = F.unix_micros(instant(at)) + self.current().number + piece * 1_000_000
+        dated = cells.withColumn("written_at", F.timestamp_micros(micros))
+        return self.append(dated.drop("piece"), write_id)
+
+
+def _newest_only(cells: DataFrame) -> DataFrame:
+    newest = cells.groupBy(*ADDRESS).agg(newest_version().alias("newest"))
+    return newest.select(*ADDRESS, "newest.cell_value", "newest.written_at")

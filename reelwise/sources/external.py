@@ -1,38 +1,25 @@
-"""Raw text files in; catalog views and relational tables out."""
+"""Handing results to the catalog and to relational tables."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reelwise.operators.groups import number_rows
-from reelwise.sources.tables import Table
 
+def name_in_catalog(stored: DataFrame, path: str, name: str) -> None:
+    """Make the Parquet folder that holds ``stored`` the external catalog table ``name``.
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``line_text`` of text files, numbered from 0 by file name and position.
-
-    Lines keep their numbers as long as earlier files stay and later ones have later names.
-    """
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = number_rows(lines, ["file_path", "file_block_start", "read_order"], "line_no")
-    return numbered.select("line_no", "line_text")
-
-
-def publish_in_catalog(rows: DataFrame, table: Table, name: str) -> None:
-    """Store the rows in ``table`` and let the catalog name lead to them, creating it if absent.
-
-    The name is a view, so queries switch from the old files to the new in one step.
+    The table is created if absent. Otherwise its location changes in one step, or, if its columns
+    differ, its entry is made anew. No file is touched, and a managed table or view is refused.
     """
-    table.replace(rows)
-    [path] = table.paths()
-    rows.sparkSession.sql(
-        f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, name.split('.')))} "
-        f"AS SELECT * FROM parquet.{_quoted(path)}"
-    )
+    spark, quoted = stored.sparkSession, ".".join(map(_quoted, name.split(".")))
+    if spark.catalog.tableExists(quoted):
+        if spark.catalog.getTable(quoted).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        if spark.table(quoted).dtypes == stored.dtypes:
+            escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{escaped}'")
+            spark.catalog.refreshTable(quoted)
+            return
+        spark.sql(f"DROP TABLE {quoted}")
+    spark.catalog.createTable(quoted, path, "parquet", stored.schema)
 
 
 def append_by_jdbc(rows: DataFrame, url: str, table: str, connections: int = 8) -> None:

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system the cluster's Hadoop settings reach."""
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -57,20 +58,33 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create this file. It appears whole or not at all."""
+        """Create this file, whole or not at all. Raises ``FileExistsError`` if it is there."""
         file_system, path = self._resolve()
+        if file_system.getScheme() == "file":
+            _create_local(Path(file_system.makeQualified(path).toUri().getPath()), text)
+            return
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not file_system.rename(draft, path):
-            raise OSError(f"could not create {self.path}")
+        if file_system.exists(path) or not file_system.rename(draft, path):
+            file_system.delete(draft, False)
+            raise (FileExistsError if self.exists() else OSError)(f"could not create {self.path}")
 
-    def remove_file(self) -> None:
+    def file_states(self) -> dict[str, tuple[int, int]]:
+        """The size and the time of last change of each entry of this folder, or of this file."""
         file_system, path = self._resolve()
-        file_system.delete(path, False)
+        return {
+            status.getPath().getName(): (status.getLen(), status.getModificationTime())
+            for status in file_system.listStatus(path)
+        }
+
+    def remove(self) -> None:
+        """Remove a file or folder. This is only for what the caller has made in this run."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
 
     def temporary_child(self, prefix: str) -> "SharedPath":
         """Make a new folder inside this one, to be removed when the application ends."""
@@ -86,3 +100,14 @@ class SharedPath:
 
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)
+
+
+def _create_local(file: Path, text: str) -> None:
+    """Renaming would replace another job's file on a local disk, whereas linking fails."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    draft = file.with_name(f".{uuid.uuid4().hex}.draft")
+    draft.write_text(text, encoding="utf-8")
+    try:
+        file.hardlink_to(draft)
+    finally:
+        draft.unlink()

@@ -1,5 +1,8 @@
 """The input tables and the columns that the jobs expect of them."""
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,19 +50,41 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def catalog_name(data_dir: str, name: str) -> str | None:
+    """The input's name in the catalog, if the inputs are ``catalog:<database>``."""
+    in_catalog = data_dir.startswith(CATALOG_PREFIX)
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}" if in_catalog else None
+
+
 def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
-    if data_dir.startswith(CATALOG_PREFIX):
-        return spark.catalog.tableExists(_catalog_name(data_dir, name))
-    return SharedPath(spark, input_path(data_dir, name)).exists()
+    if table := catalog_name(data_dir, name):
+        return spark.catalog.tableExists(table)
+    is_table = SharedPath(spark, input_path(data_dir, name)).exists()
+    return is_table or _is_mllib_model(spark, data_dir, name)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read and check ``<data_dir>/<name>.parquet``, or a table of ``catalog:<database>``."""
-    if data_dir.startswith(CATALOG_PREFIX):
-        return conform(spark.table(_catalog_name(data_dir, name)), name)
+    """Read and check ``<data_dir>/<name>.parquet``, or a table of ``catalog:<database>``.
+
+    A Word2Vec model that MLlib saved as ``<data_dir>/word_model`` takes that table's place.
+    """
+    if table := catalog_name(data_dir, name):
+        return conform(spark.table(table), name)
+    if _is_mllib_model(spark, data_dir, name):
+        vectors = spark.read.parquet(f"{data_dir}/{name}/data")
+        return conform(vectors.withColumnRenamed("vector", "embedding"), name)
     return conform(spark.read.parquet(input_path(data_dir, name)), name)
 
 
+def files_digest(table: DataFrame) -> str:
+    """Changes when a file of the table is added, removed or written again. No data is read."""
+    files = [unquote(file) for file in table.inputFiles()]
+    places = files if len(files) == 1 else {file.rpartition("/")[0] for file in files}
+    states = (SharedPath(table.sparkSession, place).file_states() for place in places)
+    listed = sorted(entry for folder in states for entry in folder.items())
+    return hashlib.sha256(repr(listed).encode()).hexdigest()
+
+
 def conform(table: DataFrame, name: str) -> DataFrame:
     """The expected columns. Integers may come in any width, and times without a zone are UTC."""
     found = dict(table.dtypes)
@@ -80,5 +105,5 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     return table.select(*columns)
 
 
-def _catalog_name(data_dir: str, name: str) -> str:
-    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
+def _is_mllib_model(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name == "word_model" and SharedPath(spark, f"{data_dir}/{name}/metadata").exists()

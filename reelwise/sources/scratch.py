@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -41,6 +43,17 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     This cuts the lineage, and it tells Spark the true size of the rows, by which it decides
     between broadcasting and shuffling them in later joins.
     """
+    return _copy(rows, scratch_path(rows.sparkSession), read_as or rows.schema)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a job that never ends: the copy is removed after its use."""
     path = scratch_path(rows.sparkSession)
+    yield _copy(rows, path, rows.schema)
+    SharedPath(rows.sparkSession, path).remove()
+
+
+def _copy(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(schema).parquet(path)

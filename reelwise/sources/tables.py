@@ -2,29 +2,37 @@
 
 Overwriting a Parquet folder in place destroys the old rows before the new ones exist, and
 appending to it repeats rows when a job is retried. So each write goes to a folder of its own, and
-a small marker file, created last, says that it is finished and which earlier folders it replaces::
+a small file, created last, lists the folders that count from then on::
 
-    <table>/write=00000007_add0_<write id>_<attempt>/part-*.parquet
-    <table>/_finished/00000007_add0_<write id>_<attempt>.json
+    <table>/write=<random name>/part-*.parquet
+    <table>/_versions/7.json
 
-No data file is ever deleted, so a running reader keeps its files. Several jobs may append to a
-table at once, but only one should rewrite it.
+Nothing is ever deleted, so a running reader keeps its files.
 """
 
 import json
-import re
 import uuid
-from collections.abc import Callable, Sequence
-from itertools import count
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.sources.external import name_in_catalog
 from reelwise.sources.filesystem import SharedPath
 
-# A write holds the whole table or added rows; the number after "add" counts their foldings.
-_FULL, _ADD = "full", "add"
+
+class Version(NamedTuple):
+    """An output at one moment: its last full write and the folders ``added`` since."""
+
+    number: int = 0
+    base: str | None = None
+    added: Sequence[str] = ()
+    schema: Mapping | None = None
+    note: Mapping = {}
+    last_writes: Mapping[str, Sequence[str]] = {}
 
 
 class Output:
@@ -33,65 +41,62 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = SharedPath(spark, path)
-        self._own_markers: dict[str, dict] = {}
+        self._known = Version()
+
+    def current(self) -> Version:
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+        known = self._known
+        number, step = known.number, 1
+        while step:
+            found = self._version_file(number + step).exists()
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        if number > known.number:
+            known = self._known = Version(**json.loads(self._version_file(number).read_text()))
+        return known
 
     def exists(self) -> bool:
-        return bool(self._finished())
-
-    def version(self) -> int:
-        """A number that grows with every write."""
-        return max((int(name.split("_")[0]) for name in self._finished()), default=0)
+        return self.current().number > 0
 
-    def publish(self, write: Callable[[str], object]) -> str:
+    def publish(self, write: Callable[[str], object], **note: object) -> str:
         """Let ``write`` fill a new path, then make that path the only current one."""
-        return self._path(self._commit(_FULL, None, write, {"replaces": []}))
+        name = self._fill(write)
+        self._commit(lambda now: now._replace(base=name, note=note))
+        return f"{self.folder}/{name}"
 
     def paths(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
-        return [self._path(name) for name in self._current(self._finished())]
+        version = self.current()
+        names = [version.base, *version.note.get("moved_buckets", {}).values(), *version.added]
+        return [f"{self.folder}/{name}" for name in dict.fromkeys(names) if name]
 
     def obsolete_paths(self) -> list[str]:
-        """Replaced and unfinished folders, to be cleared once older than any running job."""
-        folders = [str(self.folder / name) for name in self.folder.names() if name != "_finished"]
-        return sorted(set(folders) - set(self.paths()))
-
-    def _commit(
-        self, kind: str, write_id: str | None, write: Callable[[str], object], marker: dict
-    ) -> str:
-        if write_id is not None and not re.fullmatch(r"[A-Za-z0-9.-]+", write_id):
-            raise ValueError(f"an id holds only letters, digits, '.' and '-': {write_id!r}")
-        name = f"{self.version() + 1:08d}_{kind}_{write_id or ''}_{uuid.uuid4().hex[:8]}"
-        write(self._path(name))
-        self._marker_file(name).create_text(json.dumps(marker))
-        self._own_markers[name] = marker
-        return name
-
-    def _finished(self) -> list[str]:
-        names = (self.folder / "_finished").names()
-        return [name.removesuffix(".json") for name in names if name.endswith(".json")]
+        """Replaced and unfinished folders, to be cleared once no job uses them any more."""
+        names = [name for name in self.folder.names() if name.startswith("write=")]
+        return sorted({f"{self.folder}/{name}" for name in names} - set(self.paths()))
 
-    def _current(self, finished: list[str]) -> list[str]:
-        replaced = set([name for name in finished if _kind(name) == _FULL][:-1])
-        for name in reversed(finished):
-            if name not in replaced and _kind(name) != f"{_ADD}0":
-                replaced.update(self._marker(name)["replaces"])
-        return [name for name in finished if name not in replaced]
-
-    def _marker(self, name: str) -> dict:
-        return self._own_markers.get(name) or json.loads(self._marker_file(name).read_text())
+    def _fill(self, write: Callable[[str], object]) -> str:
+        name = f"write={uuid.uuid4()}"
+        write(f"{self.folder}/{name}")
+        return name
 
-    def _marker_file(self, name: str) -> SharedPath:
-        return self.folder / "_finished" / f"{name}.json"
+    def _commit(self, change: Callable[[Version], Version]) -> Version:
+        """Record the next version. If another job was quicker, build on that job's version."""
+        while True:
+            now = self.current()
+            following = change(now)._replace(number=now.number + 1)
+            with suppress(FileExistsError):
+                self._version_file(following.number).create_text(json.dumps(following._asdict()))
+                return following
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/write={name}"
+    def _version_file(self, number: int) -> SharedPath:
+        return self.folder / "_versions" / f"{number}.json"
 
 
 class Table(Output):
     """A Parquet table with all-or-nothing writes.
 
-    ``initial`` rows belong to the table without being copied, until its first full rewrite. A
-    write that carries a ``write_id`` happens once: repeating it returns what was written before.
+    ``initial`` rows belong to the table without being copied, until its first full write. With a
+    ``catalog_name``, every full write also becomes the catalog table of that name.
     """
 
     def __init__(
@@ -100,109 +105,112 @@ class Table(Output):
         path: str,
         initial: DataFrame | None = None,
         partition_by: Sequence[str] = (),
+        catalog_name: str | None = None,
     ):
         super().__init__(spark, path)
         self._initial = initial
         self._partition_by = list(partition_by)
+        self._catalog_name = catalog_name
 
-    def read(self) -> DataFrame:
+    def read(self, version: Version | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
-        return self._content(self._current(self._finished()))
+        version = version or self.current()
+        base = self._load(version, [version.base]) if version.base else self._initial
+        return self._with_added(base, version)
+
+    def added_since(self, seen: Version) -> DataFrame | None:
+        """Rows that include all those written after ``seen``, or None if none were."""
+        now = self.current()
+        if now.base != seen.base:
+            return self.read(now)
+        later = [name for name in now.added if name not in seen.added]
+        return self._load(now, later) if later else None
+
+    def written(self, write_id: str | None) -> DataFrame | None:
+        """The rows appended under ``<writer>.<step>``, if that is the writer's latest id."""
+        version = self.current()
+        last_id, name = version.last_writes.get(_writer(write_id or ""), ("", None))
+        return self._load(version, [name]) if name and last_id == write_id else None
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
-        """Add rows, and return the stored copy of those rows."""
-        return self._write(f"{_ADD}0", rows, write_id, replaces=[])
+        """Add rows, and return their stored copy. Repeating a ``write_id`` adds nothing."""
+        if earlier := self.written(write_id):
+            return earlier
+        name = self._write(rows)
+        own = {_writer(write_id): (write_id, name)} if write_id else {}
+
+        def add(now: Version) -> Version:
+            added, schema = [*now.added, name], rows.schema.jsonValue()
+            return now._replace(added=added, schema=schema, last_writes={**now.last_writes, **own})
 
-    def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
+        return self._load(self._commit(add), [name])
+
+    def replace(self, rows: DataFrame, **note: object) -> DataFrame:
         """Overwrite the table, creating it if absent, and return its new content."""
-        return self._write(_FULL, rows, write_id, replaces=self._finished())
+        return self._replace(self.current(), rows, note)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the content by ``change(content)``. Rows appended meanwhile are kept."""
-        finished = self._finished()
-        return self._write(_FULL, change(self._content(self._current(finished))), None, finished)
+        seen = self.current()
+        return self._replace(seen, change(self.read(seen)), seen.note)
 
     def insert_new(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows whose key is not stored yet, and return the whole table.
 
         Where keys grow over time, Parquet's statistics spare reading the older stored ones.
         """
-        if self._has_content():
+        if self.exists():
             [lowest] = rows.agg(F.min(key)).first()
             stored_keys = self.read().select(key).where(F.col(key) >= F.lit(lowest))
             rows = rows.join(stored_keys, key, "left_anti").select(*rows.columns)
         self.append(rows)
         return self.read()
 
-    def upsert(self, rows: DataFrame, key: str) -> DataFrame:
-        """Put rows in place of stored ones with the same key, and return the whole table."""
-        if not self._has_content():
-            return self.replace(rows)
-        return self.rewrite(
-            lambda stored: rows.unionByName(stored.join(rows.select(key), key, "left_anti"))
+    def gather(self, small: Collection[str]) -> None:
+        """Copy these appended folders into one, as far as no full write has taken them in."""
+        seen = self.current()
+        names = [name for name in seen.added if name in small]
+        if not names:
+            return
+        gathered = self._write(self._load(seen, names).hint("rebalance"))
+
+        def swap(now: Version) -> Version:
+            others = [name for name in now.added if name not in names]
+            return now._replace(added=[*others, gathered]) if set(names) <= set(now.added) else now
+
+        self._commit(swap)
+
+    def _replace(self, seen: Version, rows: DataFrame, note: Mapping) -> DataFrame:
+        name, layout = self._write_whole(rows)
+        new = {"base": name, "schema": rows.schema.jsonValue(), "note": {**note, **layout}}
+        version = self._commit(
+            lambda now: now._replace(added=[a for a in now.added if a not in seen.added], **new)
         )
+        stored = self._load(version, [name])
+        if self._catalog_name:
+            name_in_catalog(stored, str((self.folder / name).qualified()), self._catalog_name)
+        return stored
 
-    def fold_appends(
-        self,
-        at_least: int,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        id_prefix: str = "",
-    ) -> None:
-        """Gather ``at_least`` small appends into one write, and as many of those in turn.
+    def _write_whole(self, rows: DataFrame) -> tuple[str, Mapping]:
+        return self._write(rows), {}
 
-        ``id_prefix`` selects appends by their write id, to leave other jobs' large ones alone.
-        """
-        for level in count():
-            finished = self._finished()
-            current = self._current(finished)
-            small = [name for name in current if _kind(name) == f"{_ADD}{level}"]
-            if level == 0:
-                small = [name for name in small if _write_id(name).startswith(id_prefix)]
-            if len(small) < max(at_least, 2):
-                return
-            earlier = sorted(set(finished) - set(current))
-            rows = merge(self._load(small)) if merge else self._load(small).hint("rebalance")
-            self._write(f"{_ADD}{level + 1}", rows, None, replaces=earlier + small)
-            if level == 0:
-                self._forget(earlier)
-
-    def _forget(self, names: list[str]) -> None:
-        """Drop this object's own markers of long replaced writes, so that listing stays quick."""
-        for name in self._own_markers.keys() & set(names):
-            self._marker_file(name).remove_file()
-            del self._own_markers[name]
-
-    def _has_content(self) -> bool:
-        return self._initial is not None or self.exists()
-
-    def _content(self, names: list[str]) -> DataFrame:
-        if self._initial is None or any(_kind(name) == _FULL for name in names):
-            return self._load(names)
-        return self._initial.unionByName(self._load(names)) if names else self._initial
-
-    def _load(self, names: list[str]) -> DataFrame:
-        if not names:
-            raise FileNotFoundError(f"{self.folder} holds no finished write")
-        schema = StructType.fromJson(self._marker(names[-1])["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
-        return reader.parquet(*map(self._path, names)).select(*schema.names)
-
-    def _write(
-        self, kind: str, rows: DataFrame, write_id: str | None, replaces: list[str]
-    ) -> DataFrame:
-        for name in self._finished() if write_id else []:
-            if _write_id(name) == write_id:
-                return self._load([name])
+    def _write(self, rows: DataFrame) -> str:
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
-        marker = {"schema": rows.schema.jsonValue(), "replaces": replaces}
-        writer = rows.write.partitionBy(*self._partition_by)
-        return self._load([self._commit(kind, write_id, writer.parquet, marker)])
+        return self._fill(rows.write.partitionBy(*self._partition_by).parquet)
 
+    def _with_added(self, base: DataFrame | None, version: Version) -> DataFrame:
+        if base is None and not version.added:
+            raise FileNotFoundError(f"{self.folder} holds no finished write")
+        added = self._load(version, version.added) if version.added else None
+        return base.unionByName(added) if base and added else base or added
 
-def _kind(name: str) -> str:
-    return name.split("_")[1]
+    def _load(self, version: Version, names: Sequence[str], only: str | None = None) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
+        rows = reader.parquet(*(f"{self.folder}/{name}" for name in names))
+        return (rows.where(only) if only else rows).select(*schema.names)
 
 
-def _write_id(name: str) -> str:
-    return name.split("_")[2]
+def _writer(write_id: str) -> str:
+    return write_id.partition(".")[0]

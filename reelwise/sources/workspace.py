@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from reelwise.session import always_split_skewed_joins, concurrently
 from reelwise.sources.cells import CellStore
-from reelwise.sources.external import read_text_lines
+from reelwise.sources.deliveries import read_delivered_lines
 from reelwise.sources.filesystem import SharedPath
-from reelwise.sources.inputs import CATALOG_PREFIX, CELL_SCHEMA, has_input, read_input
+from reelwise.sources.inputs import CATALOG_PREFIX, CELL_SCHEMA, files_digest, has_input, read_input
+from reelwise.sources.keyed import KeyedTable
 from reelwise.sources.scratch import scratch_path
 from reelwise.sources.tables import Output, Table
 
 log = logging.getLogger(__name__)
 
+# If this Spark setting names a database, tables that are written whole appear in it.
+DATABASE_SETTING = "spark.reelwise.database"
+
 T = TypeVar("T")
 
 
@@ -36,12 +40,13 @@ class Workspace:
         self.spark = spark
         self.data_dir = os.fspath(data_dir)
         self.out_dir = os.fspath(out_dir or scratch_path(spark))
+        self._database = spark.conf.get(DATABASE_SETTING, None) if out_dir else None
         self._results: dict[object, object] = {}
         self._locks: dict[object, threading.Lock] = {}
 
     def once(self, key: object, compute: Callable[[], T]) -> T:
         """Compute a value when the first step of this job asks for it, and share it after that."""
-        with self._lock(key):
+        with self.lock(key):
             if key not in self._results:
                 self._results[key] = compute()
             return self._results[key]
@@ -63,14 +68,20 @@ class Workspace:
         """One kind of delivered lines: the files in ``feeds/<name>``, or else ``text_lines``."""
         raw_files = SharedPath(self.spark, f"{self.data_dir}/feeds/{name}")
         if not self.data_dir.startswith(CATALOG_PREFIX) and raw_files.exists():
-            return read_text_lines(self.spark, str(raw_files))
+            return read_delivered_lines(self.spark, str(raw_files), self.table(f"ledger/{name}"))
         return self.read("text_lines").where(F.col("feed") == name).drop("feed")
 
     def output(self, name: str) -> Output:
         return Output(self.spark, f"{self.out_dir}/{name}")
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.out_dir}/{name}", partition_by=partition_by)
+        path = f"{self.out_dir}/{name}"
+        in_catalog = self._database and f"{self._database}.{name.replace('/', '_')}"
+        open_table = partial(Table, self.spark, path, None, partition_by, in_catalog)
+        return self.once((path, *partition_by), open_table)
+
+    def keyed_table(self, name: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.out_dir}/{name}")
 
     def cells(self, name: str, may_be_new: bool = False) -> CellStore:
         """The cell store that starts as the input table of the same name.
@@ -90,11 +101,15 @@ class Workspace:
     def items(self) -> DataFrame:
         return self.catalog().read().select(*self.read("item_info").columns)
 
-    def stored(self, name: str, store: Callable[["Workspace"], DataFrame]) -> DataFrame:
-        """A table that an earlier job stored. If none did, ``store`` writes it now."""
-        table = self.table(name)
-        with self._lock(str(table.folder)):
-            return table.read() if table.exists() else store(self)
+    def state(self, name: str) -> list:
+        """Changes whenever the input of this name, or what jobs have written over it, does."""
+
+        def delivered() -> str | None:
+            exists = has_input(self.spark, self.data_dir, name)
+            return files_digest(self.read(name)) if exists else None
+
+        written = self.table(name).current()
+        return [self.once(("state", name), delivered), written.base, *written.added]
 
     def quarantine(self, name: str) -> Table:
         """The table for rejected input, kept with the reason for rejecting it."""
@@ -115,7 +130,8 @@ class Workspace:
         )
         return summary
 
-    def _lock(self, key: object) -> threading.Lock:
+    def lock(self, key: object) -> threading.Lock:
+        """Keeps the steps of this job that run side by side from doing the same work twice."""
         return self._locks.setdefault(key, threading.Lock())
 
 

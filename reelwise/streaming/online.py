@@ -1,20 +1,19 @@
 """Online recall: what happens to each batch of live play messages."""
 
+from contextlib import ExitStack
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators import recall
-from reelwise.operators.groups import FanOut
+from reelwise.operators.groups import FanOut, few_keys
 from reelwise.operators.links import linked_pairs
 from reelwise.session import concurrently
-from reelwise.sources.cells import look_up
-from reelwise.sources.scratch import materialize
+from reelwise.sources.scratch import materialized
 from reelwise.sources.workspace import Workspace
 from reelwise.streaming.messages import add_up_hot, count_hot, parse_messages, qualify
-from reelwise.streaming.runner import BATCH_ID_PREFIX
-from reelwise.streaming.sinks import BATCHES_PER_FOLD, RunningTable
+from reelwise.streaming.sinks import RunningTable, SmallWrites
 
 STRATEGY = "online"
 
@@ -23,7 +22,8 @@ class OnlineRecall:
     """Offer the similar items of qualifying plays, never twice, and count hot items.
 
     Every batch looks at the catalogue and both stores as they are then. That is how it sees the
-    offers of the batches before it, and also whatever batch jobs have written in the meantime.
+    offers of the batches before it, and also whatever batch jobs have written in the meantime. A
+    small batch reads only the history of its own users and the links of its own items.
     """
 
     name = "online_recall"
@@ -32,6 +32,8 @@ class OnlineRecall:
         self._ws = ws
         self._similar_store = ws.cells("similar_cells")
         self._recall_store = ws.cells("recall_cells")
+        self._own_lists = SmallWrites(self._recall_store)
+        self._links_copy, self._links_version = ExitStack(), None
         self.plays = RunningTable(ws, "online_plays")
         self.hot_items = RunningTable(ws, "online_hot_items")
         self.offers = RunningTable(ws, "online_offers")
@@ -40,28 +42,51 @@ class OnlineRecall:
     def __call__(self, messages: DataFrame, write_id: str) -> None:
         events, rejected = parse_messages(messages)
         qualified = qualify(events, self._ws.items())
-        plays = self.plays.add(count_hot(qualified, "sn", "item_id"), write_id)
+        plays, links, _ = concurrently(
+            self._ws.spark,
+            lambda: self.plays.add(count_hot(qualified, "sn", "item_id"), write_id),
+            self._current_links,
+            self._recall_store.take_in_dump,
+        )
         concurrently(
             self._ws.spark,
-            lambda: self._offer(plays.drop("hot_count"), write_id),
+            lambda: self._offer(plays.drop("hot_count"), links, write_id),
             lambda: self.hot_items.add(add_up_hot(plays.drop("sn")), write_id),
             lambda: self.rejected.add(rejected, write_id),
         )
 
-    def links(self) -> FanOut:
-        """The links of the similar store, parsed again only after it has been written to."""
-
-        def parse() -> FanOut:
-            return recall.prepare_links(materialize(linked_pairs(self._similar_store.read())))
-
-        return self._ws.once(("links", self._similar_store.version()), parse)
+    def _current_links(self) -> FanOut:
+        """The links in item order, copied again only after their store has been written to."""
+        version = self._similar_store.current()
+        if version != self._links_version:
+            self._links_copy.close()
+            pairs = linked_pairs(self._similar_store.read(version)).orderBy("item_id", "similar_id")
+            self._links = recall.prepare_links(self._links_copy.enter_context(materialized(pairs)))
+            self._links_version = version
+        return self._links
 
-    def _offer(self, plays: DataFrame, write_id: str) -> None:
-        own_cells = look_up(self._recall_store.read(), plays.select("sn"))
-        offers = recall.not_offered_before(recall.linked_items(plays, self.links()), own_cells)
-        offers = self.offers.add(offers.withColumn("strategy", F.lit(STRATEGY)), write_id)
+    def _offer(self, plays: DataFrame, links: FanOut, write_id: str) -> None:
+        """The store decides what was offered, so a batch that comes again changes nothing."""
+        cells = self._recall_store.written(write_id) or self._publish(plays, links, write_id)
+        offers = recall.listed_items(cells, [STRATEGY])
+        self.offers.add(offers.select("sn", "item_id", F.col("family").alias("strategy")), write_id)
+        self._own_lists.note(write_id)
 
-        # One write holds the recall lists and their history, so the two cannot disagree.
-        cells = recall.list_cells(offers, [STRATEGY, recall.HISTORY_FAMILY])
-        self._recall_store.fold_appends(BATCHES_PER_FOLD, id_prefix=BATCH_ID_PREFIX)
-        self._recall_store.add_versions(cells, datetime.now(UTC), write_id)
+    def _publish(self, plays: DataFrame, links: FanOut, write_id: str) -> DataFrame:
+        store = self._recall_store
+        with store.lease():
+            items, own_cells = concurrently(
+                self._ws.spark,
+                lambda: few_keys(plays.select("item_id")),
+                lambda: store.look_up(plays.select("sn")),
+            )
+            if items is not None:
+                # This drops no play, but Spark carries it across the join to the scan of the links.
+                plays = plays.where(F.col("item_id").isin([item for (item,) in items]))
+            offers = recall.not_offered_before(recall.linked_items(plays, links), own_cells).persist()
+            try:
+                # One write holds the recall lists and their history, so the two cannot disagree.
+                cells = recall.list_cells(offers, [STRATEGY, recall.HISTORY_FAMILY])
+                return store.add_versions(cells, datetime.now(UTC), write_id)
+            finally:
+                offers.unpersist()

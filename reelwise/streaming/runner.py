@@ -5,9 +5,7 @@ gets an id that is the same on each delivery and passes it to its table writes,
 that they have finished before.
 """
 
-import threading
 from collections.abc import Callable
-from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -16,10 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelwise.sources.workspace import Workspace
 
 LIVE_INTERVAL = "3 seconds"
-BATCH_ID_PREFIX = "batch-"
 
 Handler = Callable[[DataFrame, str], object]
-T = TypeVar("T")
 
 
 def start_stream(
@@ -30,7 +26,7 @@ def start_stream(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = context.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{BATCH_ID_PREFIX}{batch_id}-of-{stream_id}")
+        handle(batch, f"{stream_id}.{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -67,32 +63,3 @@ def run_until_interrupted(ws: Workspace, name: str, rows: DataFrame, handle: Han
     except StreamingQueryException:
         if not interrupted:
             raise
-
-
-def run_with_interlude(
-    ws: Workspace, name: str, rows: DataFrame, handle: Handler, interlude: Callable[[], T]
-) -> T:
-    """Handle what has arrived, and run other work between the first two batches.
-
-    The stream stays up but holds back its next batch, so the two never write at the same moment.
-    """
-    first_batch_done, interlude_done = threading.Event(), threading.Event()
-
-    def handle_then_wait(batch: DataFrame, write_id: str) -> None:
-        handle(batch, write_id)
-        first_batch_done.set()
-        interlude_done.wait()
-
-    query = start_stream(ws, name, rows, handle_then_wait, interval=None)
-    try:
-        while query.isActive and not first_batch_done.is_set():
-            first_batch_done.wait(timeout=0.1)
-        if failure := query.exception():
-            raise failure
-        result = interlude()
-        interlude_done.set()
-        query.awaitTermination()
-        return result
-    finally:
-        interlude_done.set()
-        query.stop()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.plays import merge_best_scores
+from reelwise.sources.tables import Table
 from reelwise.sources.workspace import Workspace
 from reelwise.streaming.messages import add_up_hot
 from reelwise.streaming.runner import run_stream
@@ -41,6 +42,20 @@ RUNNING_TABLES = {
 }
 
 
+class SmallWrites:
+    """The folders that this stream has appended to a table, gathered when there are enough."""
+
+    def __init__(self, table: Table):
+        self._table = table
+        self._names: set[str] = set()
+
+    def note(self, write_id: str) -> None:
+        self._names.add(dict(self._table.current().last_writes.values())[write_id])
+        if len(self._names) >= BATCHES_PER_FOLD:
+            self._table.gather(self._names)
+            self._names = set()
+
+
 class RunningTable:
     """A table that each batch adds to, at a cost that follows the batch and not the table.
 
@@ -50,7 +65,8 @@ class RunningTable:
     """
 
     def __init__(self, ws: Workspace, name: str):
-        self._table = ws.table(name)
+        self._table = Table(ws.spark, f"{ws.out_dir}/{name}")
+        self._small_writes = SmallWrites(self._table)
         self._schema, self._merge = RUNNING_TABLES[name]
 
     def exists(self) -> bool:
@@ -58,11 +74,17 @@ class RunningTable:
 
     def add(self, rows: DataFrame, write_id: str) -> DataFrame:
         """Add a batch once, however often it is delivered, and return its stored rows."""
-        self.fold(BATCHES_PER_FOLD)
-        return self._table.append(rows, write_id)
-
-    def fold(self, at_least: int = 2) -> None:
-        self._table.fold_appends(at_least, self._merge)
+        stored = self._table.append(rows, write_id)
+        if self._merge:
+            self.fold(BATCHES_PER_FOLD)
+        else:
+            self._small_writes.note(write_id)
+        return stored
+
+    def fold(self, at_least: int = 1) -> None:
+        """Merge the totals for good, if so many batches have been added since they last were."""
+        if len(self._table.current().added) >= at_least:
+            self._table.rewrite(self._merge)
 
     def read(self) -> DataFrame:
         """The current rows, with one row per key in a table of totals."""

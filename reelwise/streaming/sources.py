@@ -1,12 +1,13 @@
 """Streams over arriving files or a Kafka topic."""
 
 import math
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.sources.filesystem import SharedPath
-from reelwise.sources.inputs import CATALOG_PREFIX, INPUT_SCHEMAS, conform, input_path
+from reelwise.sources.inputs import INPUT_SCHEMAS, catalog_name, conform, input_path
 from reelwise.sources.workspace import Workspace
 
 # A backlog is worked off in at least so many batches, so that a stop does not undo all of it.
@@ -15,26 +16,32 @@ MAX_FILES_PER_BATCH = 2_000
 MAX_MESSAGES_PER_BATCH = 1_000_000
 
 
-def file_stream(ws: Workspace, name: str) -> DataFrame:
+def file_stream(ws: Workspace, name: str, live: bool = False) -> DataFrame:
     """An input table as a stream of its files.
 
-    A folder is followed as files arrive in it. A single file or a catalog table cannot grow that
-    way, so it is replayed from a copy in several files, made on the first run.
+    A folder or a catalog table is followed as files arrive in it. A single file is replayed from
+    a copy in several files, to which each run adds the rows that are new. A stream that keeps
+    running would miss those, so it is refused.
     """
-    path = input_path(ws.data_dir, name)
-    if ws.data_dir.startswith(CATALOG_PREFIX) or SharedPath(ws.spark, path).is_file():
-        path = _replay_folder(ws, name)
-    files = len(ws.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path).inputFiles())
-    schema = ws.spark.read.parquet(path).schema if files else INPUT_SCHEMAS[name]
+    spark, table = ws.spark, catalog_name(ws.data_dir, name)
+    path = _location(spark, table) if table else input_path(ws.data_dir, name)
+    if SharedPath(spark, path).is_file():
+        if live:
+            raise ValueError(f"a live stream needs a folder that files arrive in, not {path}")
+        path, table = _replay_folder(ws, name), None
+    files = len(spark.read.schema(INPUT_SCHEMAS[name]).parquet(path).inputFiles())
     per_batch = min(max(files // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = ws.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
     # By default Spark ignores a file that is dated a week before the newest one.
-    return conform(reader.option("maxFileAge", "36500d").parquet(path), name)
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+    if table:
+        return conform(reader.table(table), name)
+    schema = spark.read.parquet(path).schema if files else INPUT_SCHEMAS[name]
+    return conform(reader.schema(schema).parquet(path), name)
 
 
-def message_stream(ws: Workspace, kafka: str | None = None) -> DataFrame:
-    """Play messages from the topic ``host:port,.../topic``, or else from their input table."""
-    return kafka_stream(ws.spark, kafka) if kafka else file_stream(ws, "watch_messages")
+def message_stream(ws: Workspace, kafka: str | None = None, live: bool = False) -> DataFrame:
+    """Play messages from the topic at the address ``kafka``, or else from their input table."""
+    return kafka_stream(ws.spark, kafka) if kafka else file_stream(ws, "watch_messages", live)
 
 
 def kafka_stream(spark: SparkSession, address: str) -> DataFrame:
@@ -43,15 +50,20 @@ def kafka_stream(spark: SparkSession, address: str) -> DataFrame:
 
 
 def kafka_options(address: str) -> dict[str, str]:
-    servers, _, topic = address.rpartition("/")
+    """The connector's options for ``host:port,.../topic?option=value&...``.
+
+    Any option may follow the question mark, such as ``kafka.group.id`` or ``startingOffsets``.
+    """
+    place, _, chosen = address.partition("?")
+    servers, _, topic = place.rpartition("/")
     if not servers or not topic:
-        raise ValueError(f"expected host:port[,host:port...]/topic: {address!r}")
+        raise ValueError(f"expected host:port[,host:port...]/topic: {place!r}")
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": str(MAX_MESSAGES_PER_BATCH),
-    }
+    } | dict(parse_qsl(chosen, strict_parsing=True))
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -64,10 +76,21 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
+    location = {row.col_name: row.data_type for row in details}.get("Location")
+    if not location:
+        raise ValueError(f"{table} has no files of its own, so it cannot be streamed")
+    return location
+
+
 def _replay_folder(ws: Workspace, name: str) -> str:
-    copy = ws.output(f"replay/{name}")
-    if not copy.exists():
-        table = ws.read(name)
-        per_file = math.ceil(table.count() / BACKLOG_BATCHES)
-        copy.publish(table.write.option("maxRecordsPerFile", per_file).parquet)
-    return copy.paths()[-1]
+    """Add to the copy the rows that it lacks. That also completes an interrupted copy."""
+    path, new = f"{ws.out_dir}/replay/{name}", ws.read(name)
+    if SharedPath(ws.spark, path).exists():
+        new = new.exceptAll(ws.spark.read.schema(new.schema).parquet(path))
+    SharedPath(ws.spark, path).make_folder()
+    if count := new.count():
+        per_file = math.ceil(count / BACKLOG_BATCHES)
+        new.write.option("maxRecordsPerFile", per_file).parquet(path, mode="append")
+    return path

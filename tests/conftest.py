@@ -67,7 +67,7 @@ def prepared(spark, tmp_path_factory) -> Callable[[str], Workspace]:
     @cache
     def template(data_dir: str) -> str:
         out_dir = str(tmp_path_factory.mktemp("template"))
-        similarity.similar_items_exact(spark, data_dir, out_dir)
+        similarity.item_vectors(spark, data_dir, out_dir)
         ranking.feature_index(spark, data_dir, out_dir)
         return out_dir
 

@@ -54,7 +54,8 @@ def test_job_returns_the_stated_rows(spark, busy, name):
 def test_overlong_offers_reach_the_store_whole_and_in_bounded_cells(spark, busy, tmp_path):
     ws = Workspace(spark, busy, tmp_path)
     offers = JOBS["online_recall"](spark, busy, tmp_path).drop("strategy")
-    cells = ws.table("recall_cells").read()
+    cells = ws.cells("recall_cells").read().exceptAll(ws.read("recall_cells"))
+    assert tuples(cells.select("qualifier").distinct()) == [("item",)]
     stored = listed_items(cells, ["online"]).select(*offers.columns)
     assert stored.exceptAll(offers).isEmpty() and offers.exceptAll(stored).isEmpty()
     assert tuples(cells.agg(F.max(F.size(F.split("cell_value", "[|]"))))) == [(HEAVY_ROWS,)]

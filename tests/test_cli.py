@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from reelwise import cli
 from reelwise.sources.inputs import input_path
+from reelwise.sources.workspace import DATABASE_SETTING
 from tests.support import assert_same_rows, stated, tuples
 
 
@@ -45,6 +46,19 @@ def test_from_catalog_tables_to_a_catalog_name(spark, run, odd):
     assert_same_rows(spark.table("viewing.result"), stated(odd, "user_info_cells"))
 
 
+def test_stages_appear_as_catalog_tables_and_follow_their_rebuilds(spark, run, odd):
+    spark.sql("CREATE DATABASE stages")
+    try:
+        run("item_keywords", "--database", "stages")
+        for name in ("keyword_idf", "keyword_tfidf", "keyword_textrank", "item_keywords"):
+            assert_same_rows(spark.table(f"stages.{name}"), stated(odd, name))
+        run("keyword_idf", "--database", "stages", "--vocabulary-size", "7")
+    finally:
+        spark.conf.unset(DATABASE_SETTING)
+    assert spark.table("stages.keyword_idf").count() == 7
+    assert spark.catalog.getTable("stages.keyword_idf").tableType == "EXTERNAL"
+
+
 def test_a_relational_destination_goes_to_the_jdbc_writer(run):
     # The address is made up, and no connection is opened.
     url = "jdbc:postgresql://db.example/catalogue"

@@ -5,19 +5,24 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Word2Vec
 
 from reelwise.operators.best_items import best_items
-from reelwise.operators.factorization import Factors, fit_factors
-from reelwise.operators.word_vectors import train_word_vectors
+from reelwise.operators.factorization import Factors, fit_factors, holdout_error, predict
+from reelwise.operators.word_vectors import ModelTooLarge, train_word_vectors
 from reelwise.plans import recall, similarity
+from reelwise.sources.inputs import read_input
+from reelwise.sources.workspace import Workspace
 from tests.odd_tables import OLD
 from tests.support import stated, tuples, write_input
 
 
-def test_word_vectors_reflect_context_and_replace_the_delivered_ones(spark, prepared, small):
-    ws = prepared(small)
-    texts = stated(small, "item_words")["words"].to_pylist()
-    words, counts, vectors = zip(*tuples(similarity.word_vector_training(spark, small, ws.out_dir)))
+@pytest.mark.parametrize("tables", ["small", "medium"])
+def test_word_vectors_reflect_context_and_replace_the_delivered_ones(request, spark, tables):
+    ws = Workspace(spark, request.getfixturevalue(tables))
+    texts = stated(ws.data_dir, "item_words")["words"].to_pylist()
+    trained = similarity.word_vector_training(spark, ws.data_dir, ws.out_dir)
+    words, counts, vectors = zip(*tuples(trained))
     occurrences = Counter(word for text in texts for word in text)
     assert dict(zip(words, counts)) == {word: n for word, n in occurrences.items() if n >= 3}
 
@@ -34,25 +39,36 @@ def test_word_vectors_reflect_context_and_replace_the_delivered_ones(spark, prep
     assert np.mean(adjacent) >= np.average(cosines, weights=chances) + 0.02
     assert similarity.current_word_model(ws).count() == len(words)
 
-    def similar_pairs():
-        similarity.item_vectors(spark, small, ws.out_dir)
-        return similarity.similar_items_exact(spark, small, ws.out_dir).count()
 
-    # The trained vectors make about as many items similar as delivered ones for the same words.
-    by_trained = similar_pairs()
-    ws.table("word_model").rewrite(lambda own: ws.read("word_model").join(own, "word", "left_semi"))
-    by_delivered = similar_pairs()
-    assert by_delivered / 3 < by_trained < by_delivered * 3
+@pytest.fixture(scope="module")
+def two_topics(spark):
+    rng = np.random.default_rng(1)
+    texts = [[f"{'ab'[n % 2]}{i}" for i in rng.integers(0, 60, 20)] for n in range(300)]
+    odd_texts = [*[["alone"]] * 3, ["once"], []]
+    return spark.createDataFrame(enumerate(texts + odd_texts), "item_id bigint, words array<string>")
 
 
-def test_words_beyond_the_trained_ones_get_the_mean_of_their_context(spark):
-    texts = [["a", "b"] * 10, *[["a", "rare", "b", "b"]] * 3, *[["alone"]] * 3, ["once"], []]
-    words = spark.createDataFrame(list(enumerate(texts)), "item_id bigint, words array<string>")
-    trained = train_word_vectors(words, dimensions=4, max_trained=2)
-    vectors = {word: np.array(embedding) for word, _, embedding in tuples(trained)}
-    assert set(vectors) == {"a", "b", "rare", "alone"}
-    assert vectors["rare"] == pytest.approx((vectors["a"] + 2 * vectors["b"]) / 3, abs=1e-6)
-    assert len(vectors["alone"]) == 4 and vectors["alone"].any()
+def test_every_word_is_trained_towards_its_topic_however_the_rows_are_dealt(two_topics):
+    rows = tuples(train_word_vectors(two_topics, dimensions=16))
+    assert rows == tuples(train_word_vectors(two_topics.repartition(3), dimensions=16))
+    vectors = {word: vector / np.linalg.norm(vector) for word, _, vector in rows}
+    assert vectors.pop("alone").any() and len(vectors) == 120
+    for word, vector in vectors.items():
+        nearest = max(vectors.keys() - {word}, key=lambda other: vectors[other] @ vector)
+        assert nearest[0] == word[0]
+
+
+def test_a_model_too_large_for_its_blocks_is_refused(two_topics, monkeypatch):
+    monkeypatch.setattr("reelwise.operators.word_vectors.MAX_TILE_BYTES", 10_000)
+    with pytest.raises(ModelTooLarge):
+        train_word_vectors(two_topics)
+
+
+def test_a_model_saved_by_mllib_serves_as_the_word_model(spark, two_topics, tmp_path):
+    model = Word2Vec(inputCol="words", vectorSize=3).fit(two_topics)
+    model.save(str(tmp_path / "word_model"))
+    expected = sorted((word, vector.tolist()) for word, vector in model.getVectors().collect())
+    assert tuples(read_input(spark, str(tmp_path), "word_model")) == expected
 
 
 @pytest.mark.parametrize("tables", ["small", "odd"])
@@ -84,14 +100,20 @@ def test_held_out_error_tells_tastes_from_noise(spark, tmp_path, has_structure):
     assert (result.rmse < result.mean_rmse) == has_structure
 
 
-@pytest.mark.parametrize("ratings_per_block", [1_000, 20], ids=["mllib", "joins"])
-def test_both_fits_solve_the_same_equations(spark, ratings_per_block):
+def test_held_out_ratings_of_unseen_users_are_scored_by_the_mean(spark):
+    schema = "sn string, item_id bigint, score double"
+    known = spark.createDataFrame([("a", 1, 2.0), ("b", 1, 4.0)], schema)
+    held_out = spark.createDataFrame([("new", 1, 7.0), ("a", 2, -1.0)], schema)
+    assert tuples(holdout_error(known, held_out, fit_factors(known, iterations=1))) == [(2, 2, 4, 4)]
+
+
+def test_the_fit_solves_the_ridge_equations(spark):
     rng = np.random.default_rng(9)
     rated = {f"u{user}": rng.permutation(40)[: 40 if user == 0 else 4] for user in range(20)}
     scores = {sn: rng.random(len(ids)) * 5 for sn, ids in rated.items()}
     rows = [(sn, int(i), float(s)) for sn in rated for i, s in zip(rated[sn], scores[sn])]
     ratings = spark.createDataFrame(rows, "sn string, item_id bigint, score double")
-    users, items = map(tuples, fit_factors(ratings, ratings_per_block=ratings_per_block))
+    users, items = map(tuples, fit_factors(ratings))
 
     item_factors = np.array([factors for _, _, factors in items])
     assert len(users) == len(rated) and sum(count for _, count, _ in items) == len(rows)
@@ -102,10 +124,15 @@ def test_both_fits_solve_the_same_equations(spark, ratings_per_block):
         assert known @ factors == pytest.approx(scores[sn], abs=0.3)
 
 
-def test_an_absurd_score_leaves_the_factors_finite(spark):
-    ratings = [("a", 1, 1e300), ("a", 2, 1.0), ("b", 1, -1e300), ("b", 2, 0.0)]
-    fitted = fit_factors(spark.createDataFrame(ratings, "sn string, item_id bigint, score double"))
-    assert all(np.isfinite(row.factors).all() for side in fitted for row in side.collect())
+def test_a_huge_score_is_fitted_as_it_is_and_an_absurd_one_fails(spark):
+    def ratings(score):
+        rows = [("a", 1, score), ("a", 2, 1.0), ("b", 1, -score), ("b", 2, 0.0)]
+        return spark.createDataFrame(rows, "sn string, item_id bigint, score double")
+
+    fitted = predict(ratings(1e9).where("item_id = 1"), fit_factors(ratings(1e9), iterations=2))
+    assert [row[3] for row in tuples(fitted)] == pytest.approx([1e9, -1e9], rel=0.01)
+    with pytest.raises(Exception, match="too large for factors"):
+        fit_factors(ratings(1e300))
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,8 @@ import pytest
 from reelwise.operators.feeds import parse_labelled_points
 from reelwise.operators.sampling import sample_rows
 from reelwise.plans import downloads, ingest
-from reelwise.sources.external import read_text_lines
+from reelwise.sources.deliveries import read_delivered_lines
+from reelwise.sources.tables import Table
 from reelwise.sources.workspace import Workspace
 from tests.odd_tables import FEEDS, ODD_TABLES
 from tests.support import exported_lines, settings, tuples, write_input
@@ -110,10 +111,29 @@ def write_lines(path: Path, lines: list[str]) -> None:
 
 def test_lines_of_split_files_are_numbered_in_delivery_order(spark, tmp_path):
     lines = [f"line {(i * 37) % 500}" for i in range(500)]
-    write_lines(tmp_path / "day1.txt", lines[:100])
-    write_lines(tmp_path / "day2.txt", lines[100:])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        assert tuples(read_text_lines(spark, str(tmp_path))) == list(enumerate(lines))
+    write_lines(tmp_path / "feed" / "day1.txt", lines[:100])
+    write_lines(tmp_path / "feed" / "day2.txt", lines[100:])
+    ledger = Table(spark, str(tmp_path / "ledger"))
+    for split_bytes, stretch_lines in [("700", 30), ("1m", 1000)]:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            read = read_delivered_lines(spark, str(tmp_path / "feed"), ledger, stretch_lines)
+        assert tuples(read) == list(enumerate(lines))
+
+
+def test_every_delivered_line_is_loaded_exactly_once(spark, tmp_path):
+    def deliver(day: str, file: str, users: str) -> str:
+        plays = [f"{sn},1,name,60,2024-02-01 10:00:00,home,s" for sn in users]
+        write_lines(tmp_path / day / "feeds" / "play_log" / file, [f"cut {users[0]}", *plays])
+        loaded = tuples(ingest.play_log_load(spark, tmp_path / day, tmp_path / "out"))
+        assert len({row[0] for row in loaded}) == len(loaded)
+        return "".join(row[1] for row in loaded)
+
+    assert deliver("monday", "plays.txt", "aab") == "aab"
+    assert deliver("tuesday", "plays.txt", "cab") == "aabcab"
+    assert deliver("tuesday", "late.txt", "d") == "aabcabd"
+    assert deliver("wednesday", "plays.txt", "aabe") == "aabcabde"
+    rejected = Workspace(spark, tmp_path, tmp_path / "out").quarantine("play_log").read()
+    assert [row[1] for row in tuples(rejected)] == ["cut a", "cut c", "cut d"]
 
 
 def test_raw_libsvm_files_read_as_mllib_reads_them(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.operators.evaluation import area_under_roc
-from reelwise.operators.logistic import fit_logistic, weights_by_key, with_probability
+from reelwise.operators.logistic import fit_logistic, store_examples
 from reelwise.plans import keywords, ranking
 from tests.odd_tables import ODD_TABLES, TIMES
 from tests.support import (
@@ -29,6 +29,11 @@ def probability(weights, indices, values):
     return np.exp(-np.logaddexp(0, -margin))
 
 
+def fitted(spark, rows, size, **options):
+    examples = store_examples(spark.createDataFrame(rows, EXAMPLE_SCHEMA), size)
+    return fit_logistic(examples, size, **options)
+
+
 @pytest.fixture(scope="module", params=["small", "odd"])
 def trained(request, spark, prepared):
     """A workspace with a fitted model, the published weights, and the stated training rows."""
@@ -53,7 +58,16 @@ def test_the_weights_cover_every_position_and_fit_the_training_rows(trained):
     assert max(map(abs, slopes.values())) < 0.01
 
 
-def test_the_saved_model_scores_like_the_published_weights(spark, trained):
+@pytest.mark.parametrize("trained", ["small"], indirect=True)
+def test_the_log_loss_is_a_twentieth_below_that_of_the_share_of_likes(trained):
+    _, weights, rows = trained
+    liked = np.array([row["label"] for row in rows])
+    chances = np.array([probability(weights, r["indices"], r["feature_values"]) for r in rows])
+    loss, baseline = (-np.log(np.where(liked, p, 1 - p)).mean() for p in (chances, liked.mean()))
+    assert loss <= 0.95 * baseline
+
+
+def test_the_saved_model_scores_like_the_published_weights(spark, trained, small):
     ws, weights, rows = trained
     labels = Counter((row["sn"], row["item_id"], row["label"]) for row in rows)
     chances = {
@@ -67,6 +81,7 @@ def test_the_saved_model_scores_like_the_published_weights(spark, trained):
     ]
     auc = ranking.ctr_auc(spark, ws.data_dir, ws.out_dir).first().auc
     assert auc == pytest.approx(pairwise_auc((row[4], row[2], row[3]) for row in scores))
+    assert auc >= 0.65 or ws.data_dir != small
 
 
 def test_ranked_lists_agree_with_whole_vectors(spark, trained):
@@ -143,8 +158,7 @@ def test_the_feature_store_keeps_one_vector_per_key_and_exports_it_whole(spark,
 @pytest.mark.parametrize("positives, negatives", [(5, 0), (0, 5)])
 def test_a_single_label_gives_finite_weights(spark, positives, negatives):
     rows = [([0], [1.0], positives, negatives), ([0, 1], [1.0, 2.0], positives, negatives)]
-    examples = spark.createDataFrame(rows, EXAMPLE_SCHEMA)
-    weights = dict(tuples(weights_by_key(fit_logistic(examples, 3), 3, examples)))
+    weights = dict(tuples(fitted(spark, rows, 3)))
     assert np.isfinite(list(weights.values())).all() and weights[3] == 0
     assert probability(weights, [0], [1.0]) == pytest.approx(positives / 5, abs=0.01)
 
@@ -155,24 +169,21 @@ def test_a_fit_does_not_depend_on_the_order_of_its_rows(spark):
         (sorted(rng.sample(range(300), 5)), [rng.random() for _ in range(5)], i % 3, i % 2)
         for i in range(400)
     ]
-    forward, backward = (
-        fit_logistic(spark.createDataFrame(ordered, EXAMPLE_SCHEMA), 300, max_iterations=30)
-        for ordered in (rows, rows[::-1])
-    )
-    assert forward.coefficients == backward.coefficients
-
-
-def test_a_model_too_wide_to_broadcast_shares_weights(spark):
-    rows = [([0, 4], [1.0, 2.0], 3, 1), ([1, 6], [1.0, -1.0], 1, 3), ([3, 9], [0.5, 1.0], 2, 2)]
-    examples = spark.createDataFrame(rows, EXAMPLE_SCHEMA)
-    model = fit_logistic(examples, 10, max_width=4)
-    weights = dict(tuples(weights_by_key(model, 10, examples)))
-    assert model.numFeatures == 4 and list(weights) == list(range(11))
-    assert weights[1] == weights[5] != 0 and weights[9] == 0
-    assert tuples(with_probability(examples, 10, model)) == [
-        (*row[2:], pytest.approx(probability(weights, *row[:2])))
-        for row in sorted(rows, key=lambda row: row[2])
-    ]
+    forward, backward = (fitted(spark, r, 300, max_iterations=30) for r in (rows, rows[::-1]))
+    assert tuples(forward) == tuples(backward)
+
+
+def test_positions_far_apart_get_weights_of_their_own(spark):
+    rows = [([5], [1.0], 9, 1), ([5 + 2**23], [1.0], 1, 9)]
+    weights = fitted(spark, rows, 2**23 + 10).where("abs(weight) > 1e-6")
+    odds = np.log(9)
+    assert dict(tuples(weights)) == pytest.approx({6: odds, 6 + 2**23: -odds}, abs=0.01)
+
+
+def test_a_fit_gives_the_same_weights_without_broadcasting(spark):
+    rows = [([0, 1], [1.0, 2.0], 3, 1), ([1, 3], [1.0, -1.0], 1, 3), ([], [], 4, 2)]
+    by_mllib, by_joins = (fitted(spark, rows, 4, ridge=2.0, max_broadcast=n) for n in (4, 0))
+    assert dict(tuples(by_joins)) == pytest.approx(dict(tuples(by_mllib)), abs=2e-3)
 
 
 def test_area_under_roc_is_exact_across_ranges(spark):

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 
 from reelwise.operators.profiles import read_entries
-from reelwise.operators.recall import list_cells
-from reelwise.plans import profiles, recall, similarity
+from reelwise.operators.recall import list_cells, listed_items
+from reelwise.plans import nightly, profiles, recall, similarity
 from reelwise.sources.workspace import Workspace
+from tests.odd_tables import NEW
 from tests.support import added_items, assert_same_rows, reported, stated, tuples
 
 
@@ -31,6 +32,14 @@ def test_the_profile_store_holds_the_merged_entries_after_any_number_of_runs(spa
     assert places["u3"] == ("", "市")
 
 
+def test_a_repeated_profile_run_adds_no_cells(spark, prepared, odd):
+    ws = prepared(odd)
+    profiles.user_profile(spark, odd, ws.out_dir)
+    after_one = tuples(ws.cells("profile_cells").read())
+    profiles.user_profile(spark, odd, ws.out_dir)
+    assert tuples(ws.cells("profile_cells").read()) == after_one
+
+
 def test_jobs_that_only_write_a_store_need_no_dump_of_it(spark, prepared, odd, tmp_path):
     data_dir = shutil.copytree(odd, tmp_path / "data", ignore=shutil.ignore_patterns("*_cells.*"))
     ws = Workspace(spark, data_dir, prepared(odd).out_dir)
@@ -111,12 +120,25 @@ def test_purging_changes_the_store_once(spark, odd, tmp_path):
         assert_same_rows(store.read(), stated(odd, "recall_retention"))
 
 
-def test_an_overlong_list_continues_in_further_cells(spark):
+def test_after_a_purge_expired_rows_lie_only_in_the_listed_folders(spark, odd, tmp_path):
+    for days in (10_000, 30):
+        kept = recall.recall_retention(spark, odd, tmp_path, days=days)
+    listed = {path for (path,) in tuples(nightly.obsolete_folders(spark, odd, tmp_path))}
+    others = {str(path) for path in tmp_path.glob("*/write=*")} - listed
+    assert len(listed) == 1
+    assert_same_rows(spark.read.parquet(*others).select(*kept.columns), kept)
+
+
+def test_an_overlong_list_becomes_further_versions_of_one_cell(spark, empty, tmp_path):
     offers = [("busy", item_id) for item_id in (10, 9, 8, 200, 1)] + [("quiet", 4)]
     frame = spark.createDataFrame(offers, "sn string, item_id bigint")
-    assert tuples(list_cells(frame, ["als"], max_items=2)) == [
+    store = Workspace(spark, empty, tmp_path).cells("recall_cells")
+    cells = store.add_versions(list_cells(frame, ["als"], max_items=2), NEW)
+    assert tuples(cells.drop("written_at")) == [
         ("busy", "als", "item", "1|8"),
-        ("busy", "als", "item:1", "9|10"),
-        ("busy", "als", "item:2", "200"),
+        ("busy", "als", "item", "200"),
+        ("busy", "als", "item", "9|10"),
         ("quiet", "als", "item", "4"),
     ]
+    assert cells.drop("cell_value").distinct().count() == 4
+    assert tuples(listed_items(store.read(), ["als"]).select("sn", "item_id")) == sorted(offers)

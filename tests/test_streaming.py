@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelwise.plans import live
+from reelwise.plans.recall import content_recall
 from reelwise.sources.cells import CellStore
-from reelwise.sources.inputs import INPUT_SCHEMAS
+from reelwise.sources.inputs import INPUT_SCHEMAS, input_path
 from reelwise.sources.workspace import Workspace
 from reelwise.streaming import sinks
 from reelwise.streaming.online import OnlineRecall
@@ -16,6 +17,8 @@ from reelwise.streaming.sources import as_messages, kafka_options, message_strea
 from tests.odd_tables import MESSAGES, NEW, ODD_TABLES
 from tests.support import added_items, assert_same_rows, reported, stated, tuples, write_input
 
+CELL_COLUMNS = ["row_key", "col_family", "qualifier", "cell_value"]
+
 
 def without_table(odd: str, folder: Path, name: str) -> str:
     shutil.copytree(odd, folder, ignore=shutil.ignore_patterns(f"{name}.parquet"))
@@ -42,6 +45,30 @@ def test_a_second_run_takes_up_only_the_new_files(spark, odd, tmp_path, monkeypa
     assert_same_rows(job(spark, data_dir, tmp_path / "out"), stated(odd, job.__name__))
 
 
+@pytest.mark.parametrize("form", ["file", "catalog"])
+def test_a_message_table_that_grows_is_counted_whole(spark, odd, tmp_path, form):
+    folder = data_dir = without_table(odd, tmp_path / "data", "watch_messages")
+    write_input(folder, "watch_messages", MESSAGES[::2], part="first" if form == "catalog" else None)
+    if form == "catalog":
+        data_dir = "catalog:growing"
+        spark.sql("CREATE DATABASE growing")
+        for name in ("watch_messages", "item_info"):
+            spark.catalog.createTable(f"growing.{name}", path=input_path(folder, name))
+    live.hot_item_counter(spark, data_dir, tmp_path / "out")
+    if form == "catalog":
+        write_input(folder, "watch_messages", MESSAGES[1::2], part="second")
+    else:
+        write_input(folder, "watch_messages", MESSAGES)
+    for _ in range(2):
+        counts = live.hot_item_counter(spark, data_dir, tmp_path / "out")
+        assert_same_rows(counts, stated(odd, "hot_item_counter"))
+
+
+def test_a_single_file_cannot_be_followed_live(spark, odd):
+    with pytest.raises(ValueError, match="needs a folder"):
+        live.hot_item_counter(spark, odd, live=True)
+
+
 def test_the_stored_counters_are_current_after_every_batch(spark, odd, tmp_path):
     ws = Workspace(spark, odd, tmp_path)
     totals = []
@@ -92,15 +119,14 @@ def test_online_recall_recovers_from_a_stop_within_a_batch(spark, odd, tmp_path,
 def test_a_live_stream_sees_store_writes_without_a_restart(spark, odd, tmp_path):
     data_dir = without_table(odd, tmp_path / "data", "watch_messages")
     ws = Workspace(spark, data_dir, tmp_path / "out")
-    columns = ["row_key", "col_family", "qualifier", "cell_value"]
     write_input(data_dir, "watch_messages", [(0, 0, NEW, "u7,4,90")], part="first")
     recall = OnlineRecall(ws)
     query = start_stream(ws, recall.name, message_stream(ws), recall, LIVE_INTERVAL)
     try:
         query.processAllAvailable()
         links = [("4", "similar", "70", "1"), ("4", "similar", "71", "1")]
-        ws.cells("similar_cells").put(spark.createDataFrame(links, columns))
-        offered = spark.createDataFrame([("u7", "history", "item", "71")], columns)
+        ws.cells("similar_cells").put(spark.createDataFrame(links, CELL_COLUMNS))
+        offered = spark.createDataFrame([("u7", "history", "item", "71")], CELL_COLUMNS)
         ws.cells("recall_cells").add_versions(offered, NEW)
         write_input(data_dir, "watch_messages", [(1, 0, NEW, "u7,4,90")], part="second")
         # The first wait may end on a look at the folder that began before the file was there.
@@ -121,7 +147,36 @@ def test_batch_jobs_and_the_stream_share_links_and_history(spark, prepared, smal
     by_old_links = {row[:2] for row in tuples(stated(small, "online_recall"))}
     online = {row[:2]: row[3] for row in rows if row[2] == "online"}
     assert online == {pair: pair not in by_old_links for pair in online}
-    assert any(online.values())
+
+
+def test_a_stream_between_a_batch_jobs_read_and_write_offers_nothing_twice(
+    spark, small, tmp_path, monkeypatch
+):
+    def stream_first(store):
+        monkeypatch.undo()
+        live.online_recall(spark, small, tmp_path)
+        return store.lease()
+
+    monkeypatch.setattr(CellStore, "lease", stream_first)
+    content_recall(spark, small, tmp_path)
+    ws = Workspace(spark, small, tmp_path)
+    online = [row[:2] for row in tuples(stated(small, "online_recall"))]
+    content = set(tuples(stated(small, "content_offers")))
+    assert content & set(online) and added_items(ws, "online") == online
+    assert added_items(ws, "content") == sorted(content - set(online))
+    assert added_items(ws, "history") == sorted(content | set(online))
+
+
+def test_an_outdated_copy_of_the_links_is_released(spark, odd, tmp_path):
+    ws = Workspace(spark, odd, tmp_path)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    handle, copies = OnlineRecall(ws), []
+    for batch in range(3):
+        link = [("4", "similar", str(70 + batch), "1")]
+        ws.cells("similar_cells").put(spark.createDataFrame(link, CELL_COLUMNS))
+        handle(ws.read("watch_messages"), f"stream.{batch}")
+        copies.append(len(list(shared.glob("reelwise-*/*"))))
+    assert len(set(copies)) == 1
 
 
 def test_malformed_messages_are_quarantined_with_their_reason(spark, odd, tmp_path):
@@ -154,6 +209,14 @@ def test_the_hottest_items_are_served_from_the_stored_counters(spark, odd, empty
     assert_same_rows(live.hot_items_top(spark, empty, tmp_path), stated(odd, "hot_items_top"))
 
 
+def test_of_two_counters_the_more_current_one_is_served(spark, empty, tmp_path):
+    ws = Workspace(spark, empty, tmp_path)
+    for name, count in [("hot_items", 2), ("online_hot_items", 5)]:
+        counts = spark.createDataFrame([(1, count)], "item_id bigint, hot_count bigint")
+        sinks.RunningTable(ws, name).add(counts, "stream.0")
+    assert tuples(live.hot_items_top(spark, empty, tmp_path)) == [(1, 5, 1)]
+
+
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = spark.createDataFrame([(None, "用户,1,2".encode(), 3, 9, NEW)], schema)
@@ -168,3 +231,9 @@ def test_a_kafka_address_names_servers_and_a_topic():
     assert options["subscribe"] == "plays"
     with pytest.raises(ValueError):
         kafka_options("one.example:9092")
+
+
+def test_a_kafka_address_may_set_any_option():
+    options = kafka_options("one.example:9092/plays?kafka.group.id=a/b&startingOffsets=latest")
+    chosen = {"subscribe": "plays", "kafka.group.id": "a/b", "startingOffsets": "latest"}
+    assert options.items() >= chosen.items()

@@ -1,12 +1,17 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.sources.cells import look_up, newest_version
+from reelwise.sources.cells import PUTS_PER_COMPACTION, newest_version
 from reelwise.sources.inputs import INPUT_SCHEMAS, SchemaMismatch, conform, read_input
+from reelwise.sources.keyed import KeyedTable
+from reelwise.sources.lease import lease
 from reelwise.sources.scratch import checkpoint_folder, materialize
+from reelwise.sources.stages import stage
 from reelwise.sources.tables import Table
 from reelwise.sources.workspace import Workspace
 from tests.odd_tables import NEW
@@ -39,18 +44,17 @@ def test_replace_keeps_earlier_readers_working(spark, table):
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, write):
     table.replace(spark.range(7, 8))
     with pytest.raises(Exception, match="made-up failure"):
-        write(table, failing_halfway(spark), "night-1")
+        write(table, failing_halfway(spark))
     assert ids(table.read()) == [7]
-    assert ids(write(table, spark.range(1), "night-1")) == [0]
+    assert ids(write(table, spark.range(1))) == [0]
 
 
-def test_a_write_id_takes_effect_once_even_after_folding(spark, table):
+def test_a_write_id_takes_effect_once_even_after_gathering(spark, table):
     for batch in range(3):
         table.append(spark.range(batch, batch + 1), f"batch.{batch}")
+    small = table.current().added
     table.append(spark.range(9, 10), "nightly")
-    table.fold_appends(at_least=4, id_prefix="batch")
-    assert len(table.paths()) == 4
-    table.fold_appends(at_least=3, id_prefix="batch")
+    table.gather(small)
     assert ids(table.append(spark.range(50, 60), "batch.2")) == [2]
     assert (len(table.paths()), ids(table.read())) == (2, [0, 1, 2, 9])
 
@@ -79,11 +83,8 @@ def test_of_two_overlapping_rewrites_one_counts(spark, table):
 
 def test_steps_that_run_side_by_side_build_a_missing_table_once(spark, odd, tmp_path):
     ws = Workspace(spark, odd, tmp_path)
-
-    def step(ws):
-        return ids(ws.stored("numbers", lambda ws: ws.table("numbers").replace(spark.range(3))))
-
-    assert ws.side_by_side(step, step, step) == [[0, 1, 2]] * 3
+    numbers = stage("numbers")(lambda _: spark.range(3))
+    assert list(map(ids, ws.side_by_side(*[numbers.read] * 3))) == [[0, 1, 2]] * 3
     assert not ws.table("numbers").obsolete_paths()
 
 
@@ -91,38 +92,77 @@ def test_initial_rows_last_until_the_first_full_rewrite(spark, tmp_path):
     table = Table(spark, str(tmp_path), initial=spark.range(2))
     table.append(spark.range(2, 3))
     table.append(spark.range(3, 4))
-    table.fold_appends(at_least=2)
+    table.gather(table.current().added)
     assert ids(table.read()) == [0, 1, 2, 3]
     table.rewrite(lambda rows: rows.where("id > 0"))
     table.append(spark.range(4, 5))
     table.append(spark.range(5, 6))
-    table.fold_appends(at_least=2)
+    table.gather(table.current().added)
     assert ids(table.read()) == [1, 2, 3, 4, 5]
 
 
-def test_endless_appending_keeps_few_folders_and_markers(spark, table):
-    Table(spark, str(table.folder)).append(spark.range(1))
-    [from_earlier_run] = (table.folder / "_finished").names()
-    for batch in range(1, 32):
-        table.append(spark.range(batch, batch + 1, numPartitions=1))
-        table.fold_appends(at_least=3)
-        assert len(table.paths()) <= 6 and len((table.folder / "_finished").names()) <= 14
-    assert ids(Table(spark, str(table.folder)).read()) == list(range(32))
-    assert from_earlier_run in (table.folder / "_finished").names()
+def test_jobs_that_append_at_once_lose_nothing(spark, table):
+    def append(number):
+        Table(spark, str(table.folder)).append(spark.range(number, number + 1, numPartitions=1))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(append, range(13)))
+    assert ids(table.read()) == list(range(13)) and table.current().number == 13
+
+
+def test_insert_new_keeps_what_is_stored(spark, table):
+    table.insert_new(spark.createDataFrame([(3, "c")], "id bigint, name string"), "id")
+    more = spark.createDataFrame([(3, "x"), (4, "d")], "id bigint, name string")
+    assert tuples(table.insert_new(more, "id")) == [(3, "c"), (4, "d")]
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_change(spark, tmp_path):
+    def rows(values):
+        return spark.createDataFrame(values.items(), "row_key string, name string")
+
+    table, stored = KeyedTable(spark, str(tmp_path)), {str(n): "old" for n in range(100)}
+    table.replace(rows(stored))
+    table.upsert(rows(stored))
+    assert table.current().number == 1
+    for changes in ({"1": None, "new": "b", "2": "old"}, {"1": "c"}):
+        before = set(table.read().inputFiles())
+        table.upsert(rows(changes))
+        stored |= changes
+        assert dict(tuples(table.read())) == stored and table.read().count() == len(stored)
+        assert 1 <= len(before - set(table.read().inputFiles())) <= 2 < len(before)
+    assert tuples(table.look_up(rows({"1": "", "absent": ""}).drop("name"))) == [("1", "c")]
+
+
+def test_a_lease_admits_one_holder_even_beyond_its_first_term(table):
+    inside = []
+
+    def hold(_):
+        with lease(table.folder, seconds=1.5):
+            inside.append(None)
+            time.sleep(2)
+            return len(inside), inside.pop()
 
+    with ThreadPoolExecutor(2) as pool:
+        assert list(pool.map(hold, range(2))) == [(1, None)] * 2
+    assert table.folder.names() == []
 
-def test_upsert_and_insert_new(spark, table):
-    def rows(*values):
-        return spark.createDataFrame(values, "id bigint, name string")
 
-    table.upsert(rows((1, "a"), (2, "b")), "id")
-    assert tuples(table.upsert(rows((2, None), (3, "c")), "id")) == [(1, "a"), (2, None), (3, "c")]
-    assert tuples(table.insert_new(rows((3, "x"), (4, "d")), "id"))[2:] == [(3, "c"), (4, "d")]
+def test_the_lease_of_a_dead_job_runs_out(table):
+    deadline = time.time() + 0.5
+    (table.folder / f"{deadline}_dead.claim").create_text("")
+    with lease(table.folder):
+        assert time.time() > deadline
 
 
-def test_a_write_id_cannot_name_another_folder(spark, table):
-    with pytest.raises(ValueError):
-        table.append(spark.range(1), "../elsewhere")
+def test_puts_write_only_changes_and_end_up_as_one_version(spark, empty, tmp_path):
+    store = Workspace(spark, empty, tmp_path).cells("similar_cells")
+    sizes = []
+    for night in range(PUTS_PER_COMPACTION):
+        cells = [("1", "similar", "2", "same"), ("1", "similar", "3", str(night))]
+        store.put(spark.createDataFrame(cells, store.read().columns[:4]))
+        sizes.append(store.read().count())
+    assert sizes == [*range(2, PUTS_PER_COMPACTION + 1), 2]
+    assert tuples(store.read().drop("written_at")) == cells
 
 
 def test_put_wins_over_a_version_dated_in_the_future(spark, odd, tmp_path):
@@ -139,7 +179,7 @@ def test_two_writes_as_of_one_moment_leave_two_versions(spark, odd, tmp_path):
     store.add_versions(cell, NEW)
     store.add_versions(cell, NEW)
     keys = spark.createDataFrame([("new",), ("new",), ("absent",)], "sn string")
-    times = tuples(look_up(store.read(), keys).select("written_at"))
+    times = tuples(store.look_up(keys).select("written_at"))
     assert len(times) == len(set(times)) == 2
 
 

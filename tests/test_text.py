@@ -125,7 +125,7 @@ def test_the_vocabulary_cap_breaks_ties_by_code_point(spark):
     vocabulary = keywords.fit_vocabulary(words, size=3).select("word_index", "word")
     assert tuples(vocabulary) == [(0, "z"), (1, "b"), (2, "～")]
     with pytest.raises(ValueError):
-        keywords.fit_vocabulary(words, size=keywords.MAX_VOCABULARY_SIZE + 1)
+        keywords.fit_vocabulary(words, size=0)
 
 
 def test_items_found_by_one_method_can_be_kept(spark):
