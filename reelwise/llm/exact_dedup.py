@@ -52,7 +52,7 @@ def exact_duplicate_groups(
     mean_chunk_words: int = MEAN_CHUNK_WORDS,
     identifier_bytes: Sequence[int] = IDENTIFIER_BYTES,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
+    """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
 
     Texts are equal if they are identical after lower-casing A to Z; null is empty, and long texts
     are compared whole. Of equal texts the row with the greatest ``doc_id`` is ``kept``, a null id

@@ -29,23 +29,28 @@ class Packing:
     window: int
 
     def placed(self, *columns: Column | str) -> DataFrame:
-        """Per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset``.
+        """Each piece with its ``sequence_id`` and its ``offset`` there.
 
+        A piece is ``length`` ids, from ``start`` on, of the ``doc_tokens`` ids of ``doc_id``.
         ``columns`` adds ``ids`` or values computed from them, before any rows are moved.
         """
         chosen = self.pieces.select("piece", "doc_id", "start", "length", *columns, "doc_tokens")
         return chosen.join(broadcast_if_small(self.places), "piece").drop("piece")
 
     def sequences(self, pad_id: int) -> DataFrame:
-        """Per sequence: ``sequence_id``, padded ``ids``, and its ``doc_ids`` and ``lengths``."""
+        """Per sequence: ``sequence_id``, ``ids``, and the ``doc_ids`` and ``lengths`` in it.
+
+        The ids are padded to the window, unless their number is a power of two already.
+        """
         piece = F.struct("offset", "doc_id", "length", "ids")
         # A sequence holds no more pieces than tokens.
         grouped = self.placed("ids").groupBy("sequence_id")
         listed = grouped.agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         ids = F.aggregate("pieces.ids", F.lit(b""), lambda front, back: F.concat(front, back))
-        return listed.select(
+        padded = F.rpad("ids", 4 * self.window, F.lit(pad_id.to_bytes(4, "little")))
+        return listed.withColumn("ids", ids).select(
             "sequence_id",
-            F.rpad(ids, 4 * self.window, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+            F.when(F.bit_count(F.length("ids")) > 1, padded).otherwise(F.col("ids")).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

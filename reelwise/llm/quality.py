@@ -89,7 +89,8 @@ def fit_quality_model(
 
     Of several labels for one id the majority counts; ties, other values and null ids count as no
     label. Repeated documents count each time, a null text is empty, and other columns are ignored.
-    Unless both classes occur, every text scores the smoothed share of label 1: 0.5 without labels.
+    Unless the sample has both classes, every text scores its smoothed share of label 1, which is
+    0.5 without labels or documents.
     """
     examples = _examples(docs, labels)
     features, sampled_labels = _sample(examples, sample_rows, sample_features)
@@ -168,8 +169,8 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
         counts = np.zeros(2 * _WIDTH, np.int64)
         for batch in batches:
             features = Ragged.from_binary(batch["features"], np.int32)
-            cells = features.values + np.repeat(batch["label"].to_numpy() * _WIDTH, features.lengths)
-            counts += np.bincount(cells, minlength=len(counts))
+            labels = np.repeat(batch["label"].to_numpy(), features.lengths)
+            counts += np.bincount(labels * _WIDTH + features.values, minlength=len(counts))
         yield _count_blocks(counts)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

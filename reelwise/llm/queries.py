@@ -78,7 +78,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Archive all pages, and describe each one from what is read back."""
     path = out_dir or scratch_path(spark)
     write_archives(read_table(spark, data_dir, "pages"), path, CAPTURED_AT)
-    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    payload = F.col("payload")
+    digests = {"payload_bytes": F.length(payload).cast("long"), "payload_digest": F.sha1(payload)}
     records = read_archives(spark, path).withColumns(digests)
     records = store(records.select("page_id", *digests, "record_type", "record_id", "refers_to"))
     return resolve_revisits(records, *digests).select(

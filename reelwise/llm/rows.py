@@ -60,7 +60,7 @@ def running_totals(
     """Add, per named whole-number amount, its sum over all earlier rows. Also give the totals.
 
     Rows are cut into ranges, each range adds up its own rows, and the totals of the ranges before
-    it are added on. Tied rows get an arbitrary but fixed order, so a large tie is cut like the rest.
+    it are added on. Tied rows get an arbitrary but fixed order, so a large tie is cut as well.
     """
     order = [*order, "tie_break"]
     tagged = store(rows.withColumn("tie_break", F.monotonically_increasing_id()))

@@ -133,7 +133,9 @@ def sequence_documents(spark: SparkSession, path: str) -> DataFrame:
     return spans.groupBy("sequence_id").agg(in_order["doc_id"].alias("doc_ids"))
 
 
-def _token_stream(docs: DataFrame, vocabulary: Vocabulary, dtype: np.dtype) -> tuple[DataFrame, int]:
+def _token_stream(
+    docs: DataFrame, vocabulary: Vocabulary, dtype: np.dtype
+) -> tuple[DataFrame, int]:
     """Each document's ids and their place in the stream, and the length of the stream."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

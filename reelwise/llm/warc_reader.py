@@ -110,7 +110,7 @@ def _entries(candidates: DataFrame) -> DataFrame:
     hops = store(hops.withColumns({"jump": F.col("exit"), "reached": F.col("entry") == 0}))
     [most_splits] = candidates.groupBy("path").count().agg(F.max("count")).first()
     for _ in range(((most_splits or 1) - 1).bit_length()):
-        marked = hops.where("reached").select("path", "jump", "reached").toDF("path", "entry", "hit")
+        marked = hops.select("path", "jump", "reached").toDF("path", "entry", "hit").where("hit")
         ahead = hops.select("path", "entry", "jump").toDF("path", "jump", "further")
         joined = hops.join(marked, ["path", "entry"], "left").join(ahead, ["path", "jump"], "left")
         doubled = {"jump": F.coalesce("further", "jump"), "reached": F.coalesce("hit", "reached")}

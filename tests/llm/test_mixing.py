@@ -21,8 +21,8 @@ def reshared_targets(rows):
     capped = {}
     while True:
         left = sizes.total() - sum(capped.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
-        over = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        over = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
         if not over:
             return sizes, capped | shares
         capped |= over

@@ -25,7 +25,8 @@ TRUTH = [(n, int(n % 4 > 0)) for n in range(120)]
 
 
 def scores(spark, model, rows):
-    return [row[0] for row in frame(spark, rows).select(model.score(spark, F.col("text"))).collect()]
+    scored = frame(spark, rows).select(model.score(spark, F.col("text")))
+    return [row[0] for row in scored.collect()]
 
 
 @pytest.fixture(scope="module")

@@ -49,7 +49,7 @@ def test_the_query_equals_scoring_every_document(spark, medium, documents):
 
 
 def test_many_shards_waves_and_blocks_merge_exactly_even_among_ties(spark, tmp_path):
-    rows = numbered([prose(0 if n % 3 == 0 else n, 40 if n % 3 == 0 else n % 90) for n in range(900)])
+    rows = numbered([prose(n, n % 90) if n % 3 else prose(0, 40) for n in range(900)])
     asked = [(n, prose(n, length)) for n, length in enumerate([40, 1, 2, 3, 5, 20, 300] * 3)]
     build_index(frame(spark, rows).repartition(20)).save(str(tmp_path))
     index = InvertedIndex.load(spark, str(tmp_path))
@@ -60,10 +60,11 @@ def test_many_shards_waves_and_blocks_merge_exactly_even_among_ties(spark, tmp_p
 
 @pytest.mark.parametrize("shard_bytes", [1, 1 << 30])
 def test_odd_documents_and_queries(spark, shard_bytes):
-    asked = [(1, "Quick, FOX!"), (2, None), (3, ""), (4, "unknown"), (None, "one more"), (5, "漢字")]
+    asked = [(1, "Quick, FOX!"), (2, None), (3, ""), (4, "zzz"), (None, "one more"), (5, "漢字")]
     index = build_index(frame(spark, ODD_ROWS), shard_bytes)
     in_two_rows = [(1, "Quick,"), (1, "quick FOX!"), *asked[1:]]
-    assert_equals_scoring_everything(search(index, frame(spark, in_two_rows, QUERIES)), ODD_ROWS, asked)
+    result = search(index, frame(spark, in_two_rows, QUERIES))
+    assert_equals_scoring_everything(result, ODD_ROWS, asked)
 
 
 @pytest.mark.parametrize(

@@ -84,7 +84,7 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     links = [*pairwise(chain), *((999, spoke) for spoke in range(400, 700)), (5, 5), (6, 7), (7, 6)]
     roots = connected_components(spark.createDataFrame(links, "one long, other long"))
     expected = least_reachable({node for link in links for node in link}, links)
-    assert sorted(roots.collect()) == sorted(pair for pair in expected.items() if len(set(pair)) > 1)
+    assert sorted(roots.collect()) == sorted((a, b) for a, b in expected.items() if a != b)
 
 
 def test_dropping_keeps_all_columns_of_the_first_of_a_crowd(spark):
