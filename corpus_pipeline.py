@@ -18,7 +18,7 @@ from reelwise.llm.tokens import Vocabulary
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Null texts score as empty ones; without labels, all stay."""
+    """Drop what the classifier rejects. Null texts count as empty; without labels, all stay."""
     return keep_good_documents(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
@@ -28,7 +28,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, the one with the least id. Wordless texts form a group."""
+    """Keep the row with the least id of each SimHash group. Wordless texts form one group."""
     return drop_near_duplicates(docs)
 
 
