@@ -159,8 +159,8 @@ def current_word_model(ws: Workspace) -> DataFrame:
 
 @stage("item_vectors", merged_keywords_stage, "word_model")
 def item_vector_stage(ws: Workspace) -> DataFrame:
-    tables = (earlier.read(ws) for earlier in (merged_keywords_stage, tfidf_stage, vocabulary_stage))
-    return weigh_keywords(*tables, current_word_model(ws))
+    merged, by_tfidf = merged_keywords_stage.read(ws), tfidf_stage.read(ws)
+    return weigh_keywords(merged, by_tfidf, vocabulary_stage.read(ws), current_word_model(ws))
 
 
 @stage("similar_items_exact", item_vector_stage)

@@ -27,7 +27,8 @@ def read_delivered_lines(
     with lease(ledger.folder / "_lease"):
         new, next_number = lines.select(*_IDENTITY), 0
         if ledger.exists():
-            new, next_number = new.join(ledger.read(), _IDENTITY, "left_anti"), ledger.read().count()
+            known = ledger.read()
+            new, next_number = new.join(known, _IDENTITY, "left_anti"), known.count()
         numbered = number_rows(new, ["file", "position"], "line_no")
         ledger.append(numbered.withColumn("line_no", F.col("line_no") + next_number))
     return lines.join(ledger.read(), _IDENTITY).select("line_no", "line_text")

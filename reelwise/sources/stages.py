@@ -46,7 +46,8 @@ class Stage:
 
     def _source_states(self, ws: Workspace) -> dict[str, object]:
         inputs = {name: ws.state(name) for name in self.sources if isinstance(name, str)}
-        return inputs | {stage.name: ws.table(stage.name).current().base for stage in self._earlier()}
+        stages = {stage.name: ws.table(stage.name).current().base for stage in self._earlier()}
+        return inputs | stages
 
 
 def stage(name: str, *sources: Stage | str) -> Callable[[Callable[..., DataFrame]], Stage]:

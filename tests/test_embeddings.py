@@ -44,8 +44,8 @@ def test_word_vectors_reflect_context_and_replace_the_delivered_ones(request, sp
 def two_topics(spark):
     rng = np.random.default_rng(1)
     texts = [[f"{'ab'[n % 2]}{i}" for i in rng.integers(0, 60, 20)] for n in range(300)]
-    odd_texts = [*[["alone"]] * 3, ["once"], []]
-    return spark.createDataFrame(enumerate(texts + odd_texts), "item_id bigint, words array<string>")
+    texts += [*[["alone"]] * 3, ["once"], []]
+    return spark.createDataFrame(enumerate(texts), "item_id bigint, words array<string>")
 
 
 def test_every_word_is_trained_towards_its_topic_however_the_rows_are_dealt(two_topics):
@@ -104,7 +104,8 @@ def test_held_out_ratings_of_unseen_users_are_scored_by_the_mean(spark):
     schema = "sn string, item_id bigint, score double"
     known = spark.createDataFrame([("a", 1, 2.0), ("b", 1, 4.0)], schema)
     held_out = spark.createDataFrame([("new", 1, 7.0), ("a", 2, -1.0)], schema)
-    assert tuples(holdout_error(known, held_out, fit_factors(known, iterations=1))) == [(2, 2, 4, 4)]
+    factors = fit_factors(known, iterations=1)
+    assert tuples(holdout_error(known, held_out, factors)) == [(2, 2, 4, 4)]
 
 
 def test_the_fit_solves_the_ridge_equations(spark):

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, stated, tuples, write_input
 
 @pytest.fixture(scope="module")
 def after_new_profiles(spark, prepared, odd):
-    """Two workspaces with fresh profiles. One still has the vectors and dictionaries from before."""
+    """Two workspaces with fresh profiles. One still has its older vectors and dictionaries."""
     stale, rebuilt = prepared(odd), prepared(odd)
     ranking.feature_store(spark, odd, stale.out_dir)
     for ws in (stale, rebuilt):

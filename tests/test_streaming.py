@@ -48,7 +48,7 @@ def test_a_second_run_takes_up_only_the_new_files(spark, odd, tmp_path, monkeypa
 @pytest.mark.parametrize("form", ["file", "catalog"])
 def test_a_message_table_that_grows_is_counted_whole(spark, odd, tmp_path, form):
     folder = data_dir = without_table(odd, tmp_path / "data", "watch_messages")
-    write_input(folder, "watch_messages", MESSAGES[::2], part="first" if form == "catalog" else None)
+    write_input(folder, "watch_messages", MESSAGES[::2], "first" if form == "catalog" else None)
     if form == "catalog":
         data_dir = "catalog:growing"
         spark.sql("CREATE DATABASE growing")
