@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,15 @@ from reelwise.sources.filesystem import SharedPath
 
 
 class Version(NamedTuple):
-    """An output at one moment: its last full write and the folders ``added`` since."""
+    """An output at one moment: its last full write and the folders ``added`` since.
+
+    ``appended`` names the folder whose append made this version, if one did.
+    """
 
     number: int = 0
     base: str | None = None
     added: Sequence[str] = ()
+    appended: str | None = None
     schema: Mapping | None = None
     note: Mapping = {}
     last_writes: Mapping[str, Sequence[str]] = {}
@@ -51,7 +56,7 @@ class Output:
             found = self._version_file(number + step).exists()
             number, step = (number + step, 2 * step) if found else (number, step // 2)
         if number > known.number:
-            known = self._known = Version(**json.loads(self._version_file(number).read_text()))
+            known = self._known = self._version(number)
         return known
 
     def exists(self) -> bool:
@@ -83,11 +88,14 @@ class Output:
         """Record the next version. If another job was quicker, build on that job's version."""
         while True:
             now = self.current()
-            following = change(now)._replace(number=now.number + 1)
+            following = change(now._replace(appended=None))._replace(number=now.number + 1)
             with suppress(FileExistsError):
                 self._version_file(following.number).create_text(json.dumps(following._asdict()))
                 return following
 
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._version_file(number).read_text()))
+
     def _version_file(self, number: int) -> SharedPath:
         return self.folder / "_versions" / f"{number}.json"
 
@@ -119,11 +127,9 @@ class Table(Output):
         return self._with_added(base, version)
 
     def added_since(self, seen: Version) -> DataFrame | None:
-        """Rows that include all those written after ``seen``, or None if none were."""
+        """The rows appended after ``seen``, or None if there was no append."""
         now = self.current()
-        if now.base != seen.base:
-            return self.read(now)
-        later = [name for name in now.added if name not in seen.added]
+        later = self._appends_after(seen)(now)
         return self._load(now, later) if later else None
 
     def written(self, write_id: str | None) -> DataFrame | None:
@@ -140,8 +146,12 @@ class Table(Output):
         own = {_writer(write_id): (write_id, name)} if write_id else {}
 
         def add(now: Version) -> Version:
-            added, schema = [*now.added, name], rows.schema.jsonValue()
-            return now._replace(added=added, schema=schema, last_writes={**now.last_writes, **own})
+            return now._replace(
+                added=[*now.added, name],
+                appended=name,
+                schema=rows.schema.jsonValue(),
+                last_writes={**now.last_writes, **own},
+            )
 
         return self._load(self._commit(add), [name])
 
@@ -183,14 +193,18 @@ class Table(Output):
     def _replace(self, seen: Version, rows: DataFrame, note: Mapping) -> DataFrame:
         name, layout = self._write_whole(rows)
         new = {"base": name, "schema": rows.schema.jsonValue(), "note": {**note, **layout}}
-        version = self._commit(
-            lambda now: now._replace(added=[a for a in now.added if a not in seen.added], **new)
-        )
+        appended_until = self._appends_after(seen)
+        version = self._commit(lambda now: now._replace(added=appended_until(now), **new))
         stored = self._load(version, [name])
         if self._catalog_name:
             name_in_catalog(stored, str((self.folder / name).qualified()), self._catalog_name)
         return stored
 
+    def _appends_after(self, seen: Version) -> Callable[[Version], list[str]]:
+        """Lists the appends up to a later version, even those that another job has taken in."""
+        appended = cache(lambda number: self._version(number + 1).appended)
+        return lambda now: list(filter(None, map(appended, range(seen.number, now.number))))
+
     def _write_whole(self, rows: DataFrame) -> tuple[str, Mapping]:
         return self._write(rows), {}
 

@@ -81,6 +81,20 @@ def test_of_two_overlapping_rewrites_one_counts(spark, table):
     assert ids(table.read()) == [2, 3]
 
 
+def test_an_overtaken_rewrite_keeps_the_appends_that_the_other_took_in(spark, table):
+    table.append(spark.range(2))
+
+    def overtaken(rows):
+        table.append(spark.range(8, 9))
+        table.rewrite(lambda everything: everything)
+        table.append(spark.range(9, 10))
+        table.gather(table.current().added)
+        return rows
+
+    table.rewrite(overtaken)
+    assert ids(table.read()) == [0, 1, 8, 9]
+
+
 def test_steps_that_run_side_by_side_build_a_missing_table_once(spark, odd, tmp_path):
     ws = Workspace(spark, odd, tmp_path)
     numbers = stage("numbers")(lambda _: spark.range(3))
