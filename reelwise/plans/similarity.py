@@ -111,7 +111,7 @@ def new_item_similars(
 ) -> DataFrame:
     """Link newly delivered items to listed ones, without refitting vocabulary or word vectors."""
     ws = Workspace(spark, data_dir, out_dir)
-    new, listed = ws.side_by_side(_new_item_vectors, stored_item_vectors)
+    new, listed = ws.side_by_side(_new_item_vectors, item_vector_stage.read)
     return close_pairs(pack_vectors(new), radius, against=pack_vectors(listed))
 
 

@@ -112,7 +112,7 @@ def test_larger_catalogues_get_more_projections_and_tables():
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_similar_items_reach_the_store_and_the_coverage_report(request, spark, prepared, tables):
     ws = prepared(request.getfixturevalue(tables))
-    exact = by_pair(ws.table("similar_items_exact").read())
+    exact = by_pair(similarity.exact_pairs_stage.read(ws))
     found = by_pair(similarity.similar_items(spark, ws.data_dir, ws.out_dir))
     assert found.items() <= exact.items() and len(found) >= 0.9 * len(exact)
     links = by_pair(similarity.similar_links(spark, ws.data_dir, ws.out_dir).drop("written_at"))
