@@ -7,10 +7,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelwise.operators.groups import scatter
 from reelwise.sources.scratch import scratch_path
 
 # Rows of a few numbers or digests each; a table with more is joined by shuffling.
 BROADCAST_ROWS = 500_000
+# One row is repeated at most so many times in one place.
+LOT_ROWS = 10_000
 
 
 @contextmanager
@@ -89,7 +92,7 @@ def repeat_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     """
     rows, copies = F.count("*"), F.sum("copies")
     shares = decisions.groupBy("row_key").agg(
-        F.floor(copies / rows).cast("int").alias("each"), (copies % rows).cast("int").alias("rest")
+        F.floor(copies / rows).cast("int").alias("each"), (copies % rows).alias("rest")
     )
     changes = store(shares.where((F.col("each") != 1) | (F.col("rest") > 0)))
     keyed = docs.select(F.struct("*").alias("document"), key)
@@ -100,6 +103,13 @@ def repeat_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     if not uneven.isEmpty():
         place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.to_json("document")))
         placed = keyed.join(broadcast_if_small(uneven), "row_key").withColumn("place", place)
-        counted = counted.union(placed.where(F.col("place") == 1).select("document", "rest"))
+        counted = counted.union(_in_lots(placed.where(F.col("place") == 1)))
     repeated = counted.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
     return repeated.select("document.*")
+
+
+def _in_lots(remainders: DataFrame) -> DataFrame:
+    """Spread each document's ``rest`` of copies over tasks, since a crowd can leave very many."""
+    made = F.explode(F.sequence(F.lit(0), F.col("rest") - 1, F.lit(LOT_ROWS)))
+    lots = scatter(remainders.withColumn("made", made), "row_key", "made")
+    return lots.select("document", F.least(lots.rest - lots.made, F.lit(LOT_ROWS)).cast("int"))

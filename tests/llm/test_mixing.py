@@ -85,6 +85,7 @@ def test_without_a_length_tilt_a_source_has_one_rate_and_unweighted_ones_none(sp
 @pytest.mark.parametrize("broadcast_rows", [10**6, -1], ids=["broadcast", "shuffled"])
 def test_the_mix_holds_each_row_as_often_as_planned(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr("reelwise.llm.rows.BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("reelwise.llm.rows.LOT_ROWS", 2)
     docs = frame(spark, [*ODD_ROWS[:14] * 7, *UNEVEN[:50]])
     weights = queries.source_weights(docs)
     planned = Counter()
