@@ -31,6 +31,7 @@ _BUCKETS = 64
 # Held-out tokens are counted by their likelihood ratio, in so many steps per doubling.
 _RATIO_STEPS = 16
 _EM_STEPS = 2000
+_MAX_TASKS = 200_003
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,8 @@ def maximise_likelihood(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndar
     weights = np.full(_BUCKETS, 0.5)
     for _ in range(_EM_STEPS):
         higher = weights[buckets] * ratios
-        explained = np.bincount(buckets, tokens * higher / (higher + 1 - weights[buckets]), _BUCKETS)
+        share = higher / (higher + 1 - weights[buckets])
+        explained = np.bincount(buckets, tokens * share, _BUCKETS)
         before, weights = weights, (explained + 1) / (seen + 2)
         if np.abs(weights - before).max() < 1e-7:
             break
@@ -157,7 +159,8 @@ def _learn_weights(
         grouped = cells.filter(contexts > 0).group_by(cells.column_names, use_threads=False)
         return grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "tokens"})
 
-    cells = _per_block(blocks, answers, retained, histogram, "bucket int, ratio double, tokens long")
+    schema = "bucket int, ratio double, tokens long"
+    cells = _per_block(blocks, answers, retained, histogram, schema)
     with releasing_shuffles(blocks.sparkSession):
         totals = cells.groupBy("bucket", "ratio").sum("tokens").toArrow()
     totals = totals.sort_by([("bucket", "ascending"), ("ratio", "ascending")])
@@ -200,6 +203,8 @@ def _per_block(
     compute: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Bring each block together with the counts that it asked for."""
+    """Bring each block together with the counts that it asked for, dealing blocks out in turn."""
     answered = reduce(DataFrame.union, answers).select("block", "order", "owner", counts.column)
+    tasks = min((blocks.agg(F.max("block")).first()[0] or 0) + 1, _MAX_TASKS)
+    blocks, answered = (rows.repartitionById(tasks, "block") for rows in (blocks, answered))
     return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(compute, schema)

@@ -14,12 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.arrays import Ragged, bounds_of, bundles, one_blob, one_list, run_starts
-from reelwise.llm.rows import store
+from reelwise.llm.rows import long_array, partition_offsets, store
 from reelwise.llm.text import Words, ngram_hashes, small_batches, translated
 
 BLOCK_BYTES = 16 << 20
@@ -74,9 +75,16 @@ class Block:
 
 
 def token_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Store ``doc_id``, ``text``, ``trains`` and ``deleted`` as blocks, the deleted ones apart."""
+    """Store ``doc_id``, ``text``, ``trains`` and ``deleted`` as blocks, the deleted ones apart.
+
+    ``block`` numbers them from 0 without gaps.
+    """
     blocks = docs.mapInArrow(partial(_encode, block_bytes), _BLOCK_SCHEMA)
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
+    tags = {"partition": F.spark_partition_id(), "row": F.monotonically_increasing_id() % 2**33}
+    blocks = store(blocks.withColumns(tags))
+    [firsts] = partition_offsets(blocks, "partition", F.lit(1))
+    number = long_array(firsts)[F.col("partition")] + F.col("row")
+    return blocks.withColumn("block", number.cast("int")).drop(*tags)
 
 
 def count_ngrams(blocks: DataFrame, order: int, tokens: int) -> DataFrame:
@@ -88,7 +96,7 @@ def count_ngrams(blocks: DataFrame, order: int, tokens: int) -> DataFrame:
     """
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     owners = max(partitions, -(-tokens // RANGE_TOKENS))
-    key = "block long, deleted boolean, owner int"
+    key = "block int, deleted boolean, owner int"
     asked = blocks.mapInArrow(partial(_ask, order, owners), f"{key}, ngrams binary, counts binary")
     answers = asked.repartitionById(owners, "owner").mapInArrow(
         partial(_answer, count_type(tokens)), f"{key}, total binary, retained binary, types long"
@@ -105,7 +113,7 @@ def count_type(tokens: int) -> np.dtype:
 def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bundle in bundles(small_batches(batches), lambda batch: batch.nbytes, block_bytes):
         for deleted in (False, True):
-            parts = [b.filter(b["deleted"].to_numpy(zero_copy_only=False) == deleted) for b in bundle]
+            parts = [batch.filter(pc.equal(batch["deleted"], deleted)) for batch in bundle]
             docs = pa.Table.from_batches(parts)
             if len(docs):
                 words = [Words.of(translated(part["text"])).hashed() for part in parts]

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelwise.llm.arrays import Ragged, scramble
+from reelwise.llm.arrays import Ragged, as_bytes, scramble
 
 # Tasks work on so much text at a time. A longer text is taken whole, on its own.
 SLICE_BYTES = 2 << 20
@@ -91,7 +91,7 @@ class Words:
     def hashed(self) -> Ragged:
         """Each text as the 64-bit hashes of its words."""
         distinct, texts = self.numbered()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(distinct)), np.uint64)
         return Ragged(hashes[texts.values], texts.bounds)
 
 
