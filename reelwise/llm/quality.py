@@ -4,6 +4,7 @@ The features are indicators of word n-grams and of n-grams of word shapes, such
 "the same word again". Shapes carry over to words and languages that no labelled text has.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -64,13 +65,18 @@ class QualityModel:
         return quality(F.coalesce(text, F.lit("")))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        arrays = {"ratios": one_list(self.ratios), "weights": one_list(self.weights)}
-        row = pa.table(arrays | {"slope": [self.slope], "intercept": [self.intercept]})
-        spark.createDataFrame(row).write.parquet(path)
+        spark.createDataFrame(self.as_row()).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
-        row = spark.read.parquet(path).toArrow()
+        return cls.from_row(spark.read.parquet(path).toArrow())
+
+    def as_row(self) -> pa.Table:
+        arrays = {"ratios": one_list(self.ratios), "weights": one_list(self.weights)}
+        return pa.table(arrays | {"slope": [self.slope], "intercept": [self.intercept]})
+
+    @classmethod
+    def from_row(cls, row: pa.Table) -> "QualityModel":
         arrays = (row[name][0].values.to_numpy() for name in ("ratios", "weights"))
         return cls(*arrays, row["slope"][0].as_py(), row["intercept"][0].as_py())
 
@@ -93,17 +99,25 @@ def fit_quality_model(
     0.5 without labels or documents.
     """
     examples = _examples(docs, labels)
-    features, sampled_labels = _sample(examples, sample_rows, sample_features)
-    class_sizes = np.bincount(sampled_labels, minlength=2)
-    if not class_sizes.all():
+    sample = _sample(examples, sample_rows, sample_features)
+    bad, good = sample.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    if not (bad and good):
         nothing = np.zeros(_WIDTH, np.float32)
-        return QualityModel(nothing, nothing, 0.0, float(np.diff(np.log(class_sizes + 1))[0]))
-    counts = _class_counts(examples)
-    ratios = svm.log_count_ratios(counts)
-    weights, bias = svm.fit_hinge(features, sampled_labels, ratios, cost)
-    unseen = svm.cross_validated_margins(features, sampled_labels, counts, cost)
-    slope, intercept = svm.fit_sigmoid(unseen, sampled_labels)
-    return QualityModel(ratios, weights, slope, slope * bias + intercept)
+        return QualityModel(nothing, nothing, 0.0, math.log((good + 1) / (bad + 1)))
+    counts = docs.sparkSession.sparkContext.broadcast(_class_counts(examples))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("draw")
+        features, classes = Ragged.from_binary(rows["features"], np.int32), rows["label"].to_numpy()
+        ratios = svm.log_count_ratios(counts.value)
+        weights, bias = svm.fit_hinge(features, classes, ratios, cost)
+        unseen = svm.cross_validated_margins(features, classes, counts.value, cost)
+        slope, intercept = svm.fit_sigmoid(unseen, classes)
+        model = QualityModel(ratios, weights, slope, slope * bias + intercept)
+        yield from model.as_row().to_batches()
+
+    schema = "ratios array<float>, weights array<float>, slope double, intercept double"
+    return QualityModel.from_row(sample.coalesce(1).mapInArrow(fit, schema).toArrow())
 
 
 def keep_good_documents(
@@ -153,13 +167,12 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return store(examples.withColumn("size", (F.length("features") / 4).cast("int")))
 
 
-def _sample(examples: DataFrame, rows: int, features: int) -> tuple[Ragged, np.ndarray]:
+def _sample(examples: DataFrame, rows: int, features: int) -> DataFrame:
     """The examples with the lowest draws, repeats taken once, as far as both bounds allow."""
     lowest = examples.select("draw", "size").distinct().orderBy("draw").limit(rows).toArrow()
     fitting = lowest.filter(np.cumsum(lowest["size"].to_numpy()) <= features).select(["draw"])
     drawn = examples.join(F.broadcast(examples.sparkSession.createDataFrame(fitting)), "draw")
-    sample = drawn.distinct().toArrow().sort_by("draw")
-    return Ragged.from_binary(sample["features"], np.int32), sample["label"].to_numpy()
+    return store(drawn.distinct())
 
 
 def _class_counts(examples: DataFrame) -> np.ndarray:
