@@ -17,6 +17,7 @@ from reelwise.plans import (
     profiles,
     ranking,
     recall,
+    refresh,
     similarity,
 )
 from reelwise.session import build_session
@@ -24,7 +25,18 @@ from reelwise.sources.external import append_by_jdbc
 from reelwise.sources.tables import Table
 from reelwise.sources.workspace import DATABASE_SETTING
 
-_MODULES = (ingest, keywords, similarity, profiles, recall, live, ranking, downloads, nightly)
+_MODULES = (
+    ingest,
+    keywords,
+    similarity,
+    profiles,
+    recall,
+    live,
+    ranking,
+    downloads,
+    refresh,
+    nightly,
+)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in _MODULES for name in module.__all__
 }

@@ -33,6 +33,12 @@ def parse_time_or_epoch(text: Column) -> Column:
     return F.coalesce(parse_time(text), F.timestamp_seconds(F.lit(0)))
 
 
+def time_text(time: Column) -> Column:
+    """The text that :func:`parse_time` reads as this time."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
+
+
 def age_in_days(time: Column, as_of: datetime) -> Column:
     """Whole 24-hour periods from ``time`` to ``as_of``, cut toward zero."""
     seconds = F.unix_seconds(instant(as_of)) - F.unix_seconds(time)

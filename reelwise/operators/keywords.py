@@ -116,3 +116,29 @@ def describe_items(keywords: DataFrame, items: DataFrame) -> DataFrame:
     """Each item's computed keywords beside the catalogue attributes that describe it."""
     attributes = items.drop("title", "item_name", "description", "keywords", "focus")
     return keywords.join(attributes, "item_id")
+
+
+def keyword_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per item of either table: its ``keywords`` afterwards, and those it gained and lost.
+
+    ``change`` is ``added`` or ``removed`` for an item of only one table, else ``changed`` or
+    ``same``. The lists keep their order, and an item that a table lacks has no words there.
+    """
+    old, new = F.coalesce("old", F.array()), F.coalesce("new", F.array())
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(old != new, "changed")
+        .otherwise("same")
+    )
+    return (
+        before.select("item_id", F.col("keywords").alias("old"))
+        .join(after.select("item_id", F.col("keywords").alias("new")), "item_id", "full")
+        .select(
+            "item_id",
+            new.alias("keywords"),
+            F.array_except(new, old).alias("added_keywords"),
+            F.array_except(old, new).alias("dropped_keywords"),
+            change.alias("change"),
+        )
+    )

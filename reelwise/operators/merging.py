@@ -24,3 +24,8 @@ def merge_by_key(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> Dat
         .select(*key, F.coalesce("new", "old").alias("row"), origin.alias("origin"))
         .select(*key, "row.*", "origin")
     )
+
+
+def differing_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The fresh rows whose key is new, or is stored with other values."""
+    return fresh.subtract(stored.join(fresh, list(key), "left_semi").select(*fresh.columns))

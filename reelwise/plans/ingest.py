@@ -35,16 +35,18 @@ def item_catalog_upsert(
 ) -> DataFrame:
     """Merge a delivery of changed and new items into the catalogue that later jobs read."""
     ws = Workspace(spark, data_dir, out_dir)
-    delivered = feeds.latest_deliveries(accept_catalog_lines(ws))
-    return ws.catalog().rewrite(lambda stored: merge_by_key(stored, delivered, ["item_id"]))
+    return upsert_items(ws, feeds.latest_deliveries(accept_catalog_lines(ws)))
 
 
-def play_log_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load raw play logs into `logged_actions`, divided by day. A line is loaded only once."""
-    ws = Workspace(spark, data_dir, out_dir)
-    actions, rejected = feeds.parse_play_log(ws.feed("play_log"))
-    ws.quarantine("play_log").insert_new(rejected, "line_no")
-    return ws.table("logged_actions", partition_by=["action_day"]).insert_new(actions, "line_no")
+def play_log_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, delivery: str | None = None
+) -> DataFrame:
+    """Load raw play logs into `logged_actions`, divided by day. A line is loaded only once.
+
+    `delivery` names a folder of raw files to load in place of the feed. Later batch jobs count
+    the loaded plays together with `user_action`.
+    """
+    return load_play_log(Workspace(spark, data_dir, out_dir), delivery)
 
 
 def play_log_remap(
@@ -72,7 +74,7 @@ def labelled_points_load(
 def action_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the plays that the profile and recall jobs would lose or misread, by cause."""
     ws = Workspace(spark, data_dir, out_dir)
-    return plays.audit(ws.read("user_action"), ws.items(), ws.read("user_info"))
+    return plays.audit(ws.actions(), ws.items(), ws.read("user_info"))
 
 
 def action_ages(
@@ -83,7 +85,7 @@ def action_ages(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Turn the text times of plays into timestamps and ages in days."""
-    return plays.with_ages(Workspace(spark, data_dir, out_dir).read("user_action"), as_of)
+    return plays.with_ages(Workspace(spark, data_dir, out_dir).actions(), as_of)
 
 
 def action_sample(
@@ -95,7 +97,7 @@ def action_sample(
     seed: int = 0,
 ) -> DataFrame:
     """Take a repeatable sample of plays for trial runs."""
-    return sample_rows(Workspace(spark, data_dir, out_dir).read("user_action"), size, seed)
+    return sample_rows(Workspace(spark, data_dir, out_dir).actions(), size, seed)
 
 
 def item_split(
@@ -111,12 +113,22 @@ def item_split(
     return Workspace(spark, data_dir, out_dir).items().select("item_id", name.alias("split_name"))
 
 
-def accept_catalog_lines(ws: Workspace) -> DataFrame:
-    items, rejected = feeds.parse_catalog(ws.feed("catalog"))
+def accept_catalog_lines(ws: Workspace, delivery: str | None = None) -> DataFrame:
+    items, rejected = feeds.parse_catalog(ws.feed("catalog", delivery))
     ws.quarantine("catalog").insert_new(rejected, "line_no")
     return items
 
 
+def upsert_items(ws: Workspace, items: DataFrame) -> DataFrame:
+    return ws.catalog().rewrite(lambda stored: merge_by_key(stored, items, ["item_id"]))
+
+
+def load_play_log(ws: Workspace, delivery: str | None = None) -> DataFrame:
+    actions, rejected = feeds.parse_play_log(ws.feed("play_log", delivery))
+    ws.quarantine("play_log").insert_new(rejected, "line_no")
+    return ws.play_log().insert_new(actions, "line_no")
+
+
 def new_items(ws: Workspace) -> DataFrame:
     """The delivered items that the catalogue does not list yet."""
     delivered = feeds.latest_deliveries(feeds.parse_catalog(ws.feed("catalog")).accepted)

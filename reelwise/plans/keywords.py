@@ -145,3 +145,7 @@ def merged_keywords_stage(ws: Workspace, require_both: bool = True) -> DataFrame
 @stage("item_profile", merged_keywords_stage)
 def item_profile_stage(ws: Workspace) -> DataFrame:
     return keywords.describe_items(merged_keywords_stage.read(ws), ws.items())
+
+
+# In the order in which they build on each other.
+STAGES = (vocabulary_stage, tfidf_stage, textrank_stage, merged_keywords_stage, item_profile_stage)

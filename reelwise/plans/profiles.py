@@ -34,7 +34,7 @@ def watch_scores(
 ) -> DataFrame:
     """Score each play by the share watched, decayed by its age."""
     ws = Workspace(spark, data_dir, out_dir)
-    return plays.score_plays(ws.read("user_action"), ws.items(), as_of)
+    return plays.score_plays(ws.actions(), ws.items(), as_of)
 
 
 def user_item_scores(
@@ -46,7 +46,7 @@ def user_item_scores(
 ) -> DataFrame:
     """Reduce each user's plays of an item to the best score and the latest time."""
     ws = Workspace(spark, data_dir, out_dir)
-    return plays.best_scores(ws.read("user_action"), ws.items(), as_of)
+    return plays.best_scores(ws.actions(), ws.items(), as_of)
 
 
 def user_profile(
@@ -116,7 +116,7 @@ def user_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 def publish_profiles(ws: Workspace, as_of: datetime) -> DataFrame:
     steps = merged_keywords_stage.read, _addresses, _report_unmatched
     keywords, addresses, _ = ws.side_by_side(*steps)
-    scores = plays.best_scores(ws.read("user_action"), ws.items(), as_of)
+    scores = plays.best_scores(ws.actions(), ws.items(), as_of)
     built = ws.table("user_profile").replace(profiles.build_profiles(scores, keywords, addresses))
     store = ws.cells("profile_cells", may_be_new=True)
     store.put(profiles.profile_cells(built), profiles.entry_address())
@@ -138,4 +138,4 @@ def _addresses(ws: Workspace) -> DataFrame:
 
 
 def _report_unmatched(ws: Workspace) -> None:
-    ws.report("user_profile", plays.count_unmatched(ws.read("user_action"), ws.items()))
+    ws.report("user_profile", plays.count_unmatched(ws.actions(), ws.items()))

@@ -142,7 +142,7 @@ def watch_transition_pagerank(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Rank items by PageRank over what users played next."""
-    actions = Workspace(spark, data_dir, out_dir).read("user_action")
+    actions = Workspace(spark, data_dir, out_dir).actions()
     return page_rank(play_transitions(actions), iterations)
 
 

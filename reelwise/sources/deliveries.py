@@ -36,8 +36,11 @@ def read_delivered_lines(
 
 def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
     folder = path.rstrip("/").rpartition("/")[2]
+    below_folder = F.substring_index("_metadata.file_path", f"/{folder}/", -1)
+    # The folder is not found in the path of a single file, nor where its name had to be escaped.
+    name = F.coalesce(F.nullif(below_folder, "_metadata.file_path"), "_metadata.file_name")
     lines = spark.read.text(path).select(
-        F.substring_index("_metadata.file_path", f"/{folder}/", -1).alias("file"),
+        name.alias("file"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),

@@ -9,7 +9,7 @@ def name_in_catalog(stored: DataFrame, path: str, name: str) -> None:
     The table is created if absent. Otherwise its location changes in one step, or, if its columns
     differ, its entry is made anew. No file is touched, and a managed table or view is refused.
     """
-    spark, quoted = stored.sparkSession, ".".join(map(_quoted, name.split(".")))
+    spark, quoted = stored.sparkSession, quoted_name(name)
     if spark.catalog.tableExists(quoted):
         if spark.catalog.getTable(quoted).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
@@ -28,5 +28,5 @@ def append_by_jdbc(rows: DataFrame, url: str, table: str, connections: int = 8)
     rows.write.format("jdbc").options(**options).mode("append").save()
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def quoted_name(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

@@ -23,9 +23,9 @@ class Stage:
         """The stored table. One that is missing or stale is built first, with its last settings."""
         table = ws.table(self.name)
         with ws.lock(self):
-            if self.is_current(ws):
-                return table.read()
-            return self.store(ws, **table.current().note.get("settings", {}))
+            if not self.is_current(ws):
+                self.store(ws, **table.current().note.get("settings", {}))
+            return table.published()
 
     def store(self, ws: Workspace, **settings: object) -> DataFrame:
         """Build the table anew, after any earlier stages that are missing or stale."""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.sources.external import name_in_catalog
+from reelwise.sources.external import name_in_catalog, quoted_name
 from reelwise.sources.filesystem import SharedPath
 
 
@@ -119,6 +119,7 @@ class Table(Output):
         self._initial = initial
         self._partition_by = list(partition_by)
         self._catalog_name = catalog_name
+        self._named: str | None = None
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
@@ -126,6 +127,13 @@ class Table(Output):
         base = self._load(version, [version.base]) if version.base else self._initial
         return self._with_added(base, version)
 
+    def published(self) -> DataFrame:
+        """The rows as others see them: by the table's name in the catalog, if it has one."""
+        if not self._catalog_name:
+            return self.read()
+        self._update_name()
+        return self.spark.table(quoted_name(self._catalog_name))
+
     def added_since(self, seen: Version) -> DataFrame | None:
         """The rows appended after ``seen``, or None if there was no append."""
         now = self.current()
@@ -195,10 +203,16 @@ class Table(Output):
         new = {"base": name, "schema": rows.schema.jsonValue(), "note": {**note, **layout}}
         appended_until = self._appends_after(seen)
         version = self._commit(lambda now: now._replace(added=appended_until(now), **new))
-        stored = self._load(version, [name])
         if self._catalog_name:
-            name_in_catalog(stored, str((self.folder / name).qualified()), self._catalog_name)
-        return stored
+            self._update_name()
+        return self._load(version, [name])
+
+    def _update_name(self) -> None:
+        """Point the name at the last full write, which a stopped job may have left unnamed."""
+        while (version := self.current()).base != self._named:
+            path = str((self.folder / version.base).qualified())
+            name_in_catalog(self._load(version, [version.base]), path, self._catalog_name)
+            self._named = version.base
 
     def _appends_after(self, seen: Version) -> Callable[[Version], list[str]]:
         """Lists the appends up to a later version, even those that another job has taken in."""

@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.functions.times import time_text
 from reelwise.session import always_split_skewed_joins, concurrently
 from reelwise.sources.cells import CellStore
 from reelwise.sources.deliveries import read_delivered_lines
@@ -32,15 +33,22 @@ class Workspace:
     """The read-only input tables in ``data_dir`` and everything stored in ``out_dir``.
 
     Jobs that are given the same ``out_dir`` build on each other's tables. Without one, a job
-    works in a new scratch folder that lasts until the application ends.
+    works in a new scratch folder that lasts until the application ends. Its tables then appear in
+    the catalog only if it names a ``database`` itself.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        database: str | None = None,
+    ):
         always_split_skewed_joins(spark)
         self.spark = spark
         self.data_dir = os.fspath(data_dir)
         self.out_dir = os.fspath(out_dir or scratch_path(spark))
-        self._database = spark.conf.get(DATABASE_SETTING, None) if out_dir else None
+        self._database = database or (spark.conf.get(DATABASE_SETTING, None) if out_dir else None)
         self._results: dict[object, object] = {}
         self._locks: dict[object, threading.Lock] = {}
 
@@ -64,10 +72,10 @@ class Workspace:
         for name in names:
             self.read(name)
 
-    def feed(self, name: str) -> DataFrame:
-        """One kind of delivered lines: the files in ``feeds/<name>``, or else ``text_lines``."""
-        raw_files = SharedPath(self.spark, f"{self.data_dir}/feeds/{name}")
-        if not self.data_dir.startswith(CATALOG_PREFIX) and raw_files.exists():
+    def feed(self, name: str, delivery: str | None = None) -> DataFrame:
+        """One kind of lines: the files in ``delivery`` or ``feeds/<name>``, else ``text_lines``."""
+        raw_files = SharedPath(self.spark, os.fspath(delivery or f"{self.data_dir}/feeds/{name}"))
+        if delivery or (not self.data_dir.startswith(CATALOG_PREFIX) and raw_files.exists()):
             return read_delivered_lines(self.spark, str(raw_files), self.table(f"ledger/{name}"))
         return self.read("text_lines").where(F.col("feed") == name).drop("feed")
 
@@ -101,6 +109,20 @@ class Workspace:
     def items(self) -> DataFrame:
         return self.catalog().read().select(*self.read("item_info").columns)
 
+    def play_log(self) -> Table:
+        """The plays loaded from play logs, divided by day."""
+        return self.table("logged_actions", partition_by=["action_day"])
+
+    def logged_actions(self) -> DataFrame:
+        """The loaded plays in the columns of ``user_action``."""
+        action_time = time_text(F.col("acted_at")).alias("action_time")
+        return self.play_log().read().select("sn", "item_id", "duration", action_time)
+
+    def actions(self) -> DataFrame:
+        """All plays: the input table ``user_action``, and those loaded from play logs since."""
+        delivered = self.read("user_action")
+        return delivered.union(self.logged_actions()) if self.play_log().exists() else delivered
+
     def state(self, name: str) -> list:
         """Changes whenever the input of this name, or what jobs have written over it, does."""
 
