@@ -11,6 +11,7 @@ from reelwise.functions.parsing import evaluated_once, parse_id
 from reelwise.functions.times import instant
 from reelwise.operators.groups import HEAVY_ROWS, FanOut, sorted_lists, sorted_pieces
 from reelwise.sources.cells import cell
+from reelwise.sources.scratch import materialize
 
 # A stored list is the cell <strategy or history> / item = <id>|<id>|...
 STRATEGIES = ("als", "content", "online")
@@ -76,6 +77,28 @@ def pool_candidates(cells: DataFrame, as_of: datetime, days: int = RETENTION_DAY
     )
 
 
+def lists_per_user(
+    users: DataFrame,
+    cells: DataFrame,
+    as_of: datetime,
+    days: int = RETENTION_DAYS,
+    heavy_rows: int = HEAVY_ROWS,
+) -> DataFrame:
+    """For each ``sn`` of ``users``, the history and each strategy's unexpired items as lists.
+
+    A list is whole, ascends and holds each item once. It is empty if the cells give it nothing.
+    """
+    families = (HISTORY_FAMILY, *STRATEGIES)
+    listed = listed_items(unexpired(cells, as_of, days), families)
+    entries = listed.select(F.concat_ws(":", "family", "sn").alias("list"), "item_id").distinct()
+    lists = sorted_lists(materialize(entries), "list", "item_id", heavy_rows)
+    family, sn = (F.split("list", ":", 2)[part] for part in (0, 1))
+    by_family = F.map_from_entries(F.collect_list(F.struct(family, "members"))).alias("lists")
+    found = users.join(lists.groupBy(sn.alias("sn")).agg(by_family), "sn", "left")
+    items = {f"{name}_items": F.coalesce(F.col("lists")[name], F.array()) for name in families}
+    return found.withColumns(items).select("sn", *items)
+
+
 def missing_from_history(cells: DataFrame) -> DataFrame:
     """Recalled items that never reached the history, with their first offer."""
     return (

@@ -29,6 +29,7 @@ __all__ = [
     "als_recall",
     "recall_history",
     "recall_pool",
+    "user_recall_lookup",
     "recall_hit_rate",
     "recall_retention",
     "recall_history_repair",
@@ -147,6 +148,27 @@ def recall_pool(
     return recall.pool_candidates(cells, as_of, days)
 
 
+def user_recall_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    users: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    days: int = recall.RETENTION_DAYS,
+) -> DataFrame:
+    """Fetch by key what users have been offered, and what each strategy may still serve them.
+
+    `users` lists them, separated by commas. By default they are all senders of live play messages.
+    """
+    ws = Workspace(spark, data_dir, out_dir)
+    if users is None:
+        requested = parse_messages(ws.read("watch_messages")).accepted
+    else:
+        requested = spark.createDataFrame([(sn,) for sn in users.split(",")], "sn string")
+    return look_up_offers(ws, requested, as_of, days)
+
+
 def recall_hit_rate(
     spark: SparkSession,
     data_dir: str,
@@ -191,6 +213,21 @@ def recall_history_repair(
     return missing
 
 
+def look_up_offers(
+    ws: Workspace, requests: DataFrame, as_of: datetime, days: int = recall.RETENTION_DAYS
+) -> DataFrame:
+    """One row per distinct ``sn`` of ``requests``, matched exactly, from the shared recall store.
+
+    The first request copies the store's dump into buckets. From then on, a request for few users
+    reads only their buckets, and of later writes only the row groups that may hold them.
+    """
+    store = ws.cells("recall_cells")
+    users, _ = ws.side_by_side(
+        lambda _: materialize(requests.select("sn").distinct()), lambda _: store.take_in_dump()
+    )
+    return recall.lists_per_user(users, store.look_up(users), as_of, days)
+
+
 def publish_content_offers(ws: Workspace, as_of: datetime) -> DataFrame:
     links = recall.prepare_links(materialize(linked_pairs(ws.cells("similar_cells").read())))
     return _offer(ws, "content_recall", "content", recall.linked_items(_watched(ws), links), as_of)
@@ -239,4 +276,4 @@ def _offer(
 
 
 def _watched(ws: Workspace) -> DataFrame:
-    return partly_watched(ws.read("user_action"), ws.items())
+    return partly_watched(ws.actions(), ws.items())
