@@ -117,7 +117,7 @@ def app_download_model(
 
 
 def _accept_samples(ws: Workspace) -> DataFrame:
-    samples, rejected = parse_samples(ws.feed("samples"))
+    samples, rejected = parse_samples(ws.lines_to_load("samples"))
     ws.quarantine("samples").insert_new(rejected, "line_no")
     return samples
 

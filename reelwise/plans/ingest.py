@@ -64,7 +64,7 @@ def labelled_points_load(
 ) -> DataFrame:
     """Read LIBSVM lines into labelled sparse vectors of one common size."""
     ws = Workspace(spark, data_dir, out_dir)
-    points, rejected = feeds.parse_labelled_points(ws.feed("points"))
+    points, rejected = feeds.parse_labelled_points(ws.lines_to_load("points"))
     ws.quarantine("points").insert_new(rejected, "line_no")
     points = ws.table("labelled_points").replace(points)
     size = points.agg(F.zeroifnull(F.max(F.array_max("indices")) + 1)).scalar()
@@ -114,7 +114,7 @@ def item_split(
 
 
 def accept_catalog_lines(ws: Workspace, delivery: str | None = None) -> DataFrame:
-    items, rejected = feeds.parse_catalog(ws.feed("catalog", delivery))
+    items, rejected = feeds.parse_catalog(ws.lines_to_load("catalog", delivery))
     ws.quarantine("catalog").insert_new(rejected, "line_no")
     return items
 
@@ -124,7 +124,7 @@ def upsert_items(ws: Workspace, items: DataFrame) -> DataFrame:
 
 
 def load_play_log(ws: Workspace, delivery: str | None = None) -> DataFrame:
-    actions, rejected = feeds.parse_play_log(ws.feed("play_log", delivery))
+    actions, rejected = feeds.parse_play_log(ws.lines_to_load("play_log", delivery))
     ws.quarantine("play_log").insert_new(rejected, "line_no")
     return ws.play_log().insert_new(actions, "line_no")
 

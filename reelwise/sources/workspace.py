@@ -5,6 +5,7 @@ import logging
 import os
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import partial, wraps
 from typing import TypeVar
 
@@ -74,11 +75,25 @@ class Workspace:
 
     def feed(self, name: str, delivery: str | None = None) -> DataFrame:
         """One kind of lines: the files in ``delivery`` or ``feeds/<name>``, else ``text_lines``."""
-        raw_files = SharedPath(self.spark, os.fspath(delivery or f"{self.data_dir}/feeds/{name}"))
-        if delivery or (not self.data_dir.startswith(CATALOG_PREFIX) and raw_files.exists()):
-            return read_delivered_lines(self.spark, str(raw_files), self.table(f"ledger/{name}"))
+        if raw_files := self._raw_files(name, delivery):
+            return read_delivered_lines(self.spark, raw_files, self.table(f"ledger/{name}"))
         return self.read("text_lines").where(F.col("feed") == name).drop("feed")
 
+    def lines_to_load(self, name: str, delivery: str | None = None) -> DataFrame:
+        """The feed, for a job that recognises the lines it has stored by their numbers.
+
+        Raw files and ``text_lines`` are numbered independently. A workspace therefore refuses to
+        change from one to the other, which would pass new lines off as loaded ones.
+        """
+        lines = self.feed(name, delivery)
+        source = "raw files" if self._raw_files(name, delivery) else "text_lines"
+        record = SharedPath(self.spark, f"{self.out_dir}/ledger/{name}.source")
+        with suppress(FileExistsError):
+            record.create_text(source)
+        if (earlier := record.read_text()) != source:
+            raise ValueError(f"{self.out_dir} loads {name} from {earlier}, not from {source}")
+        return lines
+
     def output(self, name: str) -> Output:
         return Output(self.spark, f"{self.out_dir}/{name}")
 
@@ -156,6 +171,13 @@ class Workspace:
         """Keeps the steps of this job that run side by side from doing the same work twice."""
         return self._locks.setdefault(key, threading.Lock())
 
+    def _raw_files(self, name: str, delivery: str | None) -> str | None:
+        if delivery:
+            return os.fspath(delivery)
+        folder = SharedPath(self.spark, f"{self.data_dir}/feeds/{name}")
+        is_there = not self.data_dir.startswith(CATALOG_PREFIX) and folder.exists()
+        return str(folder) if is_there else None
+
 
 def once_per_run(compute: Callable[[Workspace], T]) -> Callable[[Workspace], T]:
     """Let the steps of one job share an intermediate result."""

@@ -99,3 +99,10 @@ def test_play_logs_count_once_however_they_are_delivered(spark, odd, prepared, t
     assert_same_rows(ws.play_log().read().drop("line_no"), accepted)
     assert ws.quarantine("play_log").read().count() == len(lines) - len(accepted)
     assert ws.actions().count() == len(ODD_TABLES["user_action"]) + len(accepted)
+
+
+def test_a_feed_cannot_change_to_lines_that_are_numbered_otherwise(spark, odd, tmp_path):
+    files = deliver(tmp_path / "late", a=["u1,1,name,30,2024-02-02 12:00:00,home,s1"])
+    ingest.play_log_load(spark, odd, tmp_path / "out")
+    with pytest.raises(ValueError, match="from text_lines, not from raw files"):
+        ingest.play_log_load(spark, odd, tmp_path / "out", delivery=files)
