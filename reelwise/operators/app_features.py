@@ -69,18 +69,30 @@ def with_feature_names(views: DataFrame, downloads: DataFrame) -> DataFrame:
     """Add each view's sorted, distinct ``features``."""
     owned = sorted_lists(_owned_apps(downloads), "device_id", "owned_app")
     devices = materialize(_devices(downloads).join(owned, "device_id", "left"))
-    plain = [F.concat(F.lit(f"{kind},"), _as_text(name)) for name, kind in VIEW_FEATURES.items()]
     owned_crosses = F.transform(
         F.coalesce("members", F.array()), lambda app: _cross(OWNED_APP_CROSS, app, "app_id")
     )
-    names = F.concat(F.array(F.lit(BIAS_FEATURE), *plain), _device_crosses(), owned_crosses)
-    safe_names = F.transform(
-        F.array_compact(names), lambda name: F.regexp_replace(name, f"[{RESERVED_CHARACTERS}]", "_")
-    )
-    features = F.sort_array(F.array_distinct(safe_names)).alias("features")
+    names = F.array_compact(F.concat(_view_names(), _device_crosses(), owned_crosses))
+    features = F.sort_array(F.array_distinct(F.transform(names, _safe))).alias("features")
     return spread(views).join(devices, "device_id", "left").select(*views.columns, features)
 
 
+def feature_rows(views: DataFrame, downloads: DataFrame, *carried: str) -> DataFrame:
+    """The names of ``with_feature_names``, each as a row of ``feature`` and the carried columns.
+
+    No list is formed, so a device may own any number of apps. ``views`` is read several times.
+    """
+    names = F.explode(F.array_compact(F.concat(_view_names(), _device_crosses()))).alias("feature")
+    devices = materialize(_devices(downloads))
+    plain = views.join(devices, "device_id", "left").select(*carried, names)
+    # Apps that differ only in reserved characters give one name, so they are merged beforehand.
+    owned = materialize(_owned_apps(downloads.withColumn("app_list", _safe(F.col("app_list")))))
+    viewed = views.select(*dict.fromkeys([*carried, "device_id", "app_id"]))
+    crossed = FanOut(owned, "device_id", "owned_app").join(viewed)
+    crosses = crossed.select(*carried, _cross(OWNED_APP_CROSS, F.col("owned_app"), "app_id"))
+    return plain.union(crosses).withColumn("feature", _safe(F.col("feature")))
+
+
 def sample_line() -> Column:
     """A view's label, a tab, and its features as ``name:1`` joined by semicolons."""
     return F.concat("label", F.lit("\t"), F.array_join("features", ":1;"), F.lit(":1"))
@@ -101,6 +113,15 @@ def _devices(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _view_names() -> Column:
+    plain = [F.concat(F.lit(f"{kind},"), _as_text(name)) for name, kind in VIEW_FEATURES.items()]
+    return F.array(F.lit(BIAS_FEATURE), *plain)
+
+
+def _safe(name: Column) -> Column:
+    return F.regexp_replace(name, f"[{RESERVED_CHARACTERS}]", "_")
+
+
 def _device_crosses() -> Column:
     return F.array(
         _cross(PHONE_CROSS, F.col("device_name"), "app_id"),

@@ -14,9 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import repeatable_sum, sigmoid
-from reelwise.operators.groups import dense_index
-from reelwise.operators.logistic import fit_logistic, store_examples
+from reelwise.functions.vectors import sigmoid
+from reelwise.operators.groups import HEAVY_ROWS, dense_index
+from reelwise.operators.logistic import fit_logistic, fit_on_terms, store_examples
 from reelwise.sources.scratch import materialize
 
 # No feature name holds a colon, so neither of these can be mistaken for a name or part of one.
@@ -31,6 +31,7 @@ INITIAL_INTERCEPT = 1.0
 # Up to so many weights, 8 bytes each, are broadcast as an array. More stay a table and are joined.
 MAX_BROADCAST_WEIGHTS = 4_000_000
 
+_EXACT = "decimal(38, 22)"
 _Weights = TypeVar("_Weights", Column, np.ndarray, float)
 
 
@@ -63,17 +64,29 @@ def fit_by_gradient_descent(
     return named.union(samples.sparkSession.range(1).select(F.lit(INTERCEPT), F.lit(intercept)))
 
 
-def fit_to_convergence(samples: DataFrame, key: str, ridge: float) -> DataFrame:
-    """The weights of a ridge-penalised fit by L-BFGS."""
-    names = index_names(samples)
+def fit_to_convergence(
+    terms: DataFrame, key: str, ridge: float, max_listed: int = HEAVY_ROWS
+) -> DataFrame:
+    """The weights of a ridge-penalised fit, from stored rows of ``key``, ``label`` and ``feature``.
+
+    Samples are gathered into vectors only if none has over ``max_listed`` names. Otherwise the
+    same loss is minimised on the rows as they are.
+    """
+    names = dense_index(terms, "feature", "feature_number", "sample_count")
     size = names.count()
-    examples = _numbered(samples, names, key).select(
-        "indices",
-        F.array_repeat(F.lit(1.0), F.size("indices")).alias("feature_values"),
-        F.col("label").alias("positives"),
-        (1 - F.col("label")).alias("negatives"),
-    )
-    weights = fit_logistic(store_examples(examples, size), size, ridge)
+    example = F.col(key).alias("example")
+    outcomes = [F.col("label").alias("positives"), (1 - F.col("label")).alias("negatives")]
+    samples, numbered = terms.groupBy(key, "label").count(), terms.join(names, "feature")
+    if samples.where(F.col("count") > max_listed).isEmpty():
+        indices = F.sort_array(F.collect_list("feature_number")).alias("indices")
+        ones = F.array_repeat(F.lit(1.0), F.size("indices")).alias("feature_values")
+        examples = numbered.groupBy(key, "label").agg(indices).select("indices", ones, *outcomes)
+        weights = fit_logistic(store_examples(examples, size), size, ridge)
+    else:
+        weight_key = (F.col("feature_number") + 1).cast("int").alias("weight_key")
+        entries = materialize(numbered.select(example, weight_key, F.lit(1.0).alias("value")))
+        cases = materialize(samples.select(example, *outcomes))
+        weights = fit_on_terms(cases, entries, size, ridge)
     keyed_names = names.select("feature", (F.col("feature_number") + 1).alias("weight_key"))
     return weights.join(keyed_names, "weight_key", "left").select(
         F.coalesce("feature", F.lit(INTERCEPT)).alias("feature"), "weight"
@@ -81,18 +94,24 @@ def fit_to_convergence(samples: DataFrame, key: str, ridge: float) -> DataFrame:
 
 
 def score_samples(samples: DataFrame, weights: DataFrame) -> DataFrame:
-    """Put a ``probability`` in place of the features. The other columns must tell rows apart.
+    """Put a ``probability`` in place of the features. The other columns must tell rows apart."""
+    terms = samples.withColumn("feature", F.explode_outer("features")).drop("features")
+    return score_terms(terms, weights)
+
+
+def score_terms(terms: DataFrame, weights: DataFrame) -> DataFrame:
+    """One ``probability`` for the rows that agree in all but their ``feature``.
 
-    A name without a weight adds nothing.
+    A name without a weight adds nothing. Weights are added as decimals, so equal sets of names get
+    equal probabilities in whatever order and in however many tasks they are added.
     """
-    others = samples.drop("features").columns
     of_intercept = weights.where(F.col("feature") == INTERCEPT)
     [intercept] = of_intercept.agg(F.zeroifnull(F.sum("weight"))).first()
+    margin = intercept + F.zeroifnull(F.sum("weight").cast("double"))
     return (
-        samples.select(*others, F.explode_outer("features").alias("feature"))
-        .join(weights, "feature", "left")
-        .groupBy(*others)
-        .agg(sigmoid(intercept + repeatable_sum(F.col("weight"))).alias("probability"))
+        terms.join(weights.withColumn("weight", weights.weight.cast(_EXACT)), "feature", "left")
+        .groupBy(*terms.drop("feature").columns)
+        .agg(sigmoid(margin).alias("probability"))
     )
 
 

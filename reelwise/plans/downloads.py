@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.times import DEFAULT_AS_OF, instant, parse_time_or_epoch
 from reelwise.operators import app_features, evaluation, named_features
 from reelwise.operators.feeds import parse_samples
+from reelwise.operators.groups import spread
 from reelwise.sources.scratch import materialize
 from reelwise.sources.workspace import Workspace
 
@@ -80,7 +81,8 @@ def app_sample_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Turn app views and download histories into the lines that the download model reads."""
     ws = Workspace(spark, data_dir, out_dir)
     line = app_features.sample_line().alias("sample_line")
-    lines = materialize(_featured_views(ws).select("device_id", "app_id", line))
+    views = app_features.with_feature_names(_accept_views(ws), ws.read("app_downloads"))
+    lines = materialize(views.select("device_id", "app_id", line))
     ws.export_text("app_samples", lines.select("sample_line"))
     return lines
 
@@ -96,21 +98,19 @@ def app_download_model(
 ) -> DataFrame:
     """Fit the download model on earlier views, and score and report on the last days' views."""
     ws = Workspace(spark, data_dir, out_dir)
-    views = materialize(
-        _featured_views(ws).select(
-            F.monotonically_increasing_id().alias("view_id"),
-            "device_id",
-            "app_id",
-            "event_local_time",
-            (F.col("label") == app_features.DOWNLOADED).cast("int").alias("label"),
-            "features",
-        )
-    )
     cut = instant(as_of - timedelta(days=holdout_days))
-    held_out = parse_time_or_epoch(F.col("event_local_time")) >= cut
-    fitted = named_features.fit_to_convergence(views.where(~held_out), "view_id", ridge)
+    marks = {
+        "view_id": F.monotonically_increasing_id(),
+        "label": (F.col("label") == app_features.DOWNLOADED).cast("int"),
+        "held_out": parse_time_or_epoch(F.col("event_local_time")) >= cut,
+    }
+    views = materialize(spread(_accept_views(ws)).withColumns(marks))
+    terms = materialize(app_features.feature_rows(views, ws.read("app_downloads"), *marks))
+    fitted = named_features.fit_to_convergence(terms.where(~terms.held_out), "view_id", ridge)
     weights = _export_weights(ws, "app_download_weights", fitted)
-    scores = materialize(named_features.score_samples(views.where(held_out), weights))
+    unseen = terms.where(terms.held_out).select("view_id", "feature")
+    described = views.select("view_id", "device_id", "app_id", "event_local_time", "label")
+    scores = materialize(described.join(named_features.score_terms(unseen, weights), "view_id"))
     cases = evaluation.one_case_each(scores)
     ws.report("app_download_holdout", evaluation.area_under_roc(cases, F.col("probability")))
     return scores.drop("view_id")
@@ -122,10 +122,10 @@ def _accept_samples(ws: Workspace) -> DataFrame:
     return samples
 
 
-def _featured_views(ws: Workspace) -> DataFrame:
+def _accept_views(ws: Workspace) -> DataFrame:
     views, rejected = app_features.check_views(ws.read("app_views"))
     ws.quarantine("app_views").replace(rejected)
-    return app_features.with_feature_names(views, ws.read("app_downloads"))
+    return views
 
 
 def _fit_on_lines(
