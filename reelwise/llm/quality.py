@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelwise.llm import svm
 from reelwise.llm.arrays import Ragged, one_list, run_starts, scramble
-from reelwise.llm.rows import broadcast_if_small, store
+from reelwise.llm.rows import join_narrow, store
 from reelwise.llm.text import Words, ngram_hashes, slices, text_or_empty, translated
 
 THRESHOLD = 0.3
@@ -161,7 +161,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     votes = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
     votes = votes.agg(F.avg("label").alias("share")).where(F.col("share") != 0.5)
     decided = store(votes.select("doc_id", (F.col("share") > 0.5).cast("int").alias("label")))
-    labelled = docs.select("doc_id", text_or_empty()).join(broadcast_if_small(decided), "doc_id")
+    labelled = join_narrow(docs.select("doc_id", text_or_empty()), decided, "doc_id")
     draw = F.xxhash64("doc_id", "text").alias("draw")
     examples = labelled.select("label", draw, features("text").alias("features"))
     return store(examples.withColumn("size", (F.length("features") / 4).cast("int")))

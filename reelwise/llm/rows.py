@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelwise.llm import bloom
 from reelwise.operators.groups import scatter
 from reelwise.sources.scratch import scratch_path
 
@@ -42,6 +43,28 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def join_narrow(
+    texts: DataFrame, stored: DataFrame, key: str, keep_unmatched: bool = False
+) -> DataFrame:
+    """Join wide rows with a stored table of narrow ones, moving as few wide rows as possible.
+
+    Few narrow rows are broadcast. Of more, only a Bloom filter of their keys is, and just the wide
+    rows that pass it are shuffled; ``keep_unmatched`` then reads ``texts`` twice. With more keys
+    than the filter can tell apart, all rows are shuffled. Every way gives the same result.
+    """
+    how, count = "left" if keep_unmatched else "inner", stored.count()
+    if count <= BROADCAST_ROWS:
+        return texts.join(F.broadcast(stored), key, how)
+    if count > bloom.CAPACITY:
+        return texts.join(stored, key, how)
+    # Equal keys hash alike only if they have one type.
+    [common] = texts.select(key).union(stored.select(key)).schema
+    hashed = F.xxhash64(F.col(key).cast(common.dataType))
+    likely, others = bloom.sift(texts, hashed, store(bloom.build_filter(stored, hashed)))
+    joined = likely.join(stored, key, how)
+    return joined.unionByName(others, allowMissingColumns=True) if keep_unmatched else joined
+
+
 def partition_offsets(rows: DataFrame, partition: str, *amounts: Column) -> list[list[int]]:
     """For each amount, its sum before partition 0, 1, 2 and so on, and last its total.
 
@@ -96,7 +119,7 @@ def repeat_rows(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     )
     changes = store(shares.where((F.col("each") != 1) | (F.col("rest") > 0)))
     keyed = docs.select(F.struct("*").alias("document"), key)
-    counted = keyed.join(broadcast_if_small(changes), "row_key", "left").select(
+    counted = join_narrow(keyed, changes, "row_key", keep_unmatched=True).select(
         "document", F.coalesce("each", F.lit(1)).alias("copies")
     )
     uneven = changes.where(F.col("rest") > 0)

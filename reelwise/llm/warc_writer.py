@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.files import create_file, new_folder
-from reelwise.llm.rows import broadcast_if_small, store
+from reelwise.llm.rows import join_narrow, store
 from reelwise.llm.warc_format import PAGE_ID_FIELD, format_record
 
 REVISIT_FROM_BYTES = 1000
@@ -58,7 +58,7 @@ def write_archives(
     originals = store(repeated.where(F.col("rows") > 1).drop("rows"))
     moment = captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at
     write = partial(_write_archive, str(folder), f"{moment:%Y-%m-%dT%H:%M:%SZ}", compress)
-    records = rows.join(broadcast_if_small(originals), "content", "left")
+    records = join_narrow(rows, originals, "content", keep_unmatched=True)
     [written] = records.mapInArrow(write, "records long").agg(F.sum("records")).first()
     (folder / "_SUCCESS").create_text("")
     return written or 0
