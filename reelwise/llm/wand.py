@@ -16,6 +16,8 @@ BLOCK_DOCS = 64
 _LONG_LIST_SHARE = 1 / 32
 # The longest lists lag behind while their maxima add up to less than this part of the threshold.
 _LAGGING_SHARE = 0.25
+# Jumping from block to block pays only while less than this share of the blocks is left.
+_SKIPPING_SHARE = 0.4
 # Bounds are added in single precision, so they are held against a slightly lower threshold.
 _SAFETY = 1 - 1e-3
 
@@ -73,7 +75,11 @@ class PostingLists:
         any_match = float(np.finfo(np.float32).tiny)
         if k > len(read):
             return any_match
-        return max(self._score(np.argpartition(read, -k)[-k:], read, long).min(), any_match)
+        # Selecting among all documents is slow, because most of them tie at zero.
+        block_best = np.sort(read.reshape(-1, BLOCK_DOCS).max(axis=1))
+        promising = np.flatnonzero(read >= (block_best[-k] if k <= len(block_best) else 0))
+        best = promising[np.argsort(read[promising], kind="stable")[-k:]]
+        return max(self._score(best, read, long).min(), any_match)
 
     def _pivots(
         self, read: np.ndarray, long: np.ndarray, threshold: float
@@ -83,12 +89,21 @@ class PostingLists:
         lagging = np.searchsorted(np.cumsum(self._list_max[long]), _LAGGING_SHARE * bar)
         block_max, read = self._block_max[long], read.reshape(-1, BLOCK_DOCS)
         live = np.flatnonzero(read.max(axis=1) + block_max.sum(axis=0) >= bar)
-        leading = self._by_block[long[lagging:, None], live].sum(axis=0)
+        leading = self._block_sums(long[lagging:], live)
         bounds = (read[live] + (leading + block_max[:lagging].sum(axis=0)[live, None])).ravel()
         found = np.flatnonzero(bounds >= bar)
         found = found[np.argsort(-bounds[found])]
         return live[found // BLOCK_DOCS] * BLOCK_DOCS + found % BLOCK_DOCS, bounds[found]
 
+    def _block_sums(self, long: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The summed weights of these long lists for each document of these blocks."""
+        if len(blocks) < _SKIPPING_SHARE * self._by_block.shape[1]:
+            return self._by_block[long[:, None], blocks].sum(axis=0)
+        sums = np.zeros(self._slots, np.float32)
+        for row in long.tolist():
+            sums += self._by_doc[row]
+        return sums.reshape(-1, BLOCK_DOCS)[blocks]
+
     def _score(self, docs: np.ndarray, read: np.ndarray, long: np.ndarray) -> np.ndarray:
         self.scored += len(docs)
         return read[docs] + self._by_doc[long[:, None], docs].sum(axis=0, dtype=np.float64)
