@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
@@ -10,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.arrays import bounds_of, bundles, one_blob, one_list, run_starts
-from reelwise.llm.rows import store
+from reelwise.llm.arrays import bounds_of, bundles, one_blob, one_list, ranges, run_starts
+from reelwise.llm.rows import LARGE_ROWS, store
 from reelwise.llm.text import Words, small_batches, text_or_empty, translated
+from reelwise.session import holding_setting
 
 # A shard is cut from so many bytes of text, a document counting for at least so many.
 SHARD_BYTES = 40 << 20
@@ -21,6 +23,7 @@ MIN_DOCUMENT_BYTES = 1024
 # Stands for a null id inside the index.
 NO_ID = 2**63 - 1
 
+_SORTED_AT_ONCE = 1 << 18
 _TERM_BYTES = bytes.maketrans(
     (ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode()
 )
@@ -42,7 +45,7 @@ class InvertedIndex:
     terms: DataFrame
 
     def save(self, path: str) -> None:
-        self.shards.write.parquet(f"{path}/shards", compression="zstd")
+        self.shards.write.options(**LARGE_ROWS).parquet(f"{path}/shards", compression="zstd")
         self.terms.write.parquet(f"{path}/terms", compression="zstd")
 
     @classmethod
@@ -59,7 +62,9 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> InvertedInde
     """
     texts = docs.select(inner_id("doc_id"), text_or_empty())
     shards = texts.mapInArrow(partial(_index_shards, shard_bytes), _SHARD_SCHEMA)
-    shards = store(shards.withColumn("partition", F.spark_partition_id()))
+    # Both the JVM, outside its heap, and Python keep several copies of the largest batch.
+    with holding_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        shards = store(shards.withColumn("partition", F.spark_partition_id()), **LARGE_ROWS)
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_lengths")).alias("term", "length"))
     terms = lists.groupBy("term").agg(F.sum("length").alias("documents"))
     return InvertedIndex(shards, store(terms))
@@ -82,29 +87,45 @@ def _index_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     def size(batch: pa.RecordBatch) -> int:
         return max(batch.nbytes, MIN_DOCUMENT_BYTES * len(batch))
 
-    return map(_index_shard, bundles(small_batches(batches), size, shard_bytes))
+    for parts in bundles(small_batches(batches), size, shard_bytes):
+        yield _index_shard(parts)
+        del parts
+        pa.default_memory_pool().release_unused()
 
 
 def _index_shard(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    vocabularies, postings = zip(*(term_frequencies(part["text"]) for part in parts))
-    firsts = zip(bounds_of(list(map(len, vocabularies))), bounds_of(list(map(len, parts))))
-    for part_postings, (first_term, first_text) in zip(postings, firsts):
-        part_postings[0] += first_term
-        part_postings[1] += first_text
-    term, text, frequency = np.hstack(postings)
-
-    terms = pa.concat_arrays(vocabularies).dictionary_encode()
+    """Postings go straight to their lists and are sorted there, a few lists at a time."""
+    vocabularies, postings = map(list, zip(*(term_frequencies(part["text"]) for part in parts)))
+    terms = pa.chunked_array(vocabularies).dictionary_encode().combine_chunks()
+    numbers = np.split(terms.indices.to_numpy(), np.cumsum(list(map(len, vocabularies)))[:-1])
+    del vocabularies
     doc_ids = np.concatenate([part["doc_id"].to_numpy() for part in parts])
-    term = terms.indices.to_numpy()[term]
-    doc = np.argsort(np.argsort(doc_ids)).astype(np.int32)[text]
-    in_order = np.argsort(term.astype(np.int64) * len(doc_ids) + doc)
+    doc_numbers = np.argsort(np.argsort(doc_ids))
+    list_lengths = np.zeros(len(terms.dictionary), np.int64)
+    for number, (term, _, _) in zip(numbers, postings):
+        list_lengths[number] += np.bincount(term, minlength=len(number))
+
+    bounds, lengths = bounds_of(list_lengths), np.zeros(len(doc_ids), np.int64)
+    free, (docs, frequencies) = bounds[:-1].copy(), np.empty((2, bounds[-1]), np.int32)
+    for number, first_text in zip(numbers, bounds_of(list(map(len, parts)))):
+        term, text, frequency = postings.pop(0)
+        counts, doc = np.bincount(term, minlength=len(number)), doc_numbers[first_text + text]
+        places = ranges(free[number], counts)
+        docs[places], frequencies[places] = doc, frequency
+        free[number] += counts
+        lengths += np.bincount(doc, frequency, len(doc_ids)).astype(np.int64)
+    for first, last in pairwise([*run_starts(bounds[:-1] // _SORTED_AT_ONCE), len(list_lengths)]):
+        part = slice(bounds[first], bounds[last])
+        term = np.repeat(np.arange(last - first), list_lengths[first:last])
+        in_order = np.argsort(term * len(doc_ids) + docs[part], kind="stable")
+        docs[part], frequencies[part] = docs[part][in_order], frequencies[part][in_order]
     return pa.record_batch(
         {
             "doc_ids": one_list(np.sort(doc_ids)),
-            "lengths": one_list(np.bincount(doc, frequency, len(doc_ids)).astype(np.int64)),
+            "lengths": one_list(lengths),
             "terms": one_list(terms.dictionary),
-            "list_lengths": one_list(np.bincount(term)),
-            "docs": one_blob(doc[in_order]),
-            "frequencies": one_blob(frequency[in_order]),
+            "list_lengths": one_list(list_lengths),
+            "docs": one_blob(docs),
+            "frequencies": one_blob(frequencies),
         }
     )

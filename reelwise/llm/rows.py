@@ -15,6 +15,9 @@ from reelwise.sources.scratch import scratch_path
 BROADCAST_ROWS = 500_000
 # One row is repeated at most so many times in one place.
 LOT_ROWS = 10_000
+# Write options for rows of many megabytes. Parquet buffers a hundred rows before it looks at their
+# size, and Spark reads thousands at once. With a file each, neither ever holds more than one.
+LARGE_ROWS = {"maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
 
 
 @contextmanager
@@ -29,12 +32,12 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder and continue from there."""
+def store(rows: DataFrame, **options: str) -> DataFrame:
+    """Write rows to the shared checkpoint folder, with these options, and continue from there."""
     spark = rows.sparkSession
     path = scratch_path(spark)
     with releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**options).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.llm.arrays import Ragged, bounds_of, one_blob, one_list, run_starts
+from reelwise.llm.arrays import Ragged, bounds_of, one_blob, one_list
 from reelwise.llm.inverted_index import NO_ID, InvertedIndex, inner_id, term_frequencies
-from reelwise.llm.rows import store
+from reelwise.llm.rows import LARGE_ROWS, store
 from reelwise.llm.text import small_batches, text_or_empty
 from reelwise.llm.wand import PostingLists
+from reelwise.session import holding_setting
 
 TOP_K = 10
 K1 = 1.2
@@ -27,6 +28,8 @@ BLOCK_TERMS = 2_000_000
 _WAVE_GROWTH = 8
 # Weights are whole multiples of this, so a score is the same in whatever order they are added.
 _WEIGHT_UNIT = 2.0**-24
+# So many postings are weighed at a time, in double precision.
+_WEIGHED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -62,11 +65,12 @@ def search(
     documents, words, last = lengths.agg(F.count("*"), F.sum("length"), F.max("partition")).first()
     search_tiles = partial(_search_tiles, _Scoring(k, k1, b, words / documents if words else 1.0))
     terms = _weighted_terms(queries, index.terms, documents)
-    block_count = terms.count() // block_terms + 1
+    [term_count] = terms.agg(F.zeroifnull(F.sum(F.size("idfs")))).first()
+    block_count = term_count // block_terms + 1
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    best = None
-    for wave in _waves(last or 0, queries.sparkSession.sparkContext.defaultParallelism):
+    spark, best = queries.sparkSession, None
+    for wave in _waves(last or 0, spark.sparkContext.defaultParallelism):
         blocks = _query_blocks(terms, block_count, best and best.where(F.col("rank") == k))
         # Every block of queries meets every shard. Both are read in place, without a shuffle.
         shards = index.shards.where(F.col("partition").between(*wave))
@@ -74,7 +78,8 @@ def search(
         hits = tiles.mapInArrow(search_tiles, "query_id long, doc_id long, score double")
         hits = hits.union(best.drop("rank")) if best else hits
         ranked = hits.withColumn("rank", F.row_number().over(by_score))
-        best = store(ranked.where(F.col("rank") <= k))
+        with holding_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+            best = store(ranked.where(F.col("rank") <= k))
     outer_ids = {name: F.nullif(name, F.lit(NO_ID)) for name in ("query_id", "doc_id")}
     return best.withColumns(outer_ids).select("query_id", "rank", "doc_id", "score")
 
@@ -87,6 +92,8 @@ def _waves(last: int, first_size: int) -> Iterator[tuple[int, int]]:
 
 
 def _weighted_terms(queries: DataFrame, known: DataFrame, documents: int) -> DataFrame:
+    """One row per query, with those of its distinct ``terms`` that are known and their ``idfs``."""
+
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             terms, (term, query, _) = term_frequencies(batch["text"])
@@ -96,23 +103,25 @@ def _weighted_terms(queries: DataFrame, known: DataFrame, documents: int) -> Dat
     texts = queries.select(inner_id("query_id"), text_or_empty())
     terms = texts.mapInArrow(list_terms, "query_id long, term binary").distinct()
     idf = F.log1p((documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    return store(terms.join(known, "term").select("query_id", "term", idf.alias("idf")))
+    listed = F.collect_list(F.struct("term", idf.alias("idf"))).alias("listed")
+    by_query = terms.join(known, "term").groupBy("query_id").agg(listed)
+    lists = {"terms": F.col("listed.term"), "idfs": F.col("listed.idf")}
+    return store(by_query.withColumns(lists).drop("listed"))
 
 
 def _query_blocks(terms: DataFrame, block_count: int, kth_best: DataFrame | None) -> DataFrame:
     """One row per block: its queries as numbers of terms, and each term's spelling and weight."""
 
     def pack(block: pa.Table) -> pa.Table:
-        block = block.sort_by("query_id")
-        starts = run_starts(block["query_id"].to_numpy())
-        numbered = block["term"].combine_chunks().dictionary_encode()
+        numbered = pc.list_flatten(block["terms"]).dictionary_encode().combine_chunks()
         idfs = np.zeros(len(numbered.dictionary))
-        idfs[numbered.indices.to_numpy()] = block["idf"].to_numpy()
+        idfs[numbered.indices.to_numpy()] = pc.list_flatten(block["idfs"]).to_numpy()
+        lengths = pc.list_value_length(block["terms"]).to_numpy()
         return pa.table(
             {
-                "query_ids": one_list(block["query_id"].to_numpy()[starts]),
-                "thresholds": one_list(block["score"].fill_null(0).to_numpy()[starts]),
-                "query_bounds": one_list(np.append(starts, len(block))),
+                "query_ids": one_list(block["query_id"].to_numpy()),
+                "thresholds": one_list(block["score"].fill_null(0).to_numpy()),
+                "query_bounds": one_list(bounds_of(lengths)),
                 "query_terms": one_blob(numbered.indices.to_numpy()),
                 "spellings": one_list(numbered.dictionary),
                 "idfs": one_list(idfs),
@@ -128,32 +137,36 @@ def _query_blocks(terms: DataFrame, block_count: int, kth_best: DataFrame | None
         "query_terms binary, spellings array<binary>, idfs array<double>"
     )
     dealt = terms.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(block_count)))
-    return store(dealt.groupBy("block").applyInArrow(pack, schema))
+    return store(dealt.groupBy("block").applyInArrow(pack, schema), **LARGE_ROWS)
 
 
 def _search_tiles(scoring: _Scoring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for tile in batch.to_struct_array():
-            yield _search_tile(scoring, tile)
+        for row in range(len(batch)):
+            # A reused worker would otherwise keep all that earlier tiles and steps have freed.
+            pa.default_memory_pool().release_unused()
+            yield _search_tile(scoring, batch.slice(row, 1))
 
 
-def _search_tile(scoring: _Scoring, tile: pa.StructScalar) -> pa.RecordBatch:
-    """The best documents of one shard for one block of queries."""
+def _search_tile(scoring: _Scoring, tile: pa.RecordBatch) -> pa.RecordBatch:
+    """The best documents of one shard for one block of queries. Neither is copied."""
 
     def listed(name: str) -> np.ndarray:
-        return tile[name].values.to_numpy()
+        return tile[name].flatten().to_numpy()
 
     def packed(name: str) -> np.ndarray:
-        return np.frombuffer(tile[name].as_buffer(), np.int32)
+        blob = tile[name].cast(pa.large_binary())
+        _, offsets, data = blob.buffers()
+        start, stop = np.frombuffer(offsets, np.int64, 2, 8 * blob.offset).tolist()
+        return np.frombuffer(data[start:stop] if data else b"", np.int32)
 
-    in_shard = pc.index_in(tile["spellings"].values, tile["terms"].values).fill_null(-1).to_numpy()
+    in_shard = pc.index_in(tile["spellings"].flatten(), tile["terms"].flatten())
+    in_shard = in_shard.fill_null(-1).to_numpy()
     lists = Ragged(packed("docs"), bounds_of(listed("list_lengths")))
     idfs = np.zeros(len(lists))
     idfs[in_shard[in_shard >= 0]] = listed("idfs")[in_shard >= 0]
     damping = scoring.k1 * (1 - scoring.b + scoring.b * listed("lengths") / scoring.mean_length)
-    weights = np.repeat(idfs * (scoring.k1 + 1), lists.lengths)
-    weights *= packed("frequencies") / (packed("frequencies") + damping[lists.values])
-    weights = (np.ceil(weights / _WEIGHT_UNIT) * _WEIGHT_UNIT).astype(np.float32)
+    weights = _weights(lists, packed("frequencies"), idfs * (scoring.k1 + 1), damping)
     postings = PostingLists(lists, weights, len(damping))
 
     terms = in_shard[packed("query_terms")]
@@ -170,3 +183,16 @@ def _search_tile(scoring: _Scoring, tile: pa.StructScalar) -> pa.RecordBatch:
             "score": np.concatenate(scores),
         }
     )
+
+
+def _weights(
+    lists: Ragged, frequencies: np.ndarray, ceilings: np.ndarray, damping: np.ndarray
+) -> np.ndarray:
+    """The weight of each posting, from the most that each term can weigh."""
+    terms = np.repeat(np.arange(len(lists), dtype=np.int32), lists.lengths)
+    weights = np.empty(len(terms), np.float32)
+    for start in range(0, len(terms), _WEIGHED_AT_ONCE):
+        part = slice(start, start + _WEIGHED_AT_ONCE)
+        shares = frequencies[part] / (frequencies[part] + damping[lists.values[part]])
+        weights[part] = np.ceil(ceilings[terms[part]] * shares / _WEIGHT_UNIT) * _WEIGHT_UNIT
+    return weights

@@ -8,9 +8,10 @@ import pytest
 from reelwise.llm import queries
 from reelwise.llm.arrays import Ragged, bounds_of
 from reelwise.llm.inverted_index import InvertedIndex, build_index
-from reelwise.llm.search import search
+from reelwise.llm.search import _search_tiles, search
 from reelwise.llm.wand import PostingLists
 from tests.llm.corpus import ODD_ROWS, frame, numbered, prose, words
+from tests.support import settings
 
 QUERIES = "query_id long, text string"
 
@@ -58,6 +59,25 @@ def test_many_shards_waves_and_blocks_merge_exactly_even_among_ties(spark, tmp_p
     assert_equals_scoring_everything(result, rows, asked, k=4)
 
 
+def test_shards_are_stored_and_searched_one_at_a_time(spark, monkeypatch):
+    def one_by_one(scoring, batches):
+        for batch in batches:
+            assert len(batch) == 1
+            yield from search_tiles(scoring, [batch])
+
+    search_tiles = _search_tiles
+    monkeypatch.setattr("reelwise.llm.search._search_tiles", one_by_one)
+    rows = numbered([prose(n, 30) for n in range(60)])
+    asked = [row[:2] for row in rows[:9]]
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    with settings(spark, {batch_rows: "10"}):
+        index = build_index(frame(spark, rows).repartition(1), shard_bytes=1)
+        result = search(index, frame(spark, asked, QUERIES), block_terms=50)
+        assert spark.conf.get(batch_rows) == "10"
+    assert len(index.shards.inputFiles()) == index.shards.count() > 1
+    assert_equals_scoring_everything(result, rows, asked)
+
+
 @pytest.mark.parametrize("shard_bytes", [1, 1 << 30])
 def test_odd_documents_and_queries(spark, shard_bytes):
     asked = [(1, "Quick, FOX!"), (2, None), (3, ""), (4, "zzz"), (None, "one more"), (5, "漢字")]
