@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.arrays import Ragged
 from reelwise.llm.ngram_counts import BLOCK_BYTES, Block, count_ngrams, count_type, token_blocks
-from reelwise.llm.rows import releasing_shuffles
 from reelwise.llm.text import text_or_empty
+from reelwise.session import releasing_shuffles
 
 ORDER = 3
 # One training text in so many is deleted while the weights are learned.

@@ -1,14 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.llm import bloom
 from reelwise.operators.groups import scatter
+from reelwise.session import releasing_shuffles
 from reelwise.sources.scratch import scratch_path
 
 # Rows of a few numbers or digests each; a table with more is joined by shuffling.
@@ -20,18 +20,6 @@ LOT_ROWS = 10_000
 LARGE_ROWS = {"maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, not at some later collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def store(rows: DataFrame, **options: str) -> DataFrame:
     """Write rows to the shared checkpoint folder, with these options, and continue from there."""
     spark = rows.sparkSession

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from reelwise.llm.arrays import Ragged, bounds_of, ranges
 from reelwise.llm.feistel import FeistelPermutation
 from reelwise.llm.files import create_file, new_folder, open_file
-from reelwise.llm.rows import long_array, partition_offsets, releasing_shuffles, store
+from reelwise.llm.rows import long_array, partition_offsets, store
 from reelwise.llm.text import text_or_empty
 from reelwise.llm.tokens import Vocabulary
+from reelwise.session import releasing_shuffles
 from reelwise.sources.filesystem import SharedPath
 
 SEQUENCE_LENGTH = 2048
