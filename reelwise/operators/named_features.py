@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.vectors import sigmoid
 from reelwise.operators.groups import HEAVY_ROWS, dense_index
 from reelwise.operators.logistic import fit_logistic, fit_on_terms, store_examples
+from reelwise.operators.shared_weights import SharedWeights
 from reelwise.sources.scratch import materialize
 
 # No feature name holds a colon, so neither of these can be mistaken for a name or part of one.
@@ -30,6 +31,8 @@ INITIAL_INTERCEPT = 1.0
 
 # Up to so many weights, 8 bytes each, are broadcast as an array. More stay a table and are joined.
 MAX_BROADCAST_WEIGHTS = 4_000_000
+# MLlib sends every weight to every task and back in each iteration, which is cheap up to so many.
+MAX_DENSE_WEIGHTS = 100_000
 
 _EXACT = "decimal(38, 22)"
 _Weights = TypeVar("_Weights", Column, np.ndarray, float)
@@ -60,24 +63,31 @@ def fit_by_gradient_descent(
     steps = [step_size / math.sqrt(iteration + 1) for iteration in range(iterations)]
     descend = _descend_by_broadcast if name_count <= max_broadcast else _descend_by_joins
     weights, intercept = descend(numbered, sample_count, name_count, steps)
-    named = names.join(weights, "feature_number").select("feature", "weight")
-    return named.union(samples.sparkSession.range(1).select(F.lit(INTERCEPT), F.lit(intercept)))
+    return _with_intercept(names.join(weights, "feature_number"), intercept)
 
 
 def fit_to_convergence(
-    terms: DataFrame, key: str, ridge: float, max_listed: int = HEAVY_ROWS
+    terms: DataFrame,
+    key: str,
+    ridge: float,
+    max_listed: int = HEAVY_ROWS,
+    max_dense: int = MAX_DENSE_WEIGHTS,
 ) -> DataFrame:
     """The weights of a ridge-penalised fit, from stored rows of ``key``, ``label`` and ``feature``.
 
     Samples are gathered into vectors only if none has over ``max_listed`` names. Otherwise the
-    same loss is minimised on the rows as they are.
+    same loss is minimised on the rows as they are. Of over ``max_dense`` names, those that only
+    one sample lists are fitted where that sample lies.
     """
     names = dense_index(terms, "feature", "feature_number", "sample_count")
     size = names.count()
     example = F.col(key).alias("example")
     outcomes = [F.col("label").alias("positives"), (1 - F.col("label")).alias("negatives")]
     samples, numbered = terms.groupBy(key, "label").count(), terms.join(names, "feature")
-    if samples.where(F.col("count") > max_listed).isEmpty():
+    longest, share = samples.agg(F.zeroifnull(F.max("count")), F.avg("label")).first()
+    if longest <= max_listed:
+        if size > max_dense and ridge > 0 and 0 < share < 1 and (shared := _few_shared(names)):
+            return _with_intercept(*SharedWeights(terms, key, shared).minimise(ridge, share))
         indices = F.sort_array(F.collect_list("feature_number")).alias("indices")
         ones = F.array_repeat(F.lit(1.0), F.size("indices")).alias("feature_values")
         examples = numbered.groupBy(key, "label").agg(indices).select("indices", ones, *outcomes)
@@ -129,6 +139,17 @@ def weights_from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _few_shared(names: DataFrame, limit: int = MAX_BROADCAST_WEIGHTS) -> DataFrame | None:
+    """The names that several samples list, if their weights can be broadcast."""
+    shared = names.where(F.col("sample_count") > 1)
+    return shared if shared.count() <= limit else None
+
+
+def _with_intercept(weights: DataFrame, intercept: float) -> DataFrame:
+    row = weights.sparkSession.range(1).select(F.lit(INTERCEPT), F.lit(intercept))
+    return weights.select("feature", "weight").union(row)
+
+
 def _numbered(samples: DataFrame, names: DataFrame, key: str) -> DataFrame:
     feature = F.explode_outer("features").alias("feature")
     return (
