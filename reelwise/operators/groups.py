@@ -19,6 +19,8 @@ HEAVY_ROWS = 50_000
 HEAVY_KEYS = 10_000
 # A row meets about so many partners in one place at most.
 MAX_FAN_OUT = 512
+# A join whose size is known gives each task about so many rows to put out.
+JOINED_ROWS_PER_TASK = 500_000
 # Long, similar lists compress too well to go by their file size, so their rows are counted.
 MAX_BROADCAST_PARTNERS = 2_000_000
 # Up to so many keys are spelled out in a filter, by which a scan can skip the others.
@@ -36,10 +38,10 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *key)
 
 
-def scatter(rows: DataFrame, *keys: str) -> DataFrame:
+def scatter(rows: DataFrame, *keys: str, at_least: int = 0) -> DataFrame:
     """Shuffle rows that are about to multiply, without merging the small partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(max(partitions, at_least), *keys)
 
 
 def splittable(grouped: DataFrame) -> DataFrame:
@@ -72,6 +74,7 @@ class FanOut:
         max_broadcast: int = MAX_BROADCAST_PARTNERS,
     ):
         self._key, self._narrow, self._wide_keys = key, partners, None
+        self._partners, self._width, self._max_broadcast = partners, width, max_broadcast
         blocks = F.ceil(F.count("*") / width).alias("blocks")
         wide_keys = partners.groupBy(key).agg(blocks).where(F.col("blocks") > 1)
         [block_count] = wide_keys.agg(F.sum("blocks")).first()
@@ -83,14 +86,43 @@ class FanOut:
             self._wide_is_small = block_count * width <= max_broadcast
 
     def join(self, rows: DataFrame) -> DataFrame:
+        return self._with_wide(rows.join(self._narrow, self._key), rows)
+
+    def join_evenly(self, rows: DataFrame, task_rows: int = JOINED_ROWS_PER_TASK) -> DataFrame:
+        """The same for stored rows, of which a key may have very many too.
+
+        The joined rows are counted first, and decide the number of tasks. Where a key has few
+        partners but very many rows, those are dealt out and the partners are broadcast.
+        """
+        key, size, is_narrow = self._key, F.col("size"), F.col("partners") <= self._width
+        partners = self._partners.groupBy(key).agg(F.count("*").alias("partners"))
+        sizes = rows.groupBy(key).count().join(partners, key)
+        sizes = sizes.withColumn("size", F.col("count") * F.col("partners"))
+        totals = (F.zeroifnull(F.sum(F.when(kind, size))) for kind in (is_narrow, ~is_narrow))
+        narrow_rows, wide_rows = sizes.agg(*totals).first()
+        if narrow_rows + wide_rows <= task_rows:
+            return self.join(rows)
+
+        largest = sizes.where(is_narrow & (size > task_rows // 2)).orderBy(size.desc(), key)
+        busy = dict(largest.select(key, size).limit(self._max_broadcast // self._width).collect())
+        is_busy, busy_rows = F.col(key).isin(list(busy)), sum(busy.values())
+        tasks = (narrow_rows - busy_rows) // task_rows
+        ordinary = scatter(rows.where(~is_busy), key, at_least=tasks)
+        joined = ordinary.join(scatter(self._narrow, key, at_least=tasks), key)
+        if busy:
+            dealt = scatter(rows.where(is_busy), *rows.columns, at_least=busy_rows // task_rows)
+            joined = joined.union(dealt.join(F.broadcast(self._partners.where(is_busy)), key))
+        return self._with_wide(joined, rows, wide_rows // task_rows)
+
+    def _with_wide(self, joined: DataFrame, rows: DataFrame, tasks: int = 0) -> DataFrame:
         key = self._key
-        joined = rows.join(self._narrow, key)
         if self._wide_keys is None:
             return joined
         block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
         repeated = rows.join(self._wide_keys, key).select(*rows.columns, block)
         if self._wide_is_small:
-            repeated, wide = scatter(repeated, *repeated.columns), F.broadcast(self._wide)
+            repeated = scatter(repeated, *repeated.columns, at_least=tasks)
+            wide = F.broadcast(self._wide)
         else:
             wide = self._wide.hint("merge")
         return joined.unionByName(repeated.join(wide, [key, "block"]).drop("block"))

@@ -28,17 +28,21 @@ def prepare_links(links: DataFrame) -> FanOut:
 
 
 def follow_links(watched: DataFrame, links: FanOut) -> DataFrame:
-    """The items linked to what each user watched, with how many links and the shortest one."""
+    """The items linked to what each user watched, with how many links and the shortest one.
+
+    ``watched`` is read several times.
+    """
     return (
-        links.join(watched)
+        links.join_evenly(watched)
         .groupBy("sn", F.col("similar_id").alias("item_id"))
         .agg(F.count("*").alias("source_count"), F.min("distance").alias("best_distance"))
     )
 
 
-def linked_items(watched: DataFrame, links: FanOut) -> DataFrame:
-    """The pairs of :func:`follow_links` without the evidence."""
-    return links.join(watched).select("sn", F.col("similar_id").alias("item_id")).distinct()
+def linked_items(watched: DataFrame, links: FanOut, few: bool = False) -> DataFrame:
+    """The pairs of :func:`follow_links` without the evidence. ``few`` rows are not counted."""
+    joined = links.join(watched) if few else links.join_evenly(watched)
+    return joined.select("sn", F.col("similar_id").alias("item_id")).distinct()
 
 
 def read_history(cells: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ __all__ = [
 
 def watched_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the items that each identified user watched for over a tenth, but not to the end."""
-    return _watched(Workspace(spark, data_dir, out_dir))
+    ws = Workspace(spark, data_dir, out_dir)
+    return partly_watched(ws.actions(), ws.items())
 
 
 def content_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -276,4 +277,4 @@ def _offer(
 
 
 def _watched(ws: Workspace) -> DataFrame:
-    return partly_watched(ws.actions(), ws.items())
+    return materialize(partly_watched(ws.actions(), ws.items()))

@@ -83,7 +83,7 @@ class OnlineRecall:
             if items is not None:
                 # This drops no play, but Spark carries it across the join to the scan of the links.
                 plays = plays.where(F.col("item_id").isin([item for (item,) in items]))
-            candidates = recall.linked_items(plays, links)
+            candidates = recall.linked_items(plays, links, few=items is not None)
             offers = recall.not_offered_before(candidates, own_cells).persist()
             try:
                 # One write holds the recall lists and their history, so the two cannot disagree.

@@ -68,3 +68,14 @@ def test_fan_out_is_an_inner_join(spark, rows, width, max_broadcast):
     visitors = spark.createDataFrame(visits, "key string, visitor int")
     joined = groups.FanOut(rows, "key", "value", width, max_broadcast).join(visitors)
     assert tuples(joined) == tuples(visitors.join(rows, "key"))
+
+
+def test_a_key_with_few_partners_and_very_many_rows_is_joined_in_many_tasks(spark):
+    row = F.col("id")
+    key = F.when(row < 5, 0).when(row < 50, 1).otherwise(row).alias("key")
+    partners = spark.range(200).select(key, row.alias("value"))
+    key = F.when(row % 2 == 0, 0).when(row % 7 > 0, row % 250).alias("key")
+    visitors = spark.range(8_000).select(key, row.alias("visitor"))
+    joined = groups.FanOut(partners, "key", "value", width=10).join_evenly(visitors, 1_000)
+    assert tuples(joined) == tuples(visitors.join(partners, "key"))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 1_500
