@@ -53,14 +53,21 @@ def fit_by_gradient_descent(
 ) -> DataFrame:
     """Full-batch descent whose step falls with the square root of the iteration.
 
-    The intercept shrinks and steps like any weight. ``key`` tells the samples apart.
+    The intercept shrinks and steps like any weight. ``key`` tells the samples apart. Names that
+    only one sample lists need not be broadcast, and so do not count toward ``max_broadcast``.
     """
     names = index_names(samples)
-    numbered = materialize(_numbered(samples, names, key))
-    name_count, sample_count = names.count(), numbered.count()
+    name_count, feature = names.count(), F.explode_outer("features").alias("feature")
+    terms = samples.select(F.col(key).alias("sample"), "label", feature)
+    steps = [step_size / math.sqrt(iteration + 1) for iteration in range(iterations)]
+    if name_count > max_broadcast and (shared := _few_shared(names, max_broadcast)):
+        model = SharedWeights(terms, "sample", shared)
+        moves = [partial(_stepped, step=step) for step in steps]
+        return _with_intercept(*model.descend(INITIAL_INTERCEPT, moves))
+    numbered = materialize(_numbered(terms, names))
+    sample_count = numbered.count()
     if not sample_count:
         return names.select("feature", F.lit(0.0).alias("weight"))
-    steps = [step_size / math.sqrt(iteration + 1) for iteration in range(iterations)]
     descend = _descend_by_broadcast if name_count <= max_broadcast else _descend_by_joins
     weights, intercept = descend(numbered, sample_count, name_count, steps)
     return _with_intercept(names.join(weights, "feature_number"), intercept)
@@ -150,11 +157,9 @@ def _with_intercept(weights: DataFrame, intercept: float) -> DataFrame:
     return weights.select("feature", "weight").union(row)
 
 
-def _numbered(samples: DataFrame, names: DataFrame, key: str) -> DataFrame:
-    feature = F.explode_outer("features").alias("feature")
+def _numbered(terms: DataFrame, names: DataFrame) -> DataFrame:
     return (
-        samples.select(F.col(key).alias("sample"), "label", feature)
-        .join(names, "feature", "left")
+        terms.join(names, "feature", "left")
         .groupBy("sample", "label")
         .agg(F.sort_array(F.collect_list("feature_number")).alias("indices"))
     )

@@ -7,7 +7,7 @@ sample works out. The weights of the shared names, and last the intercept, are b
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.groups import number_rows
 from reelwise.operators.logistic import MAX_ITERATIONS
+from reelwise.session import concurrently
 from reelwise.sources.scratch import materialize
 
 # Gradients are added up in runs of so many weights, each in one task.
@@ -52,6 +53,8 @@ _BLOCK_TYPES = (np.int64, np.int8, np.int32, np.float64, np.int32, np.int32)
 _BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _Block._fields)
 # Gives a block new private weights, from the broadcast ones.
 _Update = Callable[[_Block, np.ndarray], _Block]
+# Gives new weights, from the old ones and their gradient.
+_Step = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class SharedWeights:
@@ -91,6 +94,19 @@ class SharedWeights:
         weights = _lbfgs(evaluate, start, curvature, _TOLERANCE * sample_count)
         return self._named(self._updated(self._blocks, weights, settle), weights)
 
+    def descend(self, intercept: float, steps: Iterable[_Step]) -> tuple[DataFrame, float]:
+        """Take each step on the mean loss, starting from this intercept and weights of 0."""
+        blocks, sample_count = self._blocks, self._samples.count()
+        weights = np.append(np.zeros(self._size), intercept)
+        for step in steps:
+            (_, gradient), blocks = concurrently(
+                self._spark,
+                partial(self._loss_and_gradient, blocks, weights),
+                partial(self._updated, blocks, weights, partial(_advance, step, sample_count)),
+            )
+            weights = step(weights, gradient / sample_count)
+        return self._named(blocks, weights)
+
     def _loss_and_gradient(
         self, blocks: DataFrame, weights: np.ndarray, ridge: float = 0.0
     ) -> tuple[float, np.ndarray]:
@@ -172,6 +188,11 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
+def _advance(step: _Step, sample_count: int, block: _Block, weights: np.ndarray) -> _Block:
+    errors = _sigmoid(block.margins(weights)) - block.labels
+    return block._replace(private_weights=step(block.private_weights, errors / sample_count))
+
+
 def _settle(ridge: float, block: _Block, weights: np.ndarray) -> _Block:
     """Each sample's best private weight. From a margin of 0, Newton's steps never overshoot."""
     given, freedom = block.shared_margins(weights), block.private_counts / ridge
