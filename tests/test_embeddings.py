@@ -4,9 +4,11 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import Word2Vec
 
+from reelwise.operators import word_vectors
 from reelwise.operators.best_items import best_items
 from reelwise.operators.factorization import Factors, fit_factors, holdout_error, predict
 from reelwise.operators.word_vectors import ModelTooLarge, train_word_vectors
@@ -58,6 +60,30 @@ def test_every_word_is_trained_towards_its_topic_however_the_rows_are_dealt(two_
         assert nearest[0] == word[0]
 
 
+def test_a_tile_is_trained_without_holding_all_its_pairs(monkeypatch):
+    def rows():
+        words = word_vectors._model_table(np.arange(50), np.full((50, 8), 0.01))
+        for name in ("tile", "one", "other", "count"):
+            words = words.append_column(name, [[0] * 50])
+        yield from words.to_batches(20)
+        for other in range(50):
+            read.extend((one, other) for one in range(50))
+            yield pa.record_batch({"one": range(50), "other": [other] * 50, "count": [1] * 50})
+
+    def descend(_, __, centres, contexts, noise, rate):
+        assert len(read) - len(trained) / 2 < 200
+        trained.extend(zip(centres.tolist(), contexts.tolist()))
+        rates.append(rate)
+
+    read, trained, rates = [], [], []
+    monkeypatch.setattr(word_vectors, "HELD_PAIRS", 120)
+    monkeypatch.setattr(word_vectors, "_descend", descend)
+    [model] = word_vectors._train_tile(0, 0, 1, {0: 50}, {0: 2500}, rows())
+    assert sorted(trained) == sorted(read + [pair[::-1] for pair in read])
+    assert rates == sorted(rates, reverse=True) and rates[0] == 1 and 0 < rates[-1] < 0.05
+    assert model["uses"].to_pylist() == pytest.approx([100] * 50)
+
+
 def test_a_model_too_large_for_its_blocks_is_refused(two_topics, monkeypatch):
     monkeypatch.setattr("reelwise.operators.word_vectors.MAX_TILE_BYTES", 10_000)
     with pytest.raises(ModelTooLarge):
