@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.times import DEFAULT_AS_OF
 from reelwise.operators.features import PAIR
 from reelwise.operators.feeds import latest_deliveries
+from reelwise.operators.groups import join_together
 from reelwise.operators.keywords import keyword_changes
 from reelwise.operators.merging import differing_rows
 from reelwise.operators.plays import with_item_length
@@ -68,7 +69,7 @@ def play_log_to_features(
     ranking.dictionary_stage.store(ws)
     ranking.publish_feature_vectors(ws)
 
-    stored = ws.keyed_table("feature_store").read().join(_play_counts(ws), PAIR, "left")
+    stored = join_together(ws.pair_table("feature_store").read(), _play_counts(ws), "item_id", "sn")
     counts = [F.zeroifnull(name).alias(name) for name in ("plays", "new_plays")]
     return stored.select(*PAIR, *counts, "vector_size", "indices", "feature_values")
 
