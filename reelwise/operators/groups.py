@@ -6,6 +6,7 @@ so those go through this module.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -208,12 +209,25 @@ def join_heavy_in_place(rows: DataFrame, lookup: DataFrame, key: str, heavy: Seq
     Spark splits a busy key only once it fills hundreds of megabytes, compressed. Until then, one
     task sorts all its rows.
     """
-    heavy = [value for value in heavy if value is not None]
-    if not heavy:
-        return rows.join(lookup, key)
-    is_heavy = F.col(key).isin(heavy)
-    in_place = rows.where(is_heavy).join(F.broadcast(lookup.where(is_heavy)), key)
-    return rows.where(~is_heavy).join(lookup, key).union(in_place)
+    return reduce(DataFrame.union, join_in_parts(rows, lookup, key, heavy))
+
+
+def join_in_parts(
+    rows: DataFrame, lookup: DataFrame, key: str, heavy: Sequence, row_count: int = 0
+) -> list[DataFrame]:
+    """The rows of :func:`join_heavy_in_place` in frames that share no key.
+
+    The first is partitioned by the key, and so can be grouped without another shuffle. A large
+    ``row_count`` decides the number of its tasks.
+    """
+    in_place = []
+    if heavy := [value for value in heavy if value is not None]:
+        is_heavy = F.col(key).isin(heavy)
+        in_place = [rows.where(is_heavy).join(F.broadcast(lookup.where(is_heavy)), key)]
+        rows = rows.where(~is_heavy)
+    if tasks := row_count // JOINED_ROWS_PER_TASK:
+        rows = scatter(rows, key, at_least=tasks)
+    return [rows.join(lookup, key), *in_place]
 
 
 def split_heavy(

@@ -1,5 +1,12 @@
 """Vocabulary, TF-IDF and the choice of keywords, from rows of ``item_id`` and ``words``."""
 
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +83,8 @@ def term_weights(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def tfidf_keywords(words: DataFrame, vocabulary: DataFrame, top: int = TFIDF_KEYWORDS) -> DataFrame:
     """Each item's words of greatest TF-IDF. Of two equal ones the rarer comes first."""
-    order = [F.round("tfidf", RANKING_DECIMALS).desc(), F.desc("word_index")]
-    best = top_per_key(term_weights(words, vocabulary), "item_id", order, top)
+    weights = term_weights(words, F.broadcast(vocabulary)).drop("term_count")
+    best = _strongest(weights, words, "tfidf", ("word_index", "descending"), top)
     return best.select("item_id", "word", "tfidf", "place")
 
 
@@ -91,11 +98,10 @@ def textrank_keywords(
     weight = F.col("score") * F.coalesce("idf", F.lit(1.0))
     weighted = (
         rank_words(words.where(F.size(F.array_distinct("words")) > top))
-        .join(vocabulary, "word", "left")
+        .join(F.broadcast(vocabulary), "word", "left")
         .select("item_id", "word", weight.alias("weight"))
     )
-    order = [F.round("weight", RANKING_DECIMALS).desc(), "word"]
-    return top_per_key(weighted, "item_id", order, top)
+    return _strongest(weighted, words, "weight", ("word", "ascending"), top)
 
 
 def merge_keywords(
@@ -142,3 +148,50 @@ def keyword_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             change.alias("change"),
         )
     )
+
+
+def _strongest(
+    rows: DataFrame, items: DataFrame, weight: str, tie: tuple[str, str], top: int
+) -> DataFrame:
+    """Each item's ``top`` rows with their ``place``, of rows made from ``items`` without a shuffle.
+
+    They are chosen in the task that made them. Only if an id repeats do they have to meet again.
+    """
+    choose = partial(_choose_in_runs, weight=weight, tie=tie, top=top)
+    chosen = rows.mapInArrow(choose, rows.withColumn("place", F.lit(0)).schema)
+    if items.groupBy("item_id").count().where(F.col("count") > 1).isEmpty():
+        return chosen
+    name, direction = tie
+    then = F.asc(name) if direction == "ascending" else F.desc(name)
+    return top_per_key(chosen, "item_id", [F.round(weight, RANKING_DECIMALS).desc(), then], top)
+
+
+def _choose_in_runs(
+    batches: Iterator[pa.RecordBatch], weight: str, tie: tuple[str, str], top: int
+) -> Iterator[pa.RecordBatch]:
+    """A batch's last item may go on in the next, so its best rows so far compete there again."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*(best.drop_columns("place") for best in held), batch])
+        item = pc.dictionary_encode(rows["item_id"], "encode").indices.to_numpy()
+        keys = {"item": item, "units": _rounded(rows[weight].to_numpy()), tie[0]: rows[tie[0]]}
+        by = [("item", "ascending"), ("units", "descending"), tie]
+        order = pc.sort_indices(pa.record_batch(keys), by)
+        item = item[order]
+        place = (np.arange(1, len(item) + 1) - np.searchsorted(item, item)).astype(np.int32)
+        kept = place <= top
+        chosen = rows.take(order.filter(kept)).append_column("place", pa.array(place[kept]))
+        finished = np.searchsorted(item[kept], item[-1])
+        held = [chosen.slice(finished)]
+        yield chosen.slice(0, finished)
+    yield from held
+
+
+def _rounded(weights: np.ndarray) -> np.ndarray:
+    """Weights in units of the last ranking decimal. Halves go as in Spark's ``round``."""
+    scaled = weights * 10**RANKING_DECIMALS
+    units = np.rint(scaled)
+    for at in np.flatnonzero(np.abs(scaled - units) > 0.5 - 4 * np.spacing(np.abs(scaled))):
+        written = Decimal(str(weights[at])).scaleb(RANKING_DECIMALS)
+        units[at] = written.to_integral_value(ROUND_HALF_UP)
+    return units

@@ -1,13 +1,14 @@
 """What a play says about a user's interest, and checks and samples of the play table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.times import age_in_days, parse_time, parse_time_or_epoch
-from reelwise.operators.groups import heavy_keys, join_heavy_in_place
+from reelwise.operators.groups import heavy_keys, join_heavy_in_place, join_in_parts
 
 UNKNOWN_USER = "unknown"
 # The score of a complete play, before decay.
@@ -27,9 +28,7 @@ def busy_items(plays: DataFrame) -> list[int]:
 
 def with_item_length(plays: DataFrame, items: DataFrame, busy: Sequence[int] = ()) -> DataFrame:
     """The plays that can be scored: those with a user, a duration and an item of known length."""
-    lengths = items.where(F.col("length_s") > 0).select("item_id", "length_s")
-    complete = plays.where(F.col("sn").isNotNull() & F.col("duration").isNotNull())
-    return join_heavy_in_place(complete, lengths, "item_id", busy)
+    return join_heavy_in_place(_complete(plays), _lengths(items), "item_id", busy)
 
 
 def count_unmatched(plays: DataFrame, items: DataFrame) -> DataFrame:
@@ -55,28 +54,23 @@ def score_plays(actions: DataFrame, items: DataFrame, as_of: datetime) -> DataFr
 
     A play that lasts longer than its item is a box left running, and scores 0.
     """
-    days = F.greatest(age_in_days(F.col("acted_at"), as_of), F.lit(1))
-    score = F.when(F.col("duration") > F.col("length_s"), 0.0).otherwise(
-        watched_share() * FULL_SCORE * F.col("decay")
-    )
-    return (
-        with_item_length(actions, items, busy_items(actions))
-        .withColumn("acted_at", parse_time_or_epoch(F.col("action_time")))
-        .withColumn("decay", 1 / (F.ln(days) + 1))
-        .select("sn", "item_id", "duration", "acted_at", "decay", score.alias("score"))
-    )
+    return _scored(with_item_length(_timed(actions), items, busy_items(actions)), as_of)
 
 
 def best_scores(actions: DataFrame, items: DataFrame, as_of: datetime) -> DataFrame:
     """Per user and item: the best score but at least 0, the latest time and the play count."""
-    single_plays = score_plays(actions, items, as_of).select(
-        "sn",
-        "item_id",
-        F.greatest("score", F.lit(0.0)).alias("score"),
-        F.col("acted_at").alias("last_time"),
-        F.lit(1).alias("plays"),
-    )
-    return merge_best_scores(single_plays)
+
+    def best(plays: DataFrame) -> DataFrame:
+        single_plays = _scored(plays, as_of).select(
+            "sn",
+            "item_id",
+            F.greatest("score", F.lit(0.0)).alias("score"),
+            F.col("acted_at").alias("last_time"),
+            F.lit(1).alias("plays"),
+        )
+        return merge_best_scores(single_plays)
+
+    return _reduce_by_item(_timed(actions), items, best)
 
 
 def merge_best_scores(partial_scores: DataFrame) -> DataFrame:
@@ -98,12 +92,12 @@ def label_plays(actions: DataFrame, items: DataFrame, busy: Sequence[int] = ())
 
 def partly_watched(actions: DataFrame, items: DataFrame) -> DataFrame:
     """The items that each identified user watched with interest, but not to the end."""
-    return (
-        with_item_length(actions.where(F.col("sn") != UNKNOWN_USER), items, busy_items(actions))
-        .where((F.col("duration") < F.col("length_s")) & (watched_share() > INTEREST_SHARE))
-        .select("sn", "item_id")
-        .distinct()
-    )
+    is_partial = (F.col("duration") < F.col("length_s")) & (watched_share() > INTEREST_SHARE)
+
+    def pairs(plays: DataFrame) -> DataFrame:
+        return plays.where(is_partial).select("sn", "item_id").distinct()
+
+    return _reduce_by_item(actions, items, pairs).where(F.col("sn") != UNKNOWN_USER)
 
 
 def audit(actions: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
@@ -141,6 +135,36 @@ def audit(actions: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
     return first.union(second).union(third)
 
 
+def _complete(plays: DataFrame) -> DataFrame:
+    return plays.where(F.col("sn").isNotNull() & F.col("duration").isNotNull())
+
+
+def _lengths(items: DataFrame) -> DataFrame:
+    return items.where(F.col("length_s") > 0).select("item_id", "length_s")
+
+
+def _reduce_by_item(
+    plays: DataFrame, items: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Summarise each item's plays in the task where they meet its length."""
+    count = 0 if plays.isStreaming else plays.count()
+    parts = join_in_parts(_complete(plays), _lengths(items), "item_id", busy_items(plays), count)
+    return reduce(DataFrame.union, map(summarise, parts))
+
+
+def _timed(actions: DataFrame) -> DataFrame:
+    return actions.withColumn("acted_at", parse_time_or_epoch(F.col("action_time")))
+
+
+def _scored(plays: DataFrame, as_of: datetime) -> DataFrame:
+    days = F.greatest(age_in_days(F.col("acted_at"), as_of), F.lit(1))
+    score = F.when(F.col("duration") > F.col("length_s"), 0.0).otherwise(
+        watched_share() * FULL_SCORE * F.col("decay")
+    )
+    decayed = plays.withColumn("decay", 1 / (F.ln(days) + 1))
+    return decayed.select("sn", "item_id", "duration", "acted_at", "decay", score.alias("score"))
+
+
 def _listed(items: DataFrame) -> DataFrame:
     return items.select("item_id", "length_s", F.lit(True).alias("listed"))
 

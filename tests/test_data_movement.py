@@ -2,10 +2,12 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import features, groups
+from reelwise.functions.times import DEFAULT_AS_OF
+from reelwise.operators import features, groups, keywords, plays
 from reelwise.plans import ranking
 from reelwise.sources.keyed import KeyedTable, PairTable
 from tests.support import assert_same_rows, settings, tuples
@@ -66,3 +68,38 @@ def test_pairs_are_found_and_updated_in_either_layout(spark, tmp_path, written_a
     bucket = F.regexp_extract(F.input_file_name(), "bucket=([0-9]+)", 1)
     places = table.read().select("item_id", bucket).distinct().count()
     assert table.read().count() == len(rows) and (places == 3) == (written_as is PairTable)
+
+
+@pytest.mark.parametrize("ids", [[1, 2, 3, None], [1, 2, 1, 1]], ids=["unique", "repeated"])
+def test_keywords_are_chosen_where_their_item_lies(spark, shuffled_columns, ids):
+    texts = [(i, [f"w{k * k % (17 + n)}" for k in range(40)]) for n, i in enumerate(ids)]
+    words = spark.createDataFrame(texts, "item_id bigint, words array<string>").coalesce(2)
+    vocabulary = spark.createDataFrame(keywords.fit_vocabulary(words).toArrow())
+    order = [F.round("tfidf", keywords.RANKING_DECIMALS).desc(), F.desc("word_index")]
+    expected = groups.top_per_key(keywords.term_weights(words, vocabulary), "item_id", order, 3)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        chosen = keywords.tfidf_keywords(words, vocabulary, top=3)
+        assert_same_rows(chosen, expected.select(*chosen.columns))
+    assert len(shuffled_columns(chosen)) == (len(set(ids)) < len(ids))
+
+
+def test_ranking_rounds_halves_as_spark_does(spark):
+    weights = np.array([float(f"{whole}.{n:06d}5") for whole in (0, 731) for n in range(300)])
+    rows = spark.createDataFrame([(weight,) for weight in weights.tolist()], "weight double")
+    rounded = rows.select(F.round("weight", keywords.RANKING_DECIMALS)).collect()
+    assert keywords._rounded(weights).tolist() == [round(value * 1e6) for (value,) in rounded]
+
+
+def test_plays_are_reduced_where_they_meet_their_item(spark, monkeypatch):
+    monkeypatch.setattr(groups, "JOINED_ROWS_PER_TASK", 5_000)
+    row = F.col("id")
+    item = F.when(row % 2 == 0, 0).otherwise(row % 2_000).alias("item_id")
+    actions = spark.range(120_000).select(
+        row.cast("string").alias("sn"), item, row.alias("duration"), F.lit("").alias("action_time")
+    )
+    items = spark.range(2_000).select(row.alias("item_id"), F.lit(100).alias("length_s"))
+    scores = plays.best_scores(actions, items, DEFAULT_AS_OF)
+    tasks = scores.groupBy("item_id", F.spark_partition_id().alias("task")).count().collect()
+    ordinary = [found.task for found in tasks if found.item_id]
+    assert sum(found["count"] for found in tasks) == 120_000
+    assert len(ordinary) == 1_000 and len(set(ordinary)) == 24
