@@ -125,11 +125,14 @@ class FanOut:
     def join(self, rows: DataFrame) -> DataFrame:
         return self._with_wide(rows.join(self._narrow, self._key), rows)
 
-    def join_evenly(self, rows: DataFrame, task_rows: int = JOINED_ROWS_PER_TASK) -> DataFrame:
+    def join_evenly(
+        self, rows: DataFrame, task_rows: int = JOINED_ROWS_PER_TASK, then_by: Sequence[str] = ()
+    ) -> DataFrame:
         """The same for stored rows, of which a key may have very many too.
 
         The joined rows are counted first, and decide the number of tasks. Where a key has few
-        partners but very many rows, those are dealt out and the partners are broadcast.
+        partners but very many rows, those are dealt out and the partners are broadcast. The same
+        count sizes the tasks of a grouping that follows, if ``then_by`` names its columns.
         """
         key, size, is_narrow = self._key, F.col("size"), F.col("partners") <= self._width
         partners = self._partners.groupBy(key).agg(F.count("*").alias("partners"))
@@ -149,7 +152,9 @@ class FanOut:
         if busy:
             dealt = scatter(rows.where(is_busy), *rows.columns, at_least=busy_rows // task_rows)
             joined = joined.union(dealt.join(F.broadcast(self._partners.where(is_busy)), key))
-        return self._with_wide(joined, rows, wide_rows // task_rows)
+        joined = self._with_wide(joined, rows, wide_rows // task_rows)
+        tasks = (narrow_rows + wide_rows) // task_rows
+        return scatter(joined, *then_by, at_least=tasks) if then_by else joined
 
     def _with_wide(self, joined: DataFrame, rows: DataFrame, tasks: int = 0) -> DataFrame:
         key = self._key

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.parsing import evaluated_once, parse_id
 from reelwise.functions.times import instant
-from reelwise.operators.groups import HEAVY_ROWS, FanOut, sorted_lists, sorted_pieces
+from reelwise.operators.groups import (
+    HEAVY_ROWS,
+    JOINED_ROWS_PER_TASK,
+    FanOut,
+    sorted_lists,
+    sorted_pieces,
+)
 from reelwise.sources.cells import cell
 from reelwise.sources.scratch import materialize
 
@@ -33,7 +39,7 @@ def follow_links(watched: DataFrame, links: FanOut) -> DataFrame:
     ``watched`` is read several times.
     """
     return (
-        links.join_evenly(watched)
+        _reached(watched, links)
         .groupBy("sn", F.col("similar_id").alias("item_id"))
         .agg(F.count("*").alias("source_count"), F.min("distance").alias("best_distance"))
     )
@@ -41,7 +47,7 @@ def follow_links(watched: DataFrame, links: FanOut) -> DataFrame:
 
 def linked_items(watched: DataFrame, links: FanOut, few: bool = False) -> DataFrame:
     """The pairs of :func:`follow_links` without the evidence. ``few`` rows are not counted."""
-    joined = links.join(watched) if few else links.join_evenly(watched)
+    joined = links.join(watched) if few else _reached(watched, links)
     return joined.select("sn", F.col("similar_id").alias("item_id")).distinct()
 
 
@@ -58,7 +64,7 @@ def read_history(cells: DataFrame) -> DataFrame:
 
 
 def not_offered_before(candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    return candidates.join(read_history(cells), ["sn", "item_id"], "left_anti")
+    return candidates.join(listed_items(cells, [HISTORY_FAMILY]), ["sn", "item_id"], "left_anti")
 
 
 def unexpired(cells: DataFrame, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
@@ -189,5 +195,10 @@ def offer_lists(offers: DataFrame) -> DataFrame:
     )
 
 
+def _reached(watched: DataFrame, links: FanOut) -> DataFrame:
+    """Every link followed, in tasks of bounded size that each hold whole pairs of user and item."""
+    return links.join_evenly(watched, JOINED_ROWS_PER_TASK, then_by=["sn", "similar_id"])
+
+
 def _list_text() -> Column:
     return F.array_join(F.col("members").cast("array<string>"), LIST_SEPARATOR)

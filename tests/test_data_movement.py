@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.functions.times import DEFAULT_AS_OF
-from reelwise.operators import features, groups, keywords, plays
+from reelwise.operators import features, groups, keywords, plays, recall
 from reelwise.plans import ranking
+from reelwise.sources.inputs import CELL_SCHEMA
 from reelwise.sources.keyed import KeyedTable, PairTable
 from tests.support import assert_same_rows, settings, tuples
 
@@ -103,3 +104,13 @@ def test_plays_are_reduced_where_they_meet_their_item(spark, monkeypatch):
     ordinary = [found.task for found in tasks if found.item_id]
     assert sum(found["count"] for found in tasks) == 120_000
     assert len(ordinary) == 1_000 and len(set(ordinary)) == 24
+
+
+@pytest.mark.parametrize("follow", [recall.linked_items, recall.follow_links])
+def test_candidates_meet_the_history_in_tasks_of_bounded_size(spark, monkeypatch, follow):
+    monkeypatch.setattr(recall, "JOINED_ROWS_PER_TASK", 1_000)
+    watched = spark.range(3_000).selectExpr("string(id) sn", "id % 300 item_id")
+    links = spark.range(3_000).selectExpr("id % 300 item_id", "id similar_id", "1D distance")
+    history = spark.createDataFrame([("0", "history", "item", "0|300|300|7", None)], CELL_SCHEMA)
+    offers = recall.not_offered_before(follow(watched, recall.prepare_links(links)), history)
+    assert offers.count() == 29_998 and largest_task(offers) < 1_500
