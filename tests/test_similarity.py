@@ -104,6 +104,18 @@ def test_projections_find_nearly_all_pairs_and_no_others(spark, points):
     assert bands == [(band, true[band], seen[band]) for band in range(4)]
 
 
+def test_a_vector_carries_only_the_earlier_cells_that_it_shared(spark, points):
+    vectors = as_vectors(spark, 3 * points, range(120)).selectExpr(
+        "item_id vector_id", "struct(indices, feature_values) vector", "true probe", "true listed"
+    )
+    rows = tuples(projection_buckets(vectors, 2.0).select("vector_id", "table", "bucket", "passed"))
+    earlier = defaultdict(list)
+    for vector_id, _, bucket, passed in rows:
+        assert passed == earlier[vector_id]
+        earlier[vector_id].append(bucket)
+    assert any(len(passed) < table for _, table, _, passed in rows)
+
+
 def test_larger_catalogues_get_more_projections_and_tables():
     small, large = projection_shape(10**4), projection_shape(10**9)
     assert small[0] < large[0] and small[1] < large[1]
