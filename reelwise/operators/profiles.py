@@ -1,10 +1,12 @@
 """User profiles: building them from plays, and their form in the profile store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.parsing import evaluated_once, first_problem, parse_id, parse_number
-from reelwise.operators.groups import keep_together, sorted_lists, top_per_key
+from reelwise.operators.groups import join_heavy_in_place, keep_together, sorted_lists, top_per_key
 from reelwise.operators.keywords import RANKING_DECIMALS
 from reelwise.sources.cells import cell, newest_version, unpivot_to_cells
 
@@ -32,14 +34,16 @@ def choose_addresses(users: DataFrame) -> DataFrame:
     )
 
 
-def build_profiles(scores: DataFrame, keywords: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Each listed user's scored items, with the items' keywords and the user's address."""
+def build_profiles(
+    scores: DataFrame, keywords: DataFrame, addresses: DataFrame, busy: Sequence[int] = ()
+) -> DataFrame:
+    """Each listed user's scored items, with the items' keywords and the user's address.
+
+    The viewers of the ``busy`` items are not gathered in one task.
+    """
     # The wide keyword lists join last, so that they are not carried through another shuffle.
-    return (
-        scores.join(addresses, "sn")
-        .join(keywords, "item_id")
-        .select("sn", "item_id", "keywords", "score", "last_time", *ADDRESS_PARTS)
-    )
+    tagged = join_heavy_in_place(scores.join(addresses, "sn"), keywords, "item_id", busy)
+    return tagged.select("sn", "item_id", "keywords", "score", "last_time", *ADDRESS_PARTS)
 
 
 def address_cells(addresses: DataFrame) -> DataFrame:

@@ -117,7 +117,8 @@ def publish_profiles(ws: Workspace, as_of: datetime) -> DataFrame:
     steps = merged_keywords_stage.read, _addresses, _report_unmatched
     keywords, addresses, _ = ws.side_by_side(*steps)
     scores = plays.best_scores(ws.actions(), ws.items(), as_of)
-    built = ws.table("user_profile").replace(profiles.build_profiles(scores, keywords, addresses))
+    built = profiles.build_profiles(scores, keywords, addresses, plays.busy_items(ws.actions()))
+    built = ws.table("user_profile").replace(built)
     store = ws.cells("profile_cells", may_be_new=True)
     store.put(profiles.profile_cells(built), profiles.entry_address())
     return built

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.times import instant
+from reelwise.operators.groups import keep_together
 from reelwise.sources.keyed import KeyedTable
 from reelwise.sources.lease import lease
 
@@ -60,11 +61,14 @@ class CellStore(KeyedTable):
         A cell that holds its value already is not written. ``address`` is what makes two cells
         the same to their readers. This is for stores of which only the newest versions count.
         """
-        place, content = F.struct(*address).alias("place"), ["cell_value", *ADDRESS]
-        newest = F.max(F.struct("written_at", F.struct(*content).alias("content"))).alias("newest")
-        stored = self.read().groupBy(place).agg(newest)
-        compared = cells.select("*", place).join(stored, "place", "left")
-        changed = compared.where(~F.col("newest.content").eqNullSafe(F.struct(*content)))
+        is_stored, content = F.col("is_stored"), F.struct("cell_value", *ADDRESS)
+        stored = self.read().withColumn("is_stored", F.lit(True))
+        both = cells.unionByName(stored, allowMissingColumns=True)
+        # The cells of one qualifier are about the same thing, and so have similar values.
+        both = keep_together(both, address[-1], F.struct(*address[:-1]))
+        newest = F.max(F.when(is_stored, F.struct("written_at", content.alias("content"))))
+        compared = both.withColumn("newest", newest.over(Window.partitionBy("part", *address)))
+        changed = compared.where(is_stored.isNull() & ~F.col("newest.content").eqNullSafe(content))
         after_stored = F.col("newest.written_at") + F.expr("INTERVAL 1 MILLISECOND")
         written_at = F.greatest(after_stored, F.current_timestamp()).alias("written_at")
         self.append(changed.select(*cells.columns, written_at))

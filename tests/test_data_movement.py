@@ -11,6 +11,7 @@ from reelwise.operators import features, groups, keywords, plays, recall
 from reelwise.plans import ranking
 from reelwise.sources.inputs import CELL_SCHEMA
 from reelwise.sources.keyed import KeyedTable, PairTable
+from reelwise.sources.workspace import Workspace
 from tests.support import assert_same_rows, settings, tuples
 
 
@@ -114,3 +115,15 @@ def test_candidates_meet_the_history_in_tasks_of_bounded_size(spark, monkeypatch
     history = spark.createDataFrame([("0", "history", "item", "0|300|300|7", None)], CELL_SCHEMA)
     offers = recall.not_offered_before(follow(watched, recall.prepare_links(links)), history)
     assert offers.count() == 29_998 and largest_task(offers) < 1_500
+
+
+def test_a_large_put_is_compared_and_sorted_in_tasks_of_bounded_size(spark, empty, monkeypatch):
+    monkeypatch.setattr(groups, "WIDE_ROWS_PER_TASK", 4_000)
+    qualifier = "string(if(id < 60000, 0, id % 500)) qualifier"
+    cells = spark.range(80_000).selectExpr(
+        "string(id) row_key", "'label' col_family", qualifier, "'same' cell_value"
+    )
+    store = Workspace(spark, empty).cells("profile_cells")
+    store.put(cells)
+    per_task = dict(store.read().groupBy(F.input_file_name()).count().collect()).values()
+    assert sum(per_task) == 80_000 and max(per_task) < 6_000
