@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.functions.times import DEFAULT_AS_OF
 from reelwise.operators import plays, profiles
-from reelwise.operators.groups import dense_index
+from reelwise.operators.groups import dense_index, scatter, wide_tasks
 from reelwise.operators.merging import merge_by_key
 from reelwise.plans.keywords import merged_keywords_stage
 from reelwise.sources.scratch import materialize
@@ -90,9 +90,11 @@ def profile_store_upsert(
 ) -> DataFrame:
     """Write fresh profiles to the profile store, and show its entries with their origin."""
     ws = Workspace(spark, data_dir, out_dir)
-    before = profiles.read_entries(ws.cells("profile_cells").read())
+    stored = ws.cells("profile_cells").read()
+    before = profiles.read_entries(stored)
     fresh = publish_profiles(ws, as_of).select(*before.columns)
-    return merge_by_key(before, fresh, ["sn", "item_id"])
+    key, tasks = ["sn", "item_id"], wide_tasks(spark, stored.count() + fresh.count())
+    return merge_by_key(*(scatter(rows, *key, at_least=tasks) for rows in (before, fresh)), key)
 
 
 def user_keyword_interests(

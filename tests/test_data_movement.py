@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.times import DEFAULT_AS_OF
 from reelwise.operators import features, groups, keywords, plays, recall
-from reelwise.plans import ranking
+from reelwise.plans import profiles, ranking
 from reelwise.sources.inputs import CELL_SCHEMA
 from reelwise.sources.keyed import KeyedTable, PairTable
 from reelwise.sources.workspace import Workspace
@@ -127,3 +127,9 @@ def test_a_large_put_is_compared_and_sorted_in_tasks_of_bounded_size(spark, empt
     store.put(cells)
     per_task = dict(store.read().groupBy(F.input_file_name()).count().collect()).values()
     assert sum(per_task) == 80_000 and max(per_task) < 6_000
+
+
+def test_fresh_profiles_are_merged_in_tasks_of_bounded_size(spark, prepared, small, monkeypatch):
+    ws = prepared(small)
+    monkeypatch.setattr(groups, "WIDE_ROWS_PER_TASK", 100)
+    assert largest_task(profiles.profile_store_upsert(spark, small, ws.out_dir)) < 150
