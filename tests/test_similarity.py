@@ -61,6 +61,17 @@ def test_exact_search_misses_nothing(spark, points, radius, small_bucket, tile_s
     assert all(found[b, a] == distance for (a, b), distance in found.items())
 
 
+def test_bucket_members_carry_no_numbers_per_word_but_their_vector(spark, points):
+    vectors = as_vectors(spark, points, range(120)).selectExpr(
+        "item_id vector_id", "struct(indices, feature_values) vector", "true probe", "true listed"
+    )
+    members = shared_word_buckets(vectors, 2.0)
+    assert "array<double>" not in dict(members.dtypes).values() and not members.isEmpty()
+    for row in members.collect():
+        unread = row.vector.feature_values[: max(row.unread, 0)]
+        assert row.rest == pytest.approx(np.linalg.norm(unread), abs=1e-6)
+
+
 def test_search_from_one_set_into_another(spark, points):
     probes = as_vectors(spark, points, range(0, len(points), 2))
     listed = as_vectors(spark, points, range(1, len(points), 2))
