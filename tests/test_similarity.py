@@ -4,7 +4,9 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelwise.functions.vectors import may_be_close, word_marks
 from reelwise.operators.buckets import projection_buckets, projection_shape, shared_word_buckets
 from reelwise.operators.pagerank import page_rank
 from reelwise.operators.similarity import close_pairs, coverage, follow_close_pairs
@@ -72,6 +74,15 @@ def test_bucket_members_carry_no_numbers_per_word_but_their_vector(spark, points
         assert row.rest == pytest.approx(np.linalg.norm(unread), abs=1e-6)
 
 
+def test_word_marks_spare_measuring_strangers_and_keep_every_close_pair(spark, points):
+    marks = word_marks(F.struct("indices", "feature_values"), 2.0)
+    marked = as_vectors(spark, points, range(len(points))).select("item_id", marks)
+    pairs = marked.toDF("a", "of_a").crossJoin(F.broadcast(marked.toDF("b", "of_b")))
+    left = set(tuples(pairs.where(may_be_close(F.col("of_a"), F.col("of_b"))).select("a", "b")))
+    assert left >= set(by_brute_force(points))
+    assert sum(a < 120 and b < 120 for a, b in left) < 0.1 * 120**2
+
+
 def test_search_from_one_set_into_another(spark, points):
     probes = as_vectors(spark, points, range(0, len(points), 2))
     listed = as_vectors(spark, points, range(1, len(points), 2))
