@@ -13,6 +13,7 @@ from reelwise.operators.groups import (
     HEAVY_ROWS,
     JOINED_ROWS_PER_TASK,
     FanOut,
+    scatter,
     sorted_lists,
     sorted_pieces,
 )
@@ -64,7 +65,19 @@ def read_history(cells: DataFrame) -> DataFrame:
 
 
 def not_offered_before(candidates: DataFrame, cells: DataFrame) -> DataFrame:
-    return candidates.join(listed_items(cells, [HISTORY_FAMILY]), ["sn", "item_id"], "left_anti")
+    """The candidates that are not in their user's history. ``cells`` is read twice.
+
+    Spark judges the history by its compressed lists, and would hand all of it to every task. So
+    its ids are counted first, and decide over how many tasks it is divided.
+    """
+    pair, lists = ["sn", "item_id"], cells.where(F.col("col_family") == HISTORY_FAMILY)
+    [id_count] = lists.agg(F.zeroifnull(F.sum(F.array_size(_list_pieces())))).first()
+    tasks = id_count // JOINED_ROWS_PER_TASK
+    if not tasks:
+        return candidates.join(listed_items(lists, [HISTORY_FAMILY]), pair, "left_anti")
+    listed = listed_items(scatter(lists, "row_key", "cell_value", at_least=tasks), [HISTORY_FAMILY])
+    offered = scatter(listed.select(*pair), *pair, at_least=tasks).distinct()
+    return candidates.join(offered.hint("shuffle_hash"), pair, "left_anti")
 
 
 def unexpired(cells: DataFrame, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
@@ -158,10 +171,9 @@ def history_growth(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def listed_items(cells: DataFrame, families: Sequence[str]) -> DataFrame:
     """One row per readable id in every version of the lists of these families."""
-    pieces = F.split("cell_value", re.escape(LIST_SEPARATOR))
     return (
         cells.where(F.col("col_family").isin(*families))
-        .withColumn("piece", F.explode(pieces))
+        .withColumn("piece", F.explode(_list_pieces()))
         .select(
             F.col("row_key").alias("sn"),
             evaluated_once(parse_id(F.col("piece"))).alias("item_id"),
@@ -200,5 +212,9 @@ def _reached(watched: DataFrame, links: FanOut) -> DataFrame:
     return links.join_evenly(watched, JOINED_ROWS_PER_TASK, then_by=["sn", "similar_id"])
 
 
+def _list_pieces() -> Column:
+    return F.split("cell_value", re.escape(LIST_SEPARATOR))
+
+
 def _list_text() -> Column:
     return F.array_join(F.col("members").cast("array<string>"), LIST_SEPARATOR)

@@ -11,6 +11,7 @@ from reelwise.operators import features, groups, keywords, plays, recall
 from reelwise.plans import profiles, ranking
 from reelwise.sources.inputs import CELL_SCHEMA
 from reelwise.sources.keyed import KeyedTable, PairTable
+from reelwise.sources.scratch import materialize
 from reelwise.sources.workspace import Workspace
 from tests.support import assert_same_rows, settings, tuples
 
@@ -117,6 +118,43 @@ def test_candidates_meet_the_history_in_tasks_of_bounded_size(spark, monkeypatch
     assert offers.count() == 29_998 and largest_task(offers) < 1_500
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("users, versions", [(300, 300), (3_000, 30)], ids=["history", "offers"])
+def test_the_larger_of_history_and_candidates_decides_the_tasks(
+    spark, monkeypatch, capsys, broadcast_limit, users, versions
+):
+    monkeypatch.setattr(recall, "JOINED_ROWS_PER_TASK", 1_000)
+    watched = spark.range(users).selectExpr("string(id) sn", "id % 300 item_id")
+    links = spark.range(3_000).selectExpr("id % 300 item_id", "id similar_id")
+    lists = ("|".join(map(str, range(100 * n, 100 * (n + 1)))) for n in range(versions))
+    cells = [("0", "history", "item", ids, None) for ids in lists]
+    history = spark.createDataFrame(cells, CELL_SCHEMA)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        candidates = recall.linked_items(watched, recall.prepare_links(links))
+        offers = recall.not_offered_before(candidates, materialize(history))
+        per_task = offers.rdd.glom().map(len).collect()
+        offers.explain()
+    assert not re.search("Broadcast.*LeftAnti", capsys.readouterr().out)
+    assert sum(per_task) == 10 * (users - 1) and len(per_task) == 30 and min(per_task) > 0
+
+
+@pytest.mark.parametrize("task_rows", [2, 1_000], ids=["divided", "whole"])
+def test_only_readable_ids_of_the_users_own_history_are_held_back(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(recall, "JOINED_ROWS_PER_TASK", task_rows)
+    # The damaged lists are made up for this test.
+    cells = [
+        ("a", "history", "item", "1|1|x|| 2|003", None),
+        ("a", "history", "item", None, None),
+        ("a", "content", "item", "4", None),
+        (None, "history", "item", "1", None),
+    ]
+    new = [("a", 2, 0), ("a", 4, 1), ("a", 4, 1), ("a", None, 2), ("b", 1, 3), (None, 1, 4)]
+    schema = "sn string, item_id bigint, place int"
+    candidates = spark.createDataFrame([*new, ("a", 1, 5), ("a", 3, 6)], schema)
+    offers = recall.not_offered_before(candidates, spark.createDataFrame(cells, CELL_SCHEMA))
+    assert_same_rows(offers, spark.createDataFrame(new, schema))
+
+
 def test_a_large_put_is_compared_and_sorted_in_tasks_of_bounded_size(spark, empty, monkeypatch):
     monkeypatch.setattr(groups, "WIDE_ROWS_PER_TASK", 4_000)
     qualifier = "string(if(id < 60000, 0, id % 500)) qualifier"
